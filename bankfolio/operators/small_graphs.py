@@ -1,0 +1,71 @@
+"""What a task does with a piece of graph that has been counted and found small enough for it."""
+
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# These functions travel with their tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_BATCH_ROWS = 10_000
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _batches(rows: Iterator[tuple], **fields: pa.DataType) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(rows, _BATCH_ROWS)):
+        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=pa.schema(fields))
+
+
+def label_components(edges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find: from (node, neighbour) to (node, smallest node of its component)."""
+    parent: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for node, neighbour in _rows(edges):
+        smaller, larger = sorted((root(node), root(neighbour)))
+        parent[larger] = smaller
+    labels = ((node, root(node)) for node in parent)
+    yield from _batches(labels, node=pa.string(), component=pa.string())
+
+
+def _search(memberships: Iterable[tuple]) -> Iterator[tuple[str, int, str]]:
+    ties_of, nodes_of, frontier = defaultdict(list), defaultdict(list), {}
+    for _, node, tie, source in memberships:
+        ties_of[node].append(tie)
+        nodes_of[tie].append(node)
+        if source is not None:
+            frontier[node] = source
+    # Starting in the order of the sources keeps every level of the queue in that order, so the
+    # first path to reach a node comes from the smallest of its nearest sources.
+    queue = [(node, 0, frontier[node]) for node in sorted(frontier, key=frontier.get)]
+    reached = set(frontier)
+    for node, hops, source in queue:
+        for tie in ties_of[node]:
+            for other in nodes_of.pop(tie, ()):
+                if other not in reached:
+                    reached.add(other)
+                    queue.append((other, hops + 1, source))
+    yield from queue[len(frontier) :]
+
+
+def search_pieces(memberships: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Breadth-first search of each piece, from the nodes that have a source to all the others.
+
+    Takes (piece, node, tie, source) sorted by piece and gives (node, hops, source).
+    """
+    pieces = groupby(_rows(memberships), key=lambda row: row[0])
+    found = (row for _, piece in pieces for row in _search(piece))
+    yield from _batches(found, node=pa.string(), hops=pa.int32(), source=pa.string())
