@@ -11,7 +11,7 @@ from bankfolio.deliveries.parsing import (
 )
 from bankfolio.functions.text import digest
 from bankfolio.operators.records import with_account_stats
-from bankfolio.operators.skew import lookup_join
+from bankfolio.operators.skew import with_group_totals
 from bankfolio.plans.documents import build_documents
 from bankfolio.plans.rollup import build_rollup
 from bankfolio.plans.scoring import score_documents
@@ -69,9 +69,8 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = with_line_counts(Warehouse(spark, data_dir).delivered_files)
     # The contents are read once; everything after works on a few dozen bytes per file.
     audits = materialize(counted.select(*columns, digest(F.col("content")).alias("digest")))
-    same_content = ["feed", "digest"]
-    first_copies = audits.groupBy(*same_content).agg(F.min("fileId").alias("firstCopyId"))
-    return lookup_join(audits, first_copies, same_content).select(*columns, "firstCopyId")
+    first_copy = {"firstCopyId": F.min("fileId")}
+    return with_group_totals(audits, ["digest", "feed"], first_copy).drop("digest")
 
 
 def score_delivered_files(
@@ -82,9 +81,9 @@ def score_delivered_files(
     folder = store_path(spark, store_dir, "delivered_run")
     quarantine(files, folder)
     customers, accounts, addresses = (
-        delivered_records(files, feed).drop("fileId") for feed in FEEDS
+        materialize(delivered_records(files, feed).drop("fileId")) for feed in FEEDS
     )
-    rollup = write_parquet(build_rollup(materialize(customers), accounts), f"{folder}/rollup")
+    rollup = write_parquet(build_rollup(customers, accounts), f"{folder}/rollup")
     documents = write_parquet(build_documents(rollup, addresses), f"{folder}/documents")
     return with_account_stats(score_documents(documents)).select(
         *CUSTOMER.names,

@@ -31,7 +31,7 @@ def parse_house_number(token: Column) -> Column:
     return F.when(token.rlike(_INTEGER), token.try_cast("int"))
 
 
-def _token(address: Column, field: str) -> Column:
+def token_of(address: Column, field: str) -> Column:
     """One token of an address known to have it. Cheaper than splitting the whole text."""
     through_token = F.substring_index(address, SEPARATOR, TOKEN_POSITIONS[field] + 1)
     return F.substring_index(through_token, SEPARATOR, -1)
@@ -39,7 +39,7 @@ def _token(address: Column, field: str) -> Column:
 
 def house_number(address: Column) -> Column:
     """The number of a well-formed address; null for any other."""
-    number = _token(address, "number").try_cast("int")
+    number = token_of(address, "number").try_cast("int")
     return F.when(address.rlike(_INTEGER_AND_THREE_TOKENS), number)
 
 
@@ -51,14 +51,14 @@ def is_well_formed(address: Column) -> Column:
 def place_fields(address: Column, number: Column) -> dict[str, Column]:
     """Road, city and country of an address, given its `house_number`; all null without one."""
     return {
-        field: F.when(number.isNotNull(), _token(address, field))
+        field: F.when(number.isNotNull(), token_of(address, field))
         for field in ("road", "city", "country")
     }
 
 
 def is_in_country(address: Column, country: str = BVI) -> Column:
     """Whether the address is well formed and names `country`, in any letter case; never null."""
-    return equals_ignore_case(_token(address, "country"), country) & is_well_formed(address)
+    return equals_ignore_case(token_of(address, "country"), country) & is_well_formed(address)
 
 
 def parse_outcome(tokens: Column) -> Column:

@@ -50,7 +50,7 @@ class AddressHistory:
 
     def merge(self, changes: DataFrame) -> None:
         """Redraw the periods of the records that `changes` name. Replays do nothing."""
-        stored = self._table.read().join(changes, self._table.key, "semi").select(*_VERSION.names)
+        stored = self._table.read(only=changes.select(*ADDRESSES.key)).select(*_VERSION.names)
         versions = materialize(stored.unionByName(changed_versions(changes)).distinct())
         self._table.replace(changes, with_valid_to(versions))
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from bankfolio.functions.addresses import is_in_country
-from bankfolio.operators.changes import apply_changes
+from bankfolio.operators.changes import apply_changes, newest_changes
 from bankfolio.operators.customers import of_customers
+from bankfolio.operators.skew import find_hot_keys, lookup_join
 from bankfolio.plans.documents import documents_from_feeds
 from bankfolio.plans.scoring import score_documents
 from bankfolio.schemas import ACCOUNTS, ADDRESSES, CUSTOMERS, FEEDS, SCORED_DOCUMENT, Feed, record
@@ -31,6 +32,12 @@ def _named_customers(logs: PerFeed) -> DataFrame:
     return reduce(DataFrame.union, [log.select("customerId") for log in logs.values()])
 
 
+def _current_rows(rows: DataFrame, log: DataFrame, feed: Feed, customers: DataFrame) -> DataFrame:
+    """The rows that some customers have in a feed once its log is applied."""
+    theirs, changes = of_customers(rows, customers), of_customers(log, customers)
+    return materialize(apply_changes(theirs, changes, feed.key, find_hot_keys(rows, feed.key)))
+
+
 class DocumentStore:
     """Scored documents that follow the change logs.
 
@@ -57,14 +64,8 @@ class DocumentStore:
         stale = materialize(counted.join(self._progress.read(), _PROGRESS.names, "anti"))
         customers = stale.count()
         if customers:
-            updated = {
-                feed: apply_changes(
-                    of_customers(feeds[feed], stale), of_customers(logs[feed], stale), feed.key
-                )
-                for feed in FEEDS
-            }
-            rebuilt = _scored_documents({feed: materialize(rows) for feed, rows in updated.items()})
-            self._documents.replace(stale, rebuilt)
+            updated = {feed: _current_rows(feeds[feed], logs[feed], feed, stale) for feed in FEEDS}
+            self._documents.replace(stale, _scored_documents(updated))
             self._progress.upsert(stale)
         return customers
 
@@ -84,38 +85,45 @@ def refresh_documents(
     return store.read()
 
 
-def _compare(before: DataFrame, log: DataFrame, feed: Feed, test: Column) -> DataFrame:
-    """Per customer, a struct named after the feed that compares their rows across the log.
+def _versions(rows: DataFrame, log: DataFrame, feed: Feed, named: DataFrame | None) -> DataFrame:
+    """Distinct rows of a feed, and whether each is there `before` and `after` its log.
 
-    It tells whether their set of rows `changed`, and whether one passed `test` `before` and `after`.
+    Rows that no change touches are included only for the `named` customers.
     """
-    after = apply_changes(before, log, feed.key)
-    is_after = F.col("isAfter")
-    versions = (
-        before.withColumn("isAfter", F.lit(False))
-        .unionByName(after.withColumn("isAfter", F.lit(True)))
+    newest = newest_changes(log, feed.key)
+    touched, hot = newest.select(*feed.key, "changeId"), find_hot_keys(rows, feed.key)
+    if named is None:
+        old = lookup_join(rows, touched, feed.key, "inner", hot)
+    else:
+        old = lookup_join(of_customers(rows, named), touched, feed.key, "left", hot)
+    new = newest.filter(~F.col("deleted")).select(*feed.columns, F.lit(False), F.lit(True))
+    untouched = F.col("changeId").isNull()
+    return (
+        old.select(*feed.columns, F.lit(True).alias("before"), untouched.alias("after"))
+        .union(new)
         .groupBy(*feed.columns)
-        .agg(F.bool_or(~is_after).alias("before"), F.bool_or(is_after).alias("after"))
-    )
-    comparison = F.struct(
-        F.bool_or(F.col("before") != F.col("after")).alias("changed"),
-        F.bool_or(F.col("before") & test).alias("before"),
-        F.bool_or(F.col("after") & test).alias("after"),
+        .agg(F.bool_or("before").alias("before"), F.bool_or("after").alias("after"))
     )
-    return versions.groupBy("customerId").agg(comparison.alias(feed.name))
 
 
 def document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who the change logs added, removed or changed, and what became of their flag."""
     bank = Warehouse(spark, data_dir)
     logs = {feed: bank.changes(feed) for feed in FEEDS}
-    named = _named_customers(logs)
-    exists, in_bvi = F.lit(True), is_in_country(F.col("address"))
-    # The flag needs all addresses of a named customer, but only changed accounts can differ.
-    changed_accounts = bank.accounts.join(logs[ACCOUNTS], list(ACCOUNTS.key), "semi")
-    names = _compare(of_customers(bank.customers, named), logs[CUSTOMERS], CUSTOMERS, exists)
-    accounts = _compare(changed_accounts, logs[ACCOUNTS], ACCOUNTS, exists)
-    addresses = _compare(of_customers(bank.addresses, named), logs[ADDRESSES], ADDRESSES, in_bvi)
+
+    def compare(feed: Feed, named: DataFrame | None, test: Column) -> DataFrame:
+        """Per customer: whether their rows `changed`, and one passed `test` before and after."""
+        comparison = F.struct(
+            F.bool_or(F.col("before") != F.col("after")).alias("changed"),
+            F.bool_or(F.col("before") & test).alias("before"),
+            F.bool_or(F.col("after") & test).alias("after"),
+        )
+        versions = _versions(bank.feed(feed), logs[feed], feed, named)
+        return versions.groupBy("customerId").agg(comparison.alias(feed.name))
+
+    names = compare(CUSTOMERS, _named_customers(logs), F.lit(True))
+    accounts = compare(ACCOUNTS, None, F.lit(True))
+    addresses = compare(ADDRESSES, _named_customers(logs), is_in_country(F.col("address")))
 
     def holds(field: str) -> Column:
         return F.coalesce(field, F.lit(False))

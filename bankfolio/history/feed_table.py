@@ -34,9 +34,9 @@ class FeedTable:
         compared = newest_changes(changes, key).join(stored, key, "left")
         self._table.upsert(compared.filter(F.col("stored").isNull() | (order > F.col("stored"))))
 
-    def read(self) -> DataFrame:
-        """All rows, deletions included."""
-        return self._table.read()
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that match the key columns of `only`, deletions included."""
+        return self._table.read(only)
 
     def current(self) -> DataFrame:
         """The records that exist now."""

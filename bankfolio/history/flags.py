@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bankfolio.functions.addresses import is_in_country
 from bankfolio.history.addresses import changed_versions, first_versions, with_valid_to
-from bankfolio.operators.customers import identified, of_customers
+from bankfolio.operators.customers import customer_ids, identified
 from bankfolio.operators.ordering import with_running_sums
 from bankfolio.schemas import ACCOUNTS, ADDRESSES
 from bankfolio.sources.scratch import materialize
@@ -56,9 +56,10 @@ def flagged_count_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = bank.changes(ADDRESSES)
     month = F.trunc(F.col("changedAt").cast("date"), "month").alias("month")
     monthly = (
-        of_customers(link_events(bank.addresses, changes), bank.customers)
+        link_events(bank.addresses, changes)
         .groupBy("customerId", month)
         .agg(F.sum("links").alias("links"))
+        .join(customer_ids(bank.customers), "customerId")
     )
     # Both windows see one row per calendar month, after a null month that stands for the raw feed.
     links_at_end = F.sum("links").over(Window.partitionBy("customerId").orderBy("month"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bankfolio.functions.addresses import SEPARATOR
+from bankfolio.functions.addresses import SEPARATOR, token_of
 from bankfolio.functions.text import folded
 from bankfolio.operators.countries import with_standard_country
 from bankfolio.operators.ordering import most_frequent
@@ -30,7 +30,7 @@ _FULL_VOTE = 10**9
 
 def fit_country_model(located: DataFrame) -> DataFrame:
     """The `vote` of each `clue` for each `country`, from addresses with a standard country."""
-    clues = [folded(F.col(field)) for field in ("road", "city", "countryText")]
+    clues = [folded(token_of(F.col("address"), field)) for field in ("road", "city", "country")]
     clue, count = F.col("clue"), F.col("count")
     # A clue has at most one row per standard country.
     share = count / (F.sum(count).over(Window.partitionBy(clue)) + _SMOOTHING)

@@ -2,13 +2,15 @@
 
 Well-formed addresses label their own words for free. Their fields are shuffled so that position
 teaches nothing, and naive Bayes learns each word's field from the word, its ending and its
-neighbours. Features are hashed, so the model has a fixed size however many roads there are.
+neighbours. These clues are hashed into a fixed number of slots, so the model is one aggregate
+whose size does not grow with the data, and applying it needs no shuffle.
 """
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bankfolio.functions.addresses import (
     TOKEN_POSITIONS,
@@ -18,19 +20,19 @@ from bankfolio.functions.addresses import (
     is_well_formed,
     lenient_tokens,
 )
-from bankfolio.functions.text import digest, null_if_empty
-from bankfolio.operators.skew import lookup_join
-from bankfolio.sources.scratch import materialize, store_path
+from bankfolio.functions.text import null_if_empty
+from bankfolio.sources.files import read_parquet, write_parquet
+from bankfolio.sources.scratch import store_path
 from bankfolio.sources.warehouse import Warehouse
 
 # A word's label is the position of its field; flats, postcodes and notes share the next one.
 _OTHER = len(TOKEN_POSITIONS)
-_FEATURE_SLOTS = 2**18
+_SLOTS = 2**18
 _SMOOTHING = 0.01
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"[^\s,]+"), 0)
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\s,]+"), 0)
 
 
 def _word_forms(text: Column) -> Column:
@@ -38,79 +40,76 @@ def _word_forms(text: Column) -> Column:
     return _words(F.regexp_replace(F.upper(text), "[0-9]+", "9"))
 
 
-def _with_features(texts: DataFrame) -> DataFrame:
-    """One row per element of `forms`, with its `place` and its `features`."""
-    form, place = F.col("form"), F.col("place")
-    before, after = (F.coalesce(F.get("forms", place + step), F.lit("")) for step in (-1, 1))
-    clues = {
-        "word": [form],
-        "ending": [F.right(form, F.lit(3))],
-        "after": [before, form],
-        "before": [form, after],
-        "next": [after],
-        "previous": [before],
-    }
-    named = [F.concat_ws(" ", F.lit(name), *parts) for name, parts in clues.items()]
-    words = texts.select("*", F.posexplode("forms").alias("place", "form"))
-    hashing = HashingTF(numFeatures=_FEATURE_SLOTS, inputCol="clues", outputCol="features")
-    return hashing.transform(words.withColumn("clues", F.array(*named)))
-
-
-def _labelled_words(texts: DataFrame) -> DataFrame:
-    """The words of well-formed addresses, in a shuffled order of fields, with their `label`."""
+def _clue_slots(form: Column, place: Column) -> Column:
+    """The slots of the clues about the word at `place` in the column `forms`."""
+    before, after = F.get("forms", place - 1), F.get("forms", place + 1)
+    clues = [[form], [F.right(form, F.lit(3))], [before, form], [form, after], [before], [after]]
+    hashes = [F.hash(F.lit(kind), *parts) for kind, parts in enumerate(clues)]
+    return F.array(*[F.pmod(hashed, F.lit(_SLOTS)) for hashed in hashes])
+
+
+def fit_address_parser(addresses: DataFrame) -> DataFrame:
+    """The `count` of each clue `slot` and `label` in the well-formed ones of the `addresses`."""
     address = F.col("address")
 
     def as_field(token: Column, position: Column) -> Column:
         return F.struct(
-            F.xxhash64(address, position).alias("order"),
+            F.xxhash64("addressId", address, position).alias("order"),
             _word_forms(token).alias("forms"),
             F.least(position, F.lit(_OTHER)).alias("label"),
         )
 
-    labels = F.transform("fields", lambda field: F.array_repeat(field.label, F.size(field.forms)))
     tokens = F.concat(lenient_tokens(address), F.filter(comma_tokens(address), is_unit))
-    shuffled = (
-        texts.filter(is_well_formed(address))
+    labels = F.transform("fields", lambda field: F.array_repeat(field.label, F.size(field.forms)))
+    return (
+        addresses.filter(is_well_formed(address))
         .select(F.sort_array(F.transform(tokens, as_field)).alias("fields"))
         .select(F.flatten("fields.forms").alias("forms"), F.flatten(labels).alias("labels"))
+        .select("*", F.posexplode_outer("forms").alias("place", "form"))
+        .withColumn("slot", F.explode(_clue_slots(F.col("form"), F.col("place"))))
+        .groupBy("slot", F.get("labels", "place").alias("label"))
+        .count()
     )
-    return _with_features(shuffled).select("features", F.get("labels", "place").alias("label"))
 
 
-def fit_address_parser(texts: DataFrame) -> NaiveBayesModel:
-    """Learn from the well-formed ones among distinct `address` texts."""
-    if texts.filter(is_well_formed(F.col("address"))).isEmpty():
-        raise ValueError("There are no well-formed addresses to learn from.")
-    return NaiveBayes(smoothing=_SMOOTHING).fit(_labelled_words(texts))
+def _weights(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The log-likelihood of each slot per label, and the labels' log prior: 5 MB at any scale."""
+    stored = model.toArrow()
+    counts = np.full((_SLOTS, _OTHER + 1), _SMOOTHING)
+    counts[stored["slot"].to_numpy(), stored["label"].to_numpy()] += stored["count"].to_numpy()
+    totals = counts.sum(axis=0)
+    likelihoods = np.log(counts / totals)
+    # Smoothing alone would make a clue that was never seen speak for the rarest label.
+    likelihoods[counts.max(axis=1) < 1] = 0
+    return likelihoods.astype(np.float32), np.log(totals)
 
 
-def parse_texts(texts: DataFrame, model: NaiveBayesModel) -> DataFrame:
-    """Number, road, city and country of each distinct `address` text that has any word."""
-    place = F.col("place")
-    split = texts.select(
-        "address",
-        digest(F.col("address")).alias("digest"),
-        _words(F.col("address")).alias("words"),
-        _word_forms(F.col("address")).alias("forms"),
-    )
-    tagged_word = F.struct(place, F.get("words", place).alias("text"), "prediction")
-    tagged = (
-        model.transform(_with_features(split))
-        .groupBy("digest")
-        .agg(
-            # Only the first word carries the text, which may be long, through the shuffle.
-            F.max(F.when(place == 0, F.col("address"))).alias("address"),
-            F.sort_array(F.collect_list(tagged_word)).alias("tagged"),
-        )
-    )
+def with_learned_fields(addresses: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the `number`, `road`, `city` and `country` that the model finds in the `address`."""
+    weights = addresses.sparkSession.sparkContext.broadcast(_weights(model))
+
+    @F.arrow_udf("array<bigint>")
+    def most_likely_labels(texts: pa.Array) -> pa.Array:
+        likelihoods, prior = weights.value
+        words = texts.flatten()
+        slots = words.flatten().to_numpy().reshape(len(words), -1 if len(words) else 0)
+        labels = (likelihoods[slots].sum(axis=1) + prior).argmax(axis=1)
+        offsets = texts.offsets.to_numpy()
+        return pa.ListArray.from_arrays(offsets - offsets[0], labels)
 
     def field_text(label: int) -> Column:
-        words = F.filter("tagged", lambda word: word.prediction == label)
-        return null_if_empty(F.array_join(words.text, " "))
+        words = F.filter("words", lambda _, place: F.get("labels", place) == label)
+        return null_if_empty(F.array_join(words, " "))
 
     fields = {name: field_text(label) for name, label in TOKEN_POSITIONS.items()}
     fields["number"] = first_number(fields["number"])
-    return tagged.withColumns(fields).select("address", *fields)
+    text = F.col("address")
+    return (
+        addresses.withColumns({"words": _words(text), "forms": _word_forms(text)})
+        .withColumn("labels", most_likely_labels(F.transform("forms", _clue_slots)))
+        .withColumns(fields)
+        .select(*addresses.columns, *fields)
+    )
 
 
 def learn_address_parser(
@@ -118,10 +117,8 @@ def learn_address_parser(
 ) -> DataFrame:
     """Parse every address with a model that needs neither commas nor a fixed order of fields."""
     addresses = Warehouse(spark, data_dir).addresses
-    texts = materialize(addresses.select("address").distinct())
     path = store_path(spark, store_dir, "address_parser_model")
     if refit:
-        fit_address_parser(texts).write().overwrite().save(path)
-    parsed = parse_texts(texts, NaiveBayesModel.load(path))
-    joined = lookup_join(addresses, parsed, ["address"], "left")
-    return joined.select(*addresses.columns, *TOKEN_POSITIONS)
+        write_parquet(fit_address_parser(addresses), path)
+    model = read_parquet(spark, path, StructType.fromDDL("slot int, label int, count bigint"))
+    return with_learned_fields(addresses, model)

@@ -7,12 +7,12 @@ from bankfolio.functions.numbers import signed_log
 from bankfolio.learning.scorecard import Scorecard
 from bankfolio.operators.countries import with_standard_country
 from bankfolio.operators.customers import account_totals, customer_ids, keyed_addresses
-from bankfolio.operators.skew import lookup_join
+from bankfolio.operators.skew import with_group_totals
 from bankfolio.sources.scratch import materialize, store_path
 from bankfolio.sources.warehouse import Warehouse
 
-# More customers than this at one address are an agent's office rather than a household.
-_HOUSEHOLD_SIZE = 7
+# More rows than this at one address are an agent's office rather than a household.
+_HOUSEHOLD_ROWS = 8
 
 
 def _country_facts(bank: Warehouse) -> DataFrame:
@@ -22,22 +22,20 @@ def _country_facts(bank: Warehouse) -> DataFrame:
         .groupBy("customerId")
         .agg(
             F.count("*").alias("addressRows"),
-            F.count_distinct("country").alias("countries"),
+            F.size(F.collect_set("country")).alias("countries"),
             F.max("weight").alias("weight"),
         )
     )
 
 
-def _office_sizes(addresses: DataFrame) -> DataFrame:
-    """Per customer at an agent's office, the `officeSize` of the busiest one they use."""
-    places = keyed_addresses(addresses).select("addressKey", "customerId")
-    offices = (
-        places.groupBy("addressKey")
-        .agg(F.count_distinct("customerId").alias("officeSize"))
-        .filter(F.col("officeSize") > _HOUSEHOLD_SIZE)
+def _office_users(addresses: DataFrame) -> DataFrame:
+    places = keyed_addresses(addresses).select("customerId", F.xxhash64("addressKey").alias("place"))
+    return (
+        with_group_totals(places, ["place"], {"uses": F.count("*")})
+        .filter(F.col("uses") > _HOUSEHOLD_ROWS)
+        .select("customerId", F.lit(True).alias("usesOffice"))
+        .distinct()
     )
-    at_offices = lookup_join(places, offices, ["addressKey"])
-    return at_offices.groupBy("customerId").agg(F.max("officeSize").alias("officeSize"))
 
 
 def _features() -> dict[str, Column]:
@@ -52,7 +50,7 @@ def _features() -> dict[str, Column]:
         "inSeveralCountries": F.col("countries") > 1,
         "countryRisk": weight,
         "squaredCountryRisk": weight * weight,
-        "usesOffice": F.col("officeSize").isNotNull(),
+        "usesOffice": F.col("usesOffice"),
     }
 
 
@@ -66,7 +64,7 @@ def risk_features(bank: Warehouse) -> DataFrame:
         customer_ids(bank.customers)
         .join(account_totals(bank.accounts), "customerId", "left")
         .join(_country_facts(bank), "customerId", "left")
-        .join(_office_sizes(bank.addresses), "customerId", "left")
+        .join(_office_users(bank.addresses), "customerId", "left")
         .select("customerId", *numbers)
     )
 

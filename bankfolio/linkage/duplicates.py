@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankfolio.functions.text import folded, null_if_empty
 from bankfolio.linkage.networks import group_customers
+from bankfolio.linkage.residents import find_residents
 from bankfolio.operators.customers import keyed_addresses
 from bankfolio.operators.similarity import one_edit_pairs
 from bankfolio.sources.scratch import materialize
@@ -13,15 +13,6 @@ from bankfolio.sources.warehouse import Warehouse
 _DOORPLATE = ["addressKey", "name"]
 
 
-def _residents(bank: Warehouse) -> DataFrame:
-    """Each customer under each of their names at each of their addresses."""
-    forename, surname = (null_if_empty(folded(F.col(part))) for part in ("forename", "surname"))
-    name = F.concat(forename, F.lit(" "), surname)
-    names = bank.customers.select("customerId", name.alias("name")).distinct().dropna()
-    homes = keyed_addresses(bank.addresses).select("customerId", "addressKey").distinct()
-    return materialize(homes.join(names, "customerId").select(*_DOORPLATE, "customerId"))
-
-
 def _doorplates(residents: DataFrame) -> DataFrame:
     """Each name at an address once, with the number of its `bearers` and the `firstId` of them."""
     counts = (F.count("*").alias("bearers"), F.min("customerId").alias("firstId"))
@@ -37,14 +28,16 @@ def _similar_names(doorplates: DataFrame) -> DataFrame:
 def _with_customers(name_pairs: DataFrame, residents: DataFrame) -> DataFrame:
     """Add `customerIdA` and `customerIdB`, the residents who bear the two names."""
     for side in "AB":
-        key = ["addressKey", f"name{side}"]
-        name_pairs = name_pairs.join(residents.toDF(*key, f"customerId{side}"), key)
+        renamed = {column: column + side for column in ("name", "customerId")}
+        bearers = residents.withColumnsRenamed(renamed)
+        name_pairs = name_pairs.join(bearers, ["addressKey", renamed["name"]])
     return name_pairs.filter(F.col("customerIdA") != F.col("customerIdB"))
 
 
 def duplicate_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of customers who share an address and whose names differ by one edit at most."""
-    residents = _residents(Warehouse(spark, data_dir))
+    bank = Warehouse(spark, data_dir)
+    residents = find_residents(bank.customers, bank.addresses)
     doorplates = _doorplates(residents)
     equal = doorplates.filter(F.col("bearers") > 1).select(*_DOORPLATE, "name", F.lit(0))
     name_pairs = _similar_names(doorplates).withColumn("distance", F.lit(1)).union(equal)
@@ -67,14 +60,14 @@ def resolve_customer_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     each other. That connects the same customers as all matching pairs would, with far fewer links.
     """
     bank = Warehouse(spark, data_dir)
-    residents = _residents(bank)
+    residents = find_residents(bank.customers, bank.addresses)
     doorplates = _doorplates(residents)
     same_name = (
         residents.join(doorplates.filter(F.col("bearers") > 1), _DOORPLATE)
         .filter(F.col("customerId") != F.col("firstId"))
         .select("customerId", "firstId")
     )
-    first_bearers = doorplates.select(*_DOORPLATE, "firstId")
+    first_bearers = doorplates.select(*_DOORPLATE, F.col("firstId").alias("customerId"))
     similar_name = _with_customers(_similar_names(doorplates), first_bearers)
     edges = same_name.union(similar_name.select("customerIdA", "customerIdB"))
     return group_customers(bank, edges.toDF("node", "neighbour")).select(

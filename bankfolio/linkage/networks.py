@@ -3,68 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankfolio.functions.addresses import address_key
-from bankfolio.operators.customers import customer_ids, flagged_ids, of_customers, with_bvi_flag
+from bankfolio.linkage.ties import network_memberships
+from bankfolio.operators.customers import customer_ids, flagged_ids, with_bvi_flag
 from bankfolio.operators.graph import connected_components, diffuse, nearest_sources, star_edges
-from bankfolio.operators.skew import lookup_join
+from bankfolio.operators.skew import find_hot_keys, with_group_totals
 from bankfolio.sources.scratch import materialize
 from bankfolio.sources.warehouse import Warehouse
 
 
-def tie_memberships(customers: DataFrame, accounts: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Each customer (`node`) with each account or address (`tie`) that another one has too."""
-    account_ties = accounts.select("customerId", F.concat(F.lit("account:"), "accountId"))
-    place = F.concat(F.lit("address:"), address_key(F.col("address")))
-    ties = account_ties.union(addresses.select("customerId", place)).toDF("customerId", "tie")
-    held = materialize(of_customers(ties, customers).toDF("node", "tie")).dropna()
-    shared = (
-        held.groupBy("tie")
-        .agg((F.min("node") != F.max("node")).alias("shared"))
-        .filter("shared")
-        .select("tie")
-    )
-    return lookup_join(held, shared, ["tie"], "semi").select("node", "tie").distinct()
-
-
-def _memberships(bank: Warehouse) -> DataFrame:
-    return materialize(tie_memberships(bank.customers, bank.accounts, bank.addresses))
-
-
 def group_customers(bank: Warehouse, edges: DataFrame) -> DataFrame:
     """Every customer with the group that `edges` connect them to, alone if they have none.
 
     A group has its smallest id as `groupId`, a `groupSize` and a number of `flaggedMembers`.
     """
-    customers = with_bvi_flag(customer_ids(bank.customers), bank.addresses)
     components = connected_components(edges).toDF("customerId", "component")
-    groups = (
-        with_bvi_flag(components, bank.addresses)
-        .groupBy("component")
-        .agg(
-            F.min("customerId").alias("groupId"),
-            F.count("*").alias("groupSize"),
-            F.count_if("linkToBVI").alias("flaggedMembers"),
-        )
-    )
-    return customers.join(lookup_join(components, groups, ["component"]), "customerId", "left").select(
-        "customerId",
-        F.coalesce("groupId", "customerId").alias("groupId"),
-        F.coalesce("groupSize", F.lit(1)).alias("groupSize"),
-        F.coalesce("flaggedMembers", F.col("linkToBVI").cast("int")).alias("flaggedMembers"),
+    members = (
+        with_bvi_flag(customer_ids(bank.customers), bank.addresses)
+        .join(components, "customerId", "left")
+        .withColumn("component", F.coalesce("component", "customerId"))
     )
+    totals = {
+        "groupId": F.min("customerId"),
+        "groupSize": F.count("*"),
+        "flaggedMembers": F.count_if("linkToBVI"),
+    }
+    hot = find_hot_keys(components, ["component"])
+    return with_group_totals(members, ["component"], totals, hot).select("customerId", *totals)
 
 
 def customer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group customers into networks of shared addresses and accounts; count the flagged in each."""
     bank = Warehouse(spark, data_dir)
-    networks = group_customers(bank, star_edges(_memberships(bank)))
+    networks = group_customers(bank, star_edges(materialize(network_memberships(bank))))
     return networks.withColumnsRenamed({"groupId": "networkId", "groupSize": "networkSize"})
 
 
 def bvi_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared addresses or joint accounts lie between each customer and a flagged one."""
     bank = Warehouse(spark, data_dir)
-    nearest = nearest_sources(_memberships(bank), flagged_ids(bank.addresses).toDF("node"))
+    sources = flagged_ids(bank.addresses).toDF("node")
+    nearest = nearest_sources(materialize(network_memberships(bank)), sources)
     distances = nearest.toDF("customerId", "hops", "nearestFlaggedId")
     return customer_ids(bank.customers).join(distances, "customerId", "left")
 
@@ -75,9 +53,9 @@ def risk_propagation(
     """Spread BVI risk over shared addresses and joint accounts into a score from 0 to 1."""
     bank = Warehouse(spark, data_dir)
     bases = materialize(flagged_ids(bank.addresses).withColumn("base", F.lit(1.0)))
-    memberships = tie_memberships(bank.customers, bank.accounts, bank.addresses)
-    based = memberships.join(bases.toDF("node", "base"), "node", "left").fillna({"base": 0.0})
-    scores = diffuse(materialize(based), iterations, retained).toDF("customerId", "score")
+    based = network_memberships(bank).join(bases.toDF("node", "base"), "node", "left")
+    memberships = materialize(based.fillna({"base": 0.0}))
+    scores = diffuse(memberships, iterations, retained).toDF("customerId", "score")
     return (
         customer_ids(bank.customers)
         .join(scores, "customerId", "left")

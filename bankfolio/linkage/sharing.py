@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankfolio.linkage.ties import shared_ties
 from bankfolio.operators.customers import flagged_ids, keyed_addresses, of_customers
 from bankfolio.operators.ordering import most_frequent
-from bankfolio.operators.skew import lookup_join
+from bankfolio.operators.skew import find_hot_keys, lookup_join, with_group_totals
 from bankfolio.sources.scratch import materialize
 from bankfolio.sources.warehouse import Warehouse
 
@@ -14,27 +15,25 @@ def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that several customers use, from households to mass registration offices."""
     bank = Warehouse(spark, data_dir)
     addresses = keyed_addresses(of_customers(bank.addresses, bank.customers))
-    shared = (
-        addresses.groupBy("addressKey")
-        .agg(F.count_distinct("customerId").alias("customers"), F.count("*").alias("addressRows"))
-        .filter(F.col("customers") > 1)
-    )
-    texts = (
-        addresses.groupBy("addressKey", "address")
+    key, count = F.col("addressKey"), F.col("count")
+    by_customer, by_text = [key, "customerId"], [key, "address"]
+    return (
+        addresses.groupingSets([by_customer, by_text], key, "customerId", "address")
         .count()
-        .groupBy("addressKey")
-        .agg(most_frequent(F.col("address"), F.col("count")).alias("usualText"))
+        .groupBy(key)
+        .agg(
+            F.count("customerId").alias("customers"),
+            F.sum(F.when(F.col("address").isNotNull(), count)).alias("addressRows"),
+            most_frequent(F.col("address"), count).alias("usualText"),
+        )
+        .filter(F.col("customers") > 1)
     )
-    return shared.join(texts, "addressKey")
 
 
-def _crowded_account_sets(holdings: DataFrame, crowded: DataFrame, holder: str) -> DataFrame:
-    """Per `holder` of a crowded account, the sorted array of all `crowdedAccounts` they hold."""
-    return (
-        holdings.join(crowded, "accountId", "semi")
-        .groupBy(holder)
-        .agg(F.sort_array(F.collect_list("accountId")).alias("crowdedAccounts"))
-    )
+def _account_sets(holdings: DataFrame, holder: str) -> DataFrame:
+    """Per `holder` of crowded accounts, the sorted array of those `crowdedAccounts`."""
+    accounts = F.sort_array(F.collect_list("accountId")).alias("crowdedAccounts")
+    return materialize(holdings.groupBy(holder).agg(accounts))
 
 
 def _partners_in_crowds(customer_sets: DataFrame, partner_sets: DataFrame) -> DataFrame:
@@ -63,12 +62,15 @@ def _count_partners(exposed: DataFrame, flagged: DataFrame, crowd_size: int) ->
     Partners are listed one by one only for accounts with up to `crowd_size` flagged holders.
     """
     is_crowded = F.col("flaggedHolders") > crowd_size
-    crowded = exposed.filter(is_crowded).select("accountId").distinct()
-    listed = exposed.filter(~is_crowded).join(flagged, "accountId")
-    listed = listed.select("customerId", "partnerId", F.lit(1).alias("partners")).distinct()
-    if not crowded.isEmpty():
-        ours = materialize(_crowded_account_sets(exposed, crowded, "customerId"))
-        theirs = materialize(_crowded_account_sets(flagged, crowded, "partnerId"))
+    few_partners = flagged.filter(~is_crowded).select("accountId", "partnerId")
+    listed = (
+        lookup_join(exposed.filter(~is_crowded), few_partners, ["accountId"])
+        .select("customerId", "partnerId", F.lit(1).alias("partners"))
+        .distinct()
+    )
+    if not exposed.filter(is_crowded).isEmpty():
+        ours = _account_sets(exposed.filter(is_crowded), "customerId")
+        theirs = _account_sets(flagged.filter(is_crowded), "partnerId")
         met_in_crowd = F.arrays_overlap(ours["crowdedAccounts"], theirs["crowdedAccounts"])
         listed = (
             listed.join(ours, "customerId", "left")
@@ -83,18 +85,19 @@ def _count_partners(exposed: DataFrame, flagged: DataFrame, crowd_size: int) ->
 def joint_account_exposure(spark: SparkSession, data_dir: str, crowd_size: int = 32) -> DataFrame:
     """The unflagged customers who hold an account together with a flagged one."""
     bank = Warehouse(spark, data_dir)
-    holdings = bank.accounts.select("customerId", "accountId").dropna()
-    flagged_customers = materialize(of_customers(flagged_ids(bank.addresses), bank.customers))
-    flagged = materialize(
-        of_customers(holdings, flagged_customers).distinct().toDF("partnerId", "accountId")
-    )
-    flagged_accounts = flagged.groupBy("accountId").agg(
-        F.count("*").alias("flaggedHolders"), F.min("partnerId").alias("firstPartnerId")
+    flags = materialize(flagged_ids(bank.addresses).withColumn("partnerId", F.col("customerId")))
+    holdings = (
+        shared_ties(bank.accounts, F.col("accountId"), bank.customers)
+        .withColumnRenamed("tie", "accountId")
+        .join(flags, "customerId", "left")
     )
-    unflagged = lookup_join(holdings, flagged_accounts, ["accountId"]).join(
-        flagged_customers, "customerId", "anti"
+    totals = {"flaggedHolders": F.count("partnerId"), "firstPartnerId": F.min("partnerId")}
+    hot = find_hot_keys(bank.accounts, ["accountId"])
+    linked = materialize(
+        with_group_totals(holdings, ["accountId"], totals, hot).filter(F.col("flaggedHolders") > 0)
     )
-    exposed = materialize(of_customers(unflagged, bank.customers).distinct())
+    exposed = linked.filter(F.col("partnerId").isNull()).drop("partnerId")
+    flagged = linked.filter(F.col("partnerId").isNotNull())
     return (
         exposed.groupBy("customerId")
         .agg(F.count("*").alias("sharedAccounts"), F.min("firstPartnerId").alias("firstPartnerId"))

@@ -11,6 +11,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankfolio.operators.skew import HotKeys, lookup_join
+
 CHANGE_ORDER = ("changedAt", "changeId")
 
 
@@ -21,9 +23,11 @@ def newest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return changes.groupBy(*key).agg(newest).select(*key, "newest.*")
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def apply_changes(
+    rows: DataFrame, changes: DataFrame, key: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """`rows` after the changes: a changed key has one row or none, and other rows stay."""
-    untouched = rows.join(changes.select(*key), list(key), "anti")
+    untouched = lookup_join(rows, changes.select(*key).distinct(), key, "anti", hot)
     newest = newest_changes(changes.select(*rows.columns, *CHANGE_ORDER, "deleted"), key)
     return newest.filter(~F.col("deleted")).select(*rows.columns).unionByName(untouched)
 

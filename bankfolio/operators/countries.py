@@ -3,25 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankfolio.functions.addresses import is_well_formed, token_of
 from bankfolio.functions.text import folded
-from bankfolio.operators.customers import of_customers
-from bankfolio.operators.records import with_parsed_address
+from bankfolio.operators.customers import customer_ids
 
 
-def with_standard_country(addresses: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Parse the addresses, with `countryText` as written and `country` as its standard name.
+def _join_spellings(addresses: DataFrame, spellings: DataFrame, how: str) -> DataFrame:
+    """Spark broadcasts the list while its files are small enough, and shuffles it otherwise."""
+    # Joining on the bare token keeps Spark from repeating the parse in a null check on the key.
+    spelled = addresses.withColumn("spelling", folded(token_of(F.col("address"), "country")))
+    return spelled.join(spellings, "spelling", how).drop("spelling")
 
-    `country` is null for a spelling that is not listed. Spark broadcasts the list while its
-    files are small enough, and shuffles it otherwise.
-    """
-    parsed = with_parsed_address(addresses).withColumnRenamed("country", "countryText")
-    spelled = parsed.withColumn("spelling", folded(F.col("countryText")))
-    return spelled.join(spellings, "spelling", "left").drop("spelling")
+
+def with_standard_country(addresses: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Add the standard `country`; null for a malformed address or a spelling not listed."""
+    country = F.when(is_well_formed(F.col("address")), F.col("country"))
+    return _join_spellings(addresses, spellings, "left").withColumn("country", country)
 
 
 def located_addresses(addresses: DataFrame, spellings: DataFrame) -> DataFrame:
-    """The parsed addresses that have a standard `country`."""
-    return with_standard_country(addresses, spellings).filter(F.col("country").isNotNull())
+    """The addresses that have a standard `country`, with it."""
+    return _join_spellings(addresses.filter(is_well_formed(F.col("address"))), spellings, "inner")
 
 
 def customer_countries(
@@ -36,4 +38,4 @@ def customer_countries(
         .groupBy("customerId")
         .agg(F.sort_array(F.collect_set("country")).alias("countries"))
     )
-    return of_customers(countries, customers)
+    return countries.join(customer_ids(customers), "customerId", "semi")

@@ -11,7 +11,7 @@ from bankfolio.functions.addresses import address_key, is_in_country, is_well_fo
 from bankfolio.functions.balances import average_balance, narrow, wide_sum
 from bankfolio.operators.nesting import count_copies
 from bankfolio.operators.records import with_typed_balance
-from bankfolio.operators.skew import find_hot_keys, lookup_join
+from bankfolio.operators.skew import find_hot_keys, lookup_join, semi_join
 
 
 def identified(rows: DataFrame) -> DataFrame:
@@ -25,20 +25,17 @@ def customer_ids(rows: DataFrame) -> DataFrame:
 
 
 def of_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """The rows whose `customerId` occurs in `customers`.
-
-    Give `customers` as stored rather than deduplicated: adaptive execution can then split the
-    rows of a hot id.
-    """
-    return rows.join(customers.select("customerId"), "customerId", "semi").select(*rows.columns)
+    """The rows whose `customerId` occurs in `customers`, however many rows one id has."""
+    return semi_join(rows, customers, ["customerId"])
 
 
 def usual_names(customers: DataFrame) -> DataFrame:
     """Each id's most frequent name; ties go to the smallest forename, then surname, nulls last."""
     forename, surname = F.col("forename"), F.col("surname")
     preference = F.struct(-F.col("copies"), forename.isNull(), forename, surname.isNull(), surname)
+    listed = identified(customers)
     return (
-        count_copies(identified(customers))
+        count_copies(listed, find_hot_keys(listed, ["customerId"]))
         .groupBy("customerId")
         .agg(F.min(preference).alias("name"))
         .select("customerId", "name.forename", "name.surname")
@@ -106,7 +103,7 @@ def document_outlines(customers: DataFrame, accounts: DataFrame, addresses: Data
     """
     key = ["customerId"]
     hot = find_hot_keys(customers, key)
-    joined = count_copies(customers)
+    joined = count_copies(customers, hot)
     for totals in (account_totals(accounts), address_totals(addresses)):
         joined = lookup_join(joined, totals, key, "left", hot)
     count = F.coalesce(F.col("accountRows") * F.col("copies"), F.lit(0))

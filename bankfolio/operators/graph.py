@@ -1,34 +1,34 @@
-"""Graph algorithms on memberships: distinct (`node`, `tie`) rows, both text.
+"""Graph algorithms on memberships: distinct (`node`, `tie`) rows, where a node is a text.
 
 A tie, such as an address, links all of its nodes. Keeping it as rows of its members instead of
-pairs of them makes the work linear in the input, however many share it. Every pass of a loop ends
-in a stored table, so lineage stays short and a lost executor costs one pass at most.
+pairs of them makes the work linear in the input, however many share it. Loops store their state as
+they go, so lineage stays short and a lost executor costs only the work since the last table.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankfolio.operators import small_graphs
-from bankfolio.operators.skew import find_hot_keys, lookup_join
+from bankfolio.operators.skew import find_hot_keys, lookup_join, with_group_totals
 from bankfolio.session import group_rows
 from bankfolio.sources.scratch import materialize
 
 _HOPS_BETWEEN_SPLITS = 16
+_ITERATIONS_PER_TABLE = 4
 
 
 def star_edges(memberships: DataFrame) -> DataFrame:
     """Edges (`node`, `neighbour`) from each member of a tie to its smallest member."""
-    hubs = memberships.groupBy("tie").agg(F.min("node").alias("neighbour"))
-    edges = lookup_join(memberships, hubs, ["tie"]).select("node", "neighbour")
+    edges = with_group_totals(memberships, ["tie"], {"neighbour": F.min("node")}).drop("tie")
     return edges.filter(F.col("node") != F.col("neighbour"))
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's `leader`: whichever of it and its neighbours has the lowest hash."""
 
-    def rank(column: str):
+    def rank(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
     leader = F.when(rank("node") <= rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
@@ -92,12 +92,8 @@ def _split_by_size(memberships: DataFrame, frontier: DataFrame) -> tuple[DataFra
     """The connected pieces that the frontier touches: those that fit a task, and the others."""
     components = connected_components(star_edges(memberships)).toDF("node", "piece")
     pieces = materialize(memberships.join(components.join(frontier, "node", "left"), "node"))
-    sizes = (
-        pieces.groupBy("piece")
-        .agg(F.count("*").alias("size"), F.count("source").alias("sources"))
-        .filter(F.col("sources") > 0)
-    )
-    sized = lookup_join(pieces, sizes, ["piece"])
+    totals = {"size": F.count("*"), "sources": F.count("source")}
+    sized = with_group_totals(pieces, ["piece"], totals).filter(F.col("sources") > 0)
     fits = F.col("size") <= group_rows(memberships.sparkSession)
     return sized.filter(fits), sized.filter(~fits).select("node", "tie")
 
@@ -149,12 +145,13 @@ def diffuse(memberships: DataFrame, iterations: int, retained: float) -> DataFra
     `retained` share of its base plus the remaining share of the mean over its ties.
     """
     hot_ties, hot_nodes = find_hot_keys(memberships, ["tie"]), find_hot_keys(memberships, ["node"])
-    score = retained * F.max("base") + (1 - retained) * F.avg("tieScore")
+    score = retained * F.col("base") + (1 - retained) * F.col("nodeMean")
     scored = memberships.withColumn("score", F.col("base"))
-    scores = memberships.groupBy("node").agg(F.max("base").alias("score"))
-    for _ in range(iterations):
-        ties = scored.groupBy("tie").agg(F.avg("score").alias("tieScore"))
-        spread = lookup_join(memberships, ties, ["tie"], hot=hot_ties)
-        scores = materialize(spread.groupBy("node").agg(score.alias("score")))
-        scored = lookup_join(memberships, scores, ["node"], hot=hot_nodes)
-    return scores
+    for iteration in range(1, iterations + 1):
+        spread = with_group_totals(scored, ["tie"], {"tieMean": F.avg("score")}, hot_ties)
+        spread = with_group_totals(spread, ["node"], {"nodeMean": F.avg("tieMean")}, hot_nodes)
+        scored = spread.select(*memberships.columns, score.alias("score"))
+        # Hot keys branch the plan, which would then grow with every iteration that is not stored.
+        if hot_ties or hot_nodes or iteration % _ITERATIONS_PER_TABLE == 0:
+            scored = materialize(scored)
+    return scored.groupBy("node").agg(F.max("score").alias("score"))

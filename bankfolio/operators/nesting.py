@@ -5,24 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankfolio.operators.skew import find_hot_keys, lookup_join, without_hot_orphans
+from bankfolio.operators.skew import HotKeys, find_hot_keys, lookup_join, semi_join
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, with the number of its `copies`."""
+def count_copies(rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Each distinct row once, with the number of its `copies`.
+
+    If `hot` shows that its key has no hot values, the rows are shuffled by that key, which saves
+    the shuffle of a following join or aggregate on it.
+    """
+    if hot is not None and not hot:
+        rows = rows.repartition(*hot.key)
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def _collect(children: DataFrame, key: str, name: str, fields: Sequence[str]) -> DataFrame:
+    # Collecting makes nothing smaller, so shuffling first spares the partial aggregate.
+    return children.repartition(key).groupBy(key).agg(F.collect_list(F.struct(*fields)).alias(name))
+
+
+def attach(
+    parents: DataFrame, children: DataFrame, key: str, name: str, fields: Sequence[str]
+) -> DataFrame:
+    """`nest` the `fields` of children that are known to have parents, whose keys are distinct."""
+    joined = parents.join(_collect(children, key, name, fields), key, "left")
+    return joined.withColumn(name, F.sort_array(F.coalesce(name, F.array())))
+
+
 def nest(
-    parents: DataFrame,
-    children: DataFrame,
-    key: str,
-    name: str,
-    *,
-    fields: Sequence[str] | None = None,
-    merge_copies: bool = False,
+    parents: DataFrame, children: DataFrame, key: str, name: str, *, merge_copies: bool = False
 ) -> DataFrame:
-    """Give each parent a sorted array `name` of its children's `fields`, by default all of them.
+    """Give each parent a sorted array `name` of its child records.
 
     A parent without children gets an empty array, children without a parent are dropped, and null
     keys match nothing. With `merge_copies`, a parent row that occurs k times becomes one row that
@@ -31,18 +44,11 @@ def nest(
     Orphans are removed before anything is collected, so no array is built unless it is part of
     the result. Arrays are never cut short: a parent too large for one row needs `paginate`.
     """
-    element = F.struct(*(fields or children.columns))
-    keyed = without_hot_orphans(children.filter(F.col(key).isNotNull()), parents, key)
-    arrays = (
-        keyed.repartition(key)
-        .join(parents.select(key), key, "semi")
-        .groupBy(key)
-        .agg(F.collect_list(element).alias(name))
-    )
+    arrays = _collect(semi_join(children, parents, [key]), key, name, children.columns)
     hot_parents = find_hot_keys(parents, [key])
-    rows = count_copies(parents) if merge_copies else parents
-    array = F.coalesce(name, F.array())
+    rows, array = parents, F.coalesce(name, F.array())
     if merge_copies:
+        rows = count_copies(parents, hot_parents)
         repeated = F.flatten(F.array_repeat(array, F.col("copies").cast("int")))
         array = F.when(F.col("copies") == 1, array).otherwise(repeated)
     joined = lookup_join(rows, arrays, [key], "left", hot_parents)
@@ -54,10 +60,11 @@ def pair_records(
 ) -> DataFrame:
     """A left join that keeps each side as one struct; a missing child is null as a whole.
 
-    An outer join cannot split a hot key on its child side, so this is an inner join, which
-    adaptive execution splits on both sides, plus the childless parents.
+    An outer join cannot split a hot key on its child side, so this is a salted inner join plus
+    the childless parents.
     """
     left = parents.select(key, F.struct(*parents.columns).alias(parent_name))
     right = children.select(key, F.struct(*children.columns).alias(child_name))
     childless = lookup_join(left, children.select(key).distinct(), [key], "anti")
-    return left.join(right, key).unionByName(childless, allowMissingColumns=True).drop(key)
+    pairs = lookup_join(right, left, [key]).unionByName(childless, allowMissingColumns=True)
+    return pairs.select(parent_name, child_name)

@@ -10,6 +10,7 @@ masked, where only true pairs meet. Together the two ways are exact.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankfolio.operators.skew import semi_join
 from bankfolio.sources.scratch import materialize
 
 # What each projection removes. The classes take about equal shares of upper-case Latin text.
@@ -48,20 +49,28 @@ def _candidates_in_small_crowds(crowds: DataFrame) -> DataFrame:
     return firsts.select("left", F.explode(later).alias("right"))
 
 
-def _masked(entries: DataFrame, name: str, width: int) -> DataFrame:
-    """Each entry once for every way to cut `width` characters out of its text."""
-    text, place = F.col("entry.text"), F.col("place")
-    long_enough = entries.filter(F.length(text) >= width)
-    cuts = long_enough.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text) - width)))
-    mask = F.xxhash64("entry.block", place, F.left(text, place), F.substr(text, place + 1 + width))
-    return cuts.select(mask.alias("mask"), F.col("entry").alias(name))
-
-
 def _candidates_by_mask(entries: DataFrame) -> DataFrame:
-    """Pairs that differ in the character at one place, or in having a character there."""
-    others = _masked(entries, "right", 1).unionByName(_masked(entries, "right", 0))
-    # The planner sizes an exploded table like its input and would broadcast it too readily.
-    return _masked(entries, "left", 1).hint("merge").join(others, "mask").drop("mask")
+    """Pairs that are equal before and after one place, at which each has a character or none."""
+    text, place = F.col("entry.text"), F.col("place")
+    masks = [
+        F.xxhash64("entry.block", place, F.left(text, place), F.substr(text, place + 1 + width))
+        for width in (0, 1)
+    ]
+    # An entry gives two rows per character, so only hashes of it go through the shuffle. Those
+    # under one mask differ in a single character and are never more than the alphabet has.
+    masked = (
+        entries.withColumn("id", F.xxhash64("entry"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .select("id", F.explode(F.array_distinct(F.array(*masks))).alias("mask"))
+    )
+    earlier = Window.partitionBy("mask").orderBy("mask").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = masked.withColumn("others", F.collect_list("id").over(earlier)).select(
+        F.col("id").alias("leftId"), F.explode("others").alias("rightId")
+    )
+    for side in ("left", "right"):
+        named = entries.select(F.xxhash64("entry").alias(f"{side}Id"), F.col("entry").alias(side))
+        pairs = pairs.join(named, f"{side}Id")
+    return pairs.select("left", "right")
 
 
 def one_edit_pairs(rows: DataFrame, text: Column, block: Column) -> DataFrame:
@@ -74,8 +83,8 @@ def one_edit_pairs(rows: DataFrame, text: Column, block: Column) -> DataFrame:
     large_crowds = crowds.filter(F.col("entries").isNull())
     candidates = _candidates_in_small_crowds(crowds)
     if not large_crowds.isEmpty():
-        crowded = projected.join(large_crowds, "crowd", "semi").select("entry").distinct()
-        candidates = candidates.unionByName(_candidates_by_mask(crowded))
+        crowded = semi_join(projected, large_crowds, ["crowd"]).select("entry").distinct()
+        candidates = candidates.unionByName(_candidates_by_mask(materialize(crowded)))
 
     left, right = F.col("left.text"), F.col("right.text")
     return (

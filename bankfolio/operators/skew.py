@@ -1,13 +1,18 @@
-"""Finding the keys that dominate a table, and joining without sending them to one task.
+"""Joins and per-key windows that never send a dominant key to one task.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle. It
-leaves a join against a per-key aggregate alone, so such joins go through `lookup_join`.
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle and
+nothing after it needs the same partitioning. It does not help a join against a per-key aggregate,
+or a window. Those go through the functions here, which first look for hot keys in a sample and
+give the plain Spark plan if there are none.
+
+Each takes an optional `hot`, for keys that are known already or cheaper to find in the table that
+`rows` derives from.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankfolio.session import group_rows, shuffle_partitions
@@ -63,11 +68,10 @@ def lookup_join(
     """Join `rows`, which may be skewed, to a `lookup` that has few rows per key.
 
     The rows of a hot key are salted over all tasks and its lookup rows copied to each salt. `how`
-    is "inner", "left", "semi" or "anti". Pass `hot` if the keys are known already, or cheaper to
-    find in the table that `rows` derives from.
+    is "inner", "left" or "anti".
     """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"A salted join cannot keep unmatched lookup rows: {how}")
+    if how not in ("inner", "left", "anti"):
+        raise ValueError(f"Not a kind of lookup join: {how}")
     hot = find_hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(key), how)
@@ -80,11 +84,36 @@ def lookup_join(
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def without_hot_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """`children` less those under a hot key that no parent has, dropped before any shuffle."""
-    hot = find_hot_keys(children, [key])
+def semi_join(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
+    """The `rows` whose key occurs in `other`. Either side may be skewed.
+
+    The rows of a hot key are kept or dropped where they are read, without a shuffle.
+    """
+    key = list(key)
+    keys = other.select(*key).distinct()
+    hot = find_hot_keys(rows, key) if hot is None else hot
+    kept = (rows.filter(~hot.match) if hot else rows).join(keys, key, "semi")
+    if hot and not other.filter(hot.match).isEmpty():
+        # At most one row per hot key is broadcast.
+        kept = kept.unionByName(rows.join(F.broadcast(keys.filter(hot.match)), key, "semi"))
+    return kept.select(*rows.columns)
+
+
+def with_group_totals(
+    rows: DataFrame, key: Sequence[str], totals: Mapping[str, Column], hot: HotKeys | None = None
+) -> DataFrame:
+    """Give every row the aggregates `totals` over all rows with its key, as a window would.
+
+    The rows of a hot key stay where they are; their totals are aggregated and sent back to them.
+    """
+    hot = find_hot_keys(rows, key) if hot is None else hot
+    windowed = {name: total.over(Window.partitionBy(*key)) for name, total in totals.items()}
     if not hot:
-        return children
-    claimed = parents.filter(hot.match).select(F.xxhash64(key).alias("hash")).distinct().collect()
-    orphans = HotKeys(hot.key, hot.hashes - {row.hash for row in claimed})
-    return children.filter(~orphans.match) if orphans else children
+        return rows.withColumns(windowed)
+    # Inside a struct a null key equals itself. At most one row per hot key is broadcast.
+    heavy = rows.filter(hot.match).withColumn("_group", F.struct(*key))
+    aggregated = heavy.groupBy("_group").agg(*[total.alias(name) for name, total in totals.items()])
+    joined = heavy.join(F.broadcast(aggregated), "_group").drop("_group")
+    return rows.filter(~hot.match).withColumns(windowed).unionByName(joined)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankfolio.functions.addresses import is_in_country
-from bankfolio.operators.customers import identified
-from bankfolio.operators.nesting import nest
+from bankfolio.operators.customers import identified, of_customers
+from bankfolio.operators.nesting import attach
 from bankfolio.operators.records import (
     with_account_stats,
     with_parsed_address_array,
@@ -72,23 +72,16 @@ def flatten_documents(
     )
 
 
-def _surviving_records(
-    main: DataFrame, documents: DataFrame, array: str, fields: tuple[str, str]
-) -> DataFrame:
+def _surviving_records(records: DataFrame, record_id: str, value: str) -> DataFrame:
     """One value per customer and record id. Main rows have no `documentId` and so rank lowest."""
-    record_id, value = fields
     return (
-        main.unionByName(_elements(documents, array, fields), allowMissingColumns=True)
-        .dropna(subset=["customerId", record_id])
+        records.dropna(subset=record_id)
         .groupBy("customerId", record_id)
         .agg(F.max(F.struct("documentId", value))[value].alias(value))
     )
 
 
-def _surviving_names(customers: DataFrame, documents: DataFrame) -> DataFrame:
-    listings = customers.unionByName(
-        documents.select("documentId", *CUSTOMER.names), allowMissingColumns=True
-    )
+def _surviving_names(listings: DataFrame) -> DataFrame:
     in_branch = F.col("documentId").isNotNull()
     source = (
         F.when(F.bool_and(in_branch), "branch").when(F.bool_or(in_branch), "both").otherwise("main")
@@ -110,13 +103,16 @@ def merge_documents(
     The newest document wins each name, balance and address text. Because winners are maxima,
     merging a document a second time changes nothing.
     """
-    merged = _surviving_names(customers, documents)
+    branch_listings = documents.select("documentId", *CUSTOMER.names)
+    listings = customers.unionByName(branch_listings, allowMissingColumns=True)
+    merged = _surviving_names(listings)
     for array, main, fields in (
         ("accounts", with_typed_balance(accounts), _ACCOUNT_FIELDS),
         ("address", addresses, _ADDRESS_FIELDS),
     ):
-        records = _surviving_records(main, documents, array, fields)
-        merged = nest(merged, records, "customerId", array, fields=fields)
+        records = main.unionByName(_elements(documents, array, fields), allowMissingColumns=True)
+        survivors = _surviving_records(of_customers(records, listings), *fields)
+        merged = attach(merged, survivors, "customerId", array, fields)
     return merged
 
 

@@ -44,7 +44,8 @@ def standardize_countries(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("country").isNull(), "unknown")
         .otherwise("known")
     )
-    return with_standard_country(bank.addresses, bank.country_spellings).select(
+    parsed = with_parsed_address(bank.addresses).withColumnRenamed("country", "countryText")
+    return with_standard_country(parsed, bank.country_spellings).select(
         "addressId", "customerId", "countryText", "country", status.alias("status")
     )
 

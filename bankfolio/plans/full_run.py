@@ -5,7 +5,6 @@ fingerprint of the files it read and wrote. A restart skips the stages whose fin
 fits. Half-written output has no such record, or no longer the files that the record describes.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -19,7 +18,7 @@ from bankfolio.plans.rollup import run_rollup
 from bankfolio.plans.scoring import run_scoring
 from bankfolio.plans.strict import all_blockers, stop_if_blocked
 from bankfolio.schemas import ACCOUNTS, ADDRESSES, CUSTOMERS
-from bankfolio.sources.filesystem import exists, read_json, write_json
+from bankfolio.sources.filesystem import exists, write_json
 
 STAGES = ("rollup", "documents", "scoring")
 
@@ -62,11 +61,10 @@ def _fingerprint(spark: SparkSession, paths: Sequence[str], settings: str) -> st
 def _is_finished(spark: SparkSession, paths: RunPaths, stage: str, settings: str) -> bool:
     if not exists(spark, paths.record_of(stage)):
         return False
-    try:
-        record = read_json(spark, paths.record_of(stage))
-    except json.JSONDecodeError:
-        return False
-    return record["fingerprint"] == _fingerprint(spark, paths.used_by(stage), settings)
+    # A record that was cut short reads as a null fingerprint, or as no row at all.
+    reader = spark.read.schema("fingerprint string").option("ignoreCorruptFiles", True)
+    recorded = [row.fingerprint for row in reader.json(paths.record_of(stage)).take(1)]
+    return recorded == [_fingerprint(spark, paths.used_by(stage), settings)]
 
 
 def _contents(output: DataFrame) -> dict[str, int]:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankfolio.functions.balances import parse_balance
-from bankfolio.operators.customers import identified, usual_names
-from bankfolio.operators.nesting import nest
+from bankfolio.operators.customers import identified, of_customers, usual_names
+from bankfolio.operators.nesting import attach, nest
 from bankfolio.operators.ordering import paginate
 from bankfolio.operators.records import with_account_stats, with_typed_balance
 from bankfolio.plans.options import DEFAULT_OPTIONS, JobOptions, read_feed
 from bankfolio.plans.strict import rollup_blockers, stop_if_blocked
-from bankfolio.schemas import ACCOUNTS, CUSTOMERS, ROLLUP
+from bankfolio.schemas import ACCOUNT, ACCOUNTS, CUSTOMERS, ROLLUP
 from bankfolio.sources.files import write_parquet
 from bankfolio.sources.scratch import store_path
 from bankfolio.sources.warehouse import Warehouse
@@ -72,11 +72,12 @@ def clean_customer_accounts(
     write_parquet(bank.accounts.filter(~usable), store_path(spark, store_dir, "accounts_set_aside"))
 
     accounts = (
-        with_typed_balance(bank.accounts.filter(usable))
+        of_customers(with_typed_balance(bank.accounts), bank.customers)
+        .dropna()
         .groupBy(*ACCOUNTS.key)
         .agg(F.max("balance").alias("balance"))
     )
-    nested = nest(usual_names(bank.customers), accounts, "customerId", "accounts")
+    nested = attach(usual_names(bank.customers), accounts, "customerId", "accounts", ACCOUNT.names)
     return write_parquet(with_account_stats(nested), store_path(spark, store_dir, "clean_rollup"))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from bankfolio.functions.addresses import BVI, is_in_country
 from bankfolio.functions.text import any_equals_ignore_case
 from bankfolio.operators.customers import document_outlines, of_customers
-from bankfolio.operators.nesting import nest
 from bankfolio.operators.ordering import first_rows
+from bankfolio.operators.skew import lookup_join
 from bankfolio.plans.documents import store_documents
 from bankfolio.schemas import CUSTOMER, DOCUMENT
 from bankfolio.sources.files import read_parquet, write_parquet
@@ -75,8 +75,8 @@ def preview_scored_customers(
     on_page = [bank.customers[column].eqNullSafe(page[column]) for column in CUSTOMER.names]
     outlines = document_outlines(
         bank.customers.join(page, on_page, "semi"),
-        of_customers(bank.accounts, page),
-        of_customers(bank.addresses, page),
+        bank.accounts.join(page, "customerId", "semi"),
+        bank.addresses.join(page, "customerId", "semi"),
     )
     in_order = Window.orderBy(*[F.asc_nulls_last(column) for column in CUSTOMER.names])
     position = F.row_number().over(in_order).alias("position")
@@ -90,16 +90,14 @@ def flagged_customer_extract(
     """Hand analysts the flagged customers and the addresses that flagged them, as one file."""
     bank = Warehouse(spark, data_dir)
     in_bvi = is_in_country(F.col("address"))
-    bvi_addresses = bank.addresses.filter(in_bvi).select("customerId", "address")
-    flagged = of_customers(bank.customers, bvi_addresses).distinct()
-    others = bank.addresses.filter(~in_bvi).groupBy("customerId").count()
-    extract = (
-        nest(flagged, bvi_addresses.distinct(), "customerId", "bvi", fields=["address"])
-        .join(others, "customerId", "left")
-        .select(
-            *CUSTOMER.names,
-            F.col("bvi.address").alias("bviAddresses"),
-            F.coalesce("count", F.lit(0)).alias("otherAddresses"),
+    flagged = materialize(of_customers(bank.customers, bank.addresses.filter(in_bvi)).distinct())
+    addresses = (
+        of_customers(bank.addresses, flagged)
+        .groupBy("customerId")
+        .agg(
+            F.sort_array(F.collect_set(F.when(in_bvi, F.col("address")))).alias("bviAddresses"),
+            F.count_if(~in_bvi).alias("otherAddresses"),
         )
     )
+    extract = lookup_join(flagged, addresses, ["customerId"])
     return write_parquet(extract, store_path(spark, store_dir, "extract"), single_file=True)

@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankfolio.functions.addresses import BVI, address_tokens, parse_outcome
+from bankfolio.functions.addresses import (
+    BVI,
+    address_tokens,
+    is_well_formed,
+    parse_outcome,
+    token_of,
+)
 from bankfolio.functions.text import folded
 from bankfolio.operators.countries import located_addresses
-from bankfolio.operators.customers import flagged_ids, of_customers
-from bankfolio.operators.records import with_parsed_address
+from bankfolio.operators.customers import customer_ids, flagged_ids
 from bankfolio.sources.warehouse import Warehouse
 
 
@@ -35,7 +40,7 @@ def missed_bvi_links(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_distinct("address").alias("mentions"), F.min("address").alias("exampleAddress"))
     )
     unflagged = mentions.join(flagged_ids(bank.addresses), "customerId", "anti")
-    return of_customers(unflagged, bank.customers)
+    return unflagged.join(customer_ids(bank.customers), "customerId", "semi")
 
 
 def unknown_country_suggestions(
@@ -45,8 +50,8 @@ def unknown_country_suggestions(
     bank = Warehouse(spark, data_dir)
     text = F.col("countryText")
     unknown = (
-        with_parsed_address(bank.addresses)
-        .groupBy(folded(F.col("country")).alias("countryText"))
+        bank.addresses.filter(is_well_formed(F.col("address")))
+        .groupBy(folded(token_of(F.col("address"), "country")).alias("countryText"))
         .agg(F.count("*").alias("addressRows"))
         .filter(text != "")
         .join(bank.country_spellings, text == F.col("spelling"), "anti")
@@ -73,7 +78,7 @@ def city_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     by_rows = Window.partitionBy("city").orderBy(F.desc("addressRows"), "country")
     return (
         located_addresses(bank.addresses, bank.country_spellings)
-        .groupBy(folded(F.col("city")).alias("city"), "country")
+        .groupBy(folded(token_of(F.col("address"), "city")).alias("city"), "country")
         .agg(F.count("*").alias("addressRows"))
         .withColumns(
             {

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankfolio.operators.customers import document_outlines
-from bankfolio.operators.skew import lookup_join
+from bankfolio.operators.skew import with_group_totals
 from bankfolio.sources.warehouse import Warehouse
 
 
@@ -37,20 +37,14 @@ def document_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = Warehouse(spark, data_dir).branch_documents
     in_accounts = _array_faults("accounts", "accountId")
     in_addresses = _array_faults("address", "addressId")
-    faults = documents.select(
-        "documentId",
-        "customerId",
-        *[(count + in_addresses[name]).cast("bigint").alias(name) for name, count in in_accounts.items()],
-    )
-    shared_ids = (
-        documents.groupBy("customerId")
-        .agg((F.count("*") - 1).alias("otherDocuments"))
-        .filter(F.col("otherDocuments") > 0)
-    )
-    counts = [*in_accounts, "otherDocuments"]
+    faults = {
+        name: (count + in_addresses[name]).cast("bigint") for name, count in in_accounts.items()
+    }
+    checked = documents.withColumns(faults).select("documentId", "customerId", *faults)
+    counts = [*faults, "otherDocuments"]
     return (
-        lookup_join(faults, shared_ids, ["customerId"], "left")
-        .fillna({"otherDocuments": 0})
+        with_group_totals(checked, ["customerId"], {"sameId": F.count("customerId")})
+        .withColumn("otherDocuments", F.greatest(F.col("sameId") - 1, F.lit(0)))
         .filter(F.col("customerId").isNull() | (F.greatest(*counts) > 0))
         .select("documentId", "customerId", *counts)
     )

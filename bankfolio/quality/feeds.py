@@ -16,6 +16,7 @@ from bankfolio.operators.customers import (
 )
 from bankfolio.operators.nesting import count_copies
 from bankfolio.operators.ordering import most_frequent
+from bankfolio.operators.skew import find_hot_keys
 from bankfolio.schemas import FEEDS, Feed
 from bankfolio.sources.warehouse import Warehouse
 
@@ -66,15 +67,17 @@ def incomplete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _repeated_ids(rows: DataFrame, feed: Feed) -> DataFrame:
+    records = rows.dropna(subset=feed.id_column)
     return (
-        count_copies(rows.filter(F.col(feed.id_column).isNotNull()))
-        .groupBy(F.lit(feed.name).alias("feed"), F.col(feed.id_column).alias("recordId"))
+        count_copies(records, find_hot_keys(records, [feed.id_column]))
+        .groupBy(F.col(feed.id_column).alias("recordId"))
         .agg(
             F.sum("copies").alias("rowCount"),
             F.count("*").alias("versions"),
             F.count_distinct("customerId").alias("holders"),
         )
         .filter(F.col("rowCount") > 1)
+        .select(F.lit(feed.name).alias("feed"), "*")
     )
 
 

@@ -5,14 +5,28 @@ from pyspark.sql import SparkSession
 GROUP_ROWS_SETTING = "spark.bankfolio.groupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
+# No result depends on these; they suit the jobs' plans.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Children leave their join sorted by parent, so collecting them needs no second sort.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
+    # Split a skewed join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams remember ids for as long as changes may come late, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def start_session(name: str) -> SparkSession:
-    """A session that leaves the master and all sizing to `spark-submit`."""
-    return (
-        SparkSession.builder.appName(f"bankfolio {name}")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+    """A session with the recommended settings, wherever `spark-submit` has not chosen others."""
+    spark = SparkSession.builder.appName(f"bankfolio {name}").getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for setting, value in RECOMMENDED_SETTINGS.items():
+        if not chosen.contains(setting):
+            spark.conf.set(setting, value)
+    return spark
 
 
 def group_rows(spark: SparkSession) -> int:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
+from bankfolio.operators.skew import semi_join
 from bankfolio.schemas import record
 from bankfolio.sources.filesystem import list_names, write_text
 
@@ -43,17 +44,23 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._current_folders())
 
-    def read(self) -> DataFrame:
-        """The table as of the last finished write; later writes do not affect the result."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as of the last finished write; later writes do not affect the result.
+
+        `only` has some of the key columns. It selects rows before they meet the deltas, which
+        keeps a look-up of a few keys from shuffling the whole table.
+        """
         folders = self._current_folders()
         if not folders:
             raise FileNotFoundError(f"No complete table at {self.path}")
-        rows = self._scan(folders).filter("_live").alias("stored")
+        rows = self._scan(folders).filter("_live")
+        if only is not None:
+            rows = semi_join(rows, only, only.columns)
         if len(folders) > 1:
-            hidden = F.col("later._version") > F.col("stored._version")
-            for column in self.key:
-                hidden &= F.col(f"later.{column}") == F.col(f"stored.{column}")
-            rows = rows.join(self._scan(folders[1:]).filter("_hides").alias("later"), hidden, "anti")
+            later = self._scan(folders[1:]).filter("_hides").alias("later")
+            hidden = [F.col(f"later.{column}") == F.col(f"stored.{column}") for column in self.key]
+            hidden.append(F.col("later._version") > F.col("stored._version"))
+            rows = rows.alias("stored").join(later, hidden, "anti")
         return rows.select(*self.schema.names)
 
     def create(self, rows: DataFrame | None = None) -> None:

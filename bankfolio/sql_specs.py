@@ -12,10 +12,12 @@ from pathlib import Path
 _DEFINITIONS = Path(__file__).with_name("definitions.sql")
 
 
+def with_definitions(query: str) -> str:
+    """One statement that runs `query` with the shared definitions in scope."""
+    return f"{_DEFINITIONS.read_text(encoding='utf-8')}\nSELECT * FROM (\n{query}\n)"
+
+
 def sql_for(job: Callable) -> str | None:
     """The statement of a job's result; None for a job whose result cannot be stated exactly."""
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    if not path.exists():
-        return None
-    definitions, query = (file.read_text(encoding="utf-8") for file in (_DEFINITIONS, path))
-    return f"{definitions}\nSELECT * FROM (\n{query})"
+    return with_definitions(path.read_text(encoding="utf-8")) if path.exists() else None
