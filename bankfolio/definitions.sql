@@ -80,7 +80,9 @@ located AS (
     SELECT customerid AS customerId, city, standardCountry AS country
     FROM raw_addresses JOIN well_formed ON text = address WHERE standardCountry IS NOT NULL
 ),
-residences AS (SELECT DISTINCT customerId, country FROM located JOIN customer_ids USING (customerId)),
+residences AS (
+    SELECT DISTINCT customerId, country FROM located JOIN customer_ids USING (customerId)
+),
 keyed AS (
     SELECT customerid AS customerId, address, upper(translate(address, ' ,', '')) AS addressKey
     FROM raw_addresses WHERE regexp_matches(address, '[0-9]')
@@ -118,7 +120,9 @@ rollup_and_addresses AS (
                       list(a ORDER BY addressId NULLS FIRST, address NULLS FIRST) AS nested
                FROM addresses a GROUP BY ALL) USING (customerId)
 ),
-document_rows AS (SELECT customerId, forename, surname, accounts, address FROM rollup_and_addresses),
+document_rows AS (
+    SELECT customerId, forename, surname, accounts, address FROM rollup_and_addresses
+),
 scored AS (SELECT *, coalesce(customerId IN (FROM flagged), false) AS linkToBVI FROM document_rows),
 name_model AS (SELECT *, {'firstName': forename, 'surname': surname} AS fullname FROM customers),
 account_pairs AS (
@@ -160,7 +164,7 @@ parsed_branch AS (
 
 -- The raw feeds with their change logs applied.
 updated_customers AS (
-    SELECT customerId, forename, surname FROM customers ANTI JOIN customer_updates USING (customerId)
+    SELECT * FROM customers ANTI JOIN customer_updates USING (customerId)
     UNION ALL
     SELECT customerid, forename, surname FROM customer_updates
     QUALIFY NOT deleted AND 1 = row_number() OVER (

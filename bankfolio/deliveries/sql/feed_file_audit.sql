@@ -1,5 +1,6 @@
 -- The status and line counts of every delivered file.
-SELECT fileId, h.feed, h.status, count(lineText) AS dataLines, count(*) FILTER (broken) AS brokenLines,
+SELECT fileId, h.feed, h.status, count(lineText) AS dataLines,
+       count(*) FILTER (broken) AS brokenLines,
        if(h.status = 'ok', count(*) FILTER (NOT broken AND len(fields) <> len(h.header)), NULL)
            AS raggedLines,
        h.firstCopyId

@@ -6,6 +6,7 @@ from pyspark.sql.types import BooleanType, LongType, TimestampNTZType
 
 from bankfolio.operators.changes import batches_by_arrival
 from bankfolio.operators.ordering import with_next_start
+from bankfolio.operators.skew import semi_join
 from bankfolio.schemas import ADDRESSES, RAW_ADDRESS, record
 from bankfolio.sources.keyed_table import KeyedTable
 from bankfolio.sources.scratch import materialize, store_path
@@ -50,9 +51,9 @@ class AddressHistory:
 
     def merge(self, changes: DataFrame) -> None:
         """Redraw the periods of the records that `changes` name. Replays do nothing."""
-        stored = self._table.read(only=changes.select(*ADDRESSES.key)).select(*_VERSION.names)
-        versions = materialize(stored.unionByName(changed_versions(changes)).distinct())
-        self._table.replace(changes, with_valid_to(versions))
+        stored = self._table.read(lambda rows: semi_join(rows, changes, ADDRESSES.key))
+        versions = stored.drop("validTo").unionByName(changed_versions(changes)).distinct()
+        self._table.replace(changes, with_valid_to(materialize(versions)))
 
     def read(self) -> DataFrame:
         """Every version that held for some time."""

@@ -24,7 +24,8 @@ _PROGRESS = record(customerId=StringType(), logRows=LongType())
 
 
 def _scored_documents(feeds: PerFeed) -> DataFrame:
-    return score_documents(documents_from_feeds(feeds[CUSTOMERS], feeds[ACCOUNTS], feeds[ADDRESSES]))
+    documents = documents_from_feeds(feeds[CUSTOMERS], feeds[ACCOUNTS], feeds[ADDRESSES])
+    return score_documents(documents)
 
 
 def _named_customers(logs: PerFeed) -> DataFrame:

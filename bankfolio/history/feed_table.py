@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from bankfolio.operators.changes import CHANGE_ORDER, batches_by_arrival, newest_changes
 from bankfolio.operators.records import with_typed_balance
 from bankfolio.schemas import ACCOUNT, ACCOUNTS, CHANGE, record
-from bankfolio.sources.keyed_table import KeyedTable
+from bankfolio.sources.keyed_table import KeyedTable, RowFilter
 from bankfolio.sources.scratch import store_path
 from bankfolio.sources.warehouse import Warehouse
 
@@ -29,13 +29,14 @@ class FeedTable:
     def merge(self, changes: DataFrame) -> None:
         """Store the changes that are newer than their key's stored one. Replays do nothing."""
         key, order = self._table.key, F.struct(*CHANGE_ORDER)
-        changed = self.read().filter(F.col("changeId").isNotNull())
+        keys = changes.select(*key).distinct()
+        changed = self.read(lambda rows: rows.dropna(subset="changeId").join(keys, key, "semi"))
         stored = changed.select(*key, order.alias("stored"))
         compared = newest_changes(changes, key).join(stored, key, "left")
         self._table.upsert(compared.filter(F.col("stored").isNull() | (order > F.col("stored"))))
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that match the key columns of `only`, deletions included."""
+    def read(self, only: RowFilter | None = None) -> DataFrame:
+        """All rows, or those that `only` selects, deletions included."""
         return self._table.read(only)
 
     def current(self) -> DataFrame:

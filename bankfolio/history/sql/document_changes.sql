@@ -17,7 +17,8 @@ differing AS (
     GROUP BY customerId
 )
 SELECT customerId,
-       CASE WHEN NOT wasListed THEN 'added' WHEN isListed THEN 'changed' ELSE 'removed' END AS status,
+       CASE WHEN NOT wasListed THEN 'added'
+            WHEN isListed THEN 'changed' ELSE 'removed' END AS status,
        'customers' IN feeds AS nameChanged, 'accounts' IN feeds AS accountsChanged,
        'addresses' IN feeds AS addressesChanged,
        if(wasListed, customerId IN (FROM flagged), NULL) AS flagBefore,

@@ -21,6 +21,7 @@ from bankfolio.functions.addresses import (
     lenient_tokens,
 )
 from bankfolio.functions.text import null_if_empty
+from bankfolio.operators.skew import spread
 from bankfolio.sources.files import read_parquet, write_parquet
 from bankfolio.sources.scratch import store_path
 from bankfolio.sources.warehouse import Warehouse
@@ -116,7 +117,7 @@ def learn_address_parser(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, refit: bool = True
 ) -> DataFrame:
     """Parse every address with a model that needs neither commas nor a fixed order of fields."""
-    addresses = Warehouse(spark, data_dir).addresses
+    addresses = spread(Warehouse(spark, data_dir).addresses)
     path = store_path(spark, store_dir, "address_parser_model")
     if refit:
         write_parquet(fit_address_parser(addresses), path)

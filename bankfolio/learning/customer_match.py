@@ -63,13 +63,14 @@ def _features() -> dict[str, Column]:
 
     forenames, surnames = alike("forename", "forename"), alike("surname", "surname")
     first, second = F.col("a.forename"), F.col("b.forename")
+    shortened = (first != second) & (first.startswith(second) | second.startswith(first))
     return {
         "forenames": forenames,
         "surnames": surnames,
         "bothNames": F.least(forenames, surnames),
         "equalNames": F.least(forenames, surnames) == 1,
         "swappedNames": F.least(alike("forename", "surname"), alike("surname", "forename")),
-        "shortenedForename": (first != second) & (first.startswith(second) | second.startswith(first)),
+        "shortenedForename": shortened,
         "nameMissing": either_lacks("forename") | either_lacks("surname"),
         "addressMissing": either_lacks("sameCity"),
         **{name: overlap(name) for name in _AGREEMENTS},

@@ -29,7 +29,8 @@ def _country_facts(bank: Warehouse) -> DataFrame:
 
 
 def _office_users(addresses: DataFrame) -> DataFrame:
-    places = keyed_addresses(addresses).select("customerId", F.xxhash64("addressKey").alias("place"))
+    place = F.xxhash64("addressKey").alias("place")
+    places = keyed_addresses(addresses).select("customerId", place)
     return (
         with_group_totals(places, ["place"], {"uses": F.count("*")})
         .filter(F.col("uses") > _HOUSEHOLD_ROWS)

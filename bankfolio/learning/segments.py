@@ -22,7 +22,7 @@ _RESTARTS = 3
 
 def _scaled(means: list[float], deviations: list[float]) -> list[Column]:
     return [
-        (signed_log(F.col(measure)) - mean) / deviation if deviation else F.lit(0.0)
+        (signed_log(F.col(measure)) - mean) / deviation if deviation > 1e-9 else F.lit(0.0)
         for measure, mean, deviation in zip(MEASURES, means, deviations)
     ]
 
@@ -57,7 +57,8 @@ class Segmentation:
             F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
         ).first()
         if not count:
-            return cls(means, deviations, [[0.0] * len(MEASURES)])
+            origin = [0.0] * len(MEASURES)
+            return cls(means=origin, deviations=origin, centres=[origin])
         point = _scaled(means, deviations)
         centre_of_mass = array_to_vector(F.array(*map(F.avg, point)))
         cells = (

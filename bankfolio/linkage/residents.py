@@ -24,7 +24,7 @@ def _ids_with_many(rows: DataFrame, many: int) -> DataFrame:
 
 
 def _closest_names(own_names: DataFrame, other_names: DataFrame) -> DataFrame:
-    """Per `ownerId` and `customerId` with names within one edit, the closest `ownName` and `name`."""
+    """The closest `ownName` and `name` of each `ownerId` and `customerId`, if within one edit."""
     key = ["ownerId", "name"]
     texts = materialize(own_names.union(other_names.select(*key)).distinct())
     pairs = materialize(one_edit_pairs(texts, text=F.col("name"), block=F.col("ownerId")))

@@ -32,12 +32,12 @@ def of_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
 def usual_names(customers: DataFrame) -> DataFrame:
     """Each id's most frequent name; ties go to the smallest forename, then surname, nulls last."""
     forename, surname = F.col("forename"), F.col("surname")
-    preference = F.struct(-F.col("copies"), forename.isNull(), forename, surname.isNull(), surname)
+    best_first = F.struct(-F.col("copies"), forename.isNull(), forename, surname.isNull(), surname)
     listed = identified(customers)
     return (
         count_copies(listed, find_hot_keys(listed, ["customerId"]))
         .groupBy("customerId")
-        .agg(F.min(preference).alias("name"))
+        .agg(F.min(best_first).alias("name"))
         .select("customerId", "name.forename", "name.surname")
     )
 

@@ -39,7 +39,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_into_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges between different leaders. Adaptive execution splits the joins at a hub."""
     for end in ("node", "neighbour"):
         joined = edges.join(leaders.toDF(end, "leader"), end)
@@ -64,7 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     while edges.count() > limit:
         leaders = materialize(_choose_leaders(edges, seed=len(passes)))
-        edges = materialize(_contract(edges, leaders))
+        edges = materialize(_merge_into_leaders(edges, leaders))
         passes.append(leaders)
 
     labels = edges.coalesce(1).mapInArrow(
@@ -114,7 +114,7 @@ def _advance(memberships: DataFrame, levels: list[DataFrame]) -> bool:
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per `node` that can reach one of `sources`: the fewest `hops`, and the smallest `source` there.
+    """Per `node` that can reach `sources`: the fewest `hops`, and the smallest `source` that near.
 
     The search advances one hop per Spark job, which soon covers the dense part of a graph. What
     is left are long thin pieces, and each that fits a task is finished there in one go.

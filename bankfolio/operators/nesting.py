@@ -33,7 +33,13 @@ def attach(
 
 
 def nest(
-    parents: DataFrame, children: DataFrame, key: str, name: str, *, merge_copies: bool = False
+    parents: DataFrame,
+    children: DataFrame,
+    key: str,
+    name: str,
+    *,
+    merge_copies: bool = False,
+    parent_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Give each parent a sorted array `name` of its child records.
 
@@ -43,9 +49,11 @@ def nest(
 
     Orphans are removed before anything is collected, so no array is built unless it is part of
     the result. Arrays are never cut short: a parent too large for one row needs `paginate`.
+    `parent_keys` may name a table with the same keys as `parents` that is cheaper to read.
     """
-    arrays = _collect(semi_join(children, parents, [key]), key, name, children.columns)
-    hot_parents = find_hot_keys(parents, [key])
+    parent_keys = parents if parent_keys is None else parent_keys
+    arrays = _collect(semi_join(children, parent_keys, [key]), key, name, children.columns)
+    hot_parents = find_hot_keys(parent_keys, [key])
     rows, array = parents, F.coalesce(name, F.array())
     if merge_copies:
         rows = count_copies(parents, hot_parents)

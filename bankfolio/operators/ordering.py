@@ -48,16 +48,17 @@ def _scan_in_slices(
 ) -> DataFrame:
     # The input partition breaks ties, so that even a run of identical rows can be cut. Range
     # bounds are sampled, so the slices are stored to give both readers below the same ones.
+    slice_key = F.struct(*group, F.spark_partition_id().alias("_at"))
     sliced = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*group, *order, "_origin")
-        .select(*rows.columns, F.struct(*group, F.spark_partition_id().alias("_at")).alias("_slice"))
+        .select(*rows.columns, slice_key.alias("_slice"))
     )
     summaries = sliced.groupBy(*group, "_slice").agg(
         *[fold.aggregate(column).alias(column) for column in columns]
     )
     across = _windows(group, ["_slice._at"], columns, fold)
-    carried = summaries.select("_slice", *[value.alias(f"_{name}") for name, value in across.items()])
+    carried = summaries.select("_slice", *[across[name].alias(f"_{name}") for name in across])
 
     results = _windows(["_slice"], order, columns, fold)
     for column in columns:

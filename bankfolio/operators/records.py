@@ -31,7 +31,7 @@ def with_account_stats(documents: DataFrame) -> DataFrame:
 
 def _stop_unless(rows: DataFrame, well_formed: Column, address_id: Column) -> DataFrame:
     """Fail on a malformed address. As a filter, the check survives column pruning."""
-    message = F.concat(F.lit("Malformed address, addressId "), F.coalesce(address_id, F.lit("null")))
+    message = F.format_string("Malformed address, addressId %s", address_id)
     return rows.filter(F.assert_true(well_formed, message).isNull())
 
 

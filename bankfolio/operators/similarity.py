@@ -90,8 +90,7 @@ def one_edit_pairs(rows: DataFrame, text: Column, block: Column) -> DataFrame:
     return (
         candidates.filter(F.col("left.block") == F.col("right.block"))
         .filter((left != right) & (F.levenshtein(left, right, 1) == 1))
-        .select(
-            "left.block", F.least(left, right).alias("textA"), F.greatest(left, right).alias("textB")
-        )
+        .select("left.block", F.least(left, right), F.greatest(left, right))
+        .toDF("block", "textA", "textB")
         .distinct()
     )

@@ -117,3 +117,9 @@ def with_group_totals(
     aggregated = heavy.groupBy("_group").agg(*[total.alias(name) for name, total in totals.items()])
     joined = heavy.join(F.broadcast(aggregated), "_group").drop("_group")
     return rows.filter(~hot.match).withColumns(windowed).unionByName(joined)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, give every core a share of a table that has few splits."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

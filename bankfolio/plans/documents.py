@@ -23,7 +23,8 @@ def documents_from_feeds(
 ) -> DataFrame:
     """The documents of the three raw feeds in one plan, without a stored rollup in between."""
     rollup = nest_accounts(customers, with_typed_balance(accounts))
-    return build_documents(rollup, with_parsed_address(addresses))
+    parsed = with_parsed_address(addresses)
+    return nest(rollup, parsed, "customerId", "address", parent_keys=customers)
 
 
 def run_documents(

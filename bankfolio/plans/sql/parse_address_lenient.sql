@@ -5,7 +5,8 @@ SELECT addressid AS addressId, customerid AS customerId, address,
 FROM (SELECT *,
              list_filter(
                  list_transform(string_split(address, ','), lambda t: trim(t, ' ')),
-                 lambda t: NOT regexp_full_match(t, '([Ff][Ll][Aa][Tt]|[Ss][Uu][Ii][Tt][Ee]) [0-9]+')
+                 lambda t: NOT regexp_full_match(
+                     t, '([Ff][Ll][Aa][Tt]|[Ss][Uu][Ii][Tt][Ee]) [0-9]+')
              ) AS tokens,
              if(regexp_matches(tokens[1], '^[0-9]') AND contains(tokens[1], ' '),
                 [trim(tokens[1][strpos(tokens[1], ' '):], ' ')], []) || tokens[2:] AS rest

@@ -19,11 +19,10 @@ from bankfolio.operators.records import (
     with_typed_balance,
 )
 from bankfolio.plans import name_model
-from bankfolio.plans.documents import build_documents
 from bankfolio.plans.feeds import customer_account_pairs
 from bankfolio.plans.rollup import nest_accounts
 from bankfolio.plans.scoring import score_documents
-from bankfolio.schemas import ADDRESS_FIELDS, ADDRESSES, CUSTOMER, RAW_ADDRESS
+from bankfolio.schemas import ADDRESS_FIELDS, ADDRESSES, CUSTOMER, DOCUMENT, RAW_ADDRESS
 from bankfolio.sources.files import bind, write_parquet
 from bankfolio.sources.scratch import store_path
 from bankfolio.sources.warehouse import Warehouse
@@ -137,14 +136,14 @@ def rollup_joined_to_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_with_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each whole rollup row with its addresses, before the statistics are dropped."""
-    addresses = with_parsed_address(Warehouse(spark, data_dir).addresses)
-    return nest(rollup_rows(spark, data_dir), addresses, "customerId", "address")
+    bank = Warehouse(spark, data_dir)
+    rollup, addresses = rollup_rows(spark, data_dir), with_parsed_address(bank.addresses)
+    return nest(rollup, addresses, "customerId", "address", parent_keys=bank.customers)
 
 
 def document_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents before they are stored."""
-    addresses = with_parsed_address(Warehouse(spark, data_dir).addresses)
-    return build_documents(rollup_rows(spark, data_dir), addresses)
+    return rollup_with_addresses(spark, data_dir).select(*DOCUMENT.names)
 
 
 def scored_document_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,10 @@ def missed_bvi_links(spark: SparkSession, data_dir: str) -> DataFrame:
         bank.addresses.withColumn("token", F.explode(F.split("address", ",")))
         .join(bvi_spellings, folded(F.col("token")) == F.col("spelling"), "semi")
         .groupBy("customerId")
-        .agg(F.count_distinct("address").alias("mentions"), F.min("address").alias("exampleAddress"))
+        .agg(
+            F.count_distinct("address").alias("mentions"),
+            F.min("address").alias("exampleAddress"),
+        )
     )
     unflagged = mentions.join(flagged_ids(bank.addresses), "customerId", "anti")
     return unflagged.join(customer_ids(bank.customers), "customerId", "semi")

@@ -92,7 +92,9 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     bank = Warehouse(spark, data_dir)
     column, value, count = ["feed", "columnName"], F.col("value"), F.col("count")
     cells = [
-        bank.feed(feed).withColumn("feed", F.lit(feed.name)).unpivot("feed", None, "columnName", "value")
+        bank.feed(feed)
+        .withColumn("feed", F.lit(feed.name))
+        .unpivot("feed", None, "columnName", "value")
         for feed in FEEDS
     ]
     profiles = (

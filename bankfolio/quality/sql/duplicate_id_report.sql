@@ -6,7 +6,8 @@ FROM (SELECT 'customers' AS feed, customerid AS recordId, customerid,
       UNION ALL
       SELECT 'accounts', accountid, customerid, [customerid, accountid, balance] FROM raw_accounts
       UNION ALL
-      SELECT 'addresses', addressid, customerid, [addressid, customerid, address] FROM raw_addresses)
+      SELECT 'addresses', addressid, customerid, [addressid, customerid, address]
+      FROM raw_addresses)
 WHERE recordId IS NOT NULL
 GROUP BY ALL
 HAVING count(*) > 1

@@ -6,9 +6,9 @@ WITH unlisted AS (
 ),
 -- `levenshtein` counts bytes, so each pair is first respelt with one byte per character.
 distances AS (
-    SELECT *, list_transform([countryText, spelling], lambda t: array_to_string(list_transform(
-               string_split(t, ''), lambda c: chr(strpos(spelling || countryText, c)::INTEGER)), ''))
-               AS respelt,
+    SELECT *, list_transform([countryText, spelling], lambda t: array_to_string(
+               [chr(strpos(spelling || countryText, c)::INTEGER) FOR c IN string_split(t, '')], ''
+           )) AS respelt,
            levenshtein(respelt[1], respelt[2])::INTEGER AS distance
     FROM unlisted JOIN country_spellings ON abs(length(countryText) - length(spelling)) <= 2
 )

@@ -1,6 +1,6 @@
 """Estimates from summaries of fixed size, and a repeatable sample."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankfolio.functions.addresses import address_key
@@ -19,27 +19,37 @@ _DISTINCT_SKETCH_BITS = 16
 # A KLL sketch of this size misplaces a rank by under 0.02% of the rows. Unlike
 # `percentile_approx` it keeps 64-bit values exactly.
 _QUANTILE_SKETCH_SIZE = 16_384
+# A frequent-items sketch that tracks this many values miscounts by under 0.025% of the rows.
+_TRACKED_VALUES = 10_000
+# Every task emits sketches. They are merged in this many groups first, and not all in one task.
+_MERGE_GROUPS = 256
 
 
-def country_summaries(addresses: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Per standard country, its `addressRows` and a mergeable `sketch` of their customer ids."""
+def _summarize(rows: DataFrame, group: str, sketch: Column, merge: Column) -> DataFrame:
+    """Per `group`, its `rows` and one `sketch`, which the aggregate `merge` makes of many."""
     return (
-        located_addresses(identified(addresses), spellings)
-        .groupBy("country")
-        .agg(
-            F.count("*").alias("addressRows"),
-            F.hll_sketch_agg(F.xxhash64("customerId"), _DISTINCT_SKETCH_BITS).alias("sketch"),
-        )
+        rows.withColumn("part", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(group, "part")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy(group)
+        .agg(F.sum("rows").alias("rows"), merge.alias("sketch"))
     )
 
 
+def country_summaries(addresses: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Per standard country, its address `rows` and a mergeable `sketch` of their customer ids."""
+    located = located_addresses(identified(addresses), spellings).select("country", "customerId")
+    sketch = F.hll_sketch_agg(F.xxhash64("customerId"), _DISTINCT_SKETCH_BITS)
+    return _summarize(located, "country", sketch, F.hll_union_agg("sketch"))
+
+
 def estimate_customers(summaries: DataFrame, risk_countries: DataFrame) -> DataFrame:
     """Distinct ids per country, in the high-risk countries and overall, from summaries alone.
 
     `summaries` may be the union of the `country_summaries` of any number of deliveries.
     """
     totals = (
-        F.coalesce(F.sum("addressRows"), F.lit(0)).alias("addressRows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("addressRows"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customerIds"),
     )
     estimates = summaries.groupBy(F.lit("country").alias("scope"), "country").agg(*totals)
@@ -64,51 +74,45 @@ def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance percentiles of flagged, unflagged and orphaned accounts, for review thresholds."""
     bank = Warehouse(spark, data_dir)
     key = ["customerId"]
-    balances = with_typed_balance(bank.accounts).select(*key, "balance")
+    balances = with_typed_balance(bank.accounts).select(*key, "balance").dropna(subset="balance")
     flags = with_bvi_flag(customer_ids(bank.customers), bank.addresses)
+    flagged = lookup_join(balances, flags, key, "left", find_hot_keys(bank.accounts, key))
     linked = F.col("linkToBVI")
     segment = F.when(linked, "flagged").when(~linked, "unflagged").otherwise("orphan")
+    summaries = _summarize(
+        flagged.withColumn("segment", segment),
+        "segment",
+        F.kll_sketch_agg_bigint("balance", _QUANTILE_SKETCH_SIZE),
+        F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE),
+    )
     ranks = F.lit([percentile / 100 for percentile in PERCENTILES])
     quantiles = F.arrays_zip(
         F.lit(list(PERCENTILES)).alias("percentile"),
         F.kll_sketch_get_quantile_bigint("sketch", ranks).alias("balance"),
     )
-    return (
-        lookup_join(balances, flags, key, "left", find_hot_keys(bank.accounts, key))
-        .groupBy(segment.alias("segment"))
-        .agg(
-            F.count("balance").alias("accountRows"),
-            F.kll_sketch_agg_bigint("balance", _QUANTILE_SKETCH_SIZE).alias("sketch"),
-        )
-        .filter(F.col("accountRows") > 0)
-        .select("segment", "accountRows", F.inline(quantiles))
-        .select("segment", "percentile", "accountRows", "balance")
+    return summaries.select("segment", "rows", F.inline(quantiles)).select(
+        "segment", "percentile", F.col("rows").alias("accountRows"), "balance"
     )
 
 
-def heavy_values(values: DataFrame, share: float) -> DataFrame:
-    """Each value of the column `heavyKey` with at least `share` of the non-null rows.
-
-    One pass with a fixed number of counters names the candidates and cannot miss a heavy value.
-    A second counts only those, so no more than 2 / `share` keys are ever shuffled.
-    """
-    key = F.col("heavyKey")
-    values = values.filter(key.isNotNull())
-    candidates = values.freqItems(["heavyKey"], share / 2).first()[0]
-    counts = values.groupBy(F.when(key.isin(candidates), key).alias("heavyKey")).count()
-    all_rows = counts.agg(F.sum("count")).scalar()
-    heavy = counts.filter(key.isNotNull() & (F.col("count") >= share * all_rows))
-    return heavy.withColumnRenamed("count", "estimatedRows")
-
-
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.0015) -> DataFrame:
-    """The holders and addresses that dominate the feeds, found without counting every key."""
+    """The holders and addresses with about `share` of the rows or more, found in one pass."""
     bank = Warehouse(spark, data_dir)
-    holders = bank.accounts.select(F.col("customerId").alias("heavyKey"))
-    places = bank.addresses.select(address_key(F.col("address")).alias("heavyKey"))
-    heavy_holders = heavy_values(holders, share).select(F.lit("holder").alias("kind"), "*")
-    heavy_places = heavy_values(places, share).select(F.lit("address").alias("kind"), "*")
-    return heavy_holders.unionByName(heavy_places)
+    holders = bank.accounts.select(F.lit("holder").alias("kind"), F.col("customerId").alias("key"))
+    places = bank.addresses.select(F.lit("address"), address_key(F.col("address")))
+    tracked = F.lit(_TRACKED_VALUES)
+    summaries = _summarize(
+        holders.union(places).dropna(),
+        "kind",
+        F.call_function("approx_top_k_accumulate", F.col("key"), tracked),
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked),
+    )
+    heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
+    return (
+        summaries.select("kind", "rows", F.inline(heaviest).alias("heavyKey", "estimatedRows"))
+        .filter(F.col("estimatedRows") >= share * F.col("rows"))
+        .drop("rows")
+    )
 
 
 def review_sample(

@@ -6,16 +6,17 @@ exists, so a stopped writer leaves the last complete table readable. Nothing is
 place or removed. A table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
-from bankfolio.operators.skew import semi_join
 from bankfolio.schemas import record
 from bankfolio.sources.filesystem import list_names, write_text
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 # `_hides` marks the one row per key and delta that hides the key's older rows; `_live` marks data.
 _BOOKKEEPING = record(_version=IntegerType(), _hides=BooleanType(), _live=BooleanType())
 
@@ -44,18 +45,18 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._current_folders())
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
+    def read(self, only: RowFilter | None = None) -> DataFrame:
         """The table as of the last finished write; later writes do not affect the result.
 
-        `only` has some of the key columns. It selects rows before they meet the deltas, which
-        keeps a look-up of a few keys from shuffling the whole table.
+        `only` selects rows before they meet the deltas, which keeps a look-up of a few keys from
+        shuffling the whole table.
         """
         folders = self._current_folders()
         if not folders:
             raise FileNotFoundError(f"No complete table at {self.path}")
         rows = self._scan(folders).filter("_live")
         if only is not None:
-            rows = semi_join(rows, only, only.columns)
+            rows = only(rows)
         if len(folders) > 1:
             later = self._scan(folders[1:]).filter("_hides").alias("later")
             hidden = [F.col(f"later.{column}") == F.col(f"stored.{column}") for column in self.key]

@@ -122,6 +122,7 @@ def stream_changes_after_bvi_address(
     """
     bank = Warehouse(spark, data_dir)
     matches = changes_after_bvi_address(
-        bank.change_stream(ADDRESSES, files_per_batch), bank.change_stream(ACCOUNTS, files_per_batch)
+        bank.change_stream(ADDRESSES, files_per_batch),
+        bank.change_stream(ACCOUNTS, files_per_batch),
     )
     return _append_and_read(matches, store_path(spark, store_dir, "follow_ups"), "matches")

@@ -16,7 +16,7 @@ from bankfolio.functions.addresses import is_in_country
 from bankfolio.functions.balances import average_balance, total_balance
 from bankfolio.history.feed_table import FeedTable
 from bankfolio.operators.countries import with_standard_country
-from bankfolio.operators.customers import customer_ids
+from bankfolio.operators.customers import customer_ids, of_customers
 from bankfolio.operators.records import with_typed_balance
 from bankfolio.schemas import ACCOUNT, ACCOUNTS, ADDRESSES, RAW_ADDRESS
 from bankfolio.sources.keyed_table import KeyedTable
@@ -55,7 +55,7 @@ def holder_balance_writer(accounts: DataFrame, changes: DataFrame, folder: str)
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         records.merge(batch)
-        balances.upsert(_summarize_accounts(records.read(only=batch.select("customerId"))))
+        balances.upsert(_summarize_accounts(records.read(lambda rows: of_customers(rows, batch))))
 
     return for_each_batch(with_typed_balance(changes), folder, store)
 
@@ -106,7 +106,7 @@ def customer_flag_writer(
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         records.merge(batch)
-        changed = _summarize_addresses(records.read(only=batch.select("customerId")))
+        changed = _summarize_addresses(records.read(lambda rows: of_customers(rows, batch)))
         flags.upsert(changed.join(customer_ids(customers), "customerId", "semi"))
 
     return for_each_batch(changes, folder, store)

@@ -11,6 +11,8 @@ from tests.tables import write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +20,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Thousands of tiny Spark jobs finish sooner without optimising compilation and call sites.
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving shows up any job that lets the session's zone matter.
@@ -51,7 +56,7 @@ def settings(spark):
 
 @pytest.fixture
 def tiny_tasks(settings):
-    """Make a few dozen rows too many for a task, so that small tables take the large-scale plans."""
+    """Make thirty rows too many for a task, so that small tables take the large-scale plans."""
     settings(
         {
             GROUP_ROWS_SETTING: 30,

@@ -10,19 +10,22 @@ from pathlib import Path
 from tests.tables import day, write_tables
 
 BALANCES = [
-    None, "", " ", "\t", "0", "-0", "+7", "007", " 5", "5 ", "\t5\r\n", "\x0b5\x0c", "\x1f5", "5\xa0",
-    "12.00", "12.7", "1e5", "1,204", "- 5", "--5", "+", "n/a", "٣٤٠", "１２", "5000000000",
+    None, "", " ", "\t", "0", "-0", "+7", "007", " 5", "5 ", "\t5\r\n", "\x0b5\x0c", "\x1f5",
+    "5\xa0", "12.00", "12.7", "1e5", "1,204", "- 5", "--5", "+", "n/a", "٣٤٠", "１２", "5000000000",
     "9223372036854775808", "0" * 30 + "42", "-9007199254740993",
 ]
-NUMBERS = ["+007", "-3", "5A", " 5", "5 ", "5\n", "12-14", "No. 4", "", "１２", "2147483647", "2147483648"]
+NUMBERS = [
+    "+007", "-3", "5A", " 5", "5 ", "5\n", "12-14", "No. 4", "", "１２", "2147483647", "2147483648",
+]
 COUNTRIES = [
     "British Virgin Islands", "BRİTİSH VİRGİN İSLANDS", "brıtıſh vırgın ıſlandſ", "BVI", " b.v.i. ",
     "British Virgin Islands ", "British Virgin Islands\n", "US Virgin Islands", "Pellamy Isles",
     "PELLAMY İSLES", "Pelamy Isle", "Sélunde", "Se\u0301lunde", "selunda", "Тавроск", "Тавросх", "",
 ]
 WHOLE_ADDRESSES = [
-    None, "", " ", ", ", ", , , ", "1, , , ", "1, , , , x", "N/A", "no fixed address", "7", "Flat 3",
-    "1, Elm Row, Town, , ", "1,Elm Row,Town,BVI", "12 Elm Row, Town, Sélunde", "SUITE 9, 4, A, B, BVI",
+    None, "", " ", ", ", ", , , ", "1, , , ", "1, , , , x", "N/A", "no fixed address", "7",
+    "1, Elm Row, Town, , ", "1,Elm Row,Town,BVI", "12 Elm Row, Town, Sélunde", "Flat 3",
+    "SUITE 9, 4, A, B, BVI",
     "1, Flat 2, Elm Row, Town, British Virgin Islands", "1, a\nb, c\r\nd, British Virgin Islands",
     '2, "Old" Row\\, Town, British Virgin Islands, , ', "1,, a,,  b, c, British Virgin Islands",
     "3, Long Row, Town, Sélunde, " + "care of someone " * 60,
@@ -98,10 +101,11 @@ class _Maker:
         """Changes that tie in time, come late, come twice, and delete what never existed."""
         changes = []
         for change_id in range(1, 400):
-            key = self.hot(self.mostly(self.random.choice(known[:120]), [make()])[:key_size], hot_key)
+            record = self.mostly(self.random.choice(known[:120]), [make()])
+            key = self.hot(record[:key_size], hot_key)
             changed = day(self.random.choice([0, 30, 31, 34, 67, 130]) + self.random.randrange(4))
-            changed += self.mostly(timedelta(), [timedelta(microseconds=1), timedelta(hours=2.5)], 0.4)
-            delay = self.mostly(timedelta(hours=1), [timedelta(hours=1.01), timedelta(days=29)], 0.3)
+            changed += timedelta(seconds=self.mostly(0, [0.000001, 9000], 0.4))
+            delay = timedelta(hours=self.mostly(1, [1.01, 29 * 24], 0.3))
             deleted = self.random.random() < 0.2
             values = (None,) * (3 - key_size) if deleted else make()[key_size:]
             if None not in key:
@@ -120,7 +124,8 @@ class _Maker:
         records = [header, *(make() for _ in range(25))]
         first, *lines = [",".join(field(record[at]) for at in order) for record in records]
         lines = [self.mostly(line, DAMAGED_LINES) for line in lines]
-        return self.mostly("", ["\ufeff"]) + self.random.choice(["\n", "\r\n"]).join([first, *lines])
+        mark, line_end = self.mostly("", ["\ufeff"]), self.random.choice(["\n", "\r\n"])
+        return mark + line_end.join([first, *lines])
 
     def files(self) -> list[tuple]:
         makers = {"customers": self.customer, "accounts": self.account, "addresses": self.address}
@@ -159,7 +164,7 @@ def write_odd_bank(folder: Path, seed: int = 0) -> str:
     addresses += [(f"O{at}", maker.serial("C", 60), office) for at in range(170)]
     # Two placeholder ids with many names and many addresses each.
     for placeholder in ("C5", "unknown"):
-        customers += [(placeholder, f"Bo{at}", "Lee" if at % 2 else placeholder) for at in range(45)]
+        customers += [(placeholder, f"Bo{at}", (placeholder, "Lee")[at % 2]) for at in range(45)]
         homes = [f"{at}, Long Row, Town, Sélunde" for at in range(40)]
         addresses += [("P1", placeholder, home) for home in homes]
         addresses += [("P2", maker.customer_id(), home) for home in homes]

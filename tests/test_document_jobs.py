@@ -166,8 +166,8 @@ def test_flattened_feeds_read_back_from_csv(spark, odd_bank, tmp_path):
     listed = records.filter("kind = 'address'")
     assert rows_of(addresses) == rows_of(listed, "recordId", "customerId", "address")
     accounts = read_csv(spark, str(tmp_path / "accounts_csv"), RAW_ACCOUNT, verbatim=True)
-    listed = records.filter("kind = 'account'").selectExpr("customerId", "recordId", "string(balance)")
-    assert rows_of(accounts) == rows_of(listed)
+    listed = records.filter("kind = 'account'").withColumn("text", records.balance.cast("string"))
+    assert rows_of(accounts) == rows_of(listed, "customerId", "recordId", "text")
 
 
 def test_merging_documents_twice_changes_nothing(spark, odd_bank):

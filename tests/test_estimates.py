@@ -65,7 +65,8 @@ def test_distinct_customers_per_country(spark, bank, tmp_path):
     # The same delivery a second time doubles the rows but adds no customers.
     stored = spark.read.parquet(str(tmp_path / "country_summaries"))
     risks = Warehouse(spark, bank.folder).risk_countries
-    twice = {row[:2]: row for row in estimates.estimate_customers(stored.union(stored), risks).collect()}
+    merged = estimates.estimate_customers(stored.union(stored), risks)
+    twice = {row[:2]: row for row in merged.collect()}
     for row in result:
         assert twice[row[:2]][2:] == pytest.approx((2 * row.addressRows, row.customerIds), rel=0.02)
 
@@ -86,16 +87,17 @@ def test_balance_quantiles_are_real_balances_near_their_rank(spark, bank):
         assert first - slack <= percentile * count / 100 <= last + slack
 
 
-def test_heavy_keys_are_exactly_those_above_the_share(spark, bank):
+def test_heavy_keys_are_those_above_the_share_within_the_sketch_error(spark, bank):
     holders = [row[0] for row in bank.raw_accounts if row[0] is not None]
     texts = [row[2] for row in bank.raw_addresses if row[2] not in (None, "unknown")]
     places = [text.upper().replace(" ", "").replace(",", "") for text in texts]
-    assert rows_of(estimates.approx_heavy_keys(spark, bank.folder)) == sorted(
-        (kind, value, count)
-        for kind, values in (("holder", holders), ("address", places))
-        for value, count in Counter(values).items()
-        if count >= 0.0015 * len(values)
-    )
+    result = rows_of(estimates.approx_heavy_keys(spark, bank.folder))
+    for kind, values in (("holder", holders), ("address", places)):
+        counts, threshold, error = Counter(values), 0.0015 * len(values), 0.00025 * len(values)
+        found = {value: estimate for of, value, estimate in result if of == kind}
+        assert found.keys() >= {value for value, count in counts.items() if count >= threshold}
+        assert min(found.values()) >= threshold
+        assert all(0 <= estimate - counts[value] <= error for value, estimate in found.items())
 
 
 def test_the_sample_has_the_right_rates_and_depends_on_the_seed_alone(spark, bank, tmp_path):

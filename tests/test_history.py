@@ -78,5 +78,5 @@ def test_the_past_flag_follows_overlapping_addresses(spark, tmp_path):
     )
     flags = rows_of(account_changes_flag_as_of(spark, data), "changeId", "linkToBVI")
     assert flags == [(0, True), (30, True), (40, False), (99, False), (100, True)]
-    months = [(month.month, *counts) for month, *counts in rows_of(flagged_count_by_month(spark, data))]
+    months = rows_of(flagged_count_by_month(spark, data).withColumn("month", F.month("month")))
     assert months == [(1, 1, 0, 0), (2, 0, 0, 1), (4, 1, 1, 0)]

@@ -76,7 +76,7 @@ def test_running_sums_follow_a_descending_order_across_slices(spark):
 
 
 def test_pages_are_full_and_join_up_to_the_sorted_rows(spark):
-    values = {"big": [None] * 9 + [at // 4 for at in range(91)], "small": [1, 2, 3], "even": [5] * 7}
+    values = {"big": [None] * 9 + [at // 4 for at in range(91)], "few": [1, 2, 3], "even": [5] * 7}
     rows = [(key, value) for key, held in values.items() for value in reversed(held)]
     pages = paginate(frame(spark, rows, "key string, value int"), "key", ["value"], "items", 7)
     assert rows_of(pages, "key", "page", "pageCount", "items.value") == [

@@ -45,8 +45,8 @@ def test_csv_files_with_different_headers_are_not_mixed(spark, tmp_path):
 
 
 def test_verbatim_csv_gives_back_every_value(spark, tmp_path):
-    awkward = [None, "", " ", " a ", '"', '""', "a,b", "\\", '\\"', "#", "a\nb", "a\r\nb", "\r", "\n"]
-    awkward += ["\0", "\ufeff", "null", "customerId", "x" * 10_000]
+    awkward = [None, "", " ", " a ", '"', '""', "a,b", "\\", '\\"', "#", "a\nb", "a\r\nb"]
+    awkward += ["\r", "\n", "\0", "\ufeff", "null", "customerId", "x" * 10_000]
     rows = [(first, second, first) for first in awkward for second in awkward]
     customers = frame(spark, [*rows, tuple(CUSTOMER.names)], CUSTOMER)
     write_csv(customers, str(tmp_path / "out"))
@@ -104,7 +104,7 @@ def test_keyed_table_replaces_all_rows_of_a_key(spark, table):
     keys = frame(spark, [("b",), ("c",)], "key string")
     table.replace(keys, frame(spark, [("c", 31), ("c", 32)], PAIR))
     assert rows_of(table.read()) == [(None, 3), ("a", 10), ("c", 31), ("c", 32)]
-    assert rows_of(table.read(only=keys)) == [("c", 31), ("c", 32)]
+    assert rows_of(table.read(lambda rows: rows.join(keys, "key"))) == [("c", 31), ("c", 32)]
     assert rows_of(before) == [(None, 3), ("a", 1), ("a", 1), ("b", 2)]
 
 

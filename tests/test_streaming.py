@@ -65,7 +65,10 @@ def test_the_join_waits_thirty_days_for_either_side_and_then_lets_go(spark, tmp_
         ([change(1, 10, "D1", "C1", IN_BVI)], [change(1, 13, "C2", "A2", "5")]),
         ([change(2, 40, "D9", "C8", IN_BVI)], [change(2, 40, "C9", "A9", "5")]),
         ([change(3, 40, "D9", "C8", IN_BVI)], [change(3, 40, "C9", "A9", "5")]),
-        ([change(4, 10, "D2", "C2", IN_BVI, logged=40)], [change(4, 10, "C1", "A1", "5", logged=40)]),
+        (
+            [change(4, 10, "D2", "C2", IN_BVI, logged=40)],
+            [change(4, 10, "C1", "A1", "5", logged=40)],
+        ),
         ([change(5, 200, "D9", "C8", IN_BVI)], [change(5, 200, "C9", "A9", "5")]),
     ]
     for address_changes, account_changes in batches:
@@ -80,7 +83,7 @@ def test_the_join_waits_thirty_days_for_either_side_and_then_lets_go(spark, tmp_
 
     stored = spark.read.parquet(str(tmp_path / "matches"))
     assert rows_of(stored, "customerId", "gapSeconds") == [("C1", 0), ("C2", 72 * 3600)]
-    held = [[state.numRowsTotal for state in batch.stateOperators] for batch in query.recentProgress]
+    held = [[state.numRowsTotal for state in step.stateOperators] for step in query.recentProgress]
     assert held[-1] == held[0] < held[3]
 
 
