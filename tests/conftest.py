@@ -11,7 +11,12 @@ from tests.tables import write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+TINY_TASKS = {
+    GROUP_ROWS_SETTING: 30,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
 
 
 @pytest.fixture(scope="session")
@@ -57,13 +62,7 @@ def settings(spark):
 @pytest.fixture
 def tiny_tasks(settings):
     """Make thirty rows too many for a task, so that small tables take the large-scale plans."""
-    settings(
-        {
-            GROUP_ROWS_SETTING: 30,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        }
-    )
+    settings(TINY_TASKS)
 
 
 @pytest.fixture(scope="session")

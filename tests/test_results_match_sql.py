@@ -1,44 +1,66 @@
 """Every job with an exact result returns what its SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from bankfolio import catalog
 from bankfolio.plans import steps
 from bankfolio.sql_specs import sql_for
 from tests.comparison import assert_matches_sql
+from tests.conftest import TINY_TASKS
 
 EXACT_JOBS = [job for job in catalog.jobs().values() if sql_for(job)]
 # The single steps share their operators with the whole jobs, so odd rows are enough for them.
 WHOLE_JOBS = [job for job in EXACT_JOBS if job.__module__ != steps.__name__]
+# Jobs that return rows for no input, or that loop or branch on what they find.
+JOBS_FOR_NO_INPUT = [
+    "flagged_customer_count",
+    "feed_column_profile",
+    "balance_reconciliation",
+    "geography_rollup",
+    "flag_rate_by_balance_decile",
+    "merge_account_updates",
+    "stream_holder_balances",
+    "bvi_link_distance",
+]
+CASES = [
+    *[("small_bank", job) for job in WHOLE_JOBS],
+    *[("odd_bank", job) for job in EXACT_JOBS],
+    *[("empty_bank", catalog.jobs()[name]) for name in JOBS_FOR_NO_INPUT],
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, run a few at a time because tiny Spark jobs mostly wait.
+
+    The odd bank is run with tiny tasks, so that its hot keys take the large-scale plans.
+    """
+    with_tiny_tasks = spark.newSession()
+    for name, value in TINY_TASKS.items():
+        with_tiny_tasks.conf.set(name, value)
+
+    def compare(bank: str, job, data_dir: str) -> None:
+        session = with_tiny_tasks if bank == "odd_bank" else spark
+        assert_matches_sql(job(session, data_dir), sql_for(job), data_dir)
+
+    selected = [
+        (test.callspec.params["bank"], test.callspec.params["job"])
+        for test in request.session.items
+        if request.fixturename in test.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (bank, job): pool.submit(compare, bank, job, request.getfixturevalue(bank))
+            for bank, job in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", WHOLE_JOBS)
-def test_on_typical_tables(spark, small_bank, job):
-    assert_matches_sql(job(spark, small_bank), sql_for(job), small_bank)
-
-
-@pytest.mark.usefixtures("tiny_tasks")
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_on_odd_rows_and_hot_keys(spark, odd_bank, job):
-    assert_matches_sql(job(spark, odd_bank), sql_for(job), odd_bank)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "flagged_customer_count",
-        "feed_column_profile",
-        "balance_reconciliation",
-        "geography_rollup",
-        "flag_rate_by_balance_decile",
-        "merge_account_updates",
-        "stream_holder_balances",
-        "bvi_link_distance",
-    ],
-)
-def test_on_empty_tables(spark, empty_bank, name):
-    job = catalog.jobs()[name]
-    assert_matches_sql(job(spark, empty_bank), sql_for(job), empty_bank)
+@pytest.mark.parametrize(("bank", "job"), CASES)
+def test_result_matches_sql(comparisons, bank, job):
+    comparisons[bank, job].result()
 
 
 def test_only_estimates_and_models_lack_a_statement():
