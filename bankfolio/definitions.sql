@@ -189,8 +189,8 @@ updated_addresses AS (
 
 -- Links between customers, pair by pair.
 ties AS (
-    FROM (SELECT customerId, 'account ' || accountId AS tie FROM accounts
-          UNION SELECT customerId, 'address ' || addressKey FROM keyed)
+    FROM (SELECT customerId, 'account:' || accountId AS tie FROM accounts
+          UNION SELECT customerId, 'address:' || addressKey FROM keyed)
     SEMI JOIN customer_ids USING (customerId)
     WHERE tie IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY tie) > 1
@@ -198,6 +198,17 @@ ties AS (
 links AS (
     SELECT DISTINCT a.customerId, b.customerId AS otherId FROM ties a JOIN ties b USING (tie)
 ),
+link_distances AS (
+    WITH RECURSIVE reach(customerId, hops, nearestFlaggedId) USING KEY (customerId) AS (
+        SELECT customerId, 0, customerId FROM flagged
+        UNION ALL
+        SELECT otherId, min(hops) + 1, min(nearestFlaggedId)
+        FROM reach JOIN links USING (customerId)
+        WHERE otherId NOT IN (SELECT customerId FROM recurring.reach)
+        GROUP BY otherId
+    )
+    FROM reach
+),
 residents AS (
     SELECT DISTINCT customerId, addressKey,
            upper(trim(forename, ' ') || ' ' || trim(surname, ' ')) AS name

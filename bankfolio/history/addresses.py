@@ -30,7 +30,7 @@ def changed_versions(changes: DataFrame) -> DataFrame:
 
 def with_valid_to(versions: DataFrame) -> DataFrame:
     """End each version, exclusively, where the next change of its record starts."""
-    return with_next_start(versions, ADDRESSES.key, "validFrom", "changeId", "validTo")
+    return with_next_start(versions, ADDRESSES.key, "validFrom", "validTo", ["changeId"])
 
 
 class AddressHistory:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from bankfolio.functions.addresses import is_in_country
 from bankfolio.history.addresses import changed_versions, first_versions, with_valid_to
 from bankfolio.operators.customers import customer_ids, identified
-from bankfolio.operators.ordering import with_running_sums
+from bankfolio.operators.ordering import with_next_start, with_running_sums
+from bankfolio.operators.skew import find_hot_keys, semi_join
 from bankfolio.schemas import ACCOUNTS, ADDRESSES
 from bankfolio.sources.scratch import materialize
 from bankfolio.sources.warehouse import Warehouse
@@ -79,3 +80,27 @@ def flagged_count_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("month", flagged.alias("flaggedCustomers"), "gained", "lost")
         .filter(F.col("month").isNotNull())
     )
+
+
+def flag_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unbroken period in which a customer was flagged, however brief.
+
+    It shows the links that came and went between two scoring runs. `flaggedFrom` is null for a
+    link in the raw feed, and the exclusive `flaggedTo` for one that still holds.
+    """
+    bank = Warehouse(spark, data_dir)
+    key = ["customerId"]
+    moments = materialize(
+        link_events(bank.addresses, bank.changes(ADDRESSES))
+        .groupBy(*key, "changedAt")
+        .agg(F.sum("links").alias("links"))
+    )
+    summed = with_running_sums(moments, key, ["changedAt"], ["links"])
+    flagged = F.col("linksBefore") + F.col("links") > 0
+    flips = materialize(summed.filter(flagged != (F.col("linksBefore") > 0)))
+    periods = (
+        with_next_start(flips, key, "changedAt", "flaggedTo")
+        .filter(flagged)
+        .select(*key, F.col("changedAt").alias("flaggedFrom"), "flaggedTo")
+    )
+    return semi_join(periods, bank.customers, key, find_hot_keys(flips, key))

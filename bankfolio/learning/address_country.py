@@ -19,46 +19,44 @@ from bankfolio.sources.files import read_parquet, write_parquet
 from bankfolio.sources.scratch import materialize, store_path
 from bankfolio.sources.warehouse import Warehouse
 
-# A clue that every address has and no token can equal. It decides when nothing else is known.
-_PRIOR_CLUE = SEPARATOR
-_PRIOR_WEIGHT = 0.001
 # Imagined sightings added to each clue, so that a road seen once cannot outvote a city.
 _SMOOTHING = 2
 # Votes are whole numbers, so that their sum does not depend on the order of adding.
 _FULL_VOTE = 10**9
+_MODEL_COLUMNS = "clue string, country string, count bigint, vote bigint"
 
 
 def fit_country_model(located: DataFrame) -> DataFrame:
-    """The `vote` of each `clue` for each `country`, from addresses with a standard country."""
+    """The `count` and `vote` of each `clue` for each `country`, from addresses that have one."""
     clues = [folded(token_of(F.col("address"), field)) for field in ("road", "city", "country")]
     clue, count = F.col("clue"), F.col("count")
     # A clue has at most one row per standard country.
     share = count / (F.sum(count).over(Window.partitionBy(clue)) + _SMOOTHING)
-    weight = F.when(clue == _PRIOR_CLUE, _PRIOR_WEIGHT).otherwise(1.0)
     return (
-        located.select(F.explode(F.array(*clues, F.lit(_PRIOR_CLUE))).alias("clue"), "country")
+        located.select(F.explode(F.array(*clues)).alias("clue"), "country")
         .filter(clue != "")
         .groupBy(clue, "country")
         .count()
-        .select(clue, "country", F.ceil(share * weight * _FULL_VOTE).alias("vote"))
+        .withColumn("vote", F.ceil(share * _FULL_VOTE))
     )
 
 
 def with_predicted_country(addresses: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `predictedCountry`, the country for which the address's clues vote most."""
+    """Add `predictedCountry`: what the clues vote for, or else the commonest country."""
+    winner = most_frequent(F.col("country"), F.col("votes"))
+    commonest = model.groupBy("country").agg(F.sum("count").alias("votes")).agg(winner).first()[0]
     tokens = F.slice(F.split("address", SEPARATOR), 2, 2)
-    clued = addresses.withColumn("clues", F.array_append(F.transform(tokens, folded), _PRIOR_CLUE))
+    clued = addresses.withColumn("clues", F.transform(tokens, folded))
+    each_clue = clued.select("clues").distinct().withColumn("clue", F.explode("clues"))
     predictions = (
-        clued.select("clues")
-        .distinct()
-        .withColumn("clue", F.explode("clues"))
-        .join(model, "clue")
+        lookup_join(each_clue, model, ["clue"])
         .groupBy("clues", "country")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("clues")
-        .agg(most_frequent(F.col("country"), F.col("votes")).alias("predictedCountry"))
+        .agg(winner.alias("voted"))
     )
-    return lookup_join(clued, predictions, ["clues"], "left").drop("clues")
+    predicted = F.coalesce("voted", F.lit(commonest)).alias("predictedCountry")
+    return lookup_join(clued, predictions, ["clues"], "left").select(*addresses.columns, predicted)
 
 
 def learn_address_country(
@@ -75,7 +73,7 @@ def learn_address_country(
     path = store_path(spark, store_dir, "address_country_model")
     if refit:
         write_parquet(fit_country_model(addresses.filter(located & ~held_out)), path)
-    model = read_parquet(spark, path, StructType.fromDDL("clue string, country string, vote long"))
+    model = read_parquet(spark, path, StructType.fromDDL(_MODEL_COLUMNS))
 
     has_clues = F.array_size(F.split("address", SEPARATOR)) >= 3
     wanted = (

@@ -7,21 +7,28 @@ from bankfolio.linkage.networks import group_customers
 from bankfolio.linkage.residents import find_residents
 from bankfolio.operators.customers import keyed_addresses
 from bankfolio.operators.similarity import one_edit_pairs
+from bankfolio.operators.skew import with_group_totals
 from bankfolio.sources.scratch import materialize
 from bankfolio.sources.warehouse import Warehouse
 
 _DOORPLATE = ["addressKey", "name"]
 
 
-def _doorplates(residents: DataFrame) -> DataFrame:
-    """Each name at an address once, with the number of its `bearers` and the `firstId` of them."""
-    counts = (F.count("*").alias("bearers"), F.min("customerId").alias("firstId"))
-    return materialize(residents.groupBy(*_DOORPLATE).agg(*counts))
+def _residents(bank: Warehouse) -> DataFrame:
+    """The residents, with the number of `bearers` of their name there and their `firstId`."""
+    totals = {"bearers": F.count("*"), "firstId": F.min("customerId")}
+    residents = find_residents(bank.customers, bank.addresses)
+    return materialize(with_group_totals(residents, _DOORPLATE, totals))
+
 
+def _first_bearers(residents: DataFrame) -> DataFrame:
+    """One resident for each name at each address."""
+    return residents.filter(F.col("customerId") == F.col("firstId"))
 
-def _similar_names(doorplates: DataFrame) -> DataFrame:
+
+def _similar_names(first_bearers: DataFrame) -> DataFrame:
     """(`addressKey`, `nameA`, `nameB`) for the names at one address that one edit separates."""
-    pairs = one_edit_pairs(doorplates, text=F.col("name"), block=F.col("addressKey"))
+    pairs = one_edit_pairs(first_bearers, text=F.col("name"), block=F.col("addressKey"))
     return pairs.toDF("addressKey", "nameA", "nameB")
 
 
@@ -29,18 +36,17 @@ def _with_customers(name_pairs: DataFrame, residents: DataFrame) -> DataFrame:
     """Add `customerIdA` and `customerIdB`, the residents who bear the two names."""
     for side in "AB":
         renamed = {column: column + side for column in ("name", "customerId")}
-        bearers = residents.withColumnsRenamed(renamed)
+        bearers = residents.select(*_DOORPLATE, "customerId").withColumnsRenamed(renamed)
         name_pairs = name_pairs.join(bearers, ["addressKey", renamed["name"]])
     return name_pairs.filter(F.col("customerIdA") != F.col("customerIdB"))
 
 
 def duplicate_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of customers who share an address and whose names differ by one edit at most."""
-    bank = Warehouse(spark, data_dir)
-    residents = find_residents(bank.customers, bank.addresses)
-    doorplates = _doorplates(residents)
-    equal = doorplates.filter(F.col("bearers") > 1).select(*_DOORPLATE, "name", F.lit(0))
-    name_pairs = _similar_names(doorplates).withColumn("distance", F.lit(1)).union(equal)
+    residents = _residents(Warehouse(spark, data_dir))
+    first_bearers = _first_bearers(residents)
+    equal = first_bearers.filter(F.col("bearers") > 1).select(*_DOORPLATE, "name", F.lit(0))
+    name_pairs = _similar_names(first_bearers).withColumn("distance", F.lit(1)).union(equal)
     ids = ("customerIdA", "customerIdB")
     # Two customers whose names match do so at every address they share.
     return (
@@ -60,15 +66,10 @@ def resolve_customer_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     each other. That connects the same customers as all matching pairs would, with far fewer links.
     """
     bank = Warehouse(spark, data_dir)
-    residents = find_residents(bank.customers, bank.addresses)
-    doorplates = _doorplates(residents)
-    same_name = (
-        residents.join(doorplates.filter(F.col("bearers") > 1), _DOORPLATE)
-        .filter(F.col("customerId") != F.col("firstId"))
-        .select("customerId", "firstId")
-    )
-    first_bearers = doorplates.select(*_DOORPLATE, F.col("firstId").alias("customerId"))
-    similar_name = _with_customers(_similar_names(doorplates), first_bearers)
+    residents = _residents(bank)
+    first_bearers = _first_bearers(residents)
+    same_name = residents.select("customerId", "firstId").filter("customerId != firstId")
+    similar_name = _with_customers(_similar_names(first_bearers), first_bearers)
     edges = same_name.union(similar_name.select("customerIdA", "customerIdB"))
     return group_customers(bank, edges.toDF("node", "neighbour")).select(
         "customerId",

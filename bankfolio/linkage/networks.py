@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankfolio.linkage.ties import network_memberships
+from bankfolio.linkage.ties import as_memberships, network_ties
 from bankfolio.operators.customers import customer_ids, flagged_ids, with_bvi_flag
 from bankfolio.operators.graph import connected_components, diffuse, nearest_sources, star_edges
-from bankfolio.operators.skew import find_hot_keys, with_group_totals
+from bankfolio.operators.skew import find_hot_keys, lookup_join, with_group_totals
 from bankfolio.sources.scratch import materialize
 from bankfolio.sources.warehouse import Warehouse
 
@@ -34,26 +34,49 @@ def group_customers(bank: Warehouse, edges: DataFrame) -> DataFrame:
 def customer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group customers into networks of shared addresses and accounts; count the flagged in each."""
     bank = Warehouse(spark, data_dir)
-    networks = group_customers(bank, star_edges(materialize(network_memberships(bank))))
+    networks = group_customers(bank, star_edges(materialize(as_memberships(network_ties(bank)))))
     return networks.withColumnsRenamed({"groupId": "networkId", "groupSize": "networkSize"})
 
 
+def _distances(ties: DataFrame, addresses: DataFrame) -> DataFrame:
+    sources = flagged_ids(addresses).toDF("node")
+    nearest = nearest_sources(materialize(as_memberships(ties)), sources)
+    return nearest.toDF("customerId", "hops", "nearestFlaggedId")
+
+
 def bvi_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared addresses or joint accounts lie between each customer and a flagged one."""
     bank = Warehouse(spark, data_dir)
-    sources = flagged_ids(bank.addresses).toDF("node")
-    nearest = nearest_sources(materialize(network_memberships(bank)), sources)
-    distances = nearest.toDF("customerId", "hops", "nearestFlaggedId")
+    distances = _distances(network_ties(bank), bank.addresses)
     return customer_ids(bank.customers).join(distances, "customerId", "left")
 
 
+def bvi_link_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each indirect link by the next customer and tie on the way to the flagged one.
+
+    Following `viaCustomerId` from row to row gives a shortest path to `nearestFlaggedId`.
+    """
+    bank = Warehouse(spark, data_dir)
+    ties = materialize(network_ties(bank))
+    reached = materialize(lookup_join(ties, _distances(ties, bank.addresses), ["customerId"]))
+    closest = {"closest": F.min(F.struct("hops", "nearestFlaggedId", "customerId"))}
+    return (
+        with_group_totals(reached, ["tie"], closest)
+        .filter(F.col("hops") > 0)
+        .groupBy("customerId", "hops", "nearestFlaggedId")
+        .agg(F.min(F.struct("closest", "tie")).alias("via"))
+        .withColumns({"viaCustomerId": F.col("via.closest.customerId"), "viaTie": F.col("via.tie")})
+        .drop("via")
+    )
+
+
 def risk_propagation(
     spark: SparkSession, data_dir: str, iterations: int = 10, retained: float = 0.5
 ) -> DataFrame:
     """Spread BVI risk over shared addresses and joint accounts into a score from 0 to 1."""
     bank = Warehouse(spark, data_dir)
     bases = materialize(flagged_ids(bank.addresses).withColumn("base", F.lit(1.0)))
-    based = network_memberships(bank).join(bases.toDF("node", "base"), "node", "left")
+    based = as_memberships(network_ties(bank)).join(bases.toDF("node", "base"), "node", "left")
     memberships = materialize(based.fillna({"base": 0.0}))
     scores = diffuse(memberships, iterations, retained).toDF("customerId", "score")
     return (

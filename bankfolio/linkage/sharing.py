@@ -30,30 +30,38 @@ def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _account_sets(holdings: DataFrame, holder: str) -> DataFrame:
-    """Per `holder` of crowded accounts, the sorted array of those `crowdedAccounts`."""
-    accounts = F.sort_array(F.collect_list("accountId")).alias("crowdedAccounts")
-    return materialize(holdings.groupBy(holder).agg(accounts))
+def _with_account_set(holdings: DataFrame, holder: str, name: str) -> DataFrame:
+    """(`holder`, `accountId`, `name`), where `name` fingerprints the holder's set of accounts."""
+    halves = {f"half{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "accountId")) for seed in (0, 1)}
+    marked = with_group_totals(holdings.select(holder, "accountId"), [holder], halves)
+    return materialize(marked.select(holder, "accountId", F.struct(*halves).alias(name)))
 
 
-def _partners_in_crowds(customer_sets: DataFrame, partner_sets: DataFrame) -> DataFrame:
-    """Per customer, the number of `partners` on their crowded accounts.
+def _add_partners_in_crowds(listed: DataFrame, exposed: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Add the `partners` on crowded accounts to those `listed`, counting none of them twice.
 
-    Holders of the same crowded accounts are interchangeable here, so it is the distinct sets of
+    Holders of the same crowded accounts are interchangeable here. It is the distinct sets of
     accounts that meet, each weighted by its number of partners, and never the holders themselves.
     """
-    each_account = F.explode("crowdedAccounts").alias("accountId")
-    theirs = partner_sets.groupBy("crowdedAccounts").count()
-    ours = customer_sets.select("crowdedAccounts").distinct()
-    partners = (
-        ours.select("crowdedAccounts", each_account)
-        .join(theirs.select(F.struct("*").alias("theirs"), each_account), "accountId")
-        .select("crowdedAccounts", "theirs")
+    ours = _with_account_set(exposed, "customerId", "ourSet")
+    theirs = _with_account_set(flagged, "partnerId", "theirSet")
+    our_holders, their_holders = (side.drop("accountId").distinct() for side in (ours, theirs))
+    meetings = materialize(
+        ours.select("ourSet", "accountId")
+        .distinct()
+        .join(theirs.groupBy("theirSet", "accountId").count(), "accountId")
+        .drop("accountId")
         .distinct()
-        .groupBy("crowdedAccounts")
-        .agg(F.sum("theirs.count").alias("partners"))
     )
-    return lookup_join(customer_sets, partners, ["crowdedAccounts"]).drop("crowdedAccounts")
+    per_set = meetings.groupBy("ourSet").agg(F.sum("count").alias("partners"))
+    in_crowds = lookup_join(our_holders, per_set, ["ourSet"]).select("customerId", "partners")
+
+    listed = materialize(listed)
+    placed = listed
+    for holder, holders in (("customerId", our_holders), ("partnerId", their_holders)):
+        placed = lookup_join(placed, holders, [holder], "left", find_hot_keys(listed, [holder]))
+    elsewhere = lookup_join(materialize(placed), meetings, ["ourSet", "theirSet"], "anti")
+    return in_crowds.unionByName(elsewhere.select(*in_crowds.columns))
 
 
 def _count_partners(exposed: DataFrame, flagged: DataFrame, crowd_size: int) -> DataFrame:
@@ -61,24 +69,15 @@ def _count_partners(exposed: DataFrame, flagged: DataFrame, crowd_size: int) ->
 
     Partners are listed one by one only for accounts with up to `crowd_size` flagged holders.
     """
-    is_crowded = F.col("flaggedHolders") > crowd_size
-    few_partners = flagged.filter(~is_crowded).select("accountId", "partnerId")
+    crowded = F.col("flaggedHolders") > crowd_size
+    few_partners = flagged.filter(~crowded).select("accountId", "partnerId")
     listed = (
-        lookup_join(exposed.filter(~is_crowded), few_partners, ["accountId"])
+        lookup_join(exposed.filter(~crowded), few_partners, ["accountId"])
         .select("customerId", "partnerId", F.lit(1).alias("partners"))
         .distinct()
     )
-    if not exposed.filter(is_crowded).isEmpty():
-        ours = _account_sets(exposed.filter(is_crowded), "customerId")
-        theirs = _account_sets(flagged.filter(is_crowded), "partnerId")
-        met_in_crowd = F.arrays_overlap(ours["crowdedAccounts"], theirs["crowdedAccounts"])
-        listed = (
-            listed.join(ours, "customerId", "left")
-            .join(theirs, "partnerId", "left")
-            .filter(~F.coalesce(met_in_crowd, F.lit(False)))
-            .select("customerId", "partners")
-            .unionByName(_partners_in_crowds(ours, theirs))
-        )
+    if not exposed.filter(crowded).isEmpty():
+        listed = _add_partners_in_crowds(listed, exposed.filter(crowded), flagged.filter(crowded))
     return listed.groupBy("customerId").agg(F.sum("partners").alias("flaggedPartners"))
 
 

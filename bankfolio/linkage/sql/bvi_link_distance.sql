@@ -1,10 +1,2 @@
--- A breadth-first search from all flagged customers at once.
-WITH RECURSIVE reach(customerId, hops, nearestFlaggedId) USING KEY (customerId) AS (
-    SELECT customerId, 0, customerId FROM flagged
-    UNION ALL
-    SELECT otherId, min(hops) + 1, min(nearestFlaggedId)
-    FROM reach JOIN links USING (customerId)
-    WHERE otherId NOT IN (SELECT customerId FROM recurring.reach)
-    GROUP BY otherId
-)
-SELECT * FROM customer_ids LEFT JOIN reach USING (customerId)
+-- Every customer with their distance from the flagged ones, if they can reach any.
+SELECT * FROM customer_ids LEFT JOIN link_distances USING (customerId)

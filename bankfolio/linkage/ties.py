@@ -26,13 +26,17 @@ def shared_ties(rows: DataFrame, tie: Column, customers: DataFrame) -> DataFrame
     return repeated(members, ["tieHash", "tie"]).drop("tieHash")
 
 
-def network_memberships(bank: Warehouse) -> DataFrame:
-    """Each customer (`node`) with each of their shared accounts and addresses (`tie`)."""
+def network_ties(bank: Warehouse) -> DataFrame:
+    """Each `customerId` with each shared `tie`: "account:" and an id, or "address:" and a key."""
     account = F.concat(F.lit("account:"), "accountId").alias("tie")
     place = F.concat(F.lit("address:"), address_key(F.col("address")))
     rows = bank.accounts.select("customerId", account).union(
         bank.addresses.select("customerId", place)
     )
-    shared = shared_ties(rows, F.col("tie"), bank.customers)
+    return shared_ties(rows, F.col("tie"), bank.customers)
+
+
+def as_memberships(ties: DataFrame) -> DataFrame:
+    """Customers' ties as the (`node`, `tie`) rows that the graph operators take."""
     # Half a digest still tells ties apart, and is quicker than their text to sort and shuffle.
-    return shared.select("customerId", F.substring(digest(F.col("tie")), 1, 16)).toDF("node", "tie")
+    return ties.select("customerId", F.substring(digest(F.col("tie")), 1, 16)).toDF("node", "tie")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bankfolio.functions.numbers import ceil_div, floor_div
 from bankfolio.operators.skew import find_hot_keys
+from bankfolio.session import shuffle_partitions
 from bankfolio.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -107,13 +108,13 @@ def with_positions(rows: DataFrame, group: Sequence[str], order: Order) -> DataF
 
 
 def with_next_start(
-    rows: DataFrame, group: Sequence[str], start: str, tie_break: str, name: str
+    rows: DataFrame, group: Sequence[str], start: str, name: str, tie_breaks: Sequence[str] = ()
 ) -> DataFrame:
     """Add, as `name`, the `start` of the group's next row that has one; null if there is none.
 
     Rows without a start come first.
     """
-    latest_first = [F.desc_nulls_last(start), F.desc_nulls_last(tie_break)]
+    latest_first = [F.desc_nulls_last(column) for column in (start, *tie_breaks)]
     scanned = _scan(rows, group, latest_first, [start], _MIN)
     return scanned.select(*rows.columns, F.col(f"{start}Before").alias(name))
 
@@ -133,7 +134,9 @@ def paginate(
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first `count` rows, nulls last. Each task keeps its own best, so nothing is sorted."""
-    return rows.orderBy(*[F.asc_nulls_last(column) for column in order]).limit(count)
+    # The tasks' best rows meet in one place, so a scan's many splits are joined up first.
+    fewer_tasks = rows.coalesce(shuffle_partitions(rows.sparkSession))
+    return fewer_tasks.orderBy(*[F.asc_nulls_last(column) for column in order]).limit(count)
 
 
 def most_frequent(value: Column, count: Column) -> Column:

@@ -120,6 +120,6 @@ def with_group_totals(
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Ahead of costly work per row, give every core a share of a table that has few splits."""
+    """Ahead of costly work per row, give every core a share of a table that has few files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows

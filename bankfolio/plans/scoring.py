@@ -43,9 +43,21 @@ def count_report(scored: DataFrame, country: str = BVI) -> str:
     return f"Customers with an address in {country}: {count_flagged(scored).first()[0]}"
 
 
+def _first_page(customers: DataFrame, rows: int) -> DataFrame:
+    """The first distinct ids and names. Being at most `rows`, they are marked for broadcast."""
+    listed = customers.select(*CUSTOMER.names).distinct()
+    return F.broadcast(materialize(first_rows(listed, CUSTOMER.names, rows)))
+
+
+def _on_page(customers: DataFrame, page: DataFrame) -> DataFrame:
+    same = [customers[column].eqNullSafe(page[column]) for column in CUSTOMER.names]
+    return customers.join(page, same, "semi")
+
+
 def show_preview(documents: DataFrame, rows: int = PREVIEW_ROWS) -> None:
     """Print the first documents in the order of id and name, with no value shortened."""
-    first_rows(documents, CUSTOMER.names, rows).show(rows, truncate=False)
+    shown = _on_page(documents, _first_page(documents, rows))
+    first_rows(shown, CUSTOMER.names, rows).show(rows, truncate=False)
 
 
 def scored_customers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -69,12 +81,9 @@ def preview_scored_customers(
 ) -> DataFrame:
     """A repeatable first page of scored customers, with array lengths in place of the arrays."""
     bank = Warehouse(spark, data_dir)
-    page = materialize(first_rows(bank.customers.distinct(), CUSTOMER.names, rows))
-    # The page has at most `rows` rows, so it can filter the feeds where they are read.
-    page = F.broadcast(page)
-    on_page = [bank.customers[column].eqNullSafe(page[column]) for column in CUSTOMER.names]
+    page = _first_page(bank.customers, rows)
     outlines = document_outlines(
-        bank.customers.join(page, on_page, "semi"),
+        _on_page(bank.customers, page),
         bank.accounts.join(page, "customerId", "semi"),
         bank.addresses.join(page, "customerId", "semi"),
     )

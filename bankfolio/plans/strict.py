@@ -54,7 +54,7 @@ def stop_if_blocked(blockers: DataFrame, quarantine_path: str | None) -> None:
         blockers = write_parquet(blockers, quarantine_path)
     examples = first_rows(blockers, ["recordId"], _EXAMPLES_IN_ERROR).collect()
     if examples:
-        named = ", ".join(f"{row.recordId} ({row.job}: {row.rawValue!r})" for row in examples)
+        named = ", ".join(f"{row.recordId} ({row.job})" for row in examples)
         raise BlockedRunError(f"The strict run is blocked by records such as {named}")
 
 
