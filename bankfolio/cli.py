@@ -34,6 +34,11 @@ _PATH_HELP = {
     "documents": "Parquet folder of the documents",
     "model": "Parquet folder of the name model",
 }
+_OPTION_HELP = {
+    "store_dir": "folder for the job's tables, checkpoints and models; else scratch space",
+    "files_per_batch": "most files in one micro-batch (%(default)s)",
+    "refit": "learn the model anew, or apply the one in the store",
+}
 
 
 def _from_arguments(kind: type, args: Namespace):
@@ -125,7 +130,8 @@ def _add_jobs(parser: ArgumentParser) -> None:
             kind = (*typing.get_args(option.annotation), option.annotation)[0]
             reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
             flag = "--" + option.name.replace("_", "-")
-            command.add_argument(flag, default=option.default, help="(%(default)s)", **reading)
+            text = _OPTION_HELP.get(option.name, "default: %(default)s")
+            command.add_argument(flag, default=option.default, help=text, **reading)
 
 
 def build_parser() -> ArgumentParser:

@@ -37,8 +37,8 @@ def _words(text: Column) -> Column:
 
 
 def _word_forms(text: Column) -> Column:
-    """The words in upper case with every number as 9, which is all that the model sees of them."""
-    return _words(F.regexp_replace(F.upper(text), "[0-9]+", "9"))
+    """All that the model sees of the words: upper case, with any number, even "12A", as "9"."""
+    return _words(F.regexp_replace(F.upper(text), r"[0-9][^\s,]*", "9"))
 
 
 def _clue_slots(form: Column, place: Column) -> Column:

@@ -148,9 +148,9 @@ def diffuse(memberships: DataFrame, iterations: int, retained: float) -> DataFra
     score = retained * F.col("base") + (1 - retained) * F.col("nodeMean")
     scored = memberships.withColumn("score", F.col("base"))
     for iteration in range(1, iterations + 1):
-        spread = with_group_totals(scored, ["tie"], {"tieMean": F.avg("score")}, hot_ties)
-        spread = with_group_totals(spread, ["node"], {"nodeMean": F.avg("tieMean")}, hot_nodes)
-        scored = spread.select(*memberships.columns, score.alias("score"))
+        means = with_group_totals(scored, ["tie"], {"tieMean": F.avg("score")}, hot_ties)
+        means = with_group_totals(means, ["node"], {"nodeMean": F.avg("tieMean")}, hot_nodes)
+        scored = means.select(*memberships.columns, score.alias("score"))
         # Hot keys branch the plan, which would then grow with every iteration that is not stored.
         if hot_ties or hot_nodes or iteration % _ITERATIONS_PER_TABLE == 0:
             scored = materialize(scored)

@@ -3,7 +3,7 @@
 The alphabet is split into three classes. An edit removes at most one character and adds at most
 one, so it leaves the characters of some class as they were: two texts one edit apart agree in one
 of their three projections. Nearly every projection is shared by a handful of texts at most, which
-are compared directly. Texts in a larger crowd are joined on a hash of themselves with one place
+are compared directly. Texts in a larger crowd are grouped by hashes of themselves with one place
 masked, where only true pairs meet. Together the two ways are exact.
 """
 

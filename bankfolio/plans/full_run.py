@@ -129,4 +129,5 @@ def run_stages(
 def stage_report(spark: SparkSession, paths: RunPaths, through: str = STAGES[-1]) -> DataFrame:
     """What each finished stage holds: its rows, nested records and flagged customers."""
     records = [paths.record_of(stage) for stage in STAGES[: STAGES.index(through) + 1]]
-    return spark.read.schema(_REPORT_SCHEMA).json(records)
+    report = spark.read.schema(_REPORT_SCHEMA).json(records)
+    return report.orderBy(F.array_position(F.lit(list(STAGES)), F.col("stage")))

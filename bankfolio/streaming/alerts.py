@@ -11,7 +11,7 @@ from bankfolio.operators.customers import customer_ids, with_bvi_flag
 from bankfolio.schemas import ACCOUNTS, ADDRESSES
 from bankfolio.sources.scratch import materialize, store_path
 from bankfolio.sources.warehouse import Warehouse
-from bankfolio.streaming.running import append_to, catch_up
+from bankfolio.streaming.running import FILES_PER_BATCH, append_to, catch_up
 
 FOLLOW_UP_PERIOD = timedelta(hours=72)
 # A change may be logged 30 days late. A watermark drops rows that lie exactly on it, hence 31.
@@ -47,7 +47,7 @@ def stream_bvi_alerts(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Raise one stored alert whenever a known customer reports a BVI address."""
     bank = Warehouse(spark, data_dir)
@@ -118,7 +118,8 @@ def stream_changes_after_bvi_address(
 ) -> DataFrame:
     """Store the account changes made within 72 hours after a customer reports a BVI address.
 
-    With `files_per_batch`, the logs' files must have been written in order of arrival.
+    By default all waiting files form one batch, so their order does not matter. With
+    `files_per_batch` they must have been written in order of arrival, as a live log's are.
     """
     bank = Warehouse(spark, data_dir)
     matches = changes_after_bvi_address(

@@ -22,7 +22,7 @@ from bankfolio.sources.files import write_parquet
 from bankfolio.sources.keyed_table import KeyedTable
 from bankfolio.sources.scratch import store_path
 from bankfolio.sources.warehouse import Warehouse
-from bankfolio.streaming.running import catch_up, for_each_batch
+from bankfolio.streaming.running import FILES_PER_BATCH, catch_up, for_each_batch
 
 _SAME_CONTENT = ["feed", "digest"]
 
@@ -72,7 +72,7 @@ def stream_file_ingest(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Load delivered files as they arrive, each content once, and count the outcomes per feed."""
     folder = store_path(spark, store_dir, "file_ingest")

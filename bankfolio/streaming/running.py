@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+# A backlog is worked off in batches of this many files, so that a stop loses only one of them.
+FILES_PER_BATCH = 1000
+
 
 def append_to(rows: DataFrame, folder: str, table: str) -> DataStreamWriter:
     """Append to a Parquet table whose commit log shows readers every batch exactly once."""

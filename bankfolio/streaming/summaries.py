@@ -22,7 +22,7 @@ from bankfolio.schemas import ACCOUNT, ACCOUNTS, ADDRESSES, RAW_ADDRESS
 from bankfolio.sources.keyed_table import KeyedTable
 from bankfolio.sources.scratch import store_path
 from bankfolio.sources.warehouse import Warehouse
-from bankfolio.streaming.running import catch_up, for_each_batch
+from bankfolio.streaming.running import FILES_PER_BATCH, catch_up, for_each_batch
 
 LATE_AFTER = timedelta(hours=1)
 
@@ -64,7 +64,7 @@ def stream_holder_balances(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each holder's account count, total and average current as account changes arrive."""
     bank = Warehouse(spark, data_dir)
@@ -116,7 +116,7 @@ def stream_customer_flags(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each customer's BVI flag current as addresses are added, changed and deleted."""
     bank = Warehouse(spark, data_dir)
@@ -161,7 +161,7 @@ def stream_daily_country_counts(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Monitor how many addresses are reported per country and day, and how many come late."""
     bank = Warehouse(spark, data_dir)
