@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from bankfolio import catalog
 from bankfolio.functions.addresses import BVI
+from bankfolio.operators.nesting import OversizedParentError
 from bankfolio.plans import name_model, scoring
 from bankfolio.plans.documents import run_documents
 from bankfolio.plans.full_run import STAGES, RunPaths, run_stages, stage_report
@@ -164,7 +165,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = start_session(args.command)
     try:
         args.handler(spark, args)
-    except (BlockedRunError, SchemaError) as error:
+    except (BlockedRunError, OversizedParentError, SchemaError) as error:
         print(f"bankfolio: {error}", file=sys.stderr)
         return 1
     finally:

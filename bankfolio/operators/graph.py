@@ -40,13 +40,15 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _merge_into_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The edges between different leaders. Adaptive execution splits the joins at a hub."""
-    for end in ("node", "neighbour"):
-        joined = edges.join(leaders.toDF(end, "leader"), end)
-        edges = joined.drop(end).withColumnRenamed("leader", end)
+    """The edges between different leaders."""
     ends = ("node", "neighbour")
+    merged = edges
+    for end in ends:
+        hubs = find_hot_keys(edges, [end])
+        joined = lookup_join(merged, leaders.toDF(end, "leader"), [end], hot=hubs)
+        merged = joined.drop(end).withColumnRenamed("leader", end)
     return (
-        edges.filter(F.col("node") != F.col("neighbour"))
+        merged.filter(F.col("node") != F.col("neighbour"))
         .select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
         .distinct()
     )

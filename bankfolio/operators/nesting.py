@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 from bankfolio.operators.skew import HotKeys, find_hot_keys, lookup_join, semi_join
 
+# A row holds at most 2 GB, and a record in an array takes at least 32 bytes of it.
+MAX_CHILDREN = 2**31 // 32
+
+
+class OversizedParentError(ValueError):
+    """A parent has more children than one row can hold."""
+
 
 def count_copies(rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each distinct row once, with the number of its `copies`.
@@ -19,6 +26,14 @@ def count_copies(rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def _check_sizes(children: DataFrame, key: str) -> None:
+    """Fail at once, and not after hours in one task, if an array could never be stored."""
+    oversized = children.groupBy(key).count().filter(F.col("count") > MAX_CHILDREN).first()
+    if oversized:
+        parent, count = oversized
+        raise OversizedParentError(f"{parent} has {count} records, which only pages can hold.")
+
+
 def _collect(children: DataFrame, key: str, name: str, fields: Sequence[str]) -> DataFrame:
     # Collecting makes nothing smaller, so shuffling first spares the partial aggregate.
     return children.repartition(key).groupBy(key).agg(F.collect_list(F.struct(*fields)).alias(name))
@@ -48,11 +63,17 @@ def nest(
     holds each child k times.
 
     Orphans are removed before anything is collected, so no array is built unless it is part of
-    the result. Arrays are never cut short: a parent too large for one row needs `paginate`.
-    `parent_keys` may name a table with the same keys as `parents` that is cheaper to read.
+    the result. Arrays are never cut short: a parent too large for one row raises
+    `OversizedParentError` and needs `paginate`. `parent_keys` may name a table with the same keys
+    as `parents` that is cheaper to read.
     """
     parent_keys = parents if parent_keys is None else parent_keys
-    arrays = _collect(semi_join(children, parent_keys, [key]), key, name, children.columns)
+    hot_children = find_hot_keys(children, [key])
+    claimed = semi_join(children, parent_keys, [key], hot_children)
+    if hot_children:
+        _check_sizes(claimed.filter(hot_children.match), key)
+    arrays = _collect(claimed, key, name, children.columns)
+
     hot_parents = find_hot_keys(parent_keys, [key])
     rows, array = parents, F.coalesce(name, F.array())
     if merge_copies:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankfolio.operators import nesting
 from bankfolio.operators.graph import connected_components, nearest_sources
 from bankfolio.operators.ordering import paginate, with_running_sums
 from bankfolio.operators.similarity import one_edit_pairs
@@ -22,7 +23,7 @@ ROWS = 24_000
 
 @pytest.fixture
 def skewed(spark, settings) -> DataFrame:
-    """Rows of which a third are identical under key 0, a third have a null key, and none else."""
+    """Rows of which a third are identical under key 0, and another third have a null key."""
     settings({GROUP_ROWS_SETTING: 1000, "spark.sql.shuffle.partitions": 32})
     kind = F.col("id") % 3
     key = F.when(kind == 0, 0).when(kind == 1, F.col("id"))
@@ -58,6 +59,19 @@ def test_group_totals_spread_hot_keys(skewed):
     assert largest_task_share(counted) < 0.1
 
 
+def test_nesting_drops_a_hot_orphan_but_names_a_parent_that_cannot_fit(spark, skewed, monkeypatch):
+    def sizes(*keys: int | None) -> list[tuple]:
+        parents = frame(spark, [(key,) for key in keys], "key bigint")
+        nested = nesting.nest(parents, skewed, "key", "items")
+        return rows_of(nested.select("key", F.size("items").alias("size")))
+
+    assert sizes(0, 1) == [(0, ROWS // 3), (1, 1)]
+    monkeypatch.setattr(nesting, "MAX_CHILDREN", 5000)
+    assert sizes(None, 1) == [(None, 0), (1, 1)]
+    with pytest.raises(nesting.OversizedParentError, match="0 has 8000 records"):
+        sizes(0, 1)
+
+
 def test_running_sums_cut_even_a_group_of_identical_rows(skewed):
     summed = with_running_sums(skewed, ["key"], ["one"], ["one"])
     for group in ("key = 0", "key IS NULL"):

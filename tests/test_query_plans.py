@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from bankfolio.deliveries.parsing import delivered_records
+from bankfolio.operators import similarity
 from bankfolio.plans import branch, feeds, steps
 from bankfolio.plans.scoring import flagged_customer_count
 from bankfolio.reports.countries import top_customers_per_country
@@ -63,6 +64,14 @@ def test_top_customers_are_cut_before_the_shuffle(spark, small_bank, plan_of):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan)
 
 
+def test_crowds_of_texts_are_cut_before_the_shuffle(spark, small_bank, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(similarity, "materialize", lambda rows: plans.append(plan_of(rows)) or rows)
+    customers = Warehouse(spark, small_bank).customers
+    similarity.one_edit_pairs(customers, text=customers.surname, block=customers.forename)
+    assert re.search(r"WindowGroupLimit .*, Partial", plans[0])
+
+
 def test_statistics_read_only_the_feeds_and_columns_they_need(spark, small_bank, plan_of):
     plan = plan_of(steps.account_counts(spark, small_bank))
     assert "raw_addresses" not in plan and "balance" not in plan
