@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankfolio.linkage.ties import as_memberships, network_ties
-from bankfolio.operators.customers import customer_ids, flagged_ids, with_bvi_flag
+from bankfolio.operators.customers import customer_flags, customer_ids, flagged_ids
 from bankfolio.operators.graph import connected_components, diffuse, nearest_sources, star_edges
 from bankfolio.operators.skew import find_hot_keys, lookup_join, with_group_totals
 from bankfolio.sources.scratch import materialize
@@ -18,7 +18,7 @@ def group_customers(bank: Warehouse, edges: DataFrame) -> DataFrame:
     """
     components = connected_components(edges).toDF("customerId", "component")
     members = (
-        with_bvi_flag(customer_ids(bank.customers), bank.addresses)
+        customer_flags(bank.customers, bank.addresses)
         .join(components, "customerId", "left")
         .withColumn("component", F.coalesce("component", "customerId"))
     )
@@ -34,7 +34,8 @@ def group_customers(bank: Warehouse, edges: DataFrame) -> DataFrame:
 def customer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group customers into networks of shared addresses and accounts; count the flagged in each."""
     bank = Warehouse(spark, data_dir)
-    networks = group_customers(bank, star_edges(materialize(as_memberships(network_ties(bank)))))
+    memberships = materialize(as_memberships(network_ties(bank)))
+    networks = group_customers(bank, star_edges(memberships))
     return networks.withColumnsRenamed({"groupId": "networkId", "groupSize": "networkSize"})
 
 
@@ -57,7 +58,7 @@ def bvi_link_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     Following `viaCustomerId` from row to row gives a shortest path to `nearestFlaggedId`.
     """
     bank = Warehouse(spark, data_dir)
-    ties = materialize(network_ties(bank))
+    ties = materialize(network_ties(bank).select("customerId", "tie"))
     reached = materialize(lookup_join(ties, _distances(ties, bank.addresses), ["customerId"]))
     closest = {"closest": F.min(F.struct("hops", "nearestFlaggedId", "customerId"))}
     return (
@@ -75,13 +76,11 @@ def risk_propagation(
 ) -> DataFrame:
     """Spread BVI risk over shared addresses and joint accounts into a score from 0 to 1."""
     bank = Warehouse(spark, data_dir)
-    bases = materialize(flagged_ids(bank.addresses).withColumn("base", F.lit(1.0)))
-    based = as_memberships(network_ties(bank)).join(bases.toDF("node", "base"), "node", "left")
-    memberships = materialize(based.fillna({"base": 0.0}))
+    base = F.col("linkToBVI").cast("double")
+    memberships = materialize(as_memberships(network_ties(bank), base.alias("base")))
     scores = diffuse(memberships, iterations, retained).toDF("customerId", "score")
     return (
-        customer_ids(bank.customers)
+        customer_flags(bank.customers, bank.addresses)
         .join(scores, "customerId", "left")
-        .join(bases, "customerId", "left")
-        .select("customerId", F.coalesce("score", "base", F.lit(0.0)).alias("riskScore"))
+        .select("customerId", F.coalesce("score", base).alias("riskScore"))
     )

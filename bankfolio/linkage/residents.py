@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bankfolio.functions.addresses import address_key
 from bankfolio.functions.text import folded, null_if_empty
 from bankfolio.linkage.ties import shared_ties
-from bankfolio.operators.customers import of_customers
+from bankfolio.operators.customers import customer_ids, of_customers
 from bankfolio.operators.similarity import one_edit_pairs
 from bankfolio.operators.skew import lookup_join
 from bankfolio.sources.scratch import materialize
@@ -67,7 +67,7 @@ def find_residents(customers: DataFrame, addresses: DataFrame, many: int = 32) -
     with more than `many` of both that product would explode. Its names are matched against all
     its neighbours' names at once instead, and it appears only where one of them matches.
     """
-    shared = shared_ties(addresses, address_key(F.col("address")), customers)
+    shared = shared_ties(addresses, address_key(F.col("address")), customer_ids(customers))
     homes, names = materialize(shared.withColumnRenamed("tie", "addressKey")), _names(customers)
     many_homes = _ids_with_many(homes, many)
     placeholders = many_homes.join(_ids_with_many(names, many), "customerId")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankfolio.linkage.ties import shared_ties
-from bankfolio.operators.customers import flagged_ids, keyed_addresses, of_customers
+from bankfolio.operators.customers import customer_flags, keyed_addresses, of_customers
 from bankfolio.operators.ordering import most_frequent
 from bankfolio.operators.skew import find_hot_keys, lookup_join, with_group_totals
 from bankfolio.sources.scratch import materialize
@@ -84,11 +84,11 @@ def _count_partners(exposed: DataFrame, flagged: DataFrame, crowd_size: int) ->
 def joint_account_exposure(spark: SparkSession, data_dir: str, crowd_size: int = 32) -> DataFrame:
     """The unflagged customers who hold an account together with a flagged one."""
     bank = Warehouse(spark, data_dir)
-    flags = materialize(flagged_ids(bank.addresses).withColumn("partnerId", F.col("customerId")))
-    holdings = (
-        shared_ties(bank.accounts, F.col("accountId"), bank.customers)
-        .withColumnRenamed("tie", "accountId")
-        .join(flags, "customerId", "left")
+    flags = customer_flags(bank.customers, bank.addresses)
+    holdings = shared_ties(bank.accounts, F.col("accountId"), flags).select(
+        "customerId",
+        F.col("tie").alias("accountId"),
+        F.when(F.col("linkToBVI"), F.col("customerId")).alias("partnerId"),
     )
     totals = {"flaggedHolders": F.count("partnerId"), "firstPartnerId": F.min("partnerId")}
     hot = find_hot_keys(bank.accounts, ["accountId"])

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from bankfolio.functions.addresses import address_key
 from bankfolio.functions.text import digest
-from bankfolio.operators.skew import find_hot_keys, semi_join, with_group_totals
+from bankfolio.operators.customers import customer_flags
+from bankfolio.operators.skew import find_hot_keys, lookup_join, with_group_totals
 from bankfolio.sources.scratch import materialize
 from bankfolio.sources.warehouse import Warehouse
 
 
 def shared_ties(rows: DataFrame, tie: Column, customers: DataFrame) -> DataFrame:
-    """Each distinct (`customerId`, `tie`) of `rows` where two or more `customers` have the tie."""
+    """Each of the distinct `customers` once for every `tie` in `rows` that another one has too."""
     ties = rows.select("customerId", tie.alias("tie")).dropna()
     hashed = ties.withColumn("tieHash", F.xxhash64("tie"))
     hot = find_hot_keys(hashed, ["tieHash"])
@@ -22,21 +23,22 @@ def shared_ties(rows: DataFrame, tie: Column, customers: DataFrame) -> DataFrame
 
     # Most ties occur once. Dropping those first leaves a fraction of the rows for the exact steps.
     candidates = materialize(repeated(hashed, ["tieHash"]))
-    members = semi_join(candidates, customers, ["customerId"]).distinct()
+    members = lookup_join(candidates, customers, ["customerId"]).distinct()
     return repeated(members, ["tieHash", "tie"]).drop("tieHash")
 
 
 def network_ties(bank: Warehouse) -> DataFrame:
-    """Each `customerId` with each shared `tie`: "account:" and an id, or "address:" and a key."""
+    """`customer_flags` with each shared `tie`: "account:" and an id, or "address:" and a key."""
     account = F.concat(F.lit("account:"), "accountId").alias("tie")
     place = F.concat(F.lit("address:"), address_key(F.col("address")))
     rows = bank.accounts.select("customerId", account).union(
         bank.addresses.select("customerId", place)
     )
-    return shared_ties(rows, F.col("tie"), bank.customers)
+    return shared_ties(rows, F.col("tie"), customer_flags(bank.customers, bank.addresses))
 
 
-def as_memberships(ties: DataFrame) -> DataFrame:
+def as_memberships(ties: DataFrame, *further: Column) -> DataFrame:
     """Customers' ties as the (`node`, `tie`) rows that the graph operators take."""
     # Half a digest still tells ties apart, and is quicker than their text to sort and shuffle.
-    return ties.select("customerId", F.substring(digest(F.col("tie")), 1, 16)).toDF("node", "tie")
+    compact = F.substring(digest(F.col("tie")), 1, 16)
+    return ties.select(F.col("customerId").alias("node"), compact.alias("tie"), *further)

@@ -81,6 +81,11 @@ def with_bvi_flag(ids: DataFrame, addresses: DataFrame) -> DataFrame:
     return ids.join(flagged, "customerId", "left").fillna({"linkToBVI": False})
 
 
+def customer_flags(customers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each `customerId` once, with `linkToBVI`. Spark skips the addresses if that goes unused."""
+    return with_bvi_flag(customer_ids(customers), addresses)
+
+
 def with_account_totals(ids: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add `accountRows` and `totalBalance`, the sum of valid balances, to distinct ids."""
     return ids.join(account_totals(accounts), "customerId", "left").select(

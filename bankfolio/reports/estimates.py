@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bankfolio.functions.addresses import address_key
 from bankfolio.operators.countries import located_addresses
-from bankfolio.operators.customers import customer_ids, identified, with_bvi_flag
+from bankfolio.operators.customers import customer_flags, identified
 from bankfolio.operators.records import with_typed_balance
 from bankfolio.operators.skew import find_hot_keys, lookup_join
 from bankfolio.sources.files import write_parquet
@@ -75,7 +75,7 @@ def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     bank = Warehouse(spark, data_dir)
     key = ["customerId"]
     balances = with_typed_balance(bank.accounts).select(*key, "balance").dropna(subset="balance")
-    flags = with_bvi_flag(customer_ids(bank.customers), bank.addresses)
+    flags = customer_flags(bank.customers, bank.addresses)
     flagged = lookup_join(balances, flags, key, "left", find_hot_keys(bank.accounts, key))
     linked = F.col("linkToBVI")
     segment = F.when(linked, "flagged").when(~linked, "unflagged").otherwise("orphan")
@@ -129,7 +129,7 @@ def review_sample(
     bank = Warehouse(spark, data_dir)
     weight = F.when(F.col("linkToBVI"), flagged_weight).otherwise(unflagged_weight)
     return (
-        with_bvi_flag(customer_ids(bank.customers), bank.addresses)
+        customer_flags(bank.customers, bank.addresses)
         .withColumn("weight", weight)
         .filter(F.pmod(F.xxhash64(F.lit(seed), "customerId"), F.col("weight")) == 0)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bankfolio.functions.addresses import is_in_country
 from bankfolio.functions.numbers import floor_div
-from bankfolio.operators.customers import customer_ids, with_bvi_flag
+from bankfolio.operators.customers import customer_flags
 from bankfolio.schemas import ACCOUNTS, ADDRESSES
 from bankfolio.sources.scratch import materialize, store_path
 from bankfolio.sources.warehouse import Warehouse
@@ -51,7 +51,7 @@ def stream_bvi_alerts(
 ) -> DataFrame:
     """Raise one stored alert whenever a known customer reports a BVI address."""
     bank = Warehouse(spark, data_dir)
-    flags = materialize(with_bvi_flag(customer_ids(bank.customers), bank.addresses))
+    flags = materialize(customer_flags(bank.customers, bank.addresses))
     alerts = bvi_alerts(bank.change_stream(ADDRESSES, files_per_batch), flags)
     return _append_and_read(alerts, store_path(spark, store_dir, "bvi_alerts"), "alerts")
 

@@ -1,5 +1,9 @@
 """Column expressions against values worked out by hand. All addresses are made up."""
 
+import csv
+import random
+from itertools import product
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -48,6 +52,24 @@ def test_basic_address_grammar(spark):
     assert parsed_by(spark, with_parsed_address, expected) == expected
 
 
+def test_address_grammar_agrees_with_plain_splitting_on_random_text(spark):
+    def parse(address: str) -> tuple:
+        tokens = address.split(", ")
+        while tokens and not tokens[-1]:
+            tokens.pop()
+        if len(tokens) < 4 or not tokens[0].removeprefix("-").isdigit():
+            return MALFORMED
+        return (int(tokens[0]), *tokens[1:4])
+
+    choose = random.Random(5)
+    pieces = [", "] * 8 + ["7", "7", "-", ",", " ", "\n", "é"]
+    texts = {
+        choose.choice(["", "7, "]) + "".join(choose.choices(pieces, k=choose.randrange(10)))
+        for _ in range(20_000)
+    }
+    assert parsed_by(spark, with_parsed_address, texts) == {each: parse(each) for each in texts}
+
+
 def test_lenient_address_grammar(spark):
     expected = {
         "12 Elm Row, Town, Land": (12, "Elm Row", "Town", "Land"),
@@ -114,6 +136,10 @@ def test_a_total_beyond_64_bits_fails(apply, settings, ansi):
         apply(balances.array_total, [[LARGEST, 1]], "array<bigint>")
 
 
+def csv_values(line):
+    return F.transform(csv_text.line_fields(line), csv_text.field_value)
+
+
 def test_csv_fields_lose_only_their_quoting(apply):
     # The lines without a result are broken on purpose.
     expected = {
@@ -124,11 +150,22 @@ def test_csv_fields_lose_only_their_quoting(apply):
         '"a"b,c': None,
         '"a,b': None,
     }
-
-    def values(line):
-        return F.transform(csv_text.line_fields(line), csv_text.field_value)
-
-    assert apply(values, expected) == list(expected.values())
+    assert apply(csv_values, expected) == list(expected.values())
+
+
+def test_every_short_csv_line_reads_as_the_csv_module_reads_it(apply):
+    def read(line: str) -> list | None:
+        """The values of a line, if some way of writing them gives exactly that line."""
+        (values,) = csv.reader([line])
+        ways = [
+            ['"' + value.replace('"', '""') + '"', *([] if {*value} & {*',"'} else [value])]
+            for value in values
+        ]
+        is_sound = line in map(",".join, product(*ways))
+        return [value or None for value in values] if is_sound else None
+
+    lines = ["".join(line) for size in range(1, 9) for line in product('a,"', repeat=size)]
+    assert apply(csv_values, lines) == [read(line) for line in lines]
 
 
 def test_csv_lines_end_at_line_feeds_only(apply):
