@@ -58,13 +58,21 @@ def load_address_files(
 def feed_line_quarantine(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store every delivered line that loading rejects, with its place and reason, for repair."""
+    """Store every delivered line that loading rejects, with its place and reason, for repair.
+
+    `lineNumber` counts all lines of the file from 1. Each data line is either loaded or listed
+    here.
+    """
     lines = rejected_lines(Warehouse(spark, data_dir).delivered_files)
     return write_parquet(lines, store_path(spark, store_dir, "rejected_lines"))
 
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each delivered file's header and lines, and point files sent twice to the first."""
+    """Check each delivered file's header and lines, and point files sent twice to the first.
+
+    A broken line has stray quotes; a ragged one has more or fewer fields than the header, and still
+    loads. `firstCopyId` is the lowest id of a file with the same feed and content.
+    """
     columns = ["fileId", "feed", "status", "dataLines", "brokenLines", "raggedLines"]
     counted = with_line_counts(Warehouse(spark, data_dir).delivered_files)
     # The contents are read once; everything after works on a few dozen bytes per file.
@@ -76,7 +84,10 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_delivered_files(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Build and store documents from the delivered files; give each one's statistics and flag."""
+    """Build and store documents from the delivered files; give each one's statistics and flag.
+
+    Records match across files, and a file that was sent twice counts twice.
+    """
     files = Warehouse(spark, data_dir).delivered_files
     folder = store_path(spark, store_dir, "delivered_run")
     quarantine(files, folder)

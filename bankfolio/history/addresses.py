@@ -68,7 +68,11 @@ class AddressHistory:
 def address_history(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Store every version of each address with its period; late changes correct earlier ones."""
+    """Store every version of each address with its period; late changes correct earlier ones.
+
+    `validFrom` is null for a version from the raw feed, and the exclusive `validTo` for one that
+    still holds.
+    """
     bank = Warehouse(spark, data_dir)
     history = AddressHistory(spark, store_path(spark, store_dir, "address_history"))
     history.initialize(bank.addresses)

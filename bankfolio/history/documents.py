@@ -77,7 +77,10 @@ class DocumentStore:
 def refresh_documents(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored scored documents up to date, rebuilding only those that changes name."""
+    """Bring the stored scored documents up to date, rebuilding only those that changes name.
+
+    The result is that of a full build from the feeds with all changes applied.
+    """
     bank = Warehouse(spark, data_dir)
     feeds = {feed: bank.feed(feed) for feed in FEEDS}
     store = DocumentStore(spark, store_path(spark, store_dir, "scored_documents"))
@@ -108,7 +111,11 @@ def _versions(rows: DataFrame, log: DataFrame, feed: Feed, named: DataFrame | No
 
 
 def document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who the change logs added, removed or changed, and what became of their flag."""
+    """Who the change logs added, removed or changed, and what became of their flag.
+
+    A customer has changed if their set of distinct rows differs in some feed. A flag is null for
+    the side on which they are not a customer.
+    """
     bank = Warehouse(spark, data_dir)
     logs = {feed: bank.changes(feed) for feed in FEEDS}
 

@@ -47,7 +47,10 @@ class FeedTable:
 def merge_account_updates(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge the account change log into the stored account table, in order of arrival."""
+    """Merge the account change log into the stored account table, in order of arrival.
+
+    `changeId` names the change that decided a row, and is null for a row of the raw feed.
+    """
     bank = Warehouse(spark, data_dir)
     table = FeedTable(spark, store_path(spark, store_dir, "accounts"), ACCOUNT, ACCOUNTS.key)
     table.initialize(with_typed_balance(bank.accounts))

@@ -37,7 +37,10 @@ def link_events(addresses: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def account_changes_flag_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every account change whether its holder was linked to the BVI at that moment."""
+    """Tell for every account change whether its holder was linked to the BVI at that moment.
+
+    Address changes count from the moment they took effect, however late they were logged.
+    """
     bank = Warehouse(spark, data_dir)
     columns = ("changeId", "customerId", "accountId", "changedAt")
     changes = bank.changes(ACCOUNTS).select(*columns).distinct().withColumn("links", F.lit(0))
@@ -52,7 +55,11 @@ def account_changes_flag_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flagged_count_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of flagged customers at the end of each month, with those gained and lost."""
+    """The number of flagged customers at the end of each month, with those gained and lost.
+
+    Months without an address change are left out. Only month ends are compared; `flag_periods`
+    shows what happened in between.
+    """
     bank = Warehouse(spark, data_dir)
     changes = bank.changes(ADDRESSES)
     month = F.trunc(F.col("changedAt").cast("date"), "month").alias("month")

@@ -79,7 +79,11 @@ def fit_risk_model(features: DataFrame, labels: DataFrame) -> Scorecard:
 def learn_review_risk(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, refit: bool = True
 ) -> DataFrame:
-    """Estimate for every customer how likely a review would find them suspicious."""
+    """Estimate for every customer how likely a review would find them suspicious.
+
+    It judges by their money, countries and use of agents' offices, and so ranks customers more
+    finely than the flag. Held-out verdicts are never learned from.
+    """
     bank = Warehouse(spark, data_dir)
     features = materialize(risk_features(bank))
     path = store_path(spark, store_dir, "review_risk_model.json")

@@ -95,7 +95,10 @@ def customer_segments(
     refit: bool = True,
     segments: int = 6,
 ) -> DataFrame:
-    """Assign every customer to a peer group, so that analysts compare like with like."""
+    """Assign every customer to a peer group, so that analysts compare like with like.
+
+    The groups are k-means clusters of the scaled logarithms of the `MEASURES`.
+    """
     bank = Warehouse(spark, data_dir)
     totals = with_account_totals(customer_ids(bank.customers), bank.accounts)
     customers = with_address_counts(totals, bank.addresses).select("customerId", *MEASURES)

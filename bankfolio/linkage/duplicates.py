@@ -42,7 +42,11 @@ def _with_customers(name_pairs: DataFrame, residents: DataFrame) -> DataFrame:
 
 
 def duplicate_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of customers who share an address and whose names differ by one edit at most."""
+    """The pairs of customers who share an address and whose names differ by one edit at most.
+
+    These are probably one person registered twice. Names are compared trimmed and in upper case,
+    and `customerIdA` is the smaller id.
+    """
     residents = _residents(Warehouse(spark, data_dir))
     first_bearers = _first_bearers(residents)
     equal = first_bearers.filter(F.col("bearers") > 1).select(*_DOORPLATE, "name", F.lit(0))
@@ -80,7 +84,10 @@ def resolve_customer_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_typo_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of address keys that one edit separates, other than in their digits."""
+    """The pairs of address keys that one edit separates, other than in their digits.
+
+    These are probably one place written with a typo. Neighbouring house numbers never pair.
+    """
     addresses = keyed_addresses(Warehouse(spark, data_dir).addresses)
     keys = materialize(addresses.groupBy("addressKey").count())
     digits = F.regexp_replace("addressKey", "[^0-9]+", "")

@@ -32,7 +32,10 @@ def group_customers(bank: Warehouse, edges: DataFrame) -> DataFrame:
 
 
 def customer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group customers into networks of shared addresses and accounts; count the flagged in each."""
+    """Group customers into networks of shared addresses and accounts; count the flagged in each.
+
+    A network is everyone whom a chain of such ties connects, and takes the smallest of their ids.
+    """
     bank = Warehouse(spark, data_dir)
     memberships = materialize(as_memberships(network_ties(bank)))
     networks = group_customers(bank, star_edges(memberships))
@@ -46,7 +49,10 @@ def _distances(ties: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def bvi_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many shared addresses or joint accounts lie between each customer and a flagged one."""
+    """How many shared addresses or joint accounts lie between each customer and a flagged one.
+
+    `hops` is 0 for flagged customers themselves, and null where no chain leads to one.
+    """
     bank = Warehouse(spark, data_dir)
     distances = _distances(network_ties(bank), bank.addresses)
     return customer_ids(bank.customers).join(distances, "customerId", "left")
@@ -74,7 +80,11 @@ def bvi_link_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_propagation(
     spark: SparkSession, data_dir: str, iterations: int = 10, retained: float = 0.5
 ) -> DataFrame:
-    """Spread BVI risk over shared addresses and joint accounts into a score from 0 to 1."""
+    """Spread BVI risk over shared addresses and joint accounts into a score from 0 to 1.
+
+    Flagged customers have a base of 1 and the others of 0. Each iteration mixes a customer's base
+    with the mean score of their ties; a customer without ties keeps their base.
+    """
     bank = Warehouse(spark, data_dir)
     base = F.col("linkToBVI").cast("double")
     memberships = materialize(as_memberships(network_ties(bank), base.alias("base")))

@@ -12,7 +12,11 @@ from bankfolio.sources.warehouse import Warehouse
 
 
 def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that several customers use, from households to mass registration offices."""
+    """The addresses that several customers use, from households to mass registration offices.
+
+    Case, spaces and commas do not tell addresses apart. `usualText` is the most frequent way in
+    which one is written.
+    """
     bank = Warehouse(spark, data_dir)
     addresses = keyed_addresses(of_customers(bank.addresses, bank.customers))
     key, count = F.col("addressKey"), F.col("count")
@@ -82,7 +86,10 @@ def _count_partners(exposed: DataFrame, flagged: DataFrame, crowd_size: int) ->
 
 
 def joint_account_exposure(spark: SparkSession, data_dir: str, crowd_size: int = 32) -> DataFrame:
-    """The unflagged customers who hold an account together with a flagged one."""
+    """The unflagged customers who hold an account together with a flagged one.
+
+    `flaggedPartners` counts the distinct flagged customers on all of their `sharedAccounts`.
+    """
     bank = Warehouse(spark, data_dir)
     flags = customer_flags(bank.customers, bank.addresses)
     holdings = shared_ties(bank.accounts, F.col("accountId"), flags).select(

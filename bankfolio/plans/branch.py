@@ -49,7 +49,10 @@ def has_address_in_country(
 
 
 def document_account_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute count, total and average balance from each branch document's account array."""
+    """Recompute count, total and average balance from each branch document's account array.
+
+    Null elements are skipped and a null array counts as empty.
+    """
     accounts = F.coalesce(F.array_compact("accounts"), F.array()).alias("accounts")
     documents = Warehouse(spark, data_dir).branch_documents.select(*_DOCUMENT_IDS, accounts)
     return with_account_stats(documents).drop("accounts")
@@ -58,7 +61,11 @@ def document_account_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_documents(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Turn branch documents back into account and address CSV feeds, and list their records."""
+    """Turn branch documents back into account and address CSV feeds, and list their records.
+
+    A record belongs to its document's customer, whichever one it names itself. `position` is its
+    place in the array, from 0.
+    """
     documents = Warehouse(spark, data_dir).branch_documents
     accounts = _elements(documents, "accounts", _ACCOUNT_FIELDS)
     addresses = _elements(documents, "address", _ADDRESS_FIELDS)
@@ -119,7 +126,11 @@ def merge_documents(
 def merge_branch_documents(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store the branch documents merged with the main feeds, one document per customer."""
+    """Store the branch documents merged with the main feeds, one document per customer.
+
+    `source` tells where the customer is listed: "main", "branch" or "both". Records without an id
+    of their own are dropped.
+    """
     bank = Warehouse(spark, data_dir)
     merged = merge_documents(bank.customers, bank.accounts, bank.addresses, bank.branch_documents)
     return write_parquet(merged, store_path(spark, store_dir, "merged_documents"))

@@ -52,5 +52,9 @@ def store_documents(bank: Warehouse, document_path: str) -> DataFrame:
 def customer_documents(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store one document per customer, with nested accounts and parsed addresses."""
+    """Store one document per customer, with nested accounts and parsed addresses.
+
+    Both arrays are sorted by id and empty where nothing matches. Malformed addresses stay, with
+    null fields.
+    """
     return store_documents(Warehouse(spark, data_dir), store_path(spark, store_dir, "documents"))

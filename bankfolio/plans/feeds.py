@@ -32,12 +32,19 @@ def parse_address_table(spark: SparkSession, data_dir: str, strict: bool = False
 
 
 def parse_address_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every address row parsed so as to recover the shapes that the basic grammar gets wrong."""
+    """Every address row parsed so as to recover the shapes that the basic grammar gets wrong.
+
+    Tokens are split on bare commas and trimmed, a flat or suite is skipped, and the number may
+    share a token with the road. So "Flat 3,12A,Elm Row,Town,Land" equals "12 Elm Row, Town, Land".
+    """
     return with_leniently_parsed_address(Warehouse(spark, data_dir).addresses)
 
 
 def standardize_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every address row with its country's standard name, so that spellings count together."""
+    """Every address row with its country's standard name, so that spellings count together.
+
+    `status` is "known", "unknown" for a spelling that is not listed, or "malformed".
+    """
     bank = Warehouse(spark, data_dir)
     status = (
         F.when(F.col("countryText").isNull(), "malformed")

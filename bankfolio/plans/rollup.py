@@ -52,7 +52,11 @@ def run_rollup(
 def customer_accounts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store one row per customer with nested accounts and their count, total and average."""
+    """Store one row per customer with nested accounts and their count, total and average.
+
+    A customer row that occurs k times holds each account k times, and an id under two names gives
+    two rows with all of its accounts. An invalid balance makes total and average null.
+    """
     bank = Warehouse(spark, data_dir)
     path = store_path(spark, store_dir, "rollup")
     rollup = run_rollup(spark, bank.path(CUSTOMERS.table), bank.path(ACCOUNTS.table), path)
@@ -84,7 +88,11 @@ def clean_customer_accounts(
 def account_pages(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, page_size: int = 1000
 ) -> DataFrame:
-    """Store every holder's accounts in pages, so that even the largest holder fits in rows."""
+    """Store every holder's accounts in pages, so that even the largest holder fits in rows.
+
+    Holders need not be customers. Pages count from 1 and, joined in order, give all of a holder's
+    rows sorted by account id and balance.
+    """
     accounts = with_typed_balance(identified(Warehouse(spark, data_dir).accounts))
     pages = paginate(accounts, "customerId", ["accountId", "balance"], "accounts", page_size)
     return write_parquet(pages, store_path(spark, store_dir, "account_pages"))

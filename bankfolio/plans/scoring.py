@@ -70,7 +70,11 @@ def scored_customers(spark: SparkSession, data_dir: str, store_dir: str | None =
 def flagged_customer_count(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Report how many stored documents are linked to the British Virgin Islands."""
+    """Report how many stored documents are linked to the British Virgin Islands.
+
+    A document counts once however many of its addresses lie there. The count is also logged as one
+    line of text.
+    """
     scored = scored_customers(spark, data_dir, store_dir)
     _log.info(count_report(scored))
     return count_flagged(scored)
@@ -96,7 +100,10 @@ def preview_scored_customers(
 def flagged_customer_extract(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Hand analysts the flagged customers and the addresses that flagged them, as one file."""
+    """Hand analysts the flagged customers and the addresses that flagged them, as one file.
+
+    `bviAddresses` lists the distinct texts, and `otherAddresses` counts the customer's other rows.
+    """
     bank = Warehouse(spark, data_dir)
     in_bvi = is_in_country(F.col("address"))
     flagged = materialize(of_customers(bank.customers, bank.addresses.filter(in_bvi)).distinct())

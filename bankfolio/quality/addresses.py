@@ -17,7 +17,10 @@ from bankfolio.sources.warehouse import Warehouse
 
 
 def malformed_address_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the addresses by the reason for which the basic parser rejects or misreads them."""
+    """Count the addresses by the reason for which the basic parser rejects or misreads them.
+
+    `exampleId` is the smallest address id with that outcome, as a place to start looking.
+    """
     outcomes = (
         Warehouse(spark, data_dir)
         .addresses.withColumn("tokens", address_tokens(F.col("address")))
@@ -30,7 +33,11 @@ def malformed_address_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missed_bvi_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unflagged customers whose BVI address is abbreviated, padded, shifted or malformed."""
+    """The unflagged customers whose BVI address is abbreviated, padded, shifted or malformed.
+
+    An address mentions the BVI if any part between its commas is a listed spelling of it.
+    `mentions` counts a customer's distinct such texts.
+    """
     bank = Warehouse(spark, data_dir)
     bvi_spellings = bank.country_spellings.filter(F.col("country") == BVI)
     mentions = (
@@ -49,7 +56,11 @@ def missed_bvi_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_country_suggestions(
     spark: SparkSession, data_dir: str, max_distance: int = 2
 ) -> DataFrame:
-    """Suggest the nearest listed spelling for each country text that the list lacks."""
+    """Suggest the nearest listed spelling for each country text that the list lacks.
+
+    Nearness is edit distance, with ties going to the smallest spelling. A text with nothing within
+    `max_distance` is listed with nulls.
+    """
     bank = Warehouse(spark, data_dir)
     text = F.col("countryText")
     unknown = (
@@ -75,7 +86,10 @@ def unknown_country_suggestions(
 
 
 def city_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cities that some addresses place in another country than most do."""
+    """The cities that some addresses place in another country than most do.
+
+    That is a sign of a wrong or disguised country. There is one row per city and minority country.
+    """
     bank = Warehouse(spark, data_dir)
     # After counting, a city has at most one row per standard country.
     by_rows = Window.partitionBy("city").orderBy(F.desc("addressRows"), "country")

@@ -33,7 +33,11 @@ def _array_faults(array: str, id_field: str) -> dict[str, Column]:
 
 
 def document_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The branch documents with a missing or shared id, or null, foreign or repeated elements."""
+    """The branch documents with a missing or shared id, or null, foreign or repeated elements.
+
+    A foreign element names another customer than its document does. Run this before documents are
+    scored or merged.
+    """
     documents = Warehouse(spark, data_dir).branch_documents
     in_accounts = _array_faults("accounts", "accountId")
     in_addresses = _array_faults("address", "addressId")

@@ -82,7 +82,11 @@ def _repeated_ids(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that a feed lists more than once, telling plain repeats from conflicting records."""
+    """The ids that a feed lists more than once, telling plain repeats from conflicting records.
+
+    `versions` counts an id's distinct rows, so 1 means plain repeats. More than one of `holders`
+    marks a joint account or a reused address id.
+    """
     bank = Warehouse(spark, data_dir)
     return reduce(DataFrame.unionByName, [_repeated_ids(bank.feed(feed), feed) for feed in FEEDS])
 

@@ -22,7 +22,11 @@ def _flags_and_totals(bank: Warehouse) -> DataFrame:
 
 
 def flagged_balance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare sum, mean, median and maximum of flagged and unflagged customers' money."""
+    """Compare sum, mean, median and maximum of flagged and unflagged customers' money.
+
+    A customer's money is the sum of their valid balances, 0 without any. The median of an even
+    number of customers is the lower of the middle two.
+    """
     total, count = F.col("totalBalance"), F.col("count")
     counted = _flags_and_totals(Warehouse(spark, data_dir)).groupBy("linkToBVI", total).count()
     ranked = with_running_sums(counted, ["linkToBVI"], [total], ["count"], few_groups=True)
@@ -38,7 +42,10 @@ def flagged_balance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_rate_by_balance_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of flagged customers in each tenth of the customers, from poorest to richest."""
+    """The share of flagged customers in each tenth of the customers, from poorest to richest.
+
+    It shows whether BVI links grow more common with wealth. Equal totals are ordered by id.
+    """
     customers = _flags_and_totals(Warehouse(spark, data_dir))
     decile = floor_div(10 * F.col("position"), F.col("groupSize")) + 1
     return (
@@ -55,7 +62,11 @@ def flag_rate_by_balance_decile(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def holder_balance_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each holder's median and largest balance, and how few accounts hold half of their money."""
+    """Each holder's median and largest balance, and how few accounts hold half of their money.
+
+    Only valid balances count, and the median is the lower of the middle two. The half is that of
+    the positive balances, so `accountsForHalf` is 0 for a holder without any.
+    """
     balance = F.col("balance")
     accounts = (
         with_typed_balance(identified(Warehouse(spark, data_dir).accounts))

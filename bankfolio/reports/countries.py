@@ -38,7 +38,10 @@ def country_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every customer by the riskiest listed country in which they have an address."""
+    """Score every customer by the riskiest listed country in which they have an address.
+
+    `riskCountries` lists all of their listed countries, riskiest first. Without any the score is 0.
+    """
     bank = Warehouse(spark, data_dir)
     riskiest_first = F.struct(-F.col("weight").cast("bigint"), "country", "weight")
     # A customer's set is never longer than the risk list.
@@ -60,7 +63,10 @@ def customer_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers_per_country(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The customers with the most money in each country."""
+    """The customers with the most money in each country.
+
+    Money is the sum of a customer's valid balances, and ties go to the smaller id.
+    """
     bank = Warehouse(spark, data_dir)
     # Spark applies the limit in every task before the shuffle, so no country is sorted whole.
     richest_first = Window.partitionBy("country").orderBy(F.desc("totalBalance"), "customerId")
@@ -74,7 +80,10 @@ def top_customers_per_country(spark: SparkSession, data_dir: str, top: int = 10)
 
 
 def country_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers combine each two countries, and their share of those in either."""
+    """How many customers combine each two countries, and their share of those in either.
+
+    It shows, for example, the home countries of the customers who have an offshore address.
+    """
     # Pairs are formed per distinct combination of standard countries, not per customer.
     combinations = _customer_countries(Warehouse(spark, data_dir)).groupBy("countries").count()
     pairs = (
@@ -92,7 +101,11 @@ def country_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses and distinct customers by road, city and country, with subtotals and a total."""
+    """Addresses and distinct customers by road, city and country, with subtotals and a total.
+
+    Places are trimmed and in upper case, and columns finer than the `level` are null. Rows add up
+    from level to level, but distinct customers need not.
+    """
     places = ("country", "city", "road")
     addresses = (
         with_parsed_address(Warehouse(spark, data_dir).addresses)

@@ -32,13 +32,13 @@ def _append_and_read(rows: DataFrame, folder: str, table: str) -> DataFrame:
 def bvi_alerts(address_changes: DataFrame, flags: DataFrame) -> DataFrame:
     """One alert per BVI address change of a customer in `flags` (`customerId`, `linkToBVI`).
 
-    A change alerts however late it comes, so there is no watermark. Filtering first keeps the
-    state to one id per BVI report.
+    A change alerts however late it comes, so there is no watermark. Dropping copies last keeps the
+    state to one id per alert, and lets Spark send a small batch to the customers it must meet.
     """
     return (
         _bvi_reports(address_changes)
-        .dropDuplicates(["changeId"])
         .join(flags.withColumnRenamed("linkToBVI", "alreadyLinked"), "customerId")
+        .dropDuplicates(["changeId"])
         .select("changeId", "customerId", "addressId", "address", "changedAt", "alreadyLinked")
     )
 
@@ -49,7 +49,10 @@ def stream_bvi_alerts(
     store_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Raise one stored alert whenever a known customer reports a BVI address."""
+    """Raise one stored alert whenever a known customer reports a BVI address.
+
+    `alreadyLinked` tells whether the raw feed had flagged them before. Alerts are never withdrawn.
+    """
     bank = Warehouse(spark, data_dir)
     flags = materialize(customer_flags(bank.customers, bank.addresses))
     alerts = bvi_alerts(bank.change_stream(ADDRESSES, files_per_batch), flags)

@@ -36,15 +36,14 @@ def ledger_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/ledger", StructType.fromDDL(columns), ["fileId"])
 
 
-def _with_first_copy(files: DataFrame, seen: DataFrame) -> DataFrame:
-    """Mark the lowest `fileId` of each content that is not among the files `seen` before."""
-    first_copies = (
-        files.groupBy(*_SAME_CONTENT)
-        .agg(F.min("fileId").alias("fileId"))
-        .join(seen.filter("firstCopy"), _SAME_CONTENT, "anti")
-        .select("fileId", F.lit(True).alias("firstCopy"))
-    )
-    return files.join(first_copies, "fileId", "left").fillna({"firstCopy": False})
+def _with_first_copy(files: DataFrame, ledger: KeyedTable, batch_id: int) -> DataFrame:
+    """Mark the lowest `fileId` of each content that no earlier batch has brought."""
+    contents = files.groupBy(*_SAME_CONTENT).agg(F.min("fileId").alias("fileId"))
+    earlier = F.col("firstCopy") & (F.col("batch") < batch_id)
+    seen = ledger.read(lambda rows: rows.filter(earlier).join(contents, _SAME_CONTENT, "semi"))
+    new = contents.join(seen, _SAME_CONTENT, "anti")
+    marks = new.select("fileId", F.lit(True).alias("firstCopy"))
+    return files.join(marks, "fileId", "left").fillna({"firstCopy": False})
 
 
 def file_ingest_writer(files: DataFrame, folder: str) -> DataStreamWriter:
@@ -54,7 +53,7 @@ def file_ingest_writer(files: DataFrame, folder: str) -> DataStreamWriter:
         ledger.create()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        marked = _with_first_copy(batch, ledger.read().filter(F.col("batch") < batch_id)).persist()
+        marked = _with_first_copy(batch, ledger, batch_id).persist()
         try:
             new = marked.filter("firstCopy")
             tables = {feed.name: delivered_records(new, feed) for feed in FEEDS}

@@ -20,7 +20,7 @@ from bankfolio.operators.customers import customer_ids, of_customers
 from bankfolio.operators.records import with_typed_balance
 from bankfolio.schemas import ACCOUNT, ACCOUNTS, ADDRESSES, RAW_ADDRESS
 from bankfolio.sources.keyed_table import KeyedTable
-from bankfolio.sources.scratch import store_path
+from bankfolio.sources.scratch import materialize, store_path
 from bankfolio.sources.warehouse import Warehouse
 from bankfolio.streaming.running import FILES_PER_BATCH, catch_up, for_each_batch
 
@@ -66,7 +66,10 @@ def stream_holder_balances(
     store_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep each holder's account count, total and average current as account changes arrive."""
+    """Keep each holder's account count, total and average current as account changes arrive.
+
+    The table has a row for each holder that a change has named, whether a customer or not.
+    """
     bank = Warehouse(spark, data_dir)
     folder = store_path(spark, store_dir, "holder_balances")
     changes = bank.change_stream(ACCOUNTS, files_per_batch)
@@ -106,8 +109,8 @@ def customer_flag_writer(
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         records.merge(batch)
-        changed = _summarize_addresses(records.read(lambda rows: of_customers(rows, batch)))
-        flags.upsert(changed.join(customer_ids(customers), "customerId", "semi"))
+        named = materialize(customer_ids(of_customers(customers, batch)))
+        flags.upsert(_summarize_addresses(records.read(lambda rows: of_customers(rows, named))))
 
     return for_each_batch(changes, folder, store)
 
