@@ -57,14 +57,15 @@ def _merge_into_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the edges (`node`, `neighbour`) with one node of its `component`.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): merging every node into its
-    leader removes a constant share of the nodes per pass, on long chains too. Once the edges that
-    remain are counted to fit one task, union-find saves the last passes.
+    Merging every node into a randomly ranked leader removes a constant share of the nodes per
+    pass, on long chains too (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020). Once the edges left between leaders are counted to fit one task, union-find
+    saves the last passes.
     """
     limit = group_rows(edges.sparkSession)
     edges = materialize(edges.select("node", "neighbour"))
     passes = []
-    while edges.count() > limit:
+    while not passes or edges.count() > limit:
         leaders = materialize(_choose_leaders(edges, seed=len(passes)))
         edges = materialize(_merge_into_leaders(edges, leaders))
         passes.append(leaders)
@@ -93,7 +94,8 @@ def _search_pieces(pieces: DataFrame, hops: int) -> DataFrame:
 def _split_by_size(memberships: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The connected pieces that the frontier touches: those that fit a task, and the others."""
     components = connected_components(star_edges(memberships)).toDF("node", "piece")
-    pieces = materialize(memberships.join(components.join(frontier, "node", "left"), "node"))
+    nodes = components.join(frontier, "node", "left")
+    pieces = materialize(lookup_join(memberships, nodes, ["node"]))
     totals = {"size": F.count("*"), "sources": F.count("source")}
     sized = with_group_totals(pieces, ["piece"], totals).filter(F.col("sources") > 0)
     fits = F.col("size") <= group_rows(memberships.sparkSession)
@@ -102,10 +104,11 @@ def _split_by_size(memberships: DataFrame, frontier: DataFrame) -> tuple[DataFra
 
 def _advance(memberships: DataFrame, levels: list[DataFrame]) -> bool:
     """Append levels of a breadth-first search to `levels`; false once there are no more."""
-    hot_ties = find_hot_keys(memberships, ["tie"])
+    hot_ties, hot_nodes = find_hot_keys(memberships, ["tie"]), find_hot_keys(memberships, ["node"])
     smallest = F.min("source").alias("source")
     for _ in range(_HOPS_BETWEEN_SPLITS):
-        ties = memberships.join(levels[-1], "node").groupBy("tie").agg(smallest)
+        at_frontier = lookup_join(memberships, levels[-1], ["node"], hot=hot_nodes)
+        ties = at_frontier.groupBy("tie").agg(smallest)
         near = lookup_join(memberships, ties, ["tie"], hot=hot_ties).groupBy("node").agg(smallest)
         # Links go both ways, so a neighbour that is not new lies in one of the last two levels.
         level = materialize(near.join(reduce(DataFrame.union, levels[-2:]), "node", "anti"))
@@ -118,22 +121,19 @@ def _advance(memberships: DataFrame, levels: list[DataFrame]) -> bool:
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Per `node` that can reach `sources`: the fewest `hops`, and the smallest `source` that near.
 
-    The search advances one hop per Spark job, which soon covers the dense part of a graph. What
-    is left are long thin pieces, and each that fits a task is finished there in one go.
+    A large graph is searched one hop per Spark job, which soon covers its dense part. The rest
+    falls into separate pieces, and each that fits a task is finished there, however long it is.
     """
     limit = group_rows(memberships.sparkSession)
     levels = [materialize(sources.select("node", F.col("node").alias("source")))]
     found = []
-    while True:
-        if memberships.count() <= limit:
-            rest = memberships.join(levels[-1], "node", "left").withColumn("piece", F.lit(""))
-            found.append(_search_pieces(rest, len(levels) - 1))
-            break
-        if not _advance(memberships, levels):
-            break
-        passed = reduce(DataFrame.union, levels[-_HOPS_BETWEEN_SPLITS - 1 : -1])
-        ahead = materialize(memberships.join(passed, "node", "anti"))
-        small, large = _split_by_size(ahead, levels[-1])
+    while size := memberships.count():
+        if size > limit:
+            if not _advance(memberships, levels):
+                break
+            passed = reduce(DataFrame.union, levels[-_HOPS_BETWEEN_SPLITS - 1 : -1])
+            memberships = materialize(memberships.join(passed, "node", "anti"))
+        small, large = _split_by_size(memberships, levels[-1])
         found.append(_search_pieces(small, len(levels) - 1))
         memberships = materialize(large)
     found += [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
