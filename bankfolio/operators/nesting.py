@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankfolio.operators.skew import HotKeys, find_hot_keys, lookup_join, semi_join
+from bankfolio.operators.skew import HotKeys, find_hot_keys, lookup_join
 
 # A row holds at most 2 GB, and a record in an array takes at least 32 bytes of it.
 MAX_CHILDREN = 2**31 // 32
@@ -26,12 +26,25 @@ def count_copies(rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def _check_sizes(children: DataFrame, key: str) -> None:
-    """Fail at once, and not after hours in one task, if an array could never be stored."""
-    oversized = children.groupBy(key).count().filter(F.col("count") > MAX_CHILDREN).first()
-    if oversized:
+def _without_hot_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Drop, before any shuffle, the children under a hot key that no parent has.
+
+    A hot key that does have a parent is counted, so that an array which could never be stored
+    fails the job at once and not after hours in one task.
+    """
+    hot = find_hot_keys(children, [key])
+    if not hot:
+        return children
+    ordinary = children.filter(~hot.match)
+    claimed = parents.select(key).filter(hot.match).dropna()
+    if claimed.isEmpty():
+        return ordinary
+    # At most one row per hot key is broadcast.
+    heavy = children.join(F.broadcast(claimed.distinct()), key, "semi")
+    if oversized := heavy.groupBy(key).count().filter(F.col("count") > MAX_CHILDREN).first():
         parent, count = oversized
         raise OversizedParentError(f"{parent} has {count} records, which only pages can hold.")
+    return ordinary.unionByName(heavy)
 
 
 def _collect(children: DataFrame, key: str, name: str, fields: Sequence[str]) -> DataFrame:
@@ -52,36 +65,39 @@ def nest(
     children: DataFrame,
     key: str,
     name: str,
-    *,
-    merge_copies: bool = False,
     parent_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Give each parent a sorted array `name` of its child records.
+    """Give each parent row a sorted array `name` of its child records.
 
     A parent without children gets an empty array, children without a parent are dropped, and null
-    keys match nothing. With `merge_copies`, a parent row that occurs k times becomes one row that
-    holds each child k times.
+    keys match nothing. Children are collected before they meet their parent, so a parent that
+    already holds a large array is never copied once per child.
 
-    Orphans are removed before anything is collected, so no array is built unless it is part of
-    the result. Arrays are never cut short: a parent too large for one row raises
-    `OversizedParentError` and needs `paginate`. `parent_keys` may name a table with the same keys
-    as `parents` that is cheaper to read.
+    Orphans are removed first, so no array is built unless it is part of the result. Arrays are
+    never cut short: a parent too large for one row raises `OversizedParentError` and needs
+    `paginate`. `parent_keys` may name a table with the parents' keys that is cheaper to read.
     """
-    parent_keys = parents if parent_keys is None else parent_keys
-    hot_children = find_hot_keys(children, [key])
-    claimed = semi_join(children, parent_keys, [key], hot_children)
-    if hot_children:
-        _check_sizes(claimed.filter(hot_children.match), key)
+    keys = (parents if parent_keys is None else parent_keys).select(key)
+    claimed = _without_hot_orphans(children, keys, key).join(keys.distinct(), key, "semi")
     arrays = _collect(claimed, key, name, children.columns)
+    joined = lookup_join(parents, arrays, [key], "left", find_hot_keys(keys, [key]))
+    return joined.select(*parents.columns, F.sort_array(F.coalesce(name, F.array())).alias(name))
+
 
-    hot_parents = find_hot_keys(parent_keys, [key])
-    rows, array = parents, F.coalesce(name, F.array())
-    if merge_copies:
-        rows = count_copies(parents, hot_parents)
-        repeated = F.flatten(F.array_repeat(array, F.col("copies").cast("int")))
-        array = F.when(F.col("copies") == 1, array).otherwise(repeated)
-    joined = lookup_join(rows, arrays, [key], "left", hot_parents)
-    return joined.select(*parents.columns, F.sort_array(array).alias(name))
+def nest_by_record(parents: DataFrame, children: DataFrame, key: str, name: str) -> DataFrame:
+    """`nest` under flat parents, where k equal rows become one that holds each child k times.
+
+    Flat parents are cheap to copy, so this joins first: one shuffle of each table is all it takes.
+    """
+    records = _without_hot_orphans(children, parents, key).select(
+        key, F.struct(*children.columns).alias(name)
+    )
+    # A broadcast would save nothing here, because the grouping needs the same shuffle.
+    return (
+        lookup_join(parents, records.hint("merge"), [key], "left")
+        .groupBy(*parents.columns)
+        .agg(F.sort_array(F.collect_list(name)).alias(name))
+    )
 
 
 def pair_records(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bankfolio.functions.balances import parse_balance
 from bankfolio.operators.customers import identified, of_customers, usual_names
-from bankfolio.operators.nesting import attach, nest
+from bankfolio.operators.nesting import attach, nest_by_record
 from bankfolio.operators.ordering import paginate
 from bankfolio.operators.records import with_account_stats, with_typed_balance
 from bankfolio.plans.options import DEFAULT_OPTIONS, JobOptions, read_feed
@@ -18,7 +18,7 @@ from bankfolio.sources.warehouse import Warehouse
 
 def nest_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each distinct customer row with its typed `accounts`, once per copy of the row."""
-    return nest(customers, accounts, "customerId", "accounts", merge_copies=True)
+    return nest_by_record(customers, accounts, "customerId", "accounts")
 
 
 def build_rollup(customers: DataFrame, accounts: DataFrame) -> DataFrame:

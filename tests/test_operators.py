@@ -59,10 +59,11 @@ def test_group_totals_spread_hot_keys(skewed):
     assert largest_task_share(counted) < 0.1
 
 
-def test_nesting_drops_a_hot_orphan_but_names_a_parent_that_cannot_fit(spark, skewed, monkeypatch):
+@pytest.mark.parametrize("nest", [nesting.nest, nesting.nest_by_record])
+def test_nesting_drops_a_hot_orphan_but_names_an_oversized_parent(spark, skewed, monkeypatch, nest):
     def sizes(*keys: int | None) -> list[tuple]:
         parents = frame(spark, [(key,) for key in keys], "key bigint")
-        nested = nesting.nest(parents, skewed, "key", "items")
+        nested = nest(parents, skewed, "key", "items")
         return rows_of(nested.select("key", F.size("items").alias("size")))
 
     assert sizes(0, 1) == [(0, ROWS // 3), (1, 1)]

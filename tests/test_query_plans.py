@@ -34,8 +34,8 @@ def test_the_flagged_count_reads_one_nested_column(spark, small_bank, plan_of):
 
 def test_a_document_build_shuffles_each_feed_once_and_stays_in_the_jvm(spark, small_bank, plan_of):
     plan = plan_of(steps.scored_document_rows(spark, small_bank))
-    # One shuffle per feed, and one of bare customer ids for each of the two orphan filters.
-    assert plan.count("Exchange hashpartitioning(customerId") == plan.count("Exchange") == 5
+    # One shuffle per feed, and one of bare customer ids to drop the orphans among addresses.
+    assert plan.count("Exchange hashpartitioning(customerId") == plan.count("Exchange") == 4
     assert "Python" not in plan
 
 

@@ -1,5 +1,6 @@
 """Files, scratch space and keyed tables."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -91,6 +92,15 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch_path(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_single_machine_may_go_without_a_shared_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    assert tmp_path in Path(scratch_path(SimpleNamespace(sparkContext=context, conf={}))).parents
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIR), ["key"], max_deltas=2)
