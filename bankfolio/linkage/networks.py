@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from bankfolio.linkage.ties import as_memberships, network_ties
 from bankfolio.operators.customers import customer_flags, customer_ids, flagged_ids
-from bankfolio.operators.graph import connected_components, diffuse, nearest_sources, star_edges
+from bankfolio.operators.distances import nearest_sources
+from bankfolio.operators.graph import connected_components, diffuse, star_edges
 from bankfolio.operators.skew import find_hot_keys, lookup_join, with_group_totals
 from bankfolio.sources.scratch import materialize
 from bankfolio.sources.warehouse import Warehouse

@@ -5,50 +5,41 @@ pairs of them makes the work linear in the input, however many share it. Loops s
 they go, so lineage stays short and a lost executor costs only the work since the last table.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankfolio.operators import small_graphs
-from bankfolio.operators.skew import find_hot_keys, lookup_join, with_group_totals
-from bankfolio.session import group_rows
+from bankfolio.operators.skew import HotKeys, find_hot_keys, with_group_totals
 from bankfolio.sources.scratch import materialize
 
-_HOPS_BETWEEN_SPLITS = 16
 _ITERATIONS_PER_TABLE = 4
 
 
-def star_edges(memberships: DataFrame) -> DataFrame:
+def star_edges(memberships: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Edges (`node`, `neighbour`) from each member of a tie to its smallest member."""
-    edges = with_group_totals(memberships, ["tie"], {"neighbour": F.min("node")}).drop("tie")
-    return edges.filter(F.col("node") != F.col("neighbour"))
-
+    edges = with_group_totals(memberships, ["tie"], {"neighbour": F.min("node")}, hot)
+    return edges.filter(F.col("node") != F.col("neighbour")).select("node", "neighbour")
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's `leader`: whichever of it and its neighbours has the lowest hash."""
 
-    def rank(column: str) -> Column:
-        return F.xxhash64(F.lit(seed), column)
-
-    leader = F.when(rank("node") <= rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
-    return (
+def _choose_leaders(edges: DataFrame) -> DataFrame:
+    """Each node's `leader`: two steps away, each to the lowest hash among self and neighbours."""
+    lower = F.xxhash64("node") <= F.xxhash64("neighbour")
+    leader = F.when(lower, F.col("node")).otherwise(F.col("neighbour"))
+    step = materialize(
         edges.select(leader.alias("leader"), F.explode(F.array("node", "neighbour")).alias("end"))
         .groupBy(F.col("end").alias("node"))
-        .agg(F.min_by("leader", rank("leader")).alias("leader"))
+        .agg(F.min_by("leader", F.xxhash64("leader")).alias("leader"))
     )
+    return step.toDF("node", "via").join(step.toDF("via", "leader"), "via").drop("via")
 
 
 def _merge_into_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges between different leaders."""
     ends = ("node", "neighbour")
-    merged = edges
     for end in ends:
-        hubs = find_hot_keys(edges, [end])
-        joined = lookup_join(merged, leaders.toDF(end, "leader"), [end], hot=hubs)
-        merged = joined.drop(end).withColumnRenamed("leader", end)
+        edges = edges.join(leaders.toDF(end, "leader"), end)
+        edges = edges.drop(end).withColumnRenamed("leader", end)
     return (
-        merged.filter(F.col("node") != F.col("neighbour"))
+        edges.filter(F.col("node") != F.col("neighbour"))
         .select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
         .distinct()
     )
@@ -57,22 +48,18 @@ def _merge_into_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the edges (`node`, `neighbour`) with one node of its `component`.
 
-    Merging every node into a randomly ranked leader removes a constant share of the nodes per
-    pass, on long chains too (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Once the edges left between leaders are counted to fit one task, union-find
-    saves the last passes.
+    Nodes are merged into randomly ranked leaders until no edge is left. That removes a constant
+    share of them per pass, on long chains too (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020). Both sides of every join come straight from a shuffle, so adaptive
+    execution splits the rows of a hub.
     """
-    limit = group_rows(edges.sparkSession)
     edges = materialize(edges.select("node", "neighbour"))
     passes = []
-    while not passes or edges.count() > limit:
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
-        edges = materialize(_merge_into_leaders(edges, leaders))
-        passes.append(leaders)
+    while not passes or not edges.isEmpty():
+        passes.append(_choose_leaders(edges))
+        edges = materialize(_merge_into_leaders(edges, passes[-1]))
 
-    labels = edges.coalesce(1).mapInArrow(
-        small_graphs.label_components, "node string, component string"
-    )
+    labels = passes.pop().toDF("node", "component")
     for leaders in reversed(passes):
         labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
@@ -80,66 +67,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(labels)
 
 
-def _search_pieces(pieces: DataFrame, hops: int) -> DataFrame:
-    """Finish the search within each small `piece`, whose frontier is `hops` from the sources."""
-    found = (
-        pieces.select("piece", "node", "tie", "source")
-        .repartition("piece")
-        .sortWithinPartitions("piece")
-        .mapInArrow(small_graphs.search_pieces, "node string, hops int, source string")
-    )
-    return found.withColumn("hops", F.col("hops") + hops)
-
-
-def _split_by_size(memberships: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The connected pieces that the frontier touches: those that fit a task, and the others."""
-    components = connected_components(star_edges(memberships)).toDF("node", "piece")
-    nodes = components.join(frontier, "node", "left")
-    pieces = materialize(lookup_join(memberships, nodes, ["node"]))
-    totals = {"size": F.count("*"), "sources": F.count("source")}
-    sized = with_group_totals(pieces, ["piece"], totals).filter(F.col("sources") > 0)
-    fits = F.col("size") <= group_rows(memberships.sparkSession)
-    return sized.filter(fits), sized.filter(~fits).select("node", "tie")
-
-
-def _advance(memberships: DataFrame, levels: list[DataFrame]) -> bool:
-    """Append levels of a breadth-first search to `levels`; false once there are no more."""
-    hot_ties, hot_nodes = find_hot_keys(memberships, ["tie"]), find_hot_keys(memberships, ["node"])
-    smallest = F.min("source").alias("source")
-    for _ in range(_HOPS_BETWEEN_SPLITS):
-        at_frontier = lookup_join(memberships, levels[-1], ["node"], hot=hot_nodes)
-        ties = at_frontier.groupBy("tie").agg(smallest)
-        near = lookup_join(memberships, ties, ["tie"], hot=hot_ties).groupBy("node").agg(smallest)
-        # Links go both ways, so a neighbour that is not new lies in one of the last two levels.
-        level = materialize(near.join(reduce(DataFrame.union, levels[-2:]), "node", "anti"))
-        if level.isEmpty():
-            return False
-        levels.append(level)
-    return True
-
-
-def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per `node` that can reach `sources`: the fewest `hops`, and the smallest `source` that near.
-
-    A large graph is searched one hop per Spark job, which soon covers its dense part. The rest
-    falls into separate pieces, and each that fits a task is finished there, however long it is.
-    """
-    limit = group_rows(memberships.sparkSession)
-    levels = [materialize(sources.select("node", F.col("node").alias("source")))]
-    found = []
-    while size := memberships.count():
-        if size > limit:
-            if not _advance(memberships, levels):
-                break
-            passed = reduce(DataFrame.union, levels[-_HOPS_BETWEEN_SPLITS - 1 : -1])
-            memberships = materialize(memberships.join(passed, "node", "anti"))
-        small, large = _split_by_size(memberships, levels[-1])
-        found.append(_search_pieces(small, len(levels) - 1))
-        memberships = materialize(large)
-    found += [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
-    return reduce(DataFrame.unionByName, found).select("node", "hops", "source")
-
-
 def diffuse(memberships: DataFrame, iterations: int, retained: float) -> DataFrame:
     """Spread the `base` that each membership states for its node into a `score` per `node`.
 

@@ -9,42 +9,63 @@ Each takes an optional `hot`, for keys that are known already or cheaper to find
 `rows` derives from.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankfolio.session import group_rows, shuffle_partitions
+from bankfolio.sources.filesystem import file_size
 
-# Any key beyond the heaviest 10,000 holds under 0.01% of the rows and takes the ordinary path.
-MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_TASK = 8
+_SMALL_FILE_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that are too large for one task. False if there are none."""
+    """The keys that are too large for one task. False if there are none.
+
+    `salts` gives, by the hash of each, the number of pieces to cut it into.
+    """
 
     key: tuple[str, ...]
-    hashes: frozenset[int]
+    salts: Mapping[int, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.salts)
+
+    def named(self, *key: str) -> "HotKeys":
+        """The same keys in a table whose columns have other names."""
+        return replace(self, key=key)
 
     @property
     def match(self) -> Column:
         """Whether a row has one of the keys; never null."""
-        return F.xxhash64(*self.key).isin(sorted(self.hashes))
+        return F.xxhash64(*self.key).isin(sorted(self.salts))
+
+    @property
+    def salt_count(self) -> Column:
+        """The number of pieces of a row's key; 1 for an ordinary key."""
+        by_count = defaultdict(list)
+        for hashed, count in sorted(self.salts.items()):
+            by_count[count].append(hashed)
+        cases = [F.when(F.xxhash64(*self.key).isin(keys), n) for n, keys in by_count.items()]
+        return F.coalesce(*cases, F.lit(1))
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """The keys with about `group_rows` rows or more, null keys included.
+def find_hot_keys(rows: DataFrame, key: Sequence[str], limit: int | None = None) -> HotKeys:
+    """The keys with about `limit` rows or more, by default `group_rows`, null keys included.
 
-    A sample of the key columns decides. It only steers the plan and never affects a result.
+    A sample of the key columns decides. It only steers the plan and never affects a result. Each
+    key is cut in proportion to its size. At most eight keys per shuffle partition are named: any
+    lighter one holds under an eighth of the mean task's rows and cannot hold a stage up.
     """
-    limit = group_rows(rows.sparkSession)
+    limit = limit or group_rows(rows.sparkSession)
+    most = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     heaviest = (
         rows.select(*key)
@@ -53,9 +74,14 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
         .count()
         .filter(F.col("count") >= limit * fraction)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .take(most)
     )
-    return HotKeys(tuple(key), frozenset(row.hash for row in heaviest))
+    # Powers of two keep the number of different salt counts, and so the plan, small.
+    salts = {
+        hashed: min(most, _SALTS_PER_TASK << math.ceil(math.log2(count / (limit * fraction))))
+        for hashed, count in heaviest
+    }
+    return HotKeys(tuple(key), salts)
 
 
 def lookup_join(
@@ -75,12 +101,10 @@ def lookup_join(
     hot = find_hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(key), how)
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     # The input partition spreads identical rows too, and is the same when a task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    last_salt = F.when(hot.match, salts - 1).otherwise(0)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), hot.salt_count)
     salted = rows.withColumn("_salt", F.when(hot.match, salt).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salt_count - 1)))
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
@@ -120,6 +144,9 @@ def with_group_totals(
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Ahead of costly work per row, give every core a share of a table that has few files."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    """Ahead of costly work per row, give every core a share of a table of a few small files."""
+    spark = rows.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    if 0 < len(files) < cores and all(file_size(spark, f) <= _SMALL_FILE_BYTES for f in files):
+        return rows.repartition(cores)
+    return rows

@@ -2,6 +2,7 @@
 
 import json
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that `DataFrame.inputFiles` names."""
+    system, location = hadoop_path(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names within a folder; none if the folder does not exist."""
     system, location = hadoop_path(spark, folder)

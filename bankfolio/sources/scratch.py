@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +15,20 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER = f"bankfolio-{uuid.uuid4().hex}"
 
 
+@cache
+def _single_machine_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="bankfolio-")).as_uri()
+
+
 def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only a session without a cluster may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bankfolio-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def scratch_path(spark: SparkSession) -> str:

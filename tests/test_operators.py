@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankfolio.operators import nesting
-from bankfolio.operators.graph import connected_components, nearest_sources
+from bankfolio.operators.distances import nearest_sources
+from bankfolio.operators.graph import connected_components
 from bankfolio.operators.ordering import paginate, with_running_sums
 from bankfolio.operators.similarity import one_edit_pairs
 from bankfolio.operators.skew import find_hot_keys, lookup_join, semi_join, with_group_totals
