@@ -8,15 +8,15 @@ they go, so lineage stays short and a lost executor costs only the work since th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankfolio.operators.skew import HotKeys, find_hot_keys, with_group_totals
+from bankfolio.operators.skew import find_hot_keys, with_group_totals
 from bankfolio.sources.scratch import materialize
 
 _ITERATIONS_PER_TABLE = 4
 
 
-def star_edges(memberships: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def star_edges(memberships: DataFrame) -> DataFrame:
     """Edges (`node`, `neighbour`) from each member of a tie to its smallest member."""
-    edges = with_group_totals(memberships, ["tie"], {"neighbour": F.min("node")}, hot)
+    edges = with_group_totals(memberships, ["tie"], {"neighbour": F.min("node")})
     return edges.filter(F.col("node") != F.col("neighbour")).select("node", "neighbour")
 
 

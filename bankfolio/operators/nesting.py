@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankfolio.operators.skew import HotKeys, find_hot_keys, lookup_join
 
-# A row holds at most 2 GB, and a record in an array takes at least 32 bytes of it.
-MAX_CHILDREN = 2**31 // 32
+# What one row can hold.
+MAX_ARRAY_BYTES = 2**31 - 1
+_OVERSIZED = "%s has %s bytes of records, which only pages can hold."
 
 
 class OversizedParentError(ValueError):
@@ -26,38 +27,58 @@ def count_copies(rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def _without_hot_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Drop, before any shuffle, the children under a hot key that no parent has.
+def _record_bytes(records: DataFrame, fields: Sequence[str]) -> Column:
+    """The room that a record takes in an array: words of eight bytes, and its texts in those."""
+    texts = [name for name, kind in records.select(*fields).dtypes if kind in ("string", "binary")]
+    words = [F.coalesce(F.ceil(F.octet_length(text) / 8), F.lit(0)) for text in texts]
+    return 8 * sum(words, F.lit(2 + len(fields)).cast("bigint"))
 
-    A hot key that does have a parent is counted, so that an array which could never be stored
-    fails the job at once and not after hours in one task.
+
+def _records(
+    children: DataFrame,
+    parents: DataFrame,
+    key: str,
+    fields: Sequence[str],
+    hot: HotKeys | None,
+    per_copy: bool = False,
+) -> DataFrame:
+    """Children as (`key`, `record`, `bytes`), without those under a hot key that no parent has.
+
+    A hot key that does have a parent is measured here, `per_copy` of that parent's row if need be,
+    so that an array which could never be stored fails the job at once and not after hours.
     """
-    hot = find_hot_keys(children, [key])
+    hot = find_hot_keys(children, [key]) if hot is None else hot
+    size = _record_bytes(children, fields).alias("bytes")
+    records = children.select(key, F.struct(*fields).alias("record"), size)
     if not hot:
-        return children
-    ordinary = children.filter(~hot.match)
-    claimed = parents.select(key).filter(hot.match).dropna()
+        return records
+    ordinary, claimed = records.filter(~hot.match), parents.filter(hot.match).dropna(subset=key)
     if claimed.isEmpty():
         return ordinary
     # At most one row per hot key is broadcast.
-    heavy = children.join(F.broadcast(claimed.distinct()), key, "semi")
-    if oversized := heavy.groupBy(key).count().filter(F.col("count") > MAX_CHILDREN).first():
-        parent, count = oversized
-        raise OversizedParentError(f"{parent} has {count} records, which only pages can hold.")
-    return ordinary.unionByName(heavy)
+    repeats = F.max("copies" if per_copy else F.lit(1)).alias("repeats")
+    heavy = records.join(F.broadcast(count_copies(claimed).groupBy(key).agg(repeats)), key)
+    sizes = heavy.groupBy(key).agg(F.sum(F.col("bytes") * F.col("repeats")).alias("bytes"))
+    if oversized := sizes.filter(F.col("bytes") > MAX_ARRAY_BYTES).first():
+        raise OversizedParentError(_OVERSIZED % oversized)
+    return ordinary.unionByName(heavy.drop("repeats"))
 
 
-def _collect(children: DataFrame, key: str, name: str, fields: Sequence[str]) -> DataFrame:
-    # Collecting makes nothing smaller, so shuffling first spares the partial aggregate.
-    return children.repartition(key).groupBy(key).agg(F.collect_list(F.struct(*fields)).alias(name))
+def _collect(records: DataFrame, key: str, group: Sequence[str], name: str) -> DataFrame:
+    """One array per `group`. Each is measured first, so one too large is named, hot key or not."""
+    size = F.coalesce(F.sum("bytes").over(Window.partitionBy(*group)), F.lit(0))
+    message = F.format_string(_OVERSIZED, key, "bytes")
+    fits = F.assert_true(F.col("bytes") <= MAX_ARRAY_BYTES, message)
+    measured = records.withColumn("bytes", size).filter(fits.isNull())
+    return measured.groupBy(*group).agg(F.sort_array(F.collect_list("record")).alias(name))
 
 
 def attach(
     parents: DataFrame, children: DataFrame, key: str, name: str, fields: Sequence[str]
 ) -> DataFrame:
     """`nest` the `fields` of children that are known to have parents, whose keys are distinct."""
-    joined = parents.join(_collect(children, key, name, fields), key, "left")
-    return joined.withColumn(name, F.sort_array(F.coalesce(name, F.array())))
+    arrays = _collect(_records(children, parents, key, fields, None), key, [key], name)
+    return parents.join(arrays, key, "left").withColumn(name, F.coalesce(name, F.array()))
 
 
 def nest(
@@ -66,6 +87,8 @@ def nest(
     key: str,
     name: str,
     parent_keys: DataFrame | None = None,
+    hot_parents: HotKeys | None = None,
+    hot_children: HotKeys | None = None,
 ) -> DataFrame:
     """Give each parent row a sorted array `name` of its child records.
 
@@ -74,30 +97,33 @@ def nest(
     already holds a large array is never copied once per child.
 
     Orphans are removed first, so no array is built unless it is part of the result. Arrays are
-    never cut short: a parent too large for one row raises `OversizedParentError` and needs
-    `paginate`. `parent_keys` may name a table with the parents' keys that is cheaper to read.
+    never cut short: a parent too large for one row stops the job by name and needs `paginate`.
+    `parent_keys` may name a table with the parents' keys that is cheaper to read.
     """
     keys = (parents if parent_keys is None else parent_keys).select(key)
-    claimed = _without_hot_orphans(children, keys, key).join(keys.distinct(), key, "semi")
-    arrays = _collect(claimed, key, name, children.columns)
-    joined = lookup_join(parents, arrays, [key], "left", find_hot_keys(keys, [key]))
-    return joined.select(*parents.columns, F.sort_array(F.coalesce(name, F.array())).alias(name))
+    records = _records(children, keys, key, children.columns, hot_children)
+    arrays = _collect(records.join(keys.distinct(), key, "semi"), key, [key], name)
+    hot_parents = find_hot_keys(keys, [key]) if hot_parents is None else hot_parents
+    joined = lookup_join(parents, arrays, [key], "left", hot_parents)
+    return joined.select(*parents.columns, F.coalesce(name, F.array()).alias(name))
 
 
-def nest_by_record(parents: DataFrame, children: DataFrame, key: str, name: str) -> DataFrame:
+def nest_by_record(
+    parents: DataFrame,
+    children: DataFrame,
+    key: str,
+    name: str,
+    hot_parents: HotKeys | None = None,
+    hot_children: HotKeys | None = None,
+) -> DataFrame:
     """`nest` under flat parents, where k equal rows become one that holds each child k times.
 
     Flat parents are cheap to copy, so this joins first: one shuffle of each table is all it takes.
     """
-    records = _without_hot_orphans(children, parents, key).select(
-        key, F.struct(*children.columns).alias(name)
-    )
+    records = _records(children, parents, key, children.columns, hot_children, per_copy=True)
     # A broadcast would save nothing here, because the grouping needs the same shuffle.
-    return (
-        lookup_join(parents, records.hint("merge"), [key], "left")
-        .groupBy(*parents.columns)
-        .agg(F.sort_array(F.collect_list(name)).alias(name))
-    )
+    joined = lookup_join(parents, records.hint("merge"), [key], "left", hot_parents)
+    return _collect(joined, key, parents.columns, name)
 
 
 def pair_records(

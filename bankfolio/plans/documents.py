@@ -1,11 +1,13 @@
 """Customer documents: a customer's name and accounts from the rollup, and parsed addresses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from bankfolio.operators.nesting import nest
+from bankfolio.operators.nesting import nest, nest_by_record
 from bankfolio.operators.records import with_parsed_address, with_typed_balance
+from bankfolio.operators.skew import HotKeys, find_hot_keys
 from bankfolio.plans.options import DEFAULT_OPTIONS, JobOptions, read_feed
-from bankfolio.plans.rollup import nest_accounts
 from bankfolio.plans.strict import document_blockers, stop_if_blocked
 from bankfolio.schemas import ADDRESSES, CUSTOMER, ROLLUP
 from bankfolio.sources.files import read_parquet, write_parquet
@@ -19,12 +21,21 @@ def build_documents(rollup: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def documents_from_feeds(
-    customers: DataFrame, accounts: DataFrame, addresses: DataFrame
+    customers: DataFrame,
+    accounts: DataFrame,
+    addresses: DataFrame,
+    hot: Sequence[HotKeys] = (),
 ) -> DataFrame:
-    """The documents of the three raw feeds in one plan, without a stored rollup in between."""
-    rollup = nest_accounts(customers, with_typed_balance(accounts))
-    parsed = with_parsed_address(addresses)
-    return nest(rollup, parsed, "customerId", "address", parent_keys=customers)
+    """The documents of the three raw feeds in one plan, without a stored rollup in between.
+
+    `hot` may give the hot customer ids of each feed, if they are known already.
+    """
+    key = "customerId"
+    hot = hot or [find_hot_keys(feed, [key]) for feed in (customers, accounts, addresses)]
+    repeated, holders, residents = hot
+    typed, parsed = with_typed_balance(accounts), with_parsed_address(addresses)
+    rollup = nest_by_record(customers, typed, key, "accounts", repeated, holders)
+    return nest(rollup, parsed, key, "address", customers, repeated, residents)
 
 
 def run_documents(

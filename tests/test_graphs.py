@@ -62,7 +62,7 @@ def written(monkeypatch) -> list:
 
 def chain(spark, links: int):
     ends = F.array(F.col("id"), F.col("id") + 1).cast("array<string>")
-    return spark.range(links).select(F.explode(ends), F.col("id").cast("string")).toDF("node", "tie")
+    return spark.range(links).select(F.explode(ends).alias("node"), F.hex("id").alias("tie"))
 
 
 @pytest.mark.parametrize("doublings", [5, 15])

@@ -68,12 +68,36 @@ def test_nesting_drops_a_hot_orphan_but_names_an_oversized_parent(spark, skewed,
         return rows_of(nested.select("key", F.size("items").alias("size")))
 
     assert sizes(0, 1) == [(0, ROWS // 3), (1, 1)]
-    monkeypatch.setattr(nesting, "MAX_CHILDREN", 5000)
+    monkeypatch.setattr(nesting, "MAX_ARRAY_BYTES", 5000 * 32)
     assert sizes(None, 1) == [(None, 0), (1, 1)]
-    with pytest.raises(nesting.OversizedParentError, match="0 has 8000 records"):
+    with pytest.raises(nesting.OversizedParentError, match=f"0 has {8000 * 32} bytes"):
         sizes(0, 1)
 
 
+def test_the_size_guard_counts_bytes_and_copies_of_any_key(spark, monkeypatch):
+    def parents(copies: int) -> DataFrame:
+        return frame(spark, [("k",)] * copies, "key string")
+
+    # Each record takes four words, one more for its key and five for its text: 80 bytes.
+    children = frame(spark, [("k", "é" * 20)] * 6, "key string, text string")
+    monkeypatch.setattr(nesting, "MAX_ARRAY_BYTES", 1000)
+    assert len(nesting.nest_by_record(parents(2), children, "key", "items").first()[1]) == 12
+    with pytest.raises(Exception, match="k has 1440 bytes"):
+        nesting.nest_by_record(parents(3), children, "key", "items").collect()
+    monkeypatch.setattr(nesting, "MAX_ARRAY_BYTES", 479)
+    with pytest.raises(Exception, match="k has 480 bytes"):
+        nesting.attach(parents(1), children, "key", "items", children.columns).collect()
+    with pytest.raises(Exception, match="k has 480 bytes"):
+        nesting.nest(parents(1), children, "key", "items").collect()
+
+
+def test_salts_follow_the_size_of_each_key(spark):
+    key = F.when(F.col("id") < 100, "small").when(F.col("id") < 500, "large")
+    rows = spark.range(501).select(key.alias("key"))
+    salts = find_hot_keys(rows, ["key"], limit=100).salt_count.alias("salts")
+    assert rows_of(rows.select("key", salts).distinct()) == [(None, 1), ("large", 32), ("small", 8)]
+
+
 def test_running_sums_cut_even_a_group_of_identical_rows(skewed):
     summed = with_running_sums(skewed, ["key"], ["one"], ["one"])
     for group in ("key = 0", "key IS NULL"):
