@@ -38,9 +38,13 @@ def count_flagged(scored: DataFrame) -> DataFrame:
     return scored.agg(F.count_if("linkToBVI").alias("flaggedCustomers"))
 
 
+def _count_line(counted: DataFrame, country: str) -> str:
+    return f"Customers with an address in {country}: {counted.first()[0]}"
+
+
 def count_report(scored: DataFrame, country: str = BVI) -> str:
     """The number of flagged customers as one line of text."""
-    return f"Customers with an address in {country}: {count_flagged(scored).first()[0]}"
+    return _count_line(count_flagged(scored), country)
 
 
 def _first_page(customers: DataFrame, rows: int) -> DataFrame:
@@ -75,9 +79,9 @@ def flagged_customer_count(
     A document counts once however many of its addresses lie there. The count is also logged as one
     line of text.
     """
-    scored = scored_customers(spark, data_dir, store_dir)
-    _log.info(count_report(scored))
-    return count_flagged(scored)
+    counted = materialize(count_flagged(scored_customers(spark, data_dir, store_dir)))
+    _log.info(_count_line(counted, BVI))
+    return counted
 
 
 def preview_scored_customers(

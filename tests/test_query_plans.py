@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from bankfolio.deliveries.parsing import delivered_records
 from bankfolio.operators import similarity
-from bankfolio.plans import branch, feeds, steps
-from bankfolio.plans.scoring import flagged_customer_count
+from bankfolio.plans import branch, feeds, scoring, steps
 from bankfolio.reports.countries import top_customers_per_country
 from bankfolio.schemas import ADDRESSES
+from bankfolio.sources.scratch import materialize
 from bankfolio.sources.warehouse import Warehouse
 
 
@@ -27,9 +27,16 @@ def plan_of(settings, capsys):
     return explain
 
 
-def test_the_flagged_count_reads_one_nested_column(spark, small_bank, plan_of):
-    schemas = re.findall(r"ReadSchema: (\S+)", plan_of(flagged_customer_count(spark, small_bank)))
-    assert schemas == ["struct<address:array<struct<country:string>>>"]
+def test_the_flagged_count_reads_one_nested_column_once(spark, small_bank, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        scoring, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows)
+    )
+    plans.append(plan_of(scoring.flagged_customer_count(spark, small_bank)))
+    assert re.findall(r"ReadSchema: (\S+)", "".join(plans)) == [
+        "struct<address:array<struct<country:string>>>",
+        "struct<flaggedCustomers:bigint>",
+    ]
 
 
 def test_a_document_build_shuffles_each_feed_once_and_stays_in_the_jvm(spark, small_bank, plan_of):
