@@ -51,7 +51,7 @@ class AddressHistory:
 
     def merge(self, changes: DataFrame) -> None:
         """Redraw the periods of the records that `changes` name. Replays do nothing."""
-        stored = self._table.read(lambda rows: semi_join(rows, changes, ADDRESSES.key))
+        stored = self._table.read(lambda rows: semi_join(rows, changes, ADDRESSES.key), changes)
         versions = stored.drop("validTo").unionByName(changed_versions(changes)).distinct()
         self._table.replace(changes, with_valid_to(materialize(versions)))
 

@@ -1,6 +1,6 @@
 """What the three change logs do to the customer documents."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType
 from bankfolio.functions.addresses import is_in_country
 from bankfolio.operators.changes import apply_changes, newest_changes
 from bankfolio.operators.customers import of_customers
-from bankfolio.operators.skew import find_hot_keys, lookup_join
+from bankfolio.operators.skew import HotKeys, find_hot_keys, lookup_join, semi_join
 from bankfolio.plans.documents import documents_from_feeds
 from bankfolio.plans.scoring import score_documents
 from bankfolio.schemas import ACCOUNTS, ADDRESSES, CUSTOMERS, FEEDS, SCORED_DOCUMENT, Feed, record
@@ -23,9 +23,8 @@ PerFeed = Mapping[Feed, DataFrame]
 _PROGRESS = record(customerId=StringType(), logRows=LongType())
 
 
-def _scored_documents(feeds: PerFeed) -> DataFrame:
-    documents = documents_from_feeds(feeds[CUSTOMERS], feeds[ACCOUNTS], feeds[ADDRESSES])
-    return score_documents(documents)
+def _scored_documents(feeds: Sequence[DataFrame], hot: Sequence[HotKeys] = ()) -> DataFrame:
+    return score_documents(documents_from_feeds(*feeds, hot))
 
 
 def _named_customers(logs: PerFeed) -> DataFrame:
@@ -33,30 +32,43 @@ def _named_customers(logs: PerFeed) -> DataFrame:
     return reduce(DataFrame.union, [log.select("customerId") for log in logs.values()])
 
 
-def _current_rows(rows: DataFrame, log: DataFrame, feed: Feed, customers: DataFrame) -> DataFrame:
-    """The rows that some customers have in a feed once its log is applied."""
-    theirs, changes = of_customers(rows, customers), of_customers(log, customers)
-    return materialize(apply_changes(theirs, changes, feed.key, find_hot_keys(rows, feed.key)))
+def _current_rows(
+    rows: DataFrame, log: DataFrame, feed: Feed, customers: DataFrame
+) -> tuple[DataFrame, HotKeys]:
+    """The rows that some customers have in a feed once its log is applied, and the hot ones."""
+    key = ["customerId"]
+    hot = find_hot_keys(rows.select(*key).union(log.select(*key)), key)
+    theirs, changes = (semi_join(table, customers, key, hot) for table in (rows, log))
+    # Only a hot customer can have a hot record.
+    hot_records = find_hot_keys(rows, feed.key) if hot else HotKeys(feed.key)
+    return materialize(apply_changes(theirs, changes, feed.key, hot_records)), hot
 
 
 class DocumentStore:
     """Scored documents that follow the change logs.
 
     The store notes how many log rows of each customer it has applied. Logs only grow, so another
-    number means that the customer has news, however late or out of order it arrived.
+    number means that the customer has news, however late or out of order it arrived. It keeps the
+    raw feeds in buckets by customer, so a refresh opens only the buckets of those with news.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._documents = KeyedTable(spark, f"{folder}/documents", SCORED_DOCUMENT, ["customerId"])
         self._progress = KeyedTable(spark, f"{folder}/progress", _PROGRESS, ["customerId"])
+        self._feeds = {
+            feed: KeyedTable(spark, f"{folder}/{feed.table}", feed.schema, feed.key)
+            for feed in FEEDS
+        }
 
     def initialize(self, feeds: PerFeed) -> None:
-        """Store the documents of the raw feeds, unless an earlier run has."""
+        """Store the raw feeds and their documents, unless an earlier run has."""
         if not self._documents.exists():
+            for feed, table in self._feeds.items():
+                table.create(feeds[feed])
             self._progress.create()
-            self._documents.create(_scored_documents(feeds))
+            self._documents.create(_scored_documents([feeds[feed] for feed in FEEDS]))
 
-    def refresh(self, feeds: PerFeed, logs: PerFeed) -> int:
+    def refresh(self, logs: PerFeed) -> int:
         """Rebuild the customers with news in the complete `logs`, and return how many they were.
 
         Progress is noted last, so a run that stops earlier rebuilds the same documents again.
@@ -65,8 +77,11 @@ class DocumentStore:
         stale = materialize(counted.join(self._progress.read(), _PROGRESS.names, "anti"))
         customers = stale.count()
         if customers:
-            updated = {feed: _current_rows(feeds[feed], logs[feed], feed, stale) for feed in FEEDS}
-            self._documents.replace(stale, _scored_documents(updated))
+            updated = [
+                _current_rows(table.read(around=stale), logs[feed], feed, stale)
+                for feed, table in self._feeds.items()
+            ]
+            self._documents.replace(stale, _scored_documents(*zip(*updated)))
             self._progress.upsert(stale)
         return customers
 
@@ -82,10 +97,9 @@ def refresh_documents(
     The result is that of a full build from the feeds with all changes applied.
     """
     bank = Warehouse(spark, data_dir)
-    feeds = {feed: bank.feed(feed) for feed in FEEDS}
     store = DocumentStore(spark, store_path(spark, store_dir, "scored_documents"))
-    store.initialize(feeds)
-    store.refresh(feeds, {feed: bank.changes(feed) for feed in FEEDS})
+    store.initialize({feed: bank.feed(feed) for feed in FEEDS})
+    store.refresh({feed: bank.changes(feed) for feed in FEEDS})
     return store.read()
 
 

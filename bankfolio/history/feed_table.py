@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bankfolio.operators.changes import CHANGE_ORDER, batches_by_arrival, newest_changes
+from bankfolio.operators.customers import of_customers
 from bankfolio.operators.records import with_typed_balance
 from bankfolio.schemas import ACCOUNT, ACCOUNTS, CHANGE, record
 from bankfolio.sources.keyed_table import KeyedTable, RowFilter
@@ -30,14 +31,20 @@ class FeedTable:
         """Store the changes that are newer than their key's stored one. Replays do nothing."""
         key, order = self._table.key, F.struct(*CHANGE_ORDER)
         keys = changes.select(*key).distinct()
-        changed = self.read(lambda rows: rows.dropna(subset="changeId").join(keys, key, "semi"))
+        changed = self.read(
+            lambda rows: rows.dropna(subset="changeId").join(keys, key, "semi"), around=changes
+        )
         stored = changed.select(*key, order.alias("stored"))
         compared = newest_changes(changes, key).join(stored, key, "left")
         self._table.upsert(compared.filter(F.col("stored").isNull() | (order > F.col("stored"))))
 
-    def read(self, only: RowFilter | None = None) -> DataFrame:
-        """All rows, or those that `only` selects, deletions included."""
-        return self._table.read(only)
+    def read(self, only: RowFilter | None = None, around: DataFrame | None = None) -> DataFrame:
+        """The rows that `KeyedTable.read` gives, deletions included."""
+        return self._table.read(only, around)
+
+    def of_customers(self, named: DataFrame) -> DataFrame:
+        """The rows of the customers in `named`, read from their buckets alone."""
+        return self.read(lambda rows: of_customers(rows, named), around=named)
 
     def current(self) -> DataFrame:
         """The records that exist now."""

@@ -1,30 +1,42 @@
 """Upserts and deletions on plain Parquet, at a cost that follows the change and not the table.
 
-A table is a snapshot folder plus one delta folder per change, and a read is one anti-join that
-hides the rows of keys written again later. A folder counts only once its marker in `commits/`
-exists, so a stopped writer leaves the last complete table readable. Nothing is ever rewritten in
-place or removed. A table takes one writer at a time.
+Rows lie in hash buckets of the first key column, sorted by key. A bucket is a snapshot plus one
+delta for each change that touched it, and an anti-join hides the rows of keys written again later.
+Look-ups open only the buckets that they name, and only a bucket with many deltas is rewritten.
+
+Each write goes to a new folder, which counts only once its marker in `commits/` exists, so a
+stopped writer leaves the last complete table readable. Nothing is ever rewritten in place or
+removed. A table takes one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from bankfolio.schemas import record
-from bankfolio.sources.filesystem import list_names, write_text
+from bankfolio.session import shuffle_partitions
+from bankfolio.sources.filesystem import list_names, read_json, write_json, write_text
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
 # `_hides` marks the one row per key and delta that hides the key's older rows; `_live` marks data.
 _BOOKKEEPING = record(_version=IntegerType(), _hides=BooleanType(), _live=BooleanType())
+_BUCKET = "_bucket"
 
 
 def _marked(rows: DataFrame, *, hides: bool, live: bool) -> DataFrame:
     return rows.withColumns({"_hides": F.lit(hides), "_live": F.lit(live)})
 
 
+def _deltas(folders: Sequence[str]) -> list[str]:
+    return [folder for folder in folders if folder.endswith("-delta")]
+
+
 class KeyedTable:
     """A stored table whose rows are replaced key by key. Keys with a null are never replaced."""
 
@@ -41,33 +53,29 @@ class KeyedTable:
         self.schema = schema
         self.key = list(key)
         self.max_deltas = max_deltas
+        self._manifests: dict[str, dict] = {}
 
     def exists(self) -> bool:
-        return bool(self._current_folders())
+        return bool(list_names(self.spark, f"{self.path}/commits"))
 
-    def read(self, only: RowFilter | None = None) -> DataFrame:
+    def read(self, only: RowFilter | None = None, around: DataFrame | None = None) -> DataFrame:
         """The table as of the last finished write; later writes do not affect the result.
 
-        `only` selects rows before they meet the deltas, which keeps a look-up of a few keys from
-        shuffling the whole table.
+        With `around`, only the buckets of its values of the first key column are opened. `only`
+        selects rows before they meet the deltas, which keeps a look-up from shuffling the rest.
         """
-        folders = self._current_folders()
-        if not folders:
-            raise FileNotFoundError(f"No complete table at {self.path}")
-        rows = self._scan(folders).filter("_live")
-        if only is not None:
-            rows = only(rows)
-        if len(folders) > 1:
-            later = self._scan(folders[1:]).filter("_hides").alias("later")
-            hidden = [F.col(f"later.{column}") == F.col(f"stored.{column}") for column in self.key]
-            hidden.append(F.col("later._version") > F.col("stored._version"))
-            rows = rows.alias("stored").join(later, hidden, "anti")
-        return rows.select(*self.schema.names)
+        count, folders = self._layout()
+        if around is not None:
+            # At most one number per bucket is collected.
+            wanted = around.select(self._bucket(count)).distinct().collect()
+            folders = {bucket: folders[bucket] for (bucket,) in wanted}
+        return self._rows(folders, only or (lambda rows: rows))
 
     def create(self, rows: DataFrame | None = None) -> None:
-        """Make `rows` the whole table, or start it empty."""
+        """Make `rows` the whole table, or start it empty, with a bucket per shuffle partition."""
         rows = self.spark.range(0).to(self.schema) if rows is None else self._conformed(rows)
-        self._commit("snapshot", _marked(rows, hides=False, live=True))
+        count = shuffle_partitions(self.spark)
+        self._commit("snapshot", _marked(rows, hides=False, live=True), count, range(count))
 
     def upsert(self, rows: DataFrame) -> None:
         """Let each of `rows`, whose keys must differ, replace all stored rows of its key."""
@@ -82,27 +90,74 @@ class KeyedTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
 
-    def _commit_delta(self, rows: DataFrame) -> None:
-        if not self.exists():
-            raise FileNotFoundError(f"No complete table at {self.path}")
-        self._commit("delta", rows)
-        if len(self._current_folders()) - 1 > self.max_deltas:
-            self.create(self.read())
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.hash(self.key[0]), F.lit(count))
 
-    def _commit(self, kind: str, rows: DataFrame) -> None:
+    def _rows(self, folders: Mapping[int, Sequence[str]], only: RowFilter) -> DataFrame:
+        """Buckets without deltas, and keys with a null, have nothing to hide and skip the join."""
+        deltas = {bucket: later for bucket, own in folders.items() if (later := _deltas(own))}
+        rows = only(self._scan(folders).filter("_live"))
+        if deltas:
+            final = reduce(or_, map(F.isnull, self.key), ~F.col(_BUCKET).isin(list(deltas)))
+            later = self._scan(deltas).filter("_hides").alias("later")
+            hidden = [F.col(f"later.{column}") == F.col(f"stored.{column}") for column in self.key]
+            hidden.append(F.col("later._version") > F.col("stored._version"))
+            current = rows.filter(~final).alias("stored").join(later, hidden, "anti")
+            rows = rows.filter(final).union(current)
+        return rows.select(*self.schema.names)
+
+    def _commit_delta(self, rows: DataFrame) -> None:
+        count, _ = self._layout()
+        self._commit("delta", rows, count, replaced=())
+        _, folders = self._layout()
+        due = {at: own for at, own in folders.items() if len(_deltas(own)) > self.max_deltas}
+        if due:
+            folded = _marked(self._rows(due, lambda rows: rows), hides=False, live=True)
+            self._commit("snapshot", folded, count, replaced=due)
+
+    def _commit(self, kind: str, rows: DataFrame, count: int, replaced: Collection[int]) -> None:
         # Unfinished folders keep their numbers, so a new write never lands in one.
         started = list_names(self.spark, f"{self.path}/data")
-        version = int(started[-1].partition("-")[0]) + 1 if started else 0
-        folder = f"{version:010d}-{kind}"
-        rows.withColumn("_version", F.lit(version)).write.parquet(f"{self.path}/data/{folder}")
-        write_text(self.spark, f"{self.path}/commits/{folder}", "")
-
-    def _current_folders(self) -> list[str]:
-        """The newest finished snapshot, followed by the finished deltas since."""
-        finished = list_names(self.spark, f"{self.path}/commits")
-        snapshots = [place for place, name in enumerate(finished) if name.endswith("-snapshot")]
-        return finished[snapshots[-1] :] if snapshots else []
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        paths = [f"{self.path}/data/{folder}" for folder in folders]
-        return self.spark.read.schema(record(self.schema, _BOOKKEEPING)).parquet(*paths)
+        version = int(started[-1].removeprefix("write=").partition("-")[0]) + 1 if started else 0
+        name = f"{version:010d}-{kind}"
+        folder = self._folder(name)
+        # Rebalancing gives a bucket one file, or several if a hot key has made it large.
+        bucketed = rows.withColumns({"_version": F.lit(version), _BUCKET: self._bucket(count)})
+        in_order = bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *self.key)
+        in_order.write.partitionBy(_BUCKET).parquet(folder)
+        parts = (part.partition("=") for part in list_names(self.spark, folder))
+        written = [int(bucket) for column, _, bucket in parts if column == _BUCKET]
+        manifest = {"buckets": count, "replaced": list(replaced), "written": written}
+        write_json(self.spark, f"{folder}/_manifest.json", manifest)
+        write_text(self.spark, f"{self.path}/commits/{name}", "")
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/data/write={name}"
+
+    def _layout(self) -> tuple[int, dict[int, list[str]]]:
+        """The number of buckets, and the finished writes that make up each of them now."""
+        if not (finished := list_names(self.spark, f"{self.path}/commits")):
+            raise FileNotFoundError(f"No complete table at {self.path}")
+        folders = defaultdict(list)
+        for name in finished:
+            if name not in self._manifests:
+                path = f"{self._folder(name)}/_manifest.json"
+                self._manifests[name] = read_json(self.spark, path)
+            manifest = self._manifests[name]
+            for bucket in manifest["replaced"]:
+                folders[bucket] = []
+            for bucket in manifest["written"]:
+                folders[bucket].append(name)
+        count = manifest["buckets"]
+        return count, {bucket: folders[bucket] for bucket in range(count)}
+
+    def _scan(self, folders: Mapping[int, Sequence[str]]) -> DataFrame:
+        schema = record(self.schema, _BOOKKEEPING, **{_BUCKET: IntegerType()})
+        paths = [
+            f"{self._folder(name)}/{_BUCKET}={bucket}"
+            for bucket, names in folders.items()
+            for name in names
+        ]
+        if not paths:
+            return self.spark.range(0).to(schema)
+        return self.spark.read.schema(schema).load(paths, "parquet", basePath=f"{self.path}/data")

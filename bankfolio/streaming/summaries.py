@@ -2,7 +2,7 @@
 
 Balances and flags start from the whole raw feed, which is too large for a state store. Their
 state is a `FeedTable` instead: a batch is merged into it, and the customers that the batch names
-are summarised again. Both steps give the same result when a batch is replayed.
+are summarised again from their buckets. Both steps give the same result when a batch is replayed.
 """
 
 from datetime import timedelta
@@ -16,7 +16,7 @@ from bankfolio.functions.addresses import is_in_country
 from bankfolio.functions.balances import average_balance, total_balance
 from bankfolio.history.feed_table import FeedTable
 from bankfolio.operators.countries import with_standard_country
-from bankfolio.operators.customers import customer_ids, of_customers
+from bankfolio.operators.customers import customer_ids
 from bankfolio.operators.records import with_typed_balance
 from bankfolio.schemas import ACCOUNT, ACCOUNTS, ADDRESSES, RAW_ADDRESS
 from bankfolio.sources.keyed_table import KeyedTable
@@ -55,7 +55,7 @@ def holder_balance_writer(accounts: DataFrame, changes: DataFrame, folder: str)
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         records.merge(batch)
-        balances.upsert(_summarize_accounts(records.read(lambda rows: of_customers(rows, batch))))
+        balances.upsert(_summarize_accounts(records.of_customers(batch)))
 
     return for_each_batch(with_typed_balance(changes), folder, store)
 
@@ -109,8 +109,9 @@ def customer_flag_writer(
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         records.merge(batch)
-        named = materialize(customer_ids(of_customers(customers, batch)))
-        flags.upsert(_summarize_addresses(records.read(lambda rows: of_customers(rows, named))))
+        named = customer_ids(batch)
+        known = flags.read(lambda rows: rows.join(named, "customerId", "semi"), around=batch)
+        flags.upsert(_summarize_addresses(records.of_customers(materialize(known))))
 
     return for_each_batch(changes, folder, store)
 

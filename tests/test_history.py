@@ -27,6 +27,20 @@ def test_a_late_change_neither_undoes_a_newer_one_nor_revives_an_account(spark,
     assert rows_of(table.current(), "accountId", "balance", "changeId") == expected
 
 
+def test_a_batch_that_names_one_customer_opens_and_writes_one_bucket(spark, tmp_path):
+    table = FeedTable(spark, str(tmp_path), ACCOUNTS.schema, ACCOUNTS.key)
+    table.initialize(frame(spark, [(f"C{at}", "A1", "1") for at in range(200)], ACCOUNTS.schema))
+    batch = frame(spark, [change(1, 5, "C7", "A2", "50")], ACCOUNTS.change_schema)
+    (own,) = table.of_customers(batch).inputFiles()
+    others = [file for file in tmp_path.rglob("*.parquet") if not own.endswith(str(file))]
+    assert len(others) == 7
+    for file in others:
+        file.write_text("made unreadable for the test")
+    table.merge(batch)
+    assert rows_of(table.of_customers(batch), "accountId", "balance") == [("A1", "1"), ("A2", "50")]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 9
+
+
 def test_a_late_change_corrects_stored_periods(spark, tmp_path):
     history = AddressHistory(spark, str(tmp_path))
     history.initialize(frame(spark, [("D1", "C1", "first")], ADDRESSES.schema))
@@ -51,15 +65,15 @@ def test_refresh_rebuilds_only_customers_with_news_and_survives_a_stop(
     held_back = (F.col("customerId") == "C2") & (F.col("changeId") % 2 == 0)
     store = DocumentStore(spark, str(tmp_path))
     store.initialize(feeds)
-    assert store.refresh(feeds, {feed: log.filter(~held_back) for feed, log in logs.items()}) > 1
+    assert store.refresh({feed: log.filter(~held_back) for feed, log in logs.items()}) > 1
 
     def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "upsert", stop)
-        store.refresh(feeds, logs)
-    assert [store.refresh(feeds, logs) for _ in range(2)] == [1, 0]
+        store.refresh(logs)
+    assert [store.refresh(logs) for _ in range(2)] == [1, 0]
     assert_matches_sql(store.read(), sql_for(refresh_documents), odd_bank)
 
 
