@@ -3,8 +3,13 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, TimestampNTZType, TimestampType
 
+from bankfolio.functions.csv_text import is_broken
+from bankfolio.sources.filesystem import exists
+from bankfolio.sources.scratch import materialize
+
 _CSV_FORMAT = {"header": True, "escape": '"'}
 
 
@@ -12,6 +17,10 @@ class SchemaError(ValueError):
     """Input lacks a required column, or holds it with another type."""
 
 
+class BrokenLineError(ValueError):
+    """A CSV line has a quote that neither encloses a whole field nor is doubled within one."""
+
+
 def _mismatches(found: DataType, wanted: DataType, where: str = "") -> list[str]:
     if isinstance(wanted, StructType) and isinstance(found, StructType):
         problems = []
@@ -49,12 +58,21 @@ def bind(rows: DataFrame, schema: StructType, source: str = "input") -> DataFram
     return rows.to(schema)
 
 
+def _check_lines(spark: SparkSession, path: str) -> None:
+    """Stop where Spark's reader would guess, and might make two records of one."""
+    lines = spark.read.text(path).filter(is_broken(F.col("value")))
+    if broken := lines.select("_metadata.file_path", F.left("value", F.lit(200))).first():
+        raise BrokenLineError("{}: unbalanced quotes in the line {!r}".format(*broken))
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, *, verbatim: bool = False
 ) -> DataFrame:
     """Read the text columns of `schema` from CSV files that share one header.
 
-    A file whose header differs from the others' fails the job rather than swapping columns.
+    A file whose header differs from the others' fails the job rather than swapping columns, and a
+    line with unbalanced quotes raises `BrokenLineError`.
+
     `verbatim` gives back exactly what `write_csv` was given: quoted values may span lines, and a
     quoted empty value is empty text instead of null. Such files cannot be split between tasks.
     """
@@ -62,6 +80,8 @@ def read_csv(
     if verbatim:
         # With a null marker that no file holds, only unquoted empty fields are null.
         reader = reader.options(multiLine=True, nullValue=uuid.uuid4().hex)
+    else:
+        _check_lines(spark, path)
     return bind(reader.csv(path), schema, path)
 
 
@@ -82,8 +102,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def write_parquet(rows: DataFrame, path: str, *, single_file: bool = False) -> DataFrame:
     """Replace the Parquet folder at `path` and return the rows as stored.
 
+    Earlier output is not touched until all new rows are computed and stored in scratch space, so a
+    job that fails on its data leaves the last good result readable.
+
     `single_file` is meant for small hand-overs. It adds a shuffle, so that only the writing, and
     none of the work before it, runs in one task.
     """
+    if exists(rows.sparkSession, path):
+        rows = materialize(rows)
     (rows.repartition(1) if single_file else rows).write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,6 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankfolio.sources.files import write_parquet
 from bankfolio.sources.filesystem import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -46,7 +45,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and, unlike a checkpoint, tells the planner the table's true size.
     """
-    return write_parquet(rows, scratch_path(rows.sparkSession))
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def clear_scratch(spark: SparkSession) -> None:

@@ -8,8 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bankfolio.plans.rollup import customer_accounts
 from bankfolio.schemas import BRANCH_DOCUMENT, CUSTOMER, RAW_ADDRESS
-from bankfolio.sources.files import SchemaError, read_csv, read_parquet, write_csv, write_parquet
+from bankfolio.sources.files import (
+    BrokenLineError,
+    SchemaError,
+    read_csv,
+    read_parquet,
+    write_csv,
+    write_parquet,
+)
 from bankfolio.sources.keyed_table import KeyedTable
 from bankfolio.sources.scratch import (
     SHARED_FOLDER_SETTING,
@@ -18,7 +26,7 @@ from bankfolio.sources.scratch import (
     scratch_path,
 )
 from bankfolio.sources.warehouse import Warehouse
-from tests.tables import frame, rows_of
+from tests.tables import frame, rows_of, write_tables
 
 PAIR = "key string, value int"
 
@@ -45,6 +53,14 @@ def test_csv_files_with_different_headers_are_not_mixed(spark, tmp_path):
         read_csv(spark, str(tmp_path), CUSTOMER).collect()
 
 
+def test_a_value_that_spans_lines_is_not_read_as_two_customers(spark, tmp_path):
+    (tmp_path / "customers.csv").write_text('customerId,forename,surname\nC1,"Two\nLines",B\n')
+    with pytest.raises(BrokenLineError, match="customers.csv.*Two"):
+        read_csv(spark, str(tmp_path), CUSTOMER)
+    whole = read_csv(spark, str(tmp_path), CUSTOMER, verbatim=True)
+    assert rows_of(whole) == [("C1", "Two\nLines", "B")]
+
+
 def test_verbatim_csv_gives_back_every_value(spark, tmp_path):
     awkward = [None, "", " ", " a ", '"', '""', "a,b", "\\", '\\"', "#", "a\nb", "a\r\nb"]
     awkward += ["\r", "\n", "\0", "\ufeff", "null", "customerId", "x" * 10_000]
@@ -75,6 +91,19 @@ def test_writing_replaces_earlier_output_and_can_give_one_file(spark, tmp_path):
     assert len(list(folder.glob("*.parquet"))) == 1
 
 
+def test_a_total_that_overflows_leaves_the_earlier_rollup_readable(spark, tmp_path):
+    def run(name: str, balance: int) -> None:
+        accounts = [("C1", account, str(balance)) for account in ("A1", "A2")]
+        customers = [("C1", "Ann", "Lee")]
+        bank = write_tables(tmp_path / name, raw_customers=customers, raw_accounts=accounts)
+        customer_accounts(spark, bank, str(tmp_path))
+
+    run("sound", 5)
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        run("overflowing", 2**62)
+    assert rows_of(spark.read.parquet(str(tmp_path / "rollup")), "totalBalance") == [(10,)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_cleared(spark):
     shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
     others = shared / "another-application"
@@ -92,13 +121,10 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch_path(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_single_machine_may_go_without_a_shared_folder(tmp_path, monkeypatch):
-    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
-    folders = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
-    )
-    assert tmp_path in Path(scratch_path(SimpleNamespace(sparkContext=context, conf={}))).parents
+def test_a_single_machine_may_go_without_a_shared_folder_and_its_session_is_left_alone():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    path = scratch_path(SimpleNamespace(sparkContext=context, conf={}))
+    assert path.startswith(Path(tempfile.gettempdir()).as_uri())
 
 
 @pytest.fixture
@@ -129,8 +155,10 @@ def test_keyed_table_ignores_a_write_that_stopped(spark, table, tmp_path):
 
 
 def test_keyed_table_folds_its_deltas_into_a_snapshot(spark, table):
+    untouched = table.read(around=frame(spark, [("b",)], "key string")).inputFiles()
     for value in range(3):
         table.upsert(frame(spark, [("a", value)], PAIR))
+    assert set(untouched) < set(table.read().inputFiles())
     assert rows_of(table.read()) == [(None, 3), ("a", 2), ("b", 2)]
     assert all("-snapshot/" in file for file in table.read().inputFiles())
 
