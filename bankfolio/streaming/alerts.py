@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankfolio.functions.addresses import is_in_country
@@ -59,11 +59,25 @@ def stream_bvi_alerts(
     return _append_and_read(alerts, store_path(spark, store_dir, "bvi_alerts"), "alerts")
 
 
+def _epoch_seconds(column: str) -> Column:
+    # Watermarks need an instant. Measuring from the epoch keeps the session's zone out of it.
+    return (F.col(column) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(20,6)")
+
+
+def _arrival_clock(changes: DataFrame) -> DataFrame:
+    """A stream without rows whose watermark follows `loggedAt`.
+
+    A query's watermark is the least of its streams'. This one keeps a post-dated change from moving
+    it past changes that are still to come on time.
+    """
+    arrivals = changes.select(F.timestamp_seconds(_epoch_seconds("loggedAt")).alias("arrived"))
+    # No change lacks an arrival time, and Spark keeps a filter on it behind the watermark.
+    return arrivals.withWatermark("arrived", _WATERMARK_DELAY).filter(F.isnull("arrived"))
+
+
 def _distinct_events(changes: DataFrame) -> DataFrame:
     """Each change once, with a watermarked `time` and the number of the `period` that it is in."""
-    # Watermarks need an instant. Measuring from the epoch keeps the session's zone out of it.
-    since_epoch = F.col("changedAt") - F.lit("1970-01-01").cast("timestamp_ntz")
-    seconds = since_epoch.cast("decimal(20,6)")
+    seconds = _epoch_seconds("changedAt")
     period = F.floor(seconds / int(FOLLOW_UP_PERIOD.total_seconds())).cast("bigint")
     return (
         changes.withColumns({"time": F.timestamp_seconds(seconds), "period": period})
@@ -77,6 +91,8 @@ def changes_after_bvi_address(address_changes: DataFrame, account_changes: DataF
 
     Beside the customer, the join key holds a period and a salt. They spread a busy holder over
     many tasks, and let a report meet only the account changes of its own period and the next.
+
+    A change, post-dated or not, is kept until no partner that is logged on time can still come.
     """
     reports = (
         _distinct_events(_bvi_reports(address_changes))
@@ -99,7 +115,7 @@ def changes_after_bvi_address(address_changes: DataFrame, account_changes: DataF
     )
     reported, moved = F.col("reportedAt"), F.col("movedAt")
     gap = floor_div(F.unix_micros(moved) - F.unix_micros(reported), 1_000_000)
-    return (
+    matches = (
         reports.join(movements, ["customerId", "period", "salt"])
         .filter((moved >= reported) & (moved <= reported + F.lit(FOLLOW_UP_PERIOD)))
         .select(
@@ -111,18 +127,21 @@ def changes_after_bvi_address(address_changes: DataFrame, account_changes: DataF
             gap.alias("gapSeconds"),
         )
     )
+    for changes in (address_changes, account_changes):
+        matches = matches.union(_arrival_clock(changes).to(matches.schema.toNullable()))
+    return matches
 
 
 def stream_changes_after_bvi_address(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Store the account changes made within 72 hours after a customer reports a BVI address.
 
-    By default all waiting files form one batch, so their order does not matter. With
-    `files_per_batch` they must have been written in order of arrival, as a live log's are.
+    A log's files must have been written in order of arrival, as a live log's are. For a backlog in
+    any other order, `files_per_batch=None` takes all waiting files as one batch.
     """
     bank = Warehouse(spark, data_dir)
     matches = changes_after_bvi_address(

@@ -87,6 +87,22 @@ def test_the_join_waits_thirty_days_for_either_side_and_then_lets_go(spark, tmp_
     assert held[-1] == held[0] < held[3]
 
 
+@pytest.mark.parametrize("resumed", [True, False])
+def test_post_dated_changes_cost_no_pairs_and_find_their_own(spark, tmp_path, resumed):
+    batches = [
+        (change(1, 60, "D1", "C1", IN_BVI, logged=1), change(1, 60, "C9", "A9", "5", logged=1)),
+        (change(2, 2, "D2", "C2", IN_BVI), change(2, 3, "C2", "A2", "5")),
+        (change(3, 50, "D3", "C3", IN_BVI), change(3, 50, "C8", "A8", "5")),
+        (change(4, 59, "D4", "C9", IN_BVI), change(4, 62, "C1", "A1", "5")),
+    ]
+    for batch in batches:
+        for feed, row in zip((ADDRESSES, ACCOUNTS), batch):
+            append_rows(tmp_path, feed.change_table, [row])
+        if resumed or batch == batches[-1]:
+            matches = alerts.stream_changes_after_bvi_address(spark, str(tmp_path), str(tmp_path))
+    assert rows_of(matches, "addressChangeId", "accountChangeId") == [(1, 4), (2, 2), (4, 1)]
+
+
 def test_ingest_loads_each_content_once_where_a_batch_load_keeps_copies(spark, tmp_path):
     # Made-up files, one with a line cut inside its quotes and one without a usable header.
     usable = f'address,customerId,addressId\n"{IN_BVI}",C1,D1\n"1, Cut'
