@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bankfolio.linkage.networks import group_customers
 from bankfolio.linkage.residents import find_residents
+from bankfolio.operators.blocks import block_count, block_of, every_block, join_blocks
 from bankfolio.operators.customers import keyed_addresses
 from bankfolio.operators.similarity import one_edit_pairs
 from bankfolio.operators.skew import with_group_totals
@@ -32,13 +33,41 @@ def _similar_names(first_bearers: DataFrame) -> DataFrame:
     return pairs.toDF("addressKey", "nameA", "nameB")
 
 
-def _with_customers(name_pairs: DataFrame, residents: DataFrame) -> DataFrame:
-    """Add `customerIdA` and `customerIdB`, the residents who bear the two names."""
+def _for_side(residents: DataFrame, side: str, *columns: str) -> DataFrame:
+    own = [F.col(column).alias(column + side) for column in ("name", *columns)]
+    return residents.select("addressKey", *own)
+
+
+def _with_both(name_pairs: DataFrame, first_bearers: DataFrame, column: str) -> DataFrame:
+    """Add a column of the first bearers of the two names, with A and B appended."""
     for side in "AB":
-        renamed = {column: column + side for column in ("name", "customerId")}
-        bearers = residents.select(*_DOORPLATE, "customerId").withColumnsRenamed(renamed)
-        name_pairs = name_pairs.join(bearers, ["addressKey", renamed["name"]])
-    return name_pairs.filter(F.col("customerIdA") != F.col("customerIdB"))
+        bearers = _for_side(first_bearers, side, column)
+        name_pairs = name_pairs.join(bearers, ["addressKey", f"name{side}"])
+    return name_pairs
+
+
+def _bearer_pairs(name_pairs: DataFrame, residents: DataFrame) -> DataFrame:
+    """Add `customerIdA` and `customerIdB`: each pair of residents who bear the two names, once.
+
+    The bearers of a name are hashed into blocks, and it is pairs of blocks that go to tasks.
+    """
+    blocks = block_count("bearers")
+    residents = residents.withColumns({"blocks": blocks, "block": block_of("customerId", blocks)})
+    one, other, two_names = F.col("blockA"), F.col("blockB"), F.col("nameA") != F.col("nameB")
+    # Choosing the order of two blocks by parity gives every block an equal share of the pairs.
+    in_order = (one == other) | ((one < other) == ((one + other) % 2 == 0))
+    with_first = (
+        _with_both(name_pairs, _first_bearers(residents), "blocks")
+        .withColumn("blockA", every_block(F.col("blocksA")))
+        .join(_for_side(residents, "A", "block", "customerId"), ["addressKey", "nameA", "blockA"])
+        .withColumn("blockB", every_block(F.col("blocksB")))
+        .filter(two_names | in_order)
+    )
+    seconds = _for_side(residents, "B", "block", "customerId")
+    first, second = F.col("customerIdA"), F.col("customerIdB")
+    return join_blocks(with_first, seconds, ["addressKey", "nameB", "blockB"]).filter(
+        F.when(two_names | (one != other), first != second).otherwise(first < second)
+    )
 
 
 def duplicate_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +83,7 @@ def duplicate_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = ("customerIdA", "customerIdB")
     # Two customers whose names match do so at every address they share.
     return (
-        _with_customers(name_pairs, residents)
+        _bearer_pairs(name_pairs, residents)
         .groupBy(F.least(*ids).alias(ids[0]), F.greatest(*ids).alias(ids[1]))
         .agg(
             F.min("distance").alias("distance"),
@@ -73,7 +102,7 @@ def resolve_customer_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     residents = _residents(bank)
     first_bearers = _first_bearers(residents)
     same_name = residents.select("customerId", "firstId").filter("customerId != firstId")
-    similar_name = _with_customers(_similar_names(first_bearers), first_bearers)
+    similar_name = _with_both(_similar_names(first_bearers), first_bearers, "customerId")
     edges = same_name.union(similar_name.select("customerIdA", "customerIdB"))
     return group_customers(bank, edges.toDF("node", "neighbour")).select(
         "customerId",

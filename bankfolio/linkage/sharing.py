@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankfolio.linkage.ties import shared_ties
+from bankfolio.operators.blocks import block_count, block_of, every_block, join_blocks
 from bankfolio.operators.customers import customer_flags, keyed_addresses, of_customers
 from bankfolio.operators.ordering import most_frequent
 from bankfolio.operators.skew import find_hot_keys, lookup_join, with_group_totals
@@ -35,36 +36,58 @@ def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_account_set(holdings: DataFrame, holder: str, name: str) -> DataFrame:
-    """(`holder`, `accountId`, `name`), where `name` fingerprints the holder's set of accounts."""
+    """Add a fingerprint `name` of each holder's set of accounts, and the `largest` of them."""
     halves = {f"half{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "accountId")) for seed in (0, 1)}
-    marked = with_group_totals(holdings.select(holder, "accountId"), [holder], halves)
-    return materialize(marked.select(holder, "accountId", F.struct(*halves).alias(name)))
+    totals = {**halves, "largest": F.max(F.struct("flaggedHolders", "accountId"))}
+    own = holdings.select(holder, "accountId", "flaggedHolders")
+    marked = with_group_totals(own, [holder], totals)
+    largest = F.col("largest.accountId").alias("largest")
+    return materialize(marked.select(*own.columns, F.struct(*halves).alias(name), largest))
+
+
+def _meetings(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """The sets of accounts that meet on another account than our largest, paired in blocks."""
+    blocks = block_count("flaggedHolders")
+    asking = ours.filter(F.col("accountId") != F.col("largest")).select(
+        "ourSet", "largest", "accountId", every_block(blocks).alias("block")
+    )
+    blocked = theirs.withColumn("block", block_of("theirSet", blocks))
+    paired = join_blocks(asking, blocked, ["accountId", "block"])
+    return paired.select("ourSet", "largest", "theirSet", "count").distinct()
 
 
 def _add_partners_in_crowds(listed: DataFrame, exposed: DataFrame, flagged: DataFrame) -> DataFrame:
     """Add the `partners` on crowded accounts to those `listed`, counting none of them twice.
 
-    Holders of the same crowded accounts are interchangeable here. It is the distinct sets of
-    accounts that meet, each weighted by its number of partners, and never the holders themselves.
+    The partners on a customer's largest account are taken as a number, so no pair goes through it.
+    On the other accounts it is the distinct sets of accounts that meet, each weighted by its number
+    of partners, and never the holders themselves.
     """
     ours = _with_account_set(exposed, "customerId", "ourSet")
     theirs = _with_account_set(flagged, "partnerId", "theirSet")
-    our_holders, their_holders = (side.drop("accountId").distinct() for side in (ours, theirs))
-    meetings = materialize(
-        ours.select("ourSet", "accountId")
-        .distinct()
-        .join(theirs.groupBy("theirSet", "accountId").count(), "accountId")
-        .drop("accountId")
-        .distinct()
+    our_sets = ours.drop("customerId").distinct()
+    their_sets = materialize(theirs.groupBy("theirSet", "accountId", "flaggedHolders").count())
+    holding = their_sets.select("theirSet", F.col("accountId").alias("largest"))
+    met = materialize(_meetings(our_sets, their_sets))
+    per_set = (
+        lookup_join(met, holding, holding.columns, "anti")
+        .select("ourSet", "count")
+        .union(our_sets.filter("accountId = largest").select("ourSet", "flaggedHolders"))
+        .groupBy("ourSet")
+        .agg(F.sum("count").alias("partners"))
     )
-    per_set = meetings.groupBy("ourSet").agg(F.sum("count").alias("partners"))
+    our_holders = ours.select("customerId", "ourSet", "largest").distinct()
+    their_holders = theirs.select("partnerId", "theirSet").distinct()
     in_crowds = lookup_join(our_holders, per_set, ["ourSet"]).select("customerId", "partners")
 
     listed = materialize(listed)
     placed = listed
     for holder, holders in (("customerId", our_holders), ("partnerId", their_holders)):
         placed = lookup_join(placed, holders, [holder], "left", find_hot_keys(listed, [holder]))
-    elsewhere = lookup_join(materialize(placed), meetings, ["ourSet", "theirSet"], "anti")
+    elsewhere = placed = materialize(placed)
+    for counted in (met.select("ourSet", "theirSet"), holding):
+        hot = find_hot_keys(placed, counted.columns)
+        elsewhere = lookup_join(elsewhere, counted, counted.columns, "anti", hot)
     return in_crowds.unionByName(elsewhere.select(*in_crowds.columns))
 
 
