@@ -2,8 +2,8 @@
 
 Well-formed addresses label their own words for free. Their fields are shuffled so that position
 teaches nothing, and naive Bayes learns each word's field from the word, its ending and its
-neighbours. These clues are hashed into a fixed number of slots, so the model is one aggregate
-whose size does not grow with the data, and applying it needs no shuffle.
+neighbours. These clues are hashed into a chosen number of slots, so the model is one aggregate of
+known size and applying it needs no shuffle. More slots suit a bank with more distinct roads.
 """
 
 import numpy as np
@@ -28,7 +28,7 @@ from bankfolio.sources.warehouse import Warehouse
 
 # A word's label is the position of its field; flats, postcodes and notes share the next one.
 _OTHER = len(TOKEN_POSITIONS)
-_SLOTS = 2**18
+SLOTS = 2**18
 _SMOOTHING = 0.01
 
 
@@ -41,15 +41,15 @@ def _word_forms(text: Column) -> Column:
     return _words(F.regexp_replace(F.upper(text), r"[0-9][^\s,]*", "9"))
 
 
-def _clue_slots(form: Column, place: Column) -> Column:
+def _clue_slots(form: Column, place: Column, slots: int) -> Column:
     """The slots of the clues about the word at `place` in the column `forms`."""
     before, after = F.get("forms", place - 1), F.get("forms", place + 1)
     clues = [[form], [F.right(form, F.lit(3))], [before, form], [form, after], [before], [after]]
     hashes = [F.hash(F.lit(kind), *parts) for kind, parts in enumerate(clues)]
-    return F.array(*[F.pmod(hashed, F.lit(_SLOTS)) for hashed in hashes])
+    return F.array(*[F.pmod(hashed, F.lit(slots)) for hashed in hashes])
 
 
-def fit_address_parser(addresses: DataFrame) -> DataFrame:
+def fit_address_parser(addresses: DataFrame, slots: int = SLOTS) -> DataFrame:
     """The `count` of each clue `slot` and `label` in the well-formed ones of the `addresses`."""
     address = F.col("address")
 
@@ -67,16 +67,17 @@ def fit_address_parser(addresses: DataFrame) -> DataFrame:
         .select(F.sort_array(F.transform(tokens, as_field)).alias("fields"))
         .select(F.flatten("fields.forms").alias("forms"), F.flatten(labels).alias("labels"))
         .select("*", F.posexplode_outer("forms").alias("place", "form"))
-        .withColumn("slot", F.explode(_clue_slots(F.col("form"), F.col("place"))))
+        .withColumn("slot", F.explode(_clue_slots(F.col("form"), F.col("place"), slots)))
         .groupBy("slot", F.get("labels", "place").alias("label"))
         .count()
+        .withColumn("slots", F.lit(slots))
     )
 
 
-def _weights(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The log-likelihood of each slot per label, and the labels' log prior: 5 MB at any scale."""
+def _weights(model: DataFrame, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The log-likelihood of each slot per label, and the labels' log prior: 20 bytes a slot."""
     stored = model.toArrow()
-    counts = np.full((_SLOTS, _OTHER + 1), _SMOOTHING)
+    counts = np.full((slots, _OTHER + 1), _SMOOTHING)
     counts[stored["slot"].to_numpy(), stored["label"].to_numpy()] += stored["count"].to_numpy()
     totals = counts.sum(axis=0)
     likelihoods = np.log(counts / totals)
@@ -87,7 +88,8 @@ def _weights(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def with_learned_fields(addresses: DataFrame, model: DataFrame) -> DataFrame:
     """Add the `number`, `road`, `city` and `country` that the model finds in the `address`."""
-    weights = addresses.sparkSession.sparkContext.broadcast(_weights(model))
+    slot_count = model.agg(F.max("slots")).first()[0] or 1
+    weights = addresses.sparkSession.sparkContext.broadcast(_weights(model, slot_count))
 
     @F.arrow_udf("array<bigint>")
     def most_likely_labels(texts: pa.Array) -> pa.Array:
@@ -105,21 +107,26 @@ def with_learned_fields(addresses: DataFrame, model: DataFrame) -> DataFrame:
     fields = {name: field_text(label) for name, label in TOKEN_POSITIONS.items()}
     fields["number"] = first_number(fields["number"])
     text = F.col("address")
+    clues = F.transform("forms", lambda form, place: _clue_slots(form, place, slot_count))
     return (
         addresses.withColumns({"words": _words(text), "forms": _word_forms(text)})
-        .withColumn("labels", most_likely_labels(F.transform("forms", _clue_slots)))
+        .withColumn("labels", most_likely_labels(clues))
         .withColumns(fields)
         .select(*addresses.columns, *fields)
     )
 
 
 def learn_address_parser(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, refit: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    refit: bool = True,
+    slots: int = SLOTS,
 ) -> DataFrame:
     """Parse every address with a model that needs neither commas nor a fixed order of fields."""
     addresses = spread(Warehouse(spark, data_dir).addresses)
     path = store_path(spark, store_dir, "address_parser_model")
     if refit:
-        write_parquet(fit_address_parser(addresses), path)
-    model = read_parquet(spark, path, StructType.fromDDL("slot int, label int, count bigint"))
-    return with_learned_fields(addresses, model)
+        write_parquet(fit_address_parser(addresses, slots), path)
+    layout = StructType.fromDDL("slot int, label int, count bigint, slots int")
+    return with_learned_fields(addresses, read_parquet(spark, path, layout))

@@ -1,19 +1,18 @@
 """A model, learned from clerks' decisions, of whether two customer ids are the same person.
 
-Each customer is reduced to a profile of fixed size, so a pair costs the same however many
-addresses its customers have. Every feature is symmetric in the two profiles.
+A pair is judged by the two closest of all their names, and by whether any of all their addresses
+agree. Every feature is symmetric in the two customers.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankfolio.functions.text import folded, null_if_empty, similarity
 from bankfolio.learning.scorecard import Scorecard
-from bankfolio.operators.customers import of_customers, usual_names
+from bankfolio.operators.blocks import block_count, block_of, every_block, join_blocks
+from bankfolio.operators.customers import of_customers
 from bankfolio.operators.records import with_leniently_parsed_address
+from bankfolio.operators.skew import with_group_totals
 from bankfolio.sources.scratch import materialize, store_path
 from bankfolio.sources.warehouse import Warehouse
 
@@ -23,46 +22,50 @@ _AGREEMENTS = {
     "sameNumberAndCity": ("number", "city"),
     "sameCity": ("city",),
 }
-# Each way is summarised as a Bloom filter of this many 64-bit words.
-_FILTER_WORDS = 8
+_IDS = ["customerIdA", "customerIdB"]
 
 
-def _bloom_filter(fields: tuple[str, ...]) -> Column:
-    """Aggregate: an array of words with one bit set for each address that has all the fields."""
-    hashed = F.xxhash64(*[F.upper(field) for field in fields])
-    place = F.when(F.concat(*fields).isNotNull(), F.pmod(hashed, F.lit(64 * _FILTER_WORDS)))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
-    word = F.shiftright(place, 6)
-    return F.array(*[F.bit_or(F.when(word == at, bit).otherwise(0)) for at in range(_FILTER_WORDS)])
+def _in_blocks(rows: DataFrame, value: Column) -> DataFrame:
+    """Each customer's distinct values, with their number of `blocks` and each one's `block`."""
+    values = rows.select("customerId", value.alias("value")).distinct()
+    counted = with_group_totals(values, ["customerId"], {"count": F.count("*")})
+    blocks = block_count("count")
+    block = block_of("value", blocks).alias("block")
+    return materialize(counted.select("customerId", "value", block, blocks.alias("blocks")))
 
 
-def _profiles(customers: DataFrame, addresses: DataFrame) -> DataFrame:
-    names = usual_names(customers).withColumns(
-        {part: null_if_empty(folded(F.col(part))) for part in ("forename", "surname")}
-    )
-    places = (
-        with_leniently_parsed_address(addresses)
-        .groupBy("customerId")
-        .agg(*[_bloom_filter(fields).alias(name) for name, fields in _AGREEMENTS.items()])
-    )
-    return names.join(places, "customerId", "full").select("customerId", F.struct("*").alias("own"))
+def _names(customers: DataFrame) -> DataFrame:
+    parts = [null_if_empty(folded(F.col(part))).alias(part) for part in ("forename", "surname")]
+    return _in_blocks(customers, F.struct(*parts))
 
 
-def _features() -> dict[str, Column]:
-    """Comparisons of the profiles `a` and `b`."""
+def _places(addresses: DataFrame) -> DataFrame:
+    """For each way to agree, the hash of its fields; null where an address lacks one of them."""
 
-    def alike(part: str, other_part: str) -> Column:
-        return F.coalesce(similarity(F.col(f"a.{part}"), F.col(f"b.{other_part}")), F.lit(0.0))
+    def place(name: str, fields: tuple[str, ...]) -> Column:
+        hashed = F.when(F.concat(*fields).isNotNull(), F.xxhash64(*map(F.upper, fields)))
+        return F.struct(F.lit(name).alias("agreement"), hashed.alias("hash"))
+
+    places = F.array(*[place(name, fields) for name, fields in _AGREEMENTS.items()])
+    return _in_blocks(with_leniently_parsed_address(addresses), F.explode(places))
 
-    def overlap(name: str) -> Column:
-        ours, theirs = F.col(f"a.{name}"), F.col(f"b.{name}")
-        return reduce(or_, [ours[at].bitwiseAND(theirs[at]) != 0 for at in range(_FILTER_WORDS)])
 
-    def either_lacks(field: str) -> Column:
-        return F.col(f"a.{field}").isNull() | F.col(f"b.{field}").isNull()
+def _with_block_counts(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """The pairs of which both customers have values, with `blocksA` and `blocksB`."""
+    counts = materialize(values.select("customerId", "blocks").distinct())
+    for side in "AB":
+        pairs = pairs.join(counts.toDF(f"customerId{side}", f"blocks{side}"), f"customerId{side}")
+    return pairs
+
+
+def _name_features() -> dict[str, Column]:
+    """Comparisons of the names `A` and `B`."""
+
+    def alike(part: str, other_part: str) -> Column:
+        return F.coalesce(similarity(F.col(f"A.{part}"), F.col(f"B.{other_part}")), F.lit(0.0))
 
     forenames, surnames = alike("forename", "forename"), alike("surname", "surname")
-    first, second = F.col("a.forename"), F.col("b.forename")
+    first, second = F.col("A.forename"), F.col("B.forename")
     shortened = (first != second) & (first.startswith(second) | second.startswith(first))
     return {
         "forenames": forenames,
@@ -71,27 +74,60 @@ def _features() -> dict[str, Column]:
         "equalNames": F.least(forenames, surnames) == 1,
         "swappedNames": F.least(alike("forename", "surname"), alike("surname", "forename")),
         "shortenedForename": shortened,
-        "nameMissing": either_lacks("forename") | either_lacks("surname"),
-        "addressMissing": either_lacks("sameCity"),
-        **{name: overlap(name) for name in _AGREEMENTS},
+        "namesKnown": F.concat(first, second, "A.surname", "B.surname").isNotNull(),
     }
 
 
+def _closest_names(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    named = _with_block_counts(pairs, names)
+    for side in "AB":
+        own = names.drop("blocks").toDF(f"customerId{side}", side, "block")
+        blocked = named.withColumn("block", every_block(F.col(f"blocks{side}")))
+        named = join_blocks(blocked, own, [f"customerId{side}", "block"])
+    features = _name_features()
+    closeness = F.greatest(F.col("forenames") + F.col("surnames"), 2 * F.col("swappedNames"))
+    closest = F.max(F.struct(closeness, *features)).alias("closest")
+    best = named.withColumns(features).groupBy(*_IDS).agg(closest)
+    return best.select(*_IDS, *[f"closest.{name}" for name in features])
+
+
+def _agreeing_places(pairs: DataFrame, places: DataFrame) -> DataFrame:
+    """The places of the customer with fewer of them are looked up among the other's."""
+    sides = [F.struct(f"blocks{side}", f"customerId{side}") for side in "AB"]
+    sides = [side.cast("struct<blocks: bigint, id: string>") for side in sides]
+    fewer, more = F.least(*sides), F.greatest(*sides)
+    asking = _with_block_counts(pairs, places).select(
+        *_IDS,
+        fewer["id"].alias("customerId"),
+        more["id"].alias("otherId"),
+        every_block(fewer["blocks"]).alias("block"),
+    )
+    known = places.select("customerId", "value", F.col("value.hash").isNotNull())
+    agreed = [F.col("shared") & (F.col("value.agreement") == name) for name in _AGREEMENTS]
+    return (
+        join_blocks(asking, places, ["customerId", "block"])
+        .join(known.toDF("otherId", "value", "shared"), ["otherId", "value"], "left")
+        .groupBy(*_IDS)
+        .agg(F.lit(True), *map(F.bool_or, agreed))
+        .toDF(*_IDS, "addressesKnown", *_AGREEMENTS)
+    )
+
+
+def _feature_names() -> list[str]:
+    return [*_name_features(), "addressesKnown", *_AGREEMENTS]
+
+
 def pair_features(pairs: DataFrame, customers: DataFrame, addresses: DataFrame) -> DataFrame:
     """Add the model's features to rows with a `customerIdA` and a `customerIdB`."""
-    compared = pairs.select(F.explode(F.array("customerIdA", "customerIdB")).alias("customerId"))
-    profiles = materialize(
-        _profiles(of_customers(customers, compared), of_customers(addresses, compared))
-    )
+    distinct = materialize(pairs.select(*_IDS).distinct())
+    compared = distinct.select(F.explode(F.array(*_IDS)).alias("customerId"))
+    names = _closest_names(distinct, _names(of_customers(customers, compared)))
+    places = _agreeing_places(distinct, _places(of_customers(addresses, compared)))
     numbers = [
-        F.coalesce(value.cast("double"), F.lit(0.0)).alias(name)
-        for name, value in _features().items()
+        F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name) for name in _feature_names()
     ]
-    return (
-        pairs.join(profiles.toDF("customerIdA", "a"), "customerIdA", "left")
-        .join(profiles.toDF("customerIdB", "b"), "customerIdB", "left")
-        .select(*pairs.columns, *numbers)
-    )
+    joined = pairs.join(names, _IDS, "left").join(places, _IDS, "left")
+    return joined.select(*pairs.columns, *numbers)
 
 
 def learn_customer_match(
@@ -103,7 +139,7 @@ def learn_customer_match(
     path = store_path(spark, store_dir, "customer_match_model.json")
     if refit:
         examples = pairs.filter(~F.col("heldOut"))
-        Scorecard.fit(examples, list(_features()), "samePerson").save(spark, path)
+        Scorecard.fit(examples, _feature_names(), "samePerson").save(spark, path)
     probability = Scorecard.load(spark, path).probability()
     return (
         pairs.filter("heldOut")

@@ -15,8 +15,7 @@ from bankfolio.sources.warehouse import Warehouse
 
 MEASURES = ("accountRows", "addressRows", "totalBalance")
 
-# Width of a grid cell, in standard deviations.
-_CELL_WIDTH = 0.05
+CELL_WIDTH = 0.05
 _RESTARTS = 3
 
 
@@ -28,7 +27,10 @@ def _scaled(means: list[float], deviations: list[float]) -> list[Column]:
 
 
 def _cluster(cells: DataFrame, segments: int) -> list[list[float]]:
-    """The best centres of several k-means runs over weighted points."""
+    """The best centres of several k-means runs over weighted points; a few points are their own."""
+    few = cells.select("features").take(segments + 1)
+    if len(few) <= segments:
+        return sorted(cell.features.toArray().tolist() for cell in few)
     runs = [
         KMeans(k=segments, seed=seed, weightCol="customers", maxIter=50, tol=0.005).fit(cells)
         for seed in range(_RESTARTS)
@@ -46,11 +48,14 @@ class Segmentation:
     centres: list[list[float]]
 
     @classmethod
-    def fit(cls, customers: DataFrame, segments: int) -> "Segmentation":
+    def fit(
+        cls, customers: DataFrame, segments: int, cell_width: float = CELL_WIDTH
+    ) -> "Segmentation":
         """Cluster rows that have the `MEASURES`.
 
-        All customers are first summed into the cells of a fine grid. K-means then iterates over
-        the weighted cells, which are a few thousand however many customers there are.
+        All customers are first summed into the cells of a grid, `cell_width` standard deviations
+        wide. K-means then iterates over the weighted cells, whose number depends on that width and
+        hardly on the number of customers.
         """
         logs = [signed_log(F.col(measure)) for measure in MEASURES]
         count, means, deviations = customers.agg(
@@ -62,7 +67,7 @@ class Segmentation:
         point = _scaled(means, deviations)
         centre_of_mass = array_to_vector(F.array(*map(F.avg, point)))
         cells = (
-            customers.groupBy(F.array(*[F.floor(axis / _CELL_WIDTH) for axis in point]).alias("at"))
+            customers.groupBy(F.array(*[F.floor(axis / cell_width) for axis in point]).alias("at"))
             .agg(centre_of_mass.alias("features"), F.count("*").alias("customers"))
             .orderBy("at")
         )
@@ -94,6 +99,7 @@ def customer_segments(
     store_dir: str | None = None,
     refit: bool = True,
     segments: int = 6,
+    cell_width: float = CELL_WIDTH,
 ) -> DataFrame:
     """Assign every customer to a peer group, so that analysts compare like with like.
 
@@ -105,5 +111,5 @@ def customer_segments(
     path = store_path(spark, store_dir, "segmentation.json")
     if refit:
         customers = materialize(customers)
-        Segmentation.fit(customers, segments).save(spark, path)
+        Segmentation.fit(customers, segments, cell_width).save(spark, path)
     return customers.withColumn("segment", Segmentation.load(spark, path).segment())

@@ -15,14 +15,15 @@ from bankfolio.learning.address_parser import (
     learn_address_parser,
     with_learned_fields,
 )
-from bankfolio.learning.customer_match import learn_customer_match
+from bankfolio.learning.customer_match import learn_customer_match, pair_features
 from bankfolio.learning.review_risk import learn_review_risk
 from bankfolio.learning.segments import MEASURES, customer_segments
 from bankfolio.operators.countries import located_addresses
+from bankfolio.schemas import CUSTOMER, RAW_ADDRESS
 from bankfolio.sources.warehouse import Warehouse
 from bankfolio.sql_specs import with_definitions
 from tests.comparison import assert_matches_sql
-from tests.tables import frame, rows_of
+from tests.tables import frame, rows_of, write_tables
 
 # Per model, the columns that do not depend on what it has learned.
 FIXED_COLUMNS = {
@@ -95,6 +96,34 @@ def test_customer_match_is_accurate_symmetric_and_blind(spark, medium_bank, tmp_
     assert rows_of(learn_customer_match(spark, changed), *columns) == decisions
 
 
+def test_every_name_and_address_of_a_customer_counts_exactly(spark):
+    names = [("A", "Ann", "Lee")] * 2 + [("A", f"Other{at}", "Name") for at in range(40)]
+    names += [("A", "Zoe", "Kay"), ("B", "Zoe", "Kay"), ("C", "Cy", None)]
+    homes = [("D", one, f"{at}, Road {one}, Town {one}, Land") for one in "AB" for at in range(60)]
+    homes.append(("D", "C", "59, ROAD A, Elsewhere, Land"))
+    pairs = [("A", "B"), ("A", "C"), ("A", "unknown"), ("C", "A")]
+    features = pair_features(
+        frame(spark, pairs, "customerIdA string, customerIdB string"),
+        frame(spark, names, CUSTOMER),
+        frame(spark, homes, RAW_ADDRESS),
+    )
+    columns = ("customerIdA", "customerIdB", "equalNames", "sameHouse", "sameCity", "namesKnown")
+    expected = [(1, 0, 0, 1), (0, 1, 0, 0), (0, 0, 0, 0), (0, 1, 0, 0)]
+    assert rows_of(features, *columns) == [(*pair, *own) for pair, own in zip(pairs, expected)]
+
+
+@pytest.mark.parametrize("customers, with_money", [(1, 0), (60, 0), (60, 20)])
+def test_one_or_two_distinct_points_are_their_own_segments(spark, tmp_path, customers, with_money):
+    bank = write_tables(
+        tmp_path,
+        raw_customers=[(f"C{at:02}", "Ann", "Lee") for at in range(customers)],
+        raw_accounts=[(f"C{at:02}", "A", "5") for at in range(with_money)],
+    )
+    assert rows_of(customer_segments(spark, bank), "customerId", "segment") == [
+        (f"C{at:02}", int(at < with_money)) for at in range(customers)
+    ]
+
+
 def test_address_country_is_accurate_and_ignores_the_stated_country(spark, medium_bank):
     result = learn_address_country(spark, medium_bank).toPandas()
     held_out = result.dropna(subset="statedCountry")
