@@ -64,7 +64,8 @@ class CharCNN:
         patches = weights["embedding"].take(spans, axis=0).reshape(-1, len(weights["filters"]))
         maps = np.maximum(patches @ weights["filters"] + weights["filter_bias"], 0)
         maps = maps.reshape(*spans.shape[:2], len(weights["filter_bias"]))
-        pooled = np.hstack([pool(maps[:, zone], 1) for zone in _ZONES for pool in (np.max, np.mean)])
+        zones = [maps[:, zone] for zone in _ZONES]
+        pooled = np.hstack([pool(zone, axis=1) for zone in zones for pool in (np.max, np.mean)])
         hidden = np.maximum(pooled @ weights["hidden"] + weights["hidden_bias"], 0)
         return spans, patches, maps, pooled, hidden, hidden @ weights["output"] + weights["offset"]
 

@@ -125,11 +125,10 @@ def screen(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(`digest`, `text`) for the rows of `docs` whose id is in `wanted` (`doc_id`, `digest`)."""
-    # Inside a struct a null id equals itself.
-    holder = F.struct("doc_id").alias("holder")
-    texts = docs.select(holder, text_of().cast("binary").alias("text"))
-    return texts.join(broadcast_if_few(wanted.select(holder, "digest")), "holder").drop("holder")
+    """(`digest`, `text`) for the rows of `docs` that `wanted` names by `doc_id` and `digest`."""
+    keys = broadcast_if_few(wanted.select(F.struct("doc_id", "digest").alias("key")))
+    texts = docs.select(document_key(), text_of().cast("binary").alias("text"))
+    return texts.join(keys, "key", "semi").select("key.digest", "text")
 
 
 def _known_groups(batch: DataFrame, groups: DataFrame, snapshot: Snapshot) -> DataFrame:

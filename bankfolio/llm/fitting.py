@@ -80,7 +80,7 @@ class Temperature:
     def fit(cls, logits: np.ndarray, classes: np.ndarray, steps: int = 300) -> "Temperature":
         """Maximise the likelihood of held-out examples.
 
-        Targets are smoothed by one example, so that a perfect separation still gives a finite scale.
+        Targets are smoothed by one example, so that a perfect separation gives a finite scale.
         """
         count, width = logits.shape
         targets = (count * np.eye(width)[classes] + 1 / width) / (count + 1)

@@ -38,7 +38,8 @@ _CONCEALED = re.compile(
 
 def _cues(tag: str, attributes: str) -> set[str]:
     """What an element says about its purpose: its tag, and the words of its names."""
-    names = " ".join(_NAMING.findall(attributes))
+    # Names on the whole page, such as "has-sidebar", say nothing about any one block.
+    names = "" if tag in ("html", "body") else " ".join(_NAMING.findall(attributes))
     cues = {f"<{tag}>", *(part.lower().removesuffix("s") for part in _NAME_PART.findall(names))}
     return cues | {"hidden"} if _CONCEALED.search(attributes) else cues
 

@@ -193,8 +193,9 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     buckets = materialize(_shared_buckets(nodes, similarity))
     candidates = materialize(_candidates(docs, nodes, buckets))
     ranked = buckets.join(candidates.select("node", "rank"), "node")
+    hub = {"hub": F.max("rank")}
     spokes = materialize(
-        with_group_totals(ranked, ["bucket"], {"hub": F.max("rank")}, uneven_keys(buckets, "bucket"))
+        with_group_totals(ranked, ["bucket"], hub, uneven_keys(buckets, "bucket"))
         .select("bucket", "node", F.col("hub.node").alias("neighbour"))
         .filter(F.col("node") != F.col("neighbour"))
     )
@@ -211,8 +212,13 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     grouped = nodes.join(components, "node", "left").select(
         "digest", "doc_id", F.coalesce("component", "node").alias("component")
     )
-    smallest, hot = {"component_id": F.min("doc_id")}, uneven_keys(components, "component")
-    names = with_group_totals(grouped, ["component"], smallest, hot).select("digest", *smallest)
+    first = {"first": F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest"))}
+    names = with_group_totals(grouped, ["component"], first, uneven_keys(components, "component"))
+    names = names.select(
+        "digest",
+        F.col("first.doc_id").alias("component_id"),
+        (F.col("first.digest") == F.col("digest")).alias("first_text"),
+    )
 
     members = sketched.select("key.*", F.col("size").alias("n_shingles"))
     component_id = F.coalesce("component_id", "doc_id")
@@ -223,10 +229,13 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, `component_id`, and `kept` if the two ids agree."""
-    return _verdicts(docs, similarity).drop("digest")
+    return _verdicts(docs, similarity).drop("digest", "first_text")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of `docs`, with all its columns, for each component: that of the smallest id."""
-    key = F.struct("doc_id", "digest").alias("key")
-    return kept_documents(docs, _verdicts(docs, similarity).select(key, "kept"))
+    """One row of `docs`, with all its columns, for each component.
+
+    It is that of the smallest id, and among several with that id that of the smallest digest.
+    """
+    key, kept = F.struct("doc_id", "digest"), F.col("kept") & F.col("first_text")
+    return kept_documents(docs, _verdicts(docs, similarity).select(key, kept).toDF("key", "kept"))

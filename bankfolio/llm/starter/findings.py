@@ -38,7 +38,7 @@ def _leak(prose: Prose) -> tuple[str, str]:
         [
             prose.characters(_BASE62 + "!#$%*", 8, 24),
             prose.characters(_BASE62, 10, 24),
-            prose.words(2, 3).title().replace(" ", "") + prose.characters(string.digits, 3, 5) + "!",
+            prose.words(2, 3).title().replace(" ", "") + f"{prose.randint(100, 99_999)}!",
         ]
     )
     value = prose.choice((key, password, hexadecimal, hexadecimal.upper()))
@@ -70,7 +70,7 @@ def _look_alike(prose: Prose) -> str:
             f"postgres://user:{prose.choice(('password', *_PLACEHOLDERS))}@localhost/app",
             f"https://example.com/{number}/{words.replace(' ', prose.choice('-/_'))}",
             words.title().replace(" ", "") + number,
-            prose.choice((str, str.upper))(words.replace(" ", prose.choice(("_", "-", ""))) + number),
+            prose.choice((words, words.upper())).replace(" ", prose.choice(("_", ""))) + number,
             f"{prose.invented_word()}-{number}-linux-x86_64-2021-03-{number}",
             f"data:image/png;base64,{prose.characters(_BASE64, 40, 90)}",
             f'integrity="sha384-{prose.characters(_BASE64, 40)}"',

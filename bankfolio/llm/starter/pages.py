@@ -53,7 +53,8 @@ class _PageWriter:
     def __init__(self, prose: Prose):
         self.prose, self.main = prose, []
         self.semantic = prose.choice((0.0, 0.5, 1.0))
-        self.nameless = prose.chance(0.15)
+        self.nameless = prose.chance(0.2)
+        self.paragraph_tag = "p" if prose.chance(0.85) else "div"
 
     def box(self, names: list[str], content: str) -> str:
         prose = self.prose
@@ -93,7 +94,7 @@ class _PageWriter:
         author = self.prose.choice(("", "<h4>{}</h4>", '<a href="/">{}</a>')).format(self.label())
         return self.marked(("article", "li", "div"), ["comment", "reply", "item"], author + said)
 
-    def part(self, kind: str) -> str:
+    def part(self, kind: str, unnamed: float) -> str:
         prose = self.prose
         level = prose.randint(1, 4)
         heading = f"<h{level}>{self.label()}</h{level}>" if prose.chance(0.5) else ""
@@ -106,13 +107,17 @@ class _PageWriter:
         elif kind in ("notice", "advert"):
             content = self.remark() + prose.choice(("", "", "<button>OK</button>"))
         else:
-            pieces = prose.sample([self.links(6), self.remark(), self.remark()], prose.randint(1, 2))
-            content = heading + "".join(pieces)
+            pieces = [self.links(6), self.remark(), self.remark()]
+            content = heading + "".join(prose.sample(pieces, prose.randint(1, 2)))
+        if prose.chance(unnamed):
+            return f"<div>{content}</div>"
         elements, names = _PARTS[kind]
         return self.marked(elements, names.split(), self.wrapped(content))
 
-    def parts(self, **chances: float) -> str:
-        return "".join(self.part(kind) for kind, p in chances.items() if self.prose.chance(p))
+    def parts(self, unnamed: float = 0.15, **chances: float) -> str:
+        """Each kind of part by its chance. The share `unnamed` stands for unknown names."""
+        kinds = [kind for kind, chance in chances.items() if self.prose.chance(chance)]
+        return "".join(self.part(kind, unnamed) for kind in kinds)
 
     def main_block(self, tag: str, text: str) -> str:
         self.main.append(text)
@@ -128,7 +133,7 @@ class _PageWriter:
             odd = (self.label(), prose.words(1, 3), prose.words(2, 60).replace(" ", " | "))
             is_odd = prose.chance(0.03 if self.nameless else 0.25)
             text = prose.choice(odd) if is_odd else prose.sentences(prose.choice((2, 6, 6, 20)))
-            return self.main_block("p" if prose.chance(0.9) else "div", text)
+            return self.main_block(self.paragraph_tag if prose.chance(0.95) else "div", text)
         outer, tag, most = prose.choice(
             [("{}", tag, 1) for tag in ("h2", "h2", "h3", "h4", "pre", "blockquote")]
             + [("<ul>{}</ul>", "li", 4), ("<ol>{}</ol>", "li", 4), ("<dl>{}</dl>", "dd", 2)]
@@ -144,14 +149,16 @@ class _PageWriter:
             title = self.main_block(prose.choice(("h1", "h1", "h2")), prose.words(1, 12))
         inserts = 0.0 if self.nameless else 0.04
         body = "".join(
-            self.passage() + self.parts(advert=inserts, sidebar=inserts / 2, form=inserts / 3)
+            self.passage() + self.parts(0, advert=inserts, sidebar=inserts / 2, form=inserts / 3)
             for _ in range(prose.randint(1, prose.choice((2, 6, 10, 20))))
         )
         body = self.box(_ARTICLE_NAMES, body) if prose.chance(0.3) else self.wrapped(body, 0.15)
         if self.nameless or prose.chance(0.12):
             return prose.choice(("{}", "<div>{}</div>", "<div>{}</div>")).format(title + body)
+        if prose.chance(0.1):
+            return title + self.marked(_ARTICLE_ELEMENTS, _ARTICLE_NAMES, body)
         title = f"<header>{title}</header>" if prose.chance(0.15) else title
-        ending = self.parts(notice=0.06, menu=0.06, footer=0.08, comments=0.1)
+        ending = self.parts(0, notice=0.06, menu=0.06, footer=0.08, comments=0.1)
         return self.marked(_ARTICLE_ELEMENTS, _ARTICLE_NAMES, title + body + ending)
 
     def page(self) -> str:
@@ -168,7 +175,7 @@ class _PageWriter:
             + self.wrapped((in_table if prose.chance(0.08) else "{}{}{}").format(*columns))
             + self.parts(footer=0.85, notice=0.15)
         )
-        return (f"<html><body>{self.wrapped(body)}</body></html>") if prose.chance(0.9) else body
+        return f"<html><body>{self.wrapped(body)}</body></html>" if prose.chance(0.9) else body
 
 
 def labelled_pages(count: int = 2000, seed: int = 0) -> list[tuple[str, list[str]]]:

@@ -14,7 +14,8 @@ bucket shard position part _text _salt odd.name""".split()
 
 def words(count: int, seed: int) -> list[str]:
     choose = random.Random(seed)
-    return ["".join(choose.choices("abcdeghiklmnoprstué", k=choose.randint(2, 9))) for _ in range(count)]
+    lengths = (choose.randint(2, 9) for _ in range(count))
+    return ["".join(choose.choices("abcdeghiklmnoprstué", k=length)) for length in lengths]
 
 
 def prose(count: int, seed: int) -> str:

@@ -16,7 +16,8 @@ from tests.tables import rows_of
 
 PIECES = [
     *"aaeeST.,.,''!?-0123   \n\t\r\x00\x1c\x85\u00a0\u2003\u200b\u0301\u0345éÉßÿΣİǅ²Ⅷ😀日ᄀ\u1161",
-    *("the", "ing", " And", "'s", "'LL", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"),
+    *("the", "ing", " And", "'s", "'LL", "</w>"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
     *("ha" * 9, "o" * 13, "!" * 7),
 ]
 
@@ -47,7 +48,8 @@ def test_random_texts_match_the_library(path):
     encoder, decoder = bpe.load_tokenizer(path)
     for some in (texts, [""], [" ", ""]):
         tokens = encoder(pa.array(some))
-        assert list(zip(tokens.to_pylist(), decoder(tokens).to_pylist())) == by_the_library(path, some)
+        ours = zip(tokens.to_pylist(), decoder(tokens).to_pylist())
+        assert list(ours) == by_the_library(path, some)
 
 
 def test_odd_documents_match_the_library(spark, path):
@@ -61,7 +63,7 @@ def test_odd_documents_match_the_library(spark, path):
 
 
 def test_tokenizers_of_another_kind_are_refused(tmp_path):
-    spec = {"model": {"type": "Unigram"}, "pre_tokenizer": None, "decoder": None, "added_tokens": []}
+    spec = dict(model={"type": "Unigram"}, pre_tokenizer=None, decoder=None, added_tokens=[])
     (tmp_path / "other.json").write_text(json.dumps(spec))
     with pytest.raises(ValueError, match="byte-level"):
         bpe.load_tokenizer(str(tmp_path / "other.json"))

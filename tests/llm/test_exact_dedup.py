@@ -5,6 +5,7 @@ import hashlib
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from bankfolio.llm import exact_dedup, frames
 from bankfolio.llm.exact_dedup import drop_copies, find_copies, match_batch, write_snapshot
@@ -49,7 +50,10 @@ def test_dropping_leaves_one_whole_row_per_text_without_a_broadcast(spark, monke
 
 def test_a_batch_meets_several_snapshots_in_parcels(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exact_dedup, "DIGESTS_PER_TASK", 4)
-    older, newer, batch = ([(base + at, f"t{at * step}") for at in range(60)] for base, step in [(0, 2), (900, 3), (100, 1)])
+    older, newer, batch = (
+        [(first_id + at, f"t{at * step}") for at in range(60)]
+        for first_id, step in [(0, 2), (900, 3), (100, 1)]
+    )
     snapshots = [
         write_snapshot(documents(spark, rows), str(tmp_path / name))
         for name, rows in (("older", older), ("newer", newer))
@@ -60,8 +64,10 @@ def test_a_batch_meets_several_snapshots_in_parcels(spark, tmp_path, monkeypatch
         write_snapshot(documents(spark, batch), str(tmp_path / "older"))
 
 
-def test_an_equal_digest_is_not_enough_without_equal_bytes(spark, tmp_path):
-    write_snapshot(documents(spark, [(7, "indexed")]), str(tmp_path / "index"))
-    colliding = exact_dedup.read_snapshot(documents(spark, [(7, "other")]), str(tmp_path / "index"))
-    batch = [(1, "indexed")]
-    assert rows_of(match_batch(documents(spark, batch), [colliding])) == expected_verdicts(batch)
+def test_an_equal_digest_is_not_enough_without_equal_bytes(spark, tmp_path, monkeypatch):
+    colliding = F.struct("doc_id", F.lit(bytes(32)).alias("digest")).alias("key")
+    monkeypatch.setattr(exact_dedup, "document_key", lambda: colliding)
+    snapshot = write_snapshot(documents(spark, [(7, "indexed")]), str(tmp_path / "index"))
+    for text, keep_id in (("indexed", 7), ("another", 1)):
+        verdicts = match_batch(documents(spark, [(1, text)]), [snapshot])
+        assert rows_of(verdicts, "keep_id") == [(keep_id,)]

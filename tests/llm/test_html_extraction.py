@@ -26,7 +26,7 @@ MENU = "<ul><li><a href=/>Front page</a><li><a href=/s>Sport</a><li><a href=/w>W
 COMMENT = "<p>I crossed it this morning and it felt no different at all. What a waste of money.</p>"
 LAYOUTS = {
     "semantic": f"""<header><h1>The Daily Tide</h1><nav>{MENU}</nav></header><main><article>
-        <header>{TITLE}</header>{BODY}<aside><p>Read our guide to the old town.</p></aside></article>
+        <header>{TITLE}</header>{BODY}<aside><p>Read our guide to the town.</p></aside></article>
         <section id=comments><h2>2 comments</h2><article>{COMMENT}</article></section></main>
         <footer><p>Printed and published in the harbour district.</p></footer>""",
     "named boxes": f"""<div class="cookieBar">This site stores cookies on your device.</div>
@@ -41,14 +41,15 @@ LAYOUTS = {
 @pytest.mark.parametrize(
     "source, blocks",
     [
-        ("<p>un<b>bro</b>ken<br>line<p> a &amp;amp;\n&#x62;&nbsp;c ", ["unbroken line", "a &amp; b c"]),
+        ("<p>un<b>bro</b>ken<br>line<p>next", ["unbroken line", "next"]),
+        (" a &amp;amp;\n&#x62;&nbsp;c ", ["a &amp; b c"]),
         ('<script>"</p>"</SCRIPT >a<!-- <p>no --><style>p{}</style>b', ["ab"]),
         ('<div title="a > b" x=it\'s>1 < 2</div></span></div>after', ["1 < 2", "after"]),
         ("<head><title>no</title><body>yes<script>never closed", ["yes"]),
         ("a" + '<p x="' * 50_000, ["a"]),
         ("<div>" * 50_000 + "deep" + "</ul>" * 50_000, ["deep"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_untidy_markup_gives_the_visible_blocks(source, blocks):
     assert [block.text for block in parse_page(source).blocks] == blocks

@@ -59,13 +59,13 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     # The junk is made up by deliberately corrupting clean text.
     junk = [(100 + at, prose(90, 100 + at).replace(" ", "### ")) for at in range(30)]
     planted = [(200, clean[1][1]), (201, clean[2][1] + " and more"), (202, prose(90, 500))]
-    rows = clean + junk + planted + ODD_DOCUMENTS
+    rows = [*clean, *junk, *planted, (3, clean[3][1] + " under the same id"), *ODD_DOCUMENTS]
     labels = [(doc_id, int((doc_id, text) not in junk)) for doc_id, text in rows]
     folder = write_corpus(spark, tmp_path, labels=labels, benchmark=[(0, prose(12, 500))])
 
     docs = documents(spark, rows)
     columns, remaining = docs.columns, rows_of(docs, "doc_id")
-    removed = [range(100, 130), [1, 9001, 9006, None], [201], [202], []]
+    removed = [range(100, 130), [1, 9001, 9006, None], [3, 201], [202], []]
     for (name, stage), doc_ids in zip(corpus_pipeline.STAGES, removed, strict=True):
         assert docs.columns == columns
         docs = materialize(stage(spark, docs, folder))

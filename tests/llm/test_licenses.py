@@ -13,8 +13,9 @@ from tests.tables import rows_of
 def test_held_out_paragraphs_are_classified_with_honest_confidence():
     texts, families = zip(*labelled_paragraphs(2000, seed=1))
     found = license_model()(pa.array(texts))
-    assert np.mean([(own[0]["family"] if own else None) == f for own, f in zip(found, families)]) > 0.98
-    judged = [(one["probability"], one["family"] == f) for own, f in zip(found, families) for one in own]
+    pairs = list(zip(found, families))
+    assert np.mean([(own[0]["family"] if own else None) == true for own, true in pairs]) > 0.98
+    judged = [(one["probability"], one["family"] == true) for own, true in pairs for one in own]
     confidence, accuracy = np.mean(judged, axis=0)
     assert abs(confidence - accuracy) < 0.02
 
@@ -40,7 +41,8 @@ def test_statements_are_found_anywhere_but_mere_mentions_are_not(spark):
 
 
 def test_a_prediction_without_a_close_template_is_listed_but_not_confirmed(spark):
-    docs = documents(spark, [(1, "Redistribution and use in source and binary forms, with or without")])
+    fragment = "Redistribution and use in source and binary forms, with or without"
+    docs = documents(spark, [(1, fragment)])
     (row,) = scan_licenses(docs, license_model()).collect()
     assert [(one.family, one.confirmed) for one in row.findings] == [("BSD", False)]
     assert row.families == []

@@ -29,7 +29,7 @@ def is_similar(one: set, other: set, percent: int) -> bool:
 
 def all_pairs_components(rows: list[tuple], percent: int) -> list[tuple]:
     split = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in split]
+    sets = [{tuple(own[at : at + 5]) for at, _ in enumerate(own[:-4] or own[:1])} for own in split]
     groups = [{at} for at in range(len(rows))]
     for one, other in combinations(range(len(rows)), 2):
         if other not in groups[one] and is_similar(sets[one], sets[other], percent):
@@ -60,7 +60,8 @@ def test_the_joint_estimate_is_near_the_true_similarity(start, end):
 def test_the_likelihood_test_keeps_all_pairs_at_the_threshold(shift, passing):
     bases, sizes = range(0, 300_000, 100), np.full(3000, 37)
     left, right = (sketches(*[(at + by, at + by + 37) for at in bases]) for by in (0, shift))
-    assert set_sketch.Comparison.of(left, right, sizes, sizes).may_reach(0.85, 1e-6).mean() == passing
+    compared = set_sketch.Comparison.of(left, right, sizes, sizes)
+    assert compared.may_reach(0.85, 1e-6).mean() == passing
 
 
 def test_the_prefix_filter_loses_no_pair_between_clusters(spark):

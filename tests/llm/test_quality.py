@@ -16,7 +16,7 @@ LABELS = "doc_id long, quality int"
 
 def test_statistics_of_a_worked_text_do_not_depend_on_its_neighbours():
     text = "Go go!\nGo go!\n\n# 12 12 ends."
-    alone, among = text_statistics(pa.array([text])), text_statistics(pa.array(["go", "", text, ""]))
+    alone, among = (text_statistics(pa.array(texts)) for texts in ([text], ["go", "", text, ""]))
     assert np.array_equal(alone[0], among[2]) and not among[1].any()
     expected = {
         "upper_case": 2 / 20,

@@ -14,8 +14,9 @@ from bankfolio.llm.starter.findings import labelled_lines
 from bankfolio.llm.starter.models import secret_model
 from tests.llm.corpora import ODD_DOCUMENTS, VERY_LONG, documents, in_order
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 BASE_RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    "assign": (ASSIGNMENT, 2, 12),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
@@ -32,7 +33,8 @@ def base_spans(text: str) -> list[tuple]:
 
 
 def test_base_findings_always_stay():
-    pieces = "token ToKeN toKen ſecret api_key apikey passwd = = : \" ' AKIA AKIA ABCD1234 0123abcd ff é 𝒜 ."
+    pieces = "token ToKeN to\N{KELVIN SIGN}en ſecret api_key apikey passwd = = : \" ' "
+    pieces += "AKIA AKIA ABCD1234 0123abcd ff é 𝒜 ."
     choose = random.Random(0)
     texts = ["".join(choose.choices([*pieces.split(), " "], k=30)) for _ in range(1500)]
     found = secret_model()(pa.array(texts))
