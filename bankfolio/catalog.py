@@ -24,6 +24,7 @@ _JOB_MODULES = (
     "reports.countries",
     "reports.balances",
     "reports.estimates",
+    "reports.backtest",
     "history.feed_table",
     "history.documents",
     "history.addresses",
@@ -33,6 +34,7 @@ _JOB_MODULES = (
     "streaming.summaries",
     "linkage.sharing",
     "linkage.duplicates",
+    "linkage.entities",
     "linkage.networks",
     "learning.review_risk",
     "learning.customer_match",
