@@ -36,7 +36,7 @@ from bankfolio.llm.frames import SLICE_BYTES, map_texts, text_of
 from bankfolio.llm.pair_index import Merges, PairIndex
 
 # The text under one index. More of it means fewer merges of the same word, and more memory.
-INDEX_BYTES = 16 << 20
+INDEX_BYTES = 10 << 20
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -189,6 +189,10 @@ class Decoder:
     separator: bytes
 
     def __call__(self, packed: pa.Array) -> pa.Array:
+        parts = [self._spell(packed[some]) for some in text_slices(packed, SLICE_BYTES)]
+        return pa.concat_arrays(parts)
+
+    def _spell(self, packed: pa.Array) -> pa.Array:
         data, offsets = value_buffer(packed)
         pieces = list_column(self.pieces.take(data.view("<u4")), offsets // 4)
         joined = pc.binary_join(pieces, self.separator).to_pylist()
@@ -227,13 +231,17 @@ def load_tokenizer(path: str) -> tuple[Encoder, Decoder]:
     return encoder, Decoder(pa.array(pieces, pa.binary()), b"" if spec["decoder"] else b" ")
 
 
+def _with_token_count(encoded: DataFrame) -> DataFrame:
+    n_tokens = F.shiftright(F.length("tokens"), 2).cast("long")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), *encoded.columns[1:])
+
+
 def encode(docs: DataFrame, encoder: Encoder, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """Per document: `doc_id`, `n_tokens` and `tokens`, its ids as little-endian 32-bit integers."""
     packed = map_texts(
         docs, ["doc_id"], text_of(), lambda texts: [encoder(texts)], "tokens binary", index_bytes
     )
-    n_tokens = F.shiftright(F.length("tokens"), 2).cast("long")
-    return packed.select("doc_id", n_tokens.alias("n_tokens"), "tokens")
+    return _with_token_count(packed)
 
 
 def decode(encoded: DataFrame, decoder: Decoder) -> DataFrame:
@@ -241,3 +249,16 @@ def decode(encoded: DataFrame, decoder: Decoder) -> DataFrame:
     tokens = F.coalesce("tokens", F.lit(b""))
     carried = ["doc_id", "n_tokens", "tokens"]
     return map_texts(encoded, carried, tokens, lambda packed: [decoder(packed)], "text string")
+
+
+def round_trip(
+    docs: DataFrame, encoder: Encoder, decoder: Decoder, index_bytes: int = INDEX_BYTES
+) -> DataFrame:
+    """The result of `decode` after `encode`, with one Python worker per task instead of two."""
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        tokens = encoder(texts)
+        return [tokens, decoder(tokens)]
+
+    schema = "tokens binary, text string"
+    return _with_token_count(map_texts(docs, ["doc_id"], text_of(), both, schema, index_bytes))

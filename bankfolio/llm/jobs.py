@@ -97,8 +97,7 @@ def token_digests(
 ) -> DataFrame:
     """Encode and decode every document; report its token count and the digests of both results."""
     encoder, decoder = bpe.load_tokenizer(tokenizer_path or default_tokenizer_path())
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), encoder)
-    return bpe.decode(encoded, decoder).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), encoder, decoder).select(
         "doc_id",
         "n_tokens",
         F.sha2("tokens", 256).alias("ids_sha256"),

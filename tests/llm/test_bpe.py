@@ -56,7 +56,9 @@ def test_odd_documents_match_the_library(spark, path):
     encoder, decoder = bpe.load_tokenizer(path)
     docs = documents(spark, ODD_DOCUMENTS).coalesce(2)
     expected = by_the_library(path, [text or "" for _, text in ODD_DOCUMENTS])
-    assert rows_of(bpe.decode(bpe.encode(docs, encoder), decoder)) == in_order(
+    in_two_steps = rows_of(bpe.decode(bpe.encode(docs, encoder), decoder))
+    assert in_two_steps == rows_of(bpe.round_trip(docs, encoder, decoder))
+    assert in_two_steps == in_order(
         (doc_id, len(tokens) // 4, tokens, text)
         for (doc_id, _), (tokens, text) in zip(ODD_DOCUMENTS, expected)
     )
