@@ -42,7 +42,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's packed `tokens`, with digests of them and of the text that they decode to."""
     encoder, decoder = bpe.load_tokenizer(default_tokenizer_path())
-    return bpe.decode(bpe.encode(docs, encoder), decoder).select(
+    return bpe.round_trip(docs, encoder, decoder).select(
         "doc_id",
         "n_tokens",
         F.sha2("tokens", 256).alias("ids_sha256"),
