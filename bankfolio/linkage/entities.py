@@ -40,7 +40,7 @@ def entity_documents(spark: SparkSession, data_dir: str, store_dir: str | None =
         "address": with_parsed_address(texts),
     }
     # An entity is named after its first member, whose row therefore stands for it.
-    documents = names.join(members, "customerId")
+    documents = materialize(names.join(members, "customerId"))
     for name, children in arrays.items():
         documents = attach(documents, children, "entityId", name, children.drop("entityId").columns)
     merged = documents.select(

@@ -82,22 +82,29 @@ def _hear_neighbours(graph: DataFrame, hubs: HotKeys) -> DataFrame:
         "neighbour",
         "length",
         "best",
+        (F.col("offer.distance") - F.col("length")).alias("neighbourDistance"),
         (~F.col("best").eqNullSafe(F.col("held"))).alias("improved"),
         (first & (F.col("degree") <= _FEW_NEIGHBOURS)).alias("bypassed"),
     )
 
 
 def _settle(step: DataFrame, frontier: int) -> DataFrame:
-    """Mark as `leaving` the bypassed vertices, and those that no later route can reach sooner."""
-    near = F.coalesce(F.col("best.distance") <= frontier, F.lit(False))
-    settled = near & ~F.col("improved")
-    bypassed = F.col("bypassed")
-    return step.withColumns({"leaving": bypassed | settled, "bypassed": bypassed & ~settled})
+    """Mark as `leaving` the bypassed vertices, and those nearer than any that has just improved.
+
+    No later route can reach those sooner, and their neighbours have heard from them. An arc is
+    `spent` if it has such a vertex at either end.
+    """
+    settled, leads_back = (
+        F.coalesce(F.col(distance) < frontier, F.lit(False))
+        for distance in ("best.distance", "neighbourDistance")
+    )
+    return step.withColumns({"leaving": F.col("bypassed") | settled, "spent": settled | leads_back})
 
 
 def _next_graph(step: DataFrame) -> DataFrame:
     """The graph without the leaving vertices, in which all other distances are unchanged."""
-    bypassed = step.filter(F.col("bypassed") & F.col("neighbour").isNotNull())
+    arcs = step.filter(~F.col("spent") & F.col("neighbour").isNotNull())
+    bypassed = arcs.filter("bypassed")
     shortcuts = (
         bypassed.groupBy("vertex")
         .agg(F.collect_list(F.struct("neighbour", "length")).alias("arcs"))
@@ -108,12 +115,11 @@ def _next_graph(step: DataFrame) -> DataFrame:
         .toDF("vertex", "neighbour", "length")
     )
     passed_on = _reversed_arcs(bypassed, _along_arc("best").alias("route")).drop("neighbour")
-    staying = step.filter(~F.col("leaving"))
-    routes = staying.select("vertex", F.col("best").alias("route")).union(passed_on).dropna()
-    leaving = step.filter("leaving")
-    cancelled = _together(_reversed_arcs(leaving, "leaving"), leaving.select("vertex", "leaving"))
+    kept_routes = step.filter(~F.col("leaving")).select("vertex", F.col("best").alias("route"))
+    kept_arcs = arcs.filter(~F.col("bypassed")).select(*shortcuts.columns)
+    cancelled = _reversed_arcs(bypassed, "leaving")
     return (
-        _together(staying.select(*shortcuts.columns), shortcuts, routes, cancelled)
+        _together(kept_arcs, shortcuts, kept_routes.union(passed_on).dropna(), cancelled)
         .groupBy("vertex", "neighbour")
         .agg(*[F.min(column).alias(column) for column in ("length", "route", "leaving")])
         .filter(F.col("leaving").isNull())
@@ -123,7 +129,7 @@ def _next_graph(step: DataFrame) -> DataFrame:
 
 def _final_routes(step: DataFrame, later: DataFrame) -> DataFrame:
     """The routes of the vertices that left in `step`, given those of all that left `later`."""
-    via = F.when(F.col("bypassed"), F.col("neighbour"))
+    via = F.when(~F.col("spent"), F.col("neighbour"))
     # A row with nothing to look up asks for its own vertex, which is absent, and not for null.
     return (
         step.filter("leaving")

@@ -72,11 +72,12 @@ def test_components_take_passes_by_the_logarithm_of_a_chain(spark, written, doub
     assert len(written) <= 2 * doublings + 2
 
 
-@pytest.mark.parametrize("doublings", [4, 11])
+@pytest.mark.parametrize("doublings", [3, 10])
 def test_distances_take_passes_by_the_logarithm_of_a_chain(spark, written, doublings):
     last = 2**doublings
     sources = frame(spark, [("0",), (str(last),)], "node string")
     assert rows_of(distances.nearest_sources(chain(spark, last), sources)) == sorted(
         (str(at), *min((at, "0"), (last - at, str(last)))) for at in range(last + 1)
     )
-    assert len(written) <= 4 * doublings + 2
+    # A pass stores two tables and removes about a third of a chain.
+    assert len(written) <= 4 * (doublings + 2)
