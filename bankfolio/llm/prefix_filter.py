@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankfolio.llm.frames import uneven_keys
-from bankfolio.operators.skew import HotKeys, with_group_totals
+from bankfolio.operators.skew import with_group_totals
 from bankfolio.sources.scratch import materialize
 
 _SETS_PER_BLOCK = 256
@@ -20,12 +20,12 @@ def _can_reach(overlap: Column, size: Column, other_size: Column, percent: int)
     return (100 + percent) * overlap >= percent * (size + other_size)
 
 
-def _prefixes(elements: DataFrame, percent: int, hot: HotKeys) -> DataFrame:
+def _prefixes(elements: DataFrame, percent: int) -> DataFrame:
     """The rarest shared elements of each set, with how many `remain` from each of them on."""
     totals = {"holders": F.count("*"), "first": F.min("cluster"), "last": F.max("cluster")}
     common_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("element"))
     return (
-        with_group_totals(elements, ["element"], totals, hot)
+        with_group_totals(elements, ["element"], totals, uneven_keys(elements, "element"))
         .filter(F.col("first") != F.col("last"))
         .select(*elements.columns, F.row_number().over(common_first).cast("long").alias("remain"))
         .filter(100 * F.col("remain") >= percent * F.col("size"))
@@ -39,7 +39,7 @@ def possible_pairs(elements: DataFrame, percent: int) -> DataFrame:
     `size`, its `cluster` and the cluster's `weight`. No pairs are tried within the heaviest cluster
     at an element, so weights should follow the clusters' sizes.
     """
-    hot = uneven_keys(elements, "element")
+    prefixes = materialize(_prefixes(elements, percent))
     size, remain = F.col("size"), F.col("remain")
     # The smaller set of a pair must be able to reach the threshold with one of its own size.
     totals = {
@@ -48,7 +48,7 @@ def possible_pairs(elements: DataFrame, percent: int) -> DataFrame:
         "holders": F.count("*"),
     }
     postings = materialize(
-        with_group_totals(materialize(_prefixes(elements, percent, hot)), ["element"], totals, hot)
+        with_group_totals(prefixes, ["element"], totals, uneven_keys(prefixes, "element"))
         .filter(_can_reach(remain, size, F.col("smallest"), percent))
         .select(
             "element",
