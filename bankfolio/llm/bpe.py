@@ -35,7 +35,7 @@ from bankfolio.llm.buffers import (
 from bankfolio.llm.frames import SLICE_BYTES, map_texts, text_of
 from bankfolio.llm.pair_index import Merges, PairIndex
 
-# The text under one index. More of it means fewer merges of the same word, and more memory.
+# The most text under one index, if a batch has that much. More saves merges and costs memory.
 INDEX_BYTES = 10 << 20
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")

@@ -23,8 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from bankfolio.llm.buffers import ALPHANUMERIC, Words, offsets_of, text_slices
-from bankfolio.llm.frames import SLICE_BYTES, text_of
-from bankfolio.operators.skew import spread
+from bankfolio.llm.frames import SLICE_BYTES, for_python, text_of
 from bankfolio.sources.scratch import materialize
 
 WINDOW = 10
@@ -118,7 +117,7 @@ def _with_findings(
     )
     (size,) = passages.agg(F.sum(F.octet_length("text") + F.octet_length("item_id") + 1)).first()
     passes = math.ceil((size or 1) / automaton_text_bytes)
-    rows = spread(docs).select(F.struct("*").alias("row"))
+    rows = for_python(docs).select(F.struct("*").alias("row"))
     rows = rows.withColumn("found", F.lit(None).cast(_FINDINGS))
     for number in range(passes):
         share = passages.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)

@@ -18,6 +18,11 @@ SLICE_BYTES = 1 << 20
 # A key is an id and a digest, so this many take under 50 MB.
 BROADCAST_KEYS = 400_000
 _FEWEST_HOT_ROWS = 200
+# Spark's default batches suit short rows. Of documents they are tens of MB, held in several copies.
+_BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 * SLICE_BYTES,
+    "spark.sql.parquet.columnarReaderBatchSize": 512,
+}
 
 
 def text_of(column: str = "text") -> Column:
@@ -30,6 +35,18 @@ def document_key() -> Column:
     return F.struct("doc_id", F.unhex(F.sha2(text_of(), 256)).alias("digest")).alias("key")
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """Rows of text on their way to Python workers: spread over the cores and in small batches.
+
+    The batch sizes are settings of the session, which are left alone if it has chosen them.
+    """
+    settings = rows.sparkSession.conf
+    for name, value in _BATCH_SETTINGS.items():
+        if settings.get(name, None) is None:
+            settings.set(name, value)
+    return spread(rows)
+
+
 def map_texts(
     rows: DataFrame,
     carried: Sequence[Column | str],
@@ -43,7 +60,7 @@ def map_texts(
     There is one result row per input row. Nothing is shuffled, unless the table is so small that it
     would leave cores idle.
     """
-    selected = spread(rows).select(*carried, text.alias("_text"))
+    selected = for_python(rows).select(*carried, text.alias("_text"))
     result = StructType([*selected.schema.fields[:-1], *StructType.fromDDL(schema).fields])
     layout = to_arrow_schema(result)
 
@@ -52,6 +69,8 @@ def map_texts(
             for part in text_slices(batch["_text"], slice_bytes):
                 *others, texts = batch[part].columns
                 yield pa.record_batch([*others, *function(texts)], schema=layout)
+        # The worker lives on, and would keep its peak memory from the tasks that follow.
+        pa.default_memory_pool().release_unused()
 
     return selected.mapInArrow(apply, result)
 

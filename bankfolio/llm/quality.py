@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from bankfolio.llm.buffers import list_column, text_slices
 from bankfolio.llm.fitting import Isotonic
-from bankfolio.llm.frames import SLICE_BYTES, map_texts, text_of, uneven_keys
+from bankfolio.llm.frames import SLICE_BYTES, for_python, map_texts, text_of, uneven_keys
 from bankfolio.llm.text_statistics import STATISTICS, text_statistics
-from bankfolio.operators.skew import lookup_join, spread
+from bankfolio.operators.skew import lookup_join
 from bankfolio.sources.scratch import materialize
 
 THRESHOLD = 0.3
@@ -189,4 +189,4 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
         scores = [model(text_statistics(texts[part])) for part in text_slices(texts, SLICE_BYTES)]
         return pa.array(np.concatenate([[], *scores]))
 
-    return spread(docs).filter(score(text_of()) >= threshold)
+    return for_python(docs).filter(score(text_of()) >= threshold)
