@@ -13,7 +13,14 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base col embed hr input link meta param track".split())
 _UNSHOWN = "script style title template noscript iframe textarea select svg canvas object".split()
-_UNSHOWN_ENDS = {tag: re.compile(rf"</{tag}(?![\w-])[^>]*+>?|\Z", re.I) for tag in _UNSHOWN}
+# Of those, the ones that may hold their like. Within the others only the end tag counts.
+_NESTING = ("template", "svg", "object")
+_UNSHOWN_EDGES = {
+    tag: re.compile(rf"<({'/?' if tag in _NESTING else '/'}){tag}(?![\w-])[^>]*+>?", re.I)
+    for tag in _UNSHOWN
+}
+# Eight digits are already beyond Unicode, and thousands are more than Python will convert.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 # The open elements that a start tag ends. Any block ends a paragraph and the head.
 _ALWAYS_ENDED = frozenset({"p", "head"})
@@ -69,7 +76,8 @@ class _PageBuilder:
         self.last_depth = self.lowest_depth = 0
 
     def text(self, piece: str) -> None:
-        piece = html.unescape(piece)
+        if "&" in piece:
+            piece = html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", piece))
         self.pieces.append(piece)
         self.link_chars += self.in_link * len(piece)
 
@@ -103,6 +111,16 @@ class _PageBuilder:
         return tag
 
 
+def _end_of_unshown(source: str, position: int, tag: str) -> int:
+    """Where the element `tag`, whose content starts at `position`, is over."""
+    depth = 1
+    for edge in _UNSHOWN_EDGES[tag].finditer(source, position):
+        depth += -1 if edge[1] else not edge[0].endswith("/>")
+        if not depth:
+            return edge.end()
+    return len(source)
+
+
 def parse_page(source: str) -> Page:
     """The blocks of a page in order, with references decoded and white space made single spaces."""
     builder, position = _PageBuilder(), 0
@@ -118,9 +136,9 @@ def parse_page(source: str) -> Page:
             builder.in_link = not closing
         elif tag == "br":
             builder.text(" ")
-        elif tag in _UNSHOWN_ENDS:
+        elif tag in _UNSHOWN_EDGES:
             if not closing and not attributes.endswith("/"):
-                position = _UNSHOWN_ENDS[tag].search(source, position).end()
+                position = _end_of_unshown(source, position, tag)
         elif tag not in _INLINE:
             builder.end_block()
             if closing:

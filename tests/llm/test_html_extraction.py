@@ -48,8 +48,11 @@ LAYOUTS = {
         ("<head><title>no</title><body>yes<script>never closed", ["yes"]),
         ("a" + '<p x="' * 50_000, ["a"]),
         ("<div>" * 50_000 + "deep" + "</ul>" * 50_000, ["deep"]),
+        ("<svg><svg/><svg></svg><text>no</text></svg>yes", ["yes"]),
+        ('<script>write("<script>")</script>yes', ["yes"]),
+        (f"a&#{'9' * 5000};b&#{'0' * 5000}99;&#0;", ["a\ufffdbc\ufffd"]),
     ],
-    ids=range(7),
+    ids=range(10),
 )
 def test_untidy_markup_gives_the_visible_blocks(source, blocks):
     assert [block.text for block in parse_page(source).blocks] == blocks
