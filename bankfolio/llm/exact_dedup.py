@@ -21,14 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankfolio.llm.buffers import value_buffer
-from bankfolio.llm.frames import (
-    broadcast_if_few,
-    document_key,
-    kept_documents,
-    text_of,
-    uneven_keys,
-)
+from bankfolio.llm.frames import text_of, uneven_keys
 from bankfolio.llm.fuse_filter import FuseFilter
+from bankfolio.llm.keys import document_key, kept_documents, with_documents
 from bankfolio.operators.skew import lookup_join
 from bankfolio.session import shuffle_partitions
 from bankfolio.sources.filesystem import read_json, write_json
@@ -126,9 +121,9 @@ def screen(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(`digest`, `text`) for the rows of `docs` that `wanted` names by `doc_id` and `digest`."""
-    keys = broadcast_if_few(wanted.select(F.struct("doc_id", "digest").alias("key")))
-    texts = docs.select(document_key(), text_of().cast("binary").alias("text"))
-    return texts.join(keys, "key", "semi").select("key.digest", "text")
+    keys = wanted.select(F.struct("doc_id", "digest").alias("key"))
+    named = with_documents(keys, docs.select("doc_id", "text"))
+    return named.select("key.digest", text_of("row.text").cast("binary").alias("text"))
 
 
 def _known_groups(batch: DataFrame, groups: DataFrame, snapshot: Snapshot) -> DataFrame:

@@ -1,6 +1,8 @@
 """The DataFrame steps that the corpus operators share."""
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,12 +13,9 @@ from pyspark.sql.types import StructType
 from bankfolio.llm.buffers import text_slices
 from bankfolio.operators.skew import HotKeys, find_hot_keys, spread
 from bankfolio.session import group_rows, shuffle_partitions
-from bankfolio.sources.scratch import materialize
 
 # NumPy needs tens of bytes for each byte of text, so a task works through its rows in slices.
 SLICE_BYTES = 1 << 20
-# A key is an id and a digest, so this many take under 50 MB.
-BROADCAST_KEYS = 400_000
 _FEWEST_HOT_ROWS = 200
 # Spark's default batches suit short rows. Of documents they are tens of MB, held in several copies.
 _BATCH_SETTINGS = {
@@ -30,11 +29,6 @@ def text_of(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
-def document_key() -> Column:
-    """What tells documents apart even if ids are null or repeated: the id and the text's digest."""
-    return F.struct("doc_id", F.unhex(F.sha2(text_of(), 256)).alias("digest")).alias("key")
-
-
 def for_python(rows: DataFrame) -> DataFrame:
     """Rows of text on their way to Python workers: spread over the cores and in small batches.
 
@@ -83,24 +77,20 @@ def uneven_keys(stored: DataFrame, *key: str) -> HotKeys:
     return find_hot_keys(stored, key, limit) if count >= limit else HotKeys(key)
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Stored keys, set to be broadcast if they are counted to be few. Otherwise a join shuffles."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
-
-
-def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `document_key` is `kept` in `verdicts`, which has a row for each.
+def sample_examples(
+    labelled: DataFrame, max_rows: int = 20_000, max_bytes: int = 64 << 20, seed: int = 0
+) -> list[tuple]:
+    """A uniform sample of a table of (text, label) rows, for a model that is fitted in memory.
 
-    Of rows that agree in id and text, the smallest by its other columns' hash stays.
+    It has at most `max_rows` rows and `max_bytes` bytes, which are measured before any text is
+    fetched, and does not depend on partitioning. Repeated rows count once and null texts not at all.
     """
-    contested = materialize(
-        verdicts.groupBy("key", "kept").count().filter(~F.col("kept") | (F.col("count") > 1))
-    )
-    keyed = docs.select(document_key(), F.struct("*").alias("row"))
-    kept = keyed.join(broadcast_if_few(contested.select("key")), "key", "anti")
-    repeated = contested.filter("kept").select("key")
-    if not repeated.isEmpty():
-        one = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-        copies = keyed.join(broadcast_if_few(repeated), "key", "semi")
-        kept = kept.union(copies.groupBy("key").agg(one))
-    return kept.select("row.*")
+    rows = labelled.toDF("text", "label").dropna(subset="text")
+    spelt = F.to_json(F.struct("text", "label"))
+    draw = F.xxhash64(F.lit(seed), spelt).alias("draw")
+    lowest = rows.select(draw, F.octet_length(spelt)).distinct().orderBy("draw").take(max_rows)
+    fitting = bisect_right(list(accumulate(size for _, size in lowest)), max_bytes)
+    if not fitting:
+        return []
+    chosen = rows.select(draw, "*").filter(F.col("draw") <= lowest[fitting - 1].draw)
+    return [(text, label) for _, text, label in sorted(chosen.dropDuplicates(["draw"]).collect())]

@@ -27,14 +27,8 @@ from pyspark.sql import functions as F
 
 from bankfolio.llm import set_sketch
 from bankfolio.llm.buffers import binary_column, distinct_counts, value_buffer
-from bankfolio.llm.frames import (
-    broadcast_if_few,
-    document_key,
-    kept_documents,
-    map_texts,
-    text_of,
-    uneven_keys,
-)
+from bankfolio.llm.frames import map_texts, text_of, uneven_keys
+from bankfolio.llm.keys import document_key, kept_documents, with_documents
 from bankfolio.llm.prefix_filter import possible_pairs
 from bankfolio.llm.shingles import shingle_hashes, shingle_sets
 from bankfolio.operators.graph import connected_components
@@ -112,8 +106,8 @@ def _candidates(docs: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFr
     ranks = buckets.groupBy("node").agg(F.sum("members").alias("company"))
     wanted = materialize(nodes.join(ranks, "node"))
     keys = wanted.select(F.struct("doc_id", "digest").alias("key"), "node")
-    texts = docs.select(document_key(), text_of().alias("text"))
-    texts = texts.join(broadcast_if_few(keys), "key").drop("key").dropDuplicates(["node"])
+    named = with_documents(keys, docs.select("doc_id", "text"))
+    texts = named.select("node", text_of("row.text").alias("text")).dropDuplicates(["node"])
     rank = F.struct("company", "node").alias("rank")
     return wanted.select("node", "size", "registers", rank).join(texts, "node")
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from bankfolio.llm import exact_dedup, frames
+from bankfolio.llm import exact_dedup
 from bankfolio.llm.exact_dedup import drop_copies, find_copies, match_batch, write_snapshot
 from bankfolio.llm.fuse_filter import FuseFilter
 from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order
@@ -40,7 +40,7 @@ def test_verdicts_with_odd_rows_and_a_group_of_a_third_of_the_rows(spark):
 
 
 def test_dropping_leaves_one_whole_row_per_text_without_a_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(frames, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr("bankfolio.llm.keys.BROADCAST_KEYS", 0)
     docs = documents(spark, ODD_DOCUMENTS)
     kept = drop_copies(docs)
     assert kept.columns == docs.columns
@@ -66,7 +66,8 @@ def test_a_batch_meets_several_snapshots_in_parcels(spark, tmp_path, monkeypatch
 
 def test_an_equal_digest_is_not_enough_without_equal_bytes(spark, tmp_path, monkeypatch):
     colliding = F.struct("doc_id", F.lit(bytes(32)).alias("digest")).alias("key")
-    monkeypatch.setattr(exact_dedup, "document_key", lambda: colliding)
+    for module in ("exact_dedup", "keys"):
+        monkeypatch.setattr(f"bankfolio.llm.{module}.document_key", lambda: colliding)
     snapshot = write_snapshot(documents(spark, [(7, "indexed")]), str(tmp_path / "index"))
     for text, keep_id in (("indexed", 7), ("another", 1)):
         verdicts = match_batch(documents(spark, [(1, text)]), [snapshot])
