@@ -12,6 +12,9 @@ columns play no part; no documents give no rows, and no items give no hits.
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -23,7 +26,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from bankfolio.llm.buffers import ALPHANUMERIC, Words, offsets_of, text_slices
-from bankfolio.llm.frames import SLICE_BYTES, for_python, text_of
+from bankfolio.llm.frames import SLICE_BYTES, for_python, text_of, uneven_keys
+from bankfolio.llm.keys import document_key, without_keys
+from bankfolio.operators.skew import lookup_join
 from bankfolio.sources.scratch import materialize
 
 WINDOW = 10
@@ -73,59 +78,89 @@ def _spans(words: Words, text: int, hits: list[tuple[int, int]]) -> list[dict]:
     return [dict(zip(("start", "end", "first_word", "n_words"), row)) for row in rows]
 
 
-def _scan(texts: pa.Array, earlier: list, automaton: ahocorasick.Automaton) -> Iterator[dict]:
-    """Each text's findings, joined with those of `earlier` automata."""
+def _scan(texts: pa.Array, automaton: ahocorasick.Automaton) -> Iterator[dict]:
+    """Each text's findings."""
     words = Words.of(texts, ALPHANUMERIC)
     normalised, spaces = _normalise(words)
-    bounds, edges = words.bounds.tolist(), spaces[words.bounds].tolist()
-    for text, found in enumerate(earlier):
-        first, last = bounds[text : text + 2]
-        found = found or {"n_words": last - first, "item_ids": [], "spans": []}
+    edges = spaces[words.bounds].tolist()
+    for text, (first, last) in enumerate(pairwise(words.bounds.tolist())):
+        found = {"n_words": last - first, "item_ids": [], "spans": []}
         own = normalised[edges[text] : edges[text + 1] + 1]
         if len(automaton) and (matches := list(automaton.iter(own))):
             places, windows = zip(*matches)
             ends = np.searchsorted(spaces, np.add(places, edges[text])) - first
             hits = [(end - size, end) for end, (size, _) in zip(ends.tolist(), windows)]
-            for span in found["spans"]:
-                hits.append((span["first_word"], span["first_word"] + span["n_words"]))
-            item_ids = set(found["item_ids"]).union(*(ids for _, ids in set(windows)))
+            item_ids = set().union(*(ids for _, ids in set(windows)))
             found |= {"item_ids": sorted(item_ids), "spans": _spans(words, text, hits)}
         yield found
 
 
-def _scanned(text: Column, earlier: Column, automaton: Broadcast) -> Column:
+def _combine(findings: list[dict]) -> dict:
+    """What several automata found in one text, as if a single one had found it."""
+    spans = []
+    every_span = (span for found in findings for span in found["spans"])
+    for span in sorted(every_span, key=itemgetter("start")):
+        if spans and (ahead := span["first_word"] - spans[-1]["first_word"]) <= spans[-1]["n_words"]:
+            spans[-1]["end"] = max(spans[-1]["end"], span["end"])
+            spans[-1]["n_words"] = max(spans[-1]["n_words"], ahead + span["n_words"])
+        else:
+            spans.append(span)
+    item_ids = set().union(*(found["item_ids"] for found in findings))
+    return {"n_words": findings[0]["n_words"], "item_ids": sorted(item_ids), "spans": spans}
+
+
+def _scanned(automaton: Broadcast) -> Column:
     findings = DataType.fromDDL(_FINDINGS)
     layout = to_arrow_type(findings)
 
     @F.arrow_udf(findings)
-    def scan(texts: pa.Array, known: pa.Array) -> pa.Array:
+    def scan(texts: pa.Array) -> pa.Array:
         rows = []
         for part in text_slices(texts, SLICE_BYTES):
-            rows += _scan(texts[part], known[part].to_pylist(), automaton.value)
+            rows += _scan(texts[part], automaton.value)
         return pa.array(rows, layout)
 
-    return scan(text, earlier)
+    return scan(text_of())
 
 
-def _with_findings(
-    docs: DataFrame, items: DataFrame, fields: Sequence[str], window: int, automaton_text_bytes: int
-) -> DataFrame:
-    """Each document as `row`, beside what was `found` in it."""
+def _combined(several: Column) -> Column:
+    findings = DataType.fromDDL(_FINDINGS)
+    layout = to_arrow_type(findings)
+
+    @F.arrow_udf(findings)
+    def combine(lists: pa.Array) -> pa.Array:
+        return pa.array([_combine(own) for own in lists.to_pylist()], layout)
+
+    return combine(several)
+
+
+def _shares(items: DataFrame, fields: Sequence[str], automaton_text_bytes: int) -> list[DataFrame]:
+    """The benchmark's (`item_id`, `text`) passages, dealt over as many automata as they need."""
     passages = items.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
         F.explode(F.array(*map(text_of, fields))).alias("text"),
     )
     (size,) = passages.agg(F.sum(F.octet_length("text") + F.octet_length("item_id") + 1)).first()
-    passes = math.ceil((size or 1) / automaton_text_bytes)
-    rows = for_python(docs).select(F.struct("*").alias("row"))
-    rows = rows.withColumn("found", F.lit(None).cast(_FINDINGS))
-    for number in range(passes):
-        share = passages.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        built = _build_automaton(share.toArrow(), window)
-        automaton = docs.sparkSession.sparkContext.broadcast(built)
-        rows = materialize(rows) if number else rows
-        rows = rows.withColumn("found", _scanned(text_of("row.text"), F.col("found"), automaton))
-    return rows
+    count = math.ceil((size or 1) / automaton_text_bytes)
+    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    return [passages.filter(share == number) for number in range(count)]
+
+
+def _broadcast_automaton(share: DataFrame, window: int) -> Broadcast:
+    return share.sparkSession.sparkContext.broadcast(_build_automaton(share.toArrow(), window))
+
+
+def _stored_hits(docs: DataFrame, shares: Sequence[DataFrame], window: int) -> DataFrame:
+    """The `key` of each document that any share is found in, with its `hits`, one per share."""
+    hits = []
+    for share in shares:
+        automaton = _broadcast_automaton(share, window)
+        # A filter on the rows would be pushed below the scan, which would then run twice.
+        hit = F.filter(F.array(_scanned(automaton)), lambda found: F.size(found["spans"]) > 0)
+        hits.append(materialize(for_python(docs).select(document_key(), F.explode(hit))))
+        automaton.destroy()
+    together = reduce(DataFrame.union, hits).toDF("key", "found")
+    return materialize(together.groupBy("key").agg(F.collect_set("found").alias("hits")))
 
 
 def find_contamination(
@@ -141,11 +176,18 @@ def find_contamination(
     is a longest run of hit words, with `start` and `end` in code points of the original text.
 
     The benchmark is measured before it is broadcast. One of more than `automaton_text_bytes` is
-    dealt over several automata, at one scan each and with the same result.
+    dealt over several automata, with the same result. Each takes one scan and stores only its hits.
     """
-    rows = _with_findings(docs, items, fields, window, automaton_text_bytes)
+    first, *further = _shares(items, fields, automaton_text_bytes)
+    found = _scanned(_broadcast_automaton(first, window))
+    rows = for_python(docs).select("doc_id", document_key(), found.alias("found"))
+    if further:
+        rows, hits = materialize(rows), _stored_hits(docs, further, window)
+        rows = lookup_join(rows, hits, ["key"], "left", uneven_keys(rows, "key"))
+        several = F.array_append(F.coalesce("hits", F.array()), F.col("found"))
+        rows = rows.withColumn("found", _combined(several))
     n_hit = F.aggregate("found.spans.n_words", F.lit(0).cast("long"), lambda total, n: total + n)
-    return rows.select("row.doc_id", "found.*", n_hit.alias("n_hit"))
+    return rows.select("doc_id", "found.*", n_hit.alias("n_hit"))
 
 
 def drop_contaminated(
@@ -156,5 +198,8 @@ def drop_contaminated(
     automaton_text_bytes: int = AUTOMATON_TEXT_BYTES,
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` finds nothing."""
-    rows = _with_findings(docs, items, fields, window, automaton_text_bytes)
-    return rows.filter(F.size("found.spans") == 0).select("row.*")
+    shares = _shares(items, fields, automaton_text_bytes)
+    if len(shares) > 1:
+        return without_keys(docs, _stored_hits(docs, shares, window))
+    found = _scanned(_broadcast_automaton(shares[0], window))
+    return for_python(docs).filter(F.size(found["spans"]) == 0)
