@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bankfolio.operators.changes import CHANGE_ORDER, batches_by_arrival, newest_changes
-from bankfolio.operators.customers import of_customers
 from bankfolio.operators.records import with_typed_balance
 from bankfolio.schemas import ACCOUNT, ACCOUNTS, CHANGE, record
 from bankfolio.sources.keyed_table import KeyedTable, RowFilter
@@ -29,6 +28,10 @@ class FeedTable:
 
     def merge(self, changes: DataFrame) -> None:
         """Store the changes that are newer than their key's stored one. Replays do nothing."""
+        self.store(self.newer(changes))
+
+    def newer(self, changes: DataFrame) -> DataFrame:
+        """The newest of each key's changes, if it is newer than the key's stored one."""
         key, order = self._table.key, F.struct(*CHANGE_ORDER)
         keys = changes.select(*key).distinct()
         changed = self.read(
@@ -36,16 +39,25 @@ class FeedTable:
         )
         stored = changed.select(*key, order.alias("stored"))
         compared = newest_changes(changes, key).join(stored, key, "left")
-        self._table.upsert(compared.filter(F.col("stored").isNull() | (order > F.col("stored"))))
+        return compared.filter(F.col("stored").isNull() | (order > F.col("stored"))).drop("stored")
+
+    def replaced_by(self, newer: DataFrame) -> DataFrame:
+        """The stored rows under the keys of `newer`, read from their buckets alone."""
+        key = self._table.key
+        return self.read(lambda rows: rows.join(newer.select(*key), key, "semi"), around=newer)
+
+    def store(self, newer: DataFrame) -> None:
+        """Let the changes that `newer` chose replace the rows of their keys."""
+        self._table.upsert(newer)
+
+    def version(self) -> int:
+        """A number that grows with every `store`."""
+        return self._table.version()
 
     def read(self, only: RowFilter | None = None, around: DataFrame | None = None) -> DataFrame:
         """The rows that `KeyedTable.read` gives, deletions included."""
         return self._table.read(only, around)
 
-    def of_customers(self, named: DataFrame) -> DataFrame:
-        """The rows of the customers in `named`, read from their buckets alone."""
-        return self.read(lambda rows: of_customers(rows, named), around=named)
-
     def current(self) -> DataFrame:
         """The records that exist now."""
         return self.read().filter(~F.col("deleted"))

@@ -55,8 +55,12 @@ class KeyedTable:
         self.max_deltas = max_deltas
         self._manifests: dict[str, dict] = {}
 
+    def version(self) -> int:
+        """The number of finished writes."""
+        return len(list_names(self.spark, f"{self.path}/commits"))
+
     def exists(self) -> bool:
-        return bool(list_names(self.spark, f"{self.path}/commits"))
+        return self.version() > 0
 
     def read(self, only: RowFilter | None = None, around: DataFrame | None = None) -> DataFrame:
         """The table as of the last finished write; later writes do not affect the result.

@@ -1,8 +1,8 @@
 """Stored summaries that follow the change streams: balances, flags and daily counts.
 
 Balances and flags start from the whole raw feed, which is too large for a state store. Their
-state is a `FeedTable` instead: a batch is merged into it, and the customers that the batch names
-are summarised again from their buckets. Both steps give the same result when a batch is replayed.
+state is stored as `RunningTotals` instead, which a batch moves by the old and new values of the
+records that it changes. A replayed batch moves nothing.
 """
 
 from datetime import timedelta
@@ -13,31 +13,33 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from bankfolio.functions.addresses import is_in_country
-from bankfolio.functions.balances import average_balance, total_balance
+from bankfolio.functions.balances import average_balance, narrow
 from bankfolio.history.feed_table import FeedTable
+from bankfolio.history.running_totals import RunningTotals
 from bankfolio.operators.countries import with_standard_country
-from bankfolio.operators.customers import customer_ids
 from bankfolio.operators.records import with_typed_balance
 from bankfolio.schemas import ACCOUNT, ACCOUNTS, ADDRESSES, RAW_ADDRESS
 from bankfolio.sources.keyed_table import KeyedTable
-from bankfolio.sources.scratch import materialize, store_path
+from bankfolio.sources.scratch import store_path
 from bankfolio.sources.warehouse import Warehouse
 from bankfolio.streaming.running import FILES_PER_BATCH, catch_up, for_each_batch
 
 LATE_AFTER = timedelta(hours=1)
 
 
-def balance_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that `holder_balance_writer` keeps."""
-    columns = "customerId string, numberAccounts bigint, totalBalance bigint, averageBalance double"
-    return KeyedTable(spark, f"{folder}/balances", StructType.fromDDL(columns), ["customerId"])
+def _balance_totals(spark: SparkSession, folder: str) -> RunningTotals:
+    records = FeedTable(spark, f"{folder}/accounts", ACCOUNT, ACCOUNTS.key)
+    amounts = {"accounts": F.lit(1), "unknown": F.isnull("balance"), "money": F.col("balance")}
+    return RunningTotals(spark, f"{folder}/totals", records, amounts)
 
 
-def _summarize_accounts(records: DataFrame) -> DataFrame:
-    deleted = F.col("deleted")
-    count = F.count_if(~deleted)
-    total = total_balance(F.when(deleted, 0).otherwise(F.col("balance")))
-    return records.groupBy("customerId").agg(
+def read_holder_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """The balances that `holder_balance_writer` keeps, of the holders that a change has named."""
+    named = _balance_totals(spark, folder).read().dropna(subset="lastChangedAt")
+    count = F.col("accounts").cast("bigint")
+    total = F.when(F.col("unknown") == 0, narrow(F.col("money")))
+    return named.select(
+        "customerId",
         count.alias("numberAccounts"),
         total.alias("totalBalance"),
         average_balance(total, count).alias("averageBalance"),
@@ -45,19 +47,10 @@ def _summarize_accounts(records: DataFrame) -> DataFrame:
 
 
 def holder_balance_writer(accounts: DataFrame, changes: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep `balance_table` current for every holder in `changes`, starting from `accounts`."""
-    spark = accounts.sparkSession
-    records = FeedTable(spark, f"{folder}/accounts", ACCOUNT, ACCOUNTS.key)
-    records.initialize(with_typed_balance(accounts))
-    balances = balance_table(spark, folder)
-    if not balances.exists():
-        balances.create()
-
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        records.merge(batch)
-        balances.upsert(_summarize_accounts(records.of_customers(batch)))
-
-    return for_each_batch(with_typed_balance(changes), folder, store)
+    """Upsert the totals of every holder in `changes`, starting from `accounts`."""
+    totals = _balance_totals(accounts.sparkSession, folder)
+    totals.initialize(with_typed_balance(accounts))
+    return for_each_batch(with_typed_balance(changes), folder, lambda batch, _: totals.merge(batch))
 
 
 def stream_holder_balances(
@@ -74,46 +67,33 @@ def stream_holder_balances(
     folder = store_path(spark, store_dir, "holder_balances")
     changes = bank.change_stream(ACCOUNTS, files_per_batch)
     catch_up(holder_balance_writer(bank.accounts, changes, folder))
-    return balance_table(spark, folder).read()
-
+    return read_holder_balances(spark, folder)
 
-def flag_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that `customer_flag_writer` keeps."""
-    columns = (
-        "customerId string, numberAddresses bigint, linkToBVI boolean, lastChangedAt timestamp_ntz"
-    )
-    return KeyedTable(spark, f"{folder}/flags", StructType.fromDDL(columns), ["customerId"])
 
-
-def _summarize_addresses(records: DataFrame) -> DataFrame:
-    exists = ~F.col("deleted")
-    return records.groupBy("customerId").agg(
-        F.count_if(exists).alias("numberAddresses"),
-        F.bool_or(exists & is_in_country(F.col("address"))).alias("linkToBVI"),
-        F.max("changedAt").alias("lastChangedAt"),
+def _address_totals(spark: SparkSession, folder: str) -> RunningTotals:
+    records = FeedTable(spark, f"{folder}/addresses", RAW_ADDRESS, ADDRESSES.key)
+    amounts = {"addresses": F.lit(1), "flagging": is_in_country(F.col("address"))}
+    return RunningTotals(spark, f"{folder}/totals", records, amounts, listed_only=True)
+
+
+def read_customer_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """The flags that `customer_flag_writer` keeps."""
+    totals = _address_totals(spark, folder).read()
+    return totals.select(
+        "customerId",
+        F.col("addresses").cast("bigint").alias("numberAddresses"),
+        (F.col("flagging") > 0).alias("linkToBVI"),
+        "lastChangedAt",
     )
 
 
 def customer_flag_writer(
     customers: DataFrame, addresses: DataFrame, changes: DataFrame, folder: str
 ) -> DataStreamWriter:
-    """Keep `flag_table` current for all `customers`, starting from `addresses`."""
-    spark = customers.sparkSession
-    records = FeedTable(spark, f"{folder}/addresses", RAW_ADDRESS, ADDRESSES.key)
-    records.initialize(addresses)
-    flags = flag_table(spark, folder)
-    if not flags.exists():
-        summaries = _summarize_addresses(records.read())
-        everyone = customer_ids(customers).join(summaries, "customerId", "left")
-        flags.create(everyone.fillna({"numberAddresses": 0, "linkToBVI": False}))
-
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        records.merge(batch)
-        named = customer_ids(batch)
-        known = flags.read(lambda rows: rows.join(named, "customerId", "semi"), around=batch)
-        flags.upsert(_summarize_addresses(records.of_customers(materialize(known))))
-
-    return for_each_batch(changes, folder, store)
+    """Upsert the address counts that decide the flags of `customers`, starting from `addresses`."""
+    totals = _address_totals(customers.sparkSession, folder)
+    totals.initialize(addresses, customers)
+    return for_each_batch(changes, folder, lambda batch, _: totals.merge(batch))
 
 
 def stream_customer_flags(
@@ -127,7 +107,7 @@ def stream_customer_flags(
     folder = store_path(spark, store_dir, "customer_flags")
     changes = bank.change_stream(ADDRESSES, files_per_batch)
     catch_up(customer_flag_writer(bank.customers, bank.addresses, changes, folder))
-    return flag_table(spark, folder).read()
+    return read_customer_flags(spark, folder)
 
 
 def _daily_table(spark: SparkSession, folder: str) -> KeyedTable:

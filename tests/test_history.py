@@ -31,13 +31,14 @@ def test_a_batch_that_names_one_customer_opens_and_writes_one_bucket(spark, tmp_
     table = FeedTable(spark, str(tmp_path), ACCOUNTS.schema, ACCOUNTS.key)
     table.initialize(frame(spark, [(f"C{at}", "A1", "1") for at in range(200)], ACCOUNTS.schema))
     batch = frame(spark, [change(1, 5, "C7", "A2", "50")], ACCOUNTS.change_schema)
-    (own,) = table.of_customers(batch).inputFiles()
+    (own,) = table.replaced_by(batch).inputFiles()
     others = [file for file in tmp_path.rglob("*.parquet") if not own.endswith(str(file))]
     assert len(others) == 7
     for file in others:
         file.write_text("made unreadable for the test")
     table.merge(batch)
-    assert rows_of(table.of_customers(batch), "accountId", "balance") == [("A1", "1"), ("A2", "50")]
+    merged = table.read(around=batch).filter("customerId = 'C7'")
+    assert rows_of(merged, "accountId", "balance") == [("A1", "1"), ("A2", "50")]
     assert len(list(tmp_path.rglob("*.parquet"))) == 9
 
 
