@@ -100,9 +100,10 @@ def _combine(findings: list[dict]) -> dict:
     spans = []
     every_span = (span for found in findings for span in found["spans"])
     for span in sorted(every_span, key=itemgetter("start")):
-        if spans and (ahead := span["first_word"] - spans[-1]["first_word"]) <= spans[-1]["n_words"]:
-            spans[-1]["end"] = max(spans[-1]["end"], span["end"])
-            spans[-1]["n_words"] = max(spans[-1]["n_words"], ahead + span["n_words"])
+        last = spans[-1] if spans else None
+        if last and (ahead := span["first_word"] - last["first_word"]) <= last["n_words"]:
+            last["end"] = max(last["end"], span["end"])
+            last["n_words"] = max(last["n_words"], ahead + span["n_words"])
         else:
             spans.append(span)
     item_ids = set().union(*(found["item_ids"] for found in findings))

@@ -83,7 +83,7 @@ def sample_examples(
     """A uniform sample of a table of (text, label) rows, for a model that is fitted in memory.
 
     It has at most `max_rows` rows and `max_bytes` bytes, which are measured before any text is
-    fetched, and does not depend on partitioning. Repeated rows count once and null texts not at all.
+    fetched, and does not depend on partitioning. Repeated rows count once, null texts never.
     """
     rows = labelled.toDF("text", "label").dropna(subset="text")
     spelt = F.to_json(F.struct("text", "label"))

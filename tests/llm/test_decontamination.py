@@ -71,3 +71,10 @@ def test_dropping_keeps_whole_clean_rows_and_no_items_drop_nothing(spark, items)
     clean = [row for row in DOCUMENTS if not plain_search(row[1])[1]]
     assert rows_of(kept, "doc_id", "text") == in_order(clean)
     assert drop_contaminated(docs, items.limit(0), ["question"]).count() == len(DOCUMENTS)
+
+
+def test_several_automata_give_the_spans_and_the_clean_rows_of_one(spark, items):
+    docs, fields = documents(spark, DOCUMENTS), ("question", "answer")
+    for operator in (find_contamination, drop_contaminated):
+        several = operator(docs, items, fields, automaton_text_bytes=130)
+        assert rows_of(several, "*") == rows_of(operator(docs, items, fields), "*")
