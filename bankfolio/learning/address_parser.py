@@ -1,9 +1,10 @@
 """A learned parser for addresses whose fields come in any order, with or without commas.
 
 Well-formed addresses label their own words for free. Their fields are shuffled so that position
-teaches nothing, and naive Bayes learns each word's field from the word, its ending and its
-neighbours. These clues are hashed into a chosen number of slots, so the model is one aggregate of
-known size and applying it needs no shuffle. More slots suit a bank with more distinct roads.
+teaches nothing. Addresses that clerks have marked add what people really type: abbreviations,
+care-of names, boxes and floors. Naive Bayes learns each word's field from the word, its ending and
+its neighbours. These clues are hashed into a chosen number of slots, so the model is one aggregate
+of known size and applying it needs no shuffle. More slots suit a bank with more distinct roads.
 """
 
 import numpy as np
@@ -30,27 +31,37 @@ from bankfolio.sources.warehouse import Warehouse
 _OTHER = len(TOKEN_POSITIONS)
 SLOTS = 2**18
 _SMOOTHING = 0.01
+_IN_WORD = r"[^\s,;/]"
+# A dash on its own parts fields, and is no word.
+_WORD = rf"(?<!{_IN_WORD})-*+{_IN_WORD}++"
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\s,]+"), 0)
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
 
 
 def _word_forms(text: Column) -> Column:
-    """All that the model sees of the words: upper case, with any number, even "12A", as "9"."""
-    return _words(F.regexp_replace(F.upper(text), r"[0-9][^\s,]*", "9"))
+    """All that the model sees of the words: upper case, with any number, even "12A", as "9".
+
+    Four digits or more, which mostly make a postcode, are "%" instead.
+    """
+    postcodes = F.regexp_replace(F.upper(text), rf"[A-Z]{{0,2}}[0-9]{{4}}{_IN_WORD}*", "%")
+    return _words(F.regexp_replace(postcodes, rf"[0-9]{_IN_WORD}*", "9"))
 
 
 def _clue_slots(form: Column, place: Column, slots: int) -> Column:
     """The slots of the clues about the word at `place` in the column `forms`."""
     before, after = F.get("forms", place - 1), F.get("forms", place + 1)
-    clues = [[form], [F.right(form, F.lit(3))], [before, form], [form, after], [before], [after]]
+    ending, two_before = F.right(form, F.lit(3)), F.get("forms", place - 2)
+    clues = [[form], [ending], [before, form], [before], [two_before]]
+    # The next word weighs most, since only it tells a city from a road named after that city.
+    clues += [[after], [F.right(after, F.lit(3))], [form, after], [ending, after]]
     hashes = [F.hash(F.lit(kind), *parts) for kind, parts in enumerate(clues)]
     return F.array(*[F.pmod(hashed, F.lit(slots)) for hashed in hashes])
 
 
-def fit_address_parser(addresses: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """The `count` of each clue `slot` and `label` in the well-formed ones of the `addresses`."""
+def _shuffled_examples(addresses: DataFrame) -> DataFrame:
+    """The `forms` and `labels` of the well-formed addresses, with their fields in random order."""
     address = F.col("address")
 
     def as_field(token: Column, position: Column) -> Column:
@@ -66,7 +77,52 @@ def fit_address_parser(addresses: DataFrame, slots: int = SLOTS) -> DataFrame:
         addresses.filter(is_well_formed(address))
         .select(F.sort_array(F.transform(tokens, as_field)).alias("fields"))
         .select(F.flatten("fields.forms").alias("forms"), F.flatten(labels).alias("labels"))
-        .select("*", F.posexplode_outer("forms").alias("place", "form"))
+    )
+
+
+def _with_field_labelled(rows: DataFrame, field: str) -> DataFrame:
+    """Label the first run of `words`, from an unlabelled one on, that spells the marked `field`."""
+
+    def starts_run(label: Column, place: Column) -> Column:
+        if field == "number":
+            spells = first_number(F.get("words", place)) == F.col(field)
+        else:
+            spells = F.slice("words", place + 1, F.size("wanted")) == F.col("wanted")
+        return (label == _OTHER) & spells
+
+    def relabelled(label: Column, place: Column) -> Column:
+        inside = (place + 1).between(F.col("first"), F.col("first") + F.size("wanted") - 1)
+        return F.when(inside & (F.col("first") > 0), TOKEN_POSITIONS[field]).otherwise(label)
+
+    return (
+        rows.withColumn("wanted", _words(F.col(field).cast("string")))
+        .withColumn("first", F.array_position(F.transform("labels", starts_run), True))
+        .withColumn("labels", F.transform("labels", relabelled))
+    )
+
+
+def _marked_examples(marked: DataFrame) -> DataFrame:
+    """The `forms` and `labels` of typed addresses, from the fields that clerks marked in them."""
+    rows = marked.withColumn("words", _words(F.col("address")))
+    rows = rows.withColumn("labels", F.array_repeat(F.lit(_OTHER), F.size("words")))
+    # The road goes first, since it may be named after the city.
+    for field in ("road", "country", "city", "number"):
+        rows = _with_field_labelled(rows, field)
+    return rows.select(_word_forms(F.col("address")).alias("forms"), "labels")
+
+
+def fit_address_parser(
+    addresses: DataFrame, slots: int = SLOTS, marked: DataFrame | None = None
+) -> DataFrame:
+    """The `count` of each clue `slot` and `label` in the well-formed ones of the `addresses`.
+
+    `marked` may add typed addresses with their `number`, `road`, `city` and `country`.
+    """
+    examples = _shuffled_examples(addresses)
+    if marked is not None:
+        examples = examples.union(_marked_examples(marked.filter(F.col("address").rlike(_WORD))))
+    return (
+        examples.select("*", F.posexplode_outer("forms").alias("place", "form"))
         .withColumn("slot", F.explode(_clue_slots(F.col("form"), F.col("place"), slots)))
         .groupBy("slot", F.get("labels", "place").alias("label"))
         .count()
@@ -123,10 +179,15 @@ def learn_address_parser(
     refit: bool = True,
     slots: int = SLOTS,
 ) -> DataFrame:
-    """Parse every address with a model that needs neither commas nor a fixed order of fields."""
-    addresses = spread(Warehouse(spark, data_dir).addresses)
+    """Parse every address with a model that needs neither commas nor a fixed order of fields.
+
+    If the bank has `address_labels`, the model also learns from those that are not held out.
+    """
+    bank = Warehouse(spark, data_dir)
+    addresses = spread(bank.addresses)
     path = store_path(spark, store_dir, "address_parser_model")
     if refit:
-        write_parquet(fit_address_parser(addresses, slots), path)
+        marked = bank.address_labels.filter("NOT heldOut") if bank.has("address_labels") else None
+        write_parquet(fit_address_parser(addresses, slots, marked), path)
     layout = StructType.fromDDL("slot int, label int, count bigint, slots int")
     return with_learned_fields(addresses, read_parquet(spark, path, layout))

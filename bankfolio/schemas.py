@@ -59,6 +59,7 @@ REVIEW_LABEL = record(customerId=_TEXT, suspicious=_FLAG, heldOut=_FLAG)
 MATCH_LABEL = record(
     pairId=_LONG, customerIdA=_TEXT, customerIdB=_TEXT, samePerson=_FLAG, heldOut=_FLAG
 )
+ADDRESS_LABEL = record(record(address=_TEXT), ADDRESS_FIELDS, heldOut=_FLAG)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from bankfolio import schemas
 from bankfolio.schemas import Feed
 from bankfolio.sources.files import read_parquet
-from bankfolio.sources.filesystem import is_file
+from bankfolio.sources.filesystem import exists, is_file
 
 # Columns whose stored name is not simply the documents' spelling in lower case.
 _STORED_NAMES = {
@@ -44,6 +44,9 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        return exists(self.spark, self.path(table))
+
     def read(self, table: str, schema: StructType) -> DataFrame:
         return read_parquet(self.spark, self.path(table), stored_schema(schema)).toDF(*schema.names)
 
@@ -105,3 +108,7 @@ class Warehouse:
     @cached_property
     def match_labels(self) -> DataFrame:
         return self.read("match_labels", schemas.MATCH_LABEL)
+
+    @cached_property
+    def address_labels(self) -> DataFrame:
+        return self.read("address_labels", schemas.ADDRESS_LABEL)

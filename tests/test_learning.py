@@ -161,3 +161,16 @@ def test_learned_parser_reads_unseen_addresses_in_any_order(spark, medium_bank):
     parsed = {row[0]: row[1:] for row in rows_of(with_learned_fields(texts, model))}
     assert len(expected) > 1000
     assert np.mean([parsed[text] == fields for text, fields in expected.items()]) > 0.95
+
+
+def test_learned_parser_agrees_with_clerks_on_held_out_typed_addresses(spark, medium_bank):
+    bank = Warehouse(spark, medium_bank)
+    model = fit_address_parser(bank.addresses, marked=bank.address_labels.filter("NOT heldOut"))
+    unseen = bank.address_labels.filter("heldOut").drop("heldOut")
+    parsed = set(rows_of(with_learned_fields(unseen.select("address"), model)))
+    marked = [
+        (address, number, *[text and " ".join(text.split()) for text in texts])
+        for address, number, *texts in rows_of(unseen)
+    ]
+    assert len(marked) > 300
+    assert np.mean([row in parsed for row in marked]) > 0.9
