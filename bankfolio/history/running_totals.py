@@ -44,7 +44,7 @@ class RunningTotals:
         self._table = KeyedTable(spark, path, schema, ["customerId"])
 
     def initialize(self, records: DataFrame, customers: DataFrame | None = None) -> None:
-        """Store and sum the first delivery, unless an earlier run has. `customers` start at zero."""
+        """Store and sum the first delivery, unless an earlier run has. `customers` start at 0."""
         self._records.initialize(records)
         if not self._table.exists():
             parts = [self._contributions(identified(self._records.read()), 1)]
@@ -67,7 +67,7 @@ class RunningTotals:
         self._records.store(newer)
 
     def read(self) -> DataFrame:
-        """The totals as wide decimals. `lastChangedAt` is null until a change names the customer."""
+        """The totals as wide decimals. `lastChangedAt` is null until a customer's first change."""
         return self._table.read().drop("basis")
 
     def _contributions(self, records: DataFrame, sign: int) -> DataFrame:
