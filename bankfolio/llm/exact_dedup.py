@@ -169,14 +169,15 @@ def find_copies(docs: DataFrame) -> DataFrame:
     """
     digests = _digests(docs)
     (middle,) = digests.agg(F.percentile_approx("doc_id", 0.5)).first()
-    upper = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(False))
-    indexed, incoming = digests.filter(upper), digests.filter(~upper)
+    upper = F.col("doc_id") > F.lit(middle)
+    lower = ~upper | F.isnull("doc_id")
+    indexed, incoming = digests.filter(upper), digests.filter(lower)
     path = scratch_path(docs.sparkSession)
     _write_index(indexed, path)
-    snapshot = read_snapshot(docs, path)
+    snapshot = read_snapshot(docs.filter(upper), path)
 
     groups = materialize(_groups(incoming))
-    known = materialize(_known_groups(docs, groups, snapshot))
+    known = materialize(_known_groups(docs.filter(lower), groups, snapshot))
     grown = _merged(snapshot.entries.drop("bucket"), groups.join(known, "digest", "semi"))
     return _verdicts(incoming, _merged(groups, known)).union(_verdicts(indexed, grown))
 
