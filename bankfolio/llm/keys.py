@@ -2,15 +2,18 @@
 
 Operators decide on small keys and then fetch or drop the documents that those name. Keys that are
 counted to be few are broadcast. Of more, a Bloom filter of fixed size is broadcast instead, and
-only the documents that pass it are shuffled to meet the keys. Both ways give the same rows.
+only the documents that pass it are shuffled to meet the keys. Keys that would fill the filter meet
+all documents, in one scan. No way sorts the texts, and all give the same rows.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankfolio.llm.frames import text_of
+from bankfolio.session import shuffle_partitions
 from bankfolio.sources.scratch import materialize
 
 # A key is an id and a digest, so this many take under 50 MB.
@@ -18,6 +21,9 @@ BROADCAST_KEYS = 400_000
 # Words of 64 bits, which take about as much. Ten million keys let 6% of the other documents pass.
 FILTER_WORDS = 1 << 20
 _BIT_SHIFTS = (46, 52, 58)
+# With more keys to a word, the filter passes about half of the other documents.
+_KEYS_PER_WORD = 32
+_KEYS_PER_TASK = 400_000
 
 
 def document_key() -> Column:
@@ -48,21 +54,30 @@ def _meet(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row")).join(keys, "key", how)
 
 
+def _in_hash_tables(keys: DataFrame, count: int) -> DataFrame:
+    """`count` distinct keys in shares that a task can hold while the texts stream past them."""
+    tasks = max(shuffle_partitions(keys.sparkSession), math.ceil(count / _KEYS_PER_TASK))
+    return keys.repartition(tasks, "key").hint("shuffle_hash")
+
+
 def with_documents(keys: DataFrame, docs: DataFrame) -> DataFrame:
-    """Stored `keys`, each with every `row` of `docs` that its `key` names."""
-    if keys.count() <= BROADCAST_KEYS:
+    """Stored, distinct `keys`, each with every `row` of `docs` that its `key` names."""
+    count = keys.count()
+    if count <= BROADCAST_KEYS:
         return _meet(docs, F.broadcast(keys), "inner")
-    suspects, _ = sift(docs, keys)
-    return _meet(suspects, keys, "inner")
+    suspects = docs if count > _KEYS_PER_WORD * FILTER_WORDS else sift(docs, keys)[0]
+    return _meet(suspects, _in_hash_tables(keys, count), "inner")
 
 
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, that no stored `key` names."""
-    keys = keys.select("key")
-    if keys.count() <= BROADCAST_KEYS:
+    """The rows of `docs`, with all their columns, that the stored, distinct `keys` do not name."""
+    keys, count = keys.select("key"), keys.count()
+    if count <= BROADCAST_KEYS:
         return _meet(docs, F.broadcast(keys), "anti").select("row.*")
+    if count > _KEYS_PER_WORD * FILTER_WORDS:
+        return _meet(docs, _in_hash_tables(keys, count), "anti").select("row.*")
     suspects, clear = sift(docs, keys)
-    return clear.union(_meet(suspects, keys, "anti").select("row.*"))
+    return clear.union(_meet(suspects, _in_hash_tables(keys, count), "anti").select("row.*"))
 
 
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

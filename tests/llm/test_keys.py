@@ -1,5 +1,7 @@
 """Fetching and dropping documents by key, with the keys broadcast and behind the Bloom filter."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order
 from tests.tables import rows_of
 
 
-@pytest.mark.parametrize("limit, words", [(100, 64), (0, 64), (0, 1)])
+@pytest.mark.parametrize("limit, words", [(100, 64), (0, 64), (0, 3), (0, 1)])
 def test_every_way_names_the_same_rows(spark, monkeypatch, limit, words):
     monkeypatch.setattr(keys, "BROADCAST_KEYS", limit)
     monkeypatch.setattr(keys, "FILTER_WORDS", words)
@@ -26,6 +28,23 @@ def test_every_way_names_the_same_rows(spark, monkeypatch, limit, words):
     assert rows_of(others, "doc_id", "text") == in_order(row for row in rows if row not in chosen)
 
 
+@pytest.mark.parametrize("words, scans", [(64, 2), (1, 1)])
+def test_many_keys_are_held_in_bounded_shares_and_no_text_is_sorted(
+    spark, monkeypatch, capsys, words, scans
+):
+    monkeypatch.setattr(keys, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(keys, "FILTER_WORDS", words)
+    monkeypatch.setattr(keys, "_KEYS_PER_TASK", 5)
+    docs = materialize(documents(spark, [(at, f"text {at}") for at in range(150)]))
+    wanted = materialize(docs.filter("doc_id < 65").select(document_key()))
+    for joined, reads in ((with_documents(wanted, docs), 1), (without_keys(docs, wanted), scans)):
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert "ShuffledHashJoin" in plan and "Sort" not in plan
+        assert re.findall(r"hashpartitioning\(key#\d+, (\d+)\)", plan) == ["13", "13"]
+        assert plan.count("FileScan parquet [doc_id") == reads
+
+
 def test_the_filter_passes_all_named_documents_and_few_others(spark, monkeypatch):
     # As many keys to a word as ten million are in the full filter.
     monkeypatch.setattr(keys, "FILTER_WORDS", 1024)
