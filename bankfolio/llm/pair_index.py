@@ -1,6 +1,7 @@
 """Applying byte-pair merges to many words at once through an index of pair occurrences."""
 
 import heapq
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +14,13 @@ _POSITIONS_AT_ONCE = 1 << 18
 
 @dataclass(frozen=True)
 class Merges:
-    """The (left, right, merged) ids of each rank, and the ranks sorted by their pair."""
+    """The (left, right, merged) ids of each rank, and the ranks sorted by their pair.
+
+    `first_uses` has, for each rank, the lowest one that builds on the token which it makes.
+    """
 
     rules: np.ndarray
+    first_uses: np.ndarray
     sorted_pairs: np.ndarray
     sorted_ranks: np.ndarray
 
@@ -27,9 +32,11 @@ class Merges:
             if max(made_at.get(left, -1), made_at.get(right, -1)) >= rank:
                 raise ValueError(f"Merge {rank} uses a token that a later merge makes.")
         table = np.array(rules, np.int64).reshape(-1, 3)
+        used_at = np.full(table.max(initial=0) + 1, len(table), np.int32)
+        np.minimum.at(used_at, table[:, :2].ravel(), np.arange(2 * len(table), dtype=np.int32) // 2)
         pairs = np.append(table[:, 0] << 32 | table[:, 1], np.iinfo(np.int64).max)
         order = np.argsort(pairs).astype(np.int32)
-        return cls(table, pairs[order], order)
+        return cls(table, used_at[table[:, 2]], pairs[order], order)
 
     def find(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the pairs, each two 32-bit ids in one number, merge, and the ranks of those."""
@@ -61,33 +68,55 @@ class PairIndex:
     def merge_all(self) -> tuple[np.ndarray, np.ndarray]:
         """Apply the active ranks in ascending order; return the tokens and each word's bounds."""
         while self.active:
-            self._apply(heapq.heappop(self.active))
+            self._apply(self._lowest_ranks())
         alive = self.symbols != _GONE
         return self.symbols[alive], offsets_of(alive)[self.bounds]
 
-    def _apply(self, rank: int) -> None:
+    def _lowest_ranks(self) -> list[int]:
+        """Take the next active ranks, as many as give the same result at once as one by one.
+
+        That holds while no two of their pairs can overlap, and no token that they make can form a
+        pair whose rank comes before the last of them.
+        """
+        ranks, lefts, rights, horizon = [], set(), set(), math.inf
+        while self.active and (rank := self.active[0]) < horizon:
+            left, right, _ = self.merges.rules[rank].tolist()
+            if left in rights or right in lefts:
+                break
+            ranks.append(heapq.heappop(self.active))
+            lefts.add(left)
+            rights.add(right)
+            horizon = min(horizon, self.merges.first_uses.item(rank))
+        return ranks
+
+    def _apply(self, ranks: list[int]) -> None:
         symbols, following, preceding = self.symbols, self.following, self.preceding
-        left, right, merged = self.merges.rules[rank].tolist()
-        at = np.concatenate(self.positions.pop(rank), dtype=np.intp)
-        at = at[(symbols[at] == left) & (symbols[following[at]] == right)]
-        if not len(at):
+        listed = [(rank, some) for rank in ranks for some in self.positions.pop(rank)]
+        owners, lists = zip(*listed)
+        at = np.concatenate(lists, dtype=np.intp)
+        left, right, merged = self.merges.rules[np.repeat(owners, list(map(len, lists)))].T
+        current = np.flatnonzero((symbols[at] == left) & (symbols[following[at]] == right))
+        if not len(current):
             return
-        if left == right:
-            at = self._without_overlaps(np.unique(at))
+        if (left == right).any():
+            current = current[np.argsort(at[current])]
+            current = current[self._clear_of_overlaps(at[current])]
+        at = at[current]
         absorbed = following[at]
         after = following[absorbed]
-        symbols[at], symbols[absorbed] = merged, _GONE
-        following[at], preceding[after] = after, at
+        symbols[at], symbols[absorbed] = merged[current], _GONE
+        # A neighbour that was absorbed just now is part of a token that is in `at` already.
         before = preceding[at]
-        # A neighbour that was merged just now is in `at` already.
-        self._enter(np.concatenate([before[symbols[before] != merged], at]))
+        before = before[symbols[before] != _GONE]
+        following[at], preceding[after] = after, at
+        self._enter(np.concatenate([before, at]))
 
-    def _without_overlaps(self, at: np.ndarray) -> np.ndarray:
-        """Of the pairs in a run of one symbol, every other one from the left."""
+    def _clear_of_overlaps(self, at: np.ndarray) -> np.ndarray:
+        """Which sorted positions merge: in a run of one symbol, every other one from the left."""
         order = np.arange(len(at))
         continues = np.append(False, self.following[at[:-1]] == at[1:])
         run_starts = np.maximum.accumulate(np.where(continues, 0, order))
-        return at[(order - run_starts) % 2 == 0]
+        return (order - run_starts) % 2 == 0
 
     def _enter(self, at: np.ndarray) -> None:
         """Put the pairs that start at these positions on the lists of their ranks."""

@@ -41,6 +41,32 @@ def test_merges_go_by_rank_from_the_left_and_stop_at_word_ends():
     assert [word.tolist() for word in np.split(tokens, bounds[1:-1])] == [[4, 0], [2, 3], [0]]
 
 
+def merged_one_by_one(word: list[int], rules: list[tuple[int, int, int]]) -> list[int]:
+    tokens = list(word)
+    for left, right, merged in rules:
+        for at in range(len(tokens)):
+            if tokens[at : at + 2] == [left, right]:
+                tokens[at : at + 2] = [merged]
+    return tokens
+
+
+@pytest.mark.parametrize("letters", [1, 2, 4, 8])
+def test_ranks_taken_together_give_the_tokens_of_ranks_taken_one_by_one(letters):
+    choose = random.Random(letters)
+    for _ in range(25):
+        made = {}
+        while len(made) < 30:
+            known = letters + len(made)
+            made.setdefault((choose.randrange(known), choose.randrange(known)), known)
+        rules = [(*pair, merged) for pair, merged in made.items()]
+        words = [choose.choices(range(letters), k=choose.randint(1, 20)) for _ in range(80)]
+        starts = np.cumsum([0, *map(len, words)])
+        index = PairIndex(np.concatenate(words, dtype=np.int32), starts, Merges.of(rules))
+        tokens, bounds = index.merge_all()
+        found = [word.tolist() for word in np.split(tokens, bounds[1:-1])]
+        assert found == [merged_one_by_one(word, rules) for word in words]
+
+
 def test_random_texts_match_the_library(path):
     choose = random.Random(0)
     texts = ["".join(choose.choices(PIECES, k=choose.randrange(25))) for _ in range(4000)]
