@@ -1,28 +1,34 @@
 """Finding licence statements with a paragraph classifier and confirming them by template.
 
-Every paragraph, which ends at a line feed, is scored by a sparse multinomial logistic regression on
-the word n-grams that occur in the licence templates. Its classes are the licence families and
-"unknown", and held-out paragraphs calibrate its probabilities. A prediction is confirmed if the
-paragraph holds most of the word pairs of one of its family's templates.
+Every paragraph, which ends at a line without words, is scored by a sparse multinomial logistic
+regression on the word n-grams that occur in the licence templates. Its classes are the licence
+families and "unknown", and held-out paragraphs calibrate its probabilities. A paragraph may state
+several licences, so its lines are scored too, and so are the runs of lines over which a notice may
+be wrapped. A prediction is confirmed if the passage holds most of the word pairs of one of its
+family's templates. Of overlapping passages that show one statement, the closest match is reported.
 
 A null or empty text has no findings. Every row gets its own result, whatever its id. Other columns
 are ignored, and no rows give no rows.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankfolio.llm.buffers import ALPHANUMERIC, Words, ngram_hashes
+from bankfolio.llm.buffers import ALPHANUMERIC, Words, ngram_hashes, offsets_of, ranges, slices
 from bankfolio.llm.fitting import Adam, Temperature, Weights, softmax
 from bankfolio.llm.frames import map_texts, text_of
 
 _NGRAM_SIZES = (1, 2, 3)
 _SCREEN_SLOTS = 1 << 18
+_WORDS_AT_ONCE = 1 << 18
 _UNKNOWN = 0
 _FINDINGS = """findings array<struct<
     family: string, start: long, end: long, probability: double, similarity: double
@@ -33,6 +39,16 @@ def _words(texts: Sequence[str]) -> Words:
     return Words.of(pa.array(texts, pa.string()), ALPHANUMERIC)
 
 
+def _look_up(ngrams: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of those `ngrams` that are among the sorted `known`, and their numbers there."""
+    screen = np.zeros(_SCREEN_SLOTS, bool)
+    screen[known % _SCREEN_SLOTS] = True
+    places = np.flatnonzero(screen[ngrams.view(np.int64) & (_SCREEN_SLOTS - 1)])
+    numbers = np.searchsorted(known, ngrams[places]).clip(max=len(known) - 1)
+    found = known[numbers] == ngrams[places]
+    return places[found], numbers[found]
+
+
 @dataclass(frozen=True)
 class _Presence:
     """A sparse matrix of ones: which of the `count` paragraphs hold which known n-grams."""
@@ -43,15 +59,12 @@ class _Presence:
 
     @classmethod
     def of(cls, hashes: np.ndarray, bounds: np.ndarray, known: np.ndarray) -> "_Presence":
-        screen = np.zeros(_SCREEN_SLOTS, bool)
-        screen[known % _SCREEN_SLOTS] = True
         cells = []
         for size in _NGRAM_SIZES:
             ngrams, own_bounds = ngram_hashes(hashes, bounds, size)
-            places = np.flatnonzero(screen[ngrams.view(np.int64) & (_SCREEN_SLOTS - 1)])
-            numbers = np.searchsorted(known, ngrams[places]).clip(max=len(known) - 1)
+            places, numbers = _look_up(ngrams, known)
             paragraphs = np.searchsorted(own_bounds, places, "right") - 1
-            cells.append((paragraphs * len(known) + numbers)[known[numbers] == ngrams[places]])
+            cells.append(paragraphs * len(known) + numbers)
         return cls(*np.divmod(np.unique(np.concatenate(cells)), len(known)), len(bounds) - 1)
 
     def logits(self, weights: Weights) -> np.ndarray:
@@ -71,6 +84,47 @@ def _word_pairs(hashes: np.ndarray) -> frozenset[tuple[int, int]]:
     return frozenset(zip(words, words[1:]))
 
 
+def _closest(pairs: frozenset, templates: Sequence[frozenset]) -> tuple[float, frozenset]:
+    """The largest share of a template that `pairs` hold, and those pairs; more win a tie."""
+    matches = ((len(shared := pairs & one) / len(one), shared) for one in templates)
+    return max(matches, key=lambda match: (match[0], len(match[1])))
+
+
+def _paragraphs(bounds: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each paragraph's first and last line, given the lines' word bounds and their texts."""
+    filled = np.diff(bounds) > 0
+    joined = filled[:-1] & filled[1:] & (holders[:-1] == holders[1:])
+    opens, closes = filled & ~np.append(False, joined), filled & ~np.append(joined, False)
+    return np.flatnonzero(opens), np.flatnonzero(closes)
+
+
+class _Statement(NamedTuple):
+    """A passage that is classified as a family, and the pairs `shared` with its best template."""
+
+    lines: range
+    family: str
+    probability: float
+    similarity: float
+    shared: frozenset
+
+
+def _distinct(statements: Iterator[_Statement]) -> list[_Statement]:
+    """The closest, fullest and then shortest passage of each statement, in the order of the text.
+
+    A piece of a notice may look like another family, but then matches no pair that the whole lacks.
+    """
+    kept, kept_on = [], defaultdict(list)
+    for one in sorted(
+        statements, key=lambda one: (-one.similarity, -len(one.shared), len(one.lines))
+    ):
+        rivals = (rival for line in one.lines for rival in kept_on[line])
+        if not any(one.family == rival.family or one.shared <= rival.shared for rival in rivals):
+            kept.append(one)
+            for line in one.lines:
+                kept_on[line].append(one)
+    return sorted(kept, key=lambda one: (one.lines.start, one.lines.stop))
+
+
 @dataclass(frozen=True)
 class LicenseModel:
     """Class 0 is "unknown" and has no family. `templates` holds each class's sets of word pairs."""
@@ -82,34 +136,68 @@ class LicenseModel:
     templates: tuple[list[frozenset], ...]
 
     def __call__(self, texts: pa.Array) -> list[list[dict]]:
-        """Each text's paragraphs whose most probable class is a family."""
+        """Each text's passages whose most probable class is a family, one per statement."""
         words = Words.of(texts, ALPHANUMERIC)
-        hashes = words.hashes()
         line_feeds = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
         starts = np.append(0, line_feeds + 1)
         bounds = np.searchsorted(words.starts, starts)
-        chances = self.calibration(_Presence.of(hashes, bounds, self.ngrams).logits(self.weights))
-        classes = chances.argmax(axis=1)
-        stated = np.flatnonzero(classes != _UNKNOWN)
-        holders = np.searchsorted(words.text_offsets, starts[stated], "right") - 1
+        holders = np.searchsorted(words.text_offsets, line_feeds, "right") - 1
+        statements = self._statements(words.hashes(), bounds, holders)
 
         findings = [[] for _ in range(len(texts))]
-        for text in np.unique(holders):
-            own = stated[holders == text]
-            edges = words.code_points(text, np.stack([starts[own], line_feeds[own]], axis=1))
-            for paragraph, (start, end) in zip(own, edges.tolist()):
-                pairs = _word_pairs(hashes[bounds[paragraph] : bounds[paragraph + 1]])
-                best = classes[paragraph]
+        for text, overlapping in groupby(statements, lambda one: holders[one.lines[0]]):
+            own = _distinct(overlapping)
+            edges = np.array([(starts[one.lines[0]], line_feeds[one.lines[-1]]) for one in own])
+            for one, (start, end) in zip(own, words.code_points(text, edges).tolist()):
                 finding = {
-                    "family": self.families[best],
+                    "family": one.family,
                     "start": start,
                     "end": end,
-                    "probability": chances[paragraph, best],
-                    "similarity": max(len(pairs & one) / len(one) for one in self.templates[best]),
+                    "probability": one.probability,
+                    "similarity": one.similarity,
                 }
                 findings[text].append(finding)
         return findings
 
+    def _passages(
+        self, hashes: np.ndarray, bounds: np.ndarray, holders: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last line of every paragraph, line and run of lines to score, in order."""
+        tops, bottoms = _paragraphs(bounds, holders)
+        lines = ranges(tops, bottoms - tops + 1)
+        # A line without a word of any template's pairs adds nothing at either end of a run.
+        places, _ = _look_up(ngram_hashes(hashes, bounds[[0, -1]], 2)[0], self.ngrams)
+        opening = np.unique(np.searchsorted(bounds, places, "right") - 1)
+        closing = np.unique(np.searchsorted(bounds, places + 1, "right") - 1)
+        # Past its first line, a run has room for the longest template and as many inserted words.
+        reach = 2 * max(len(one) for own in self.templates for one in own)
+        furthest = np.minimum(
+            np.searchsorted(bounds, bounds[opening + 1] + reach, "right") - 1,
+            bottoms[np.searchsorted(bottoms, opening)],
+        )
+        nearest = np.searchsorted(closing, opening, "right")
+        runs = np.searchsorted(closing, furthest, "right") - nearest
+        firsts = np.concatenate([tops, lines, np.repeat(opening, runs)])
+        lasts = np.concatenate([bottoms, lines, closing[ranges(nearest, runs)]])
+        return np.divmod(np.unique(firsts * len(bounds) + lasts), len(bounds))
+
+    def _statements(
+        self, hashes: np.ndarray, bounds: np.ndarray, holders: np.ndarray
+    ) -> Iterator[_Statement]:
+        """The passages whose most probable class is a family, by their first line."""
+        firsts, lasts = self._passages(hashes, bounds, holders)
+        sizes = bounds[lasts + 1] - bounds[firsts]
+        for some in slices(sizes, _WORDS_AT_ONCE):
+            words = hashes[ranges(bounds[firsts[some]], sizes[some])]
+            presence = _Presence.of(words, offsets_of(sizes[some]), self.ngrams)
+            chances = self.calibration(presence.logits(self.weights))
+            classes = chances.argmax(axis=1)
+            for at in np.flatnonzero(classes != _UNKNOWN):
+                lines, best = range(firsts[some][at], lasts[some][at] + 1), classes[at]
+                pairs = _word_pairs(hashes[bounds[lines.start] : bounds[lines.stop]])
+                similarity, shared = _closest(pairs, self.templates[best])
+                yield _Statement(lines, self.families[best], chances[at, best], similarity, shared)
+
 
 def fit_license_model(
     paragraphs: Sequence[tuple[str, str | None]],
@@ -150,7 +238,7 @@ def fit_license_model(
 def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.7) -> DataFrame:
     """Per document: `doc_id`, its sorted confirmed `families`, and all `findings`.
 
-    A finding is a paragraph, from `start` to `end` in code points, with its predicted `family`, the
+    A finding is a passage, from `start` to `end` in code points, with its predicted `family`, the
     `probability` of that, its `similarity` to the closest template, and whether it is `confirmed`.
     """
     found = map_texts(docs, ["doc_id"], text_of(), lambda texts: [model(texts)], _FINDINGS)

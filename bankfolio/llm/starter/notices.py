@@ -10,8 +10,15 @@ _NAMES = {
     "ISC": ("the ISC License", "ISC"),
     "MPL": ("the Mozilla Public License, v. 2.0", "the Mozilla Public License", "MPL-2.0"),
     "GPL": ("the GNU General Public License", "the GNU GPL", "GPLv3", "GPL-2.0", "GPL-3.0"),
-    "LGPL": ("the GNU Lesser General Public License", "the GNU LGPL", "LGPL-2.1", "LGPL-3.0"),
+    "LGPL": (
+        "the GNU Lesser General Public License",
+        "the GNU Library General Public License",
+        "the GNU LGPL",
+        "LGPL-2.1",
+        "LGPL-3.0",
+    ),
     "AGPL": ("the GNU Affero General Public License", "the GNU AGPL", "AGPL-3.0"),
+    "GFDL": ("the GNU Free Documentation License", "GFDL-1.3"),
     "CC-BY": ("a Creative Commons Attribution 4.0 International License", "CC-BY-4.0"),
     "CC-BY-SA": ("a Creative Commons Attribution-ShareAlike License", "CC-BY-SA-4.0"),
     "CC-BY-ND": ("a Creative Commons Attribution-NoDerivatives License", "CC-BY-ND-4.0"),
@@ -56,6 +63,13 @@ _WORDINGS = {
         )
         for family in ("GPL", "LGPL", "AGPL")
     },
+    "GFDL": (
+        "Permission is granted to copy, distribute and/or modify this document under the terms of "
+        "the GNU Free Documentation License, Version 1.3 or any later version published by the "
+        "Free Software Foundation.",
+        "You can redistribute it and/or modify it under the terms of the GNU Free Documentation "
+        "License as published by the Free Software Foundation.",
+    ),
     "Public-Domain": (
         "This is free and unencumbered software released into the public domain.",
         "This work is dedicated to the public domain.",

@@ -1,14 +1,41 @@
 """Licence statements: held-out accuracy, calibration, confirmation and offsets."""
 
+import textwrap
+
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from bankfolio.llm.licenses import scan_licenses
 from bankfolio.llm.starter.models import license_model
-from bankfolio.llm.starter.notices import labelled_paragraphs
+from bankfolio.llm.starter.notices import labelled_paragraphs, templates
 from tests.llm.corpora import ODD_DOCUMENTS, VERY_LONG, documents, in_order
 from tests.tables import rows_of
 
+MIT = """\
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+"""
+BSD = """\
+Copyright (c) The Regents of the University of California.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+"""
+
+
+def confirmed_families(*texts: str) -> list[list[str]]:
+    found = license_model()(pa.array(texts))
+    return [[one["family"] for one in own if one["similarity"] >= 0.7] for own in found]
+
 
 def test_held_out_paragraphs_are_classified_with_honest_confidence():
     texts, families = zip(*labelled_paragraphs(2000, seed=1))
@@ -46,3 +73,39 @@ def test_a_prediction_without_a_close_template_is_listed_but_not_confirmed(spark
     (row,) = scan_licenses(docs, license_model()).collect()
     assert [(one.family, one.confirmed) for one in row.findings] == [("BSD", False)]
     assert row.families == []
+
+
+def test_wrapped_licence_texts_are_confirmed(spark):
+    stated = {
+        "Übersicht 𝒜\n" + MIT: ["MIT"],
+        BSD: ["BSD", "Proprietary"],
+        MIT.replace("\n", "\r\n"): ["MIT"],
+        " * " + BSD.replace("\n", "\n * "): ["BSD", "Proprietary"],
+        f"{VERY_LONG}\n{MIT}{VERY_LONG}": ["MIT"],
+    }
+    scanned = scan_licenses(documents(spark, list(enumerate(stated))), license_model())
+    assert rows_of(scanned, "doc_id", "families") == list(enumerate(stated.values()))
+    (finding,) = [one for one in scanned.filter("doc_id = 0").first().findings if one.confirmed]
+    assert next(iter(stated))[finding.start : finding.end].split("\n") == MIT.split("\n")[:3]
+
+
+@pytest.mark.parametrize("width", [1, 20, 40, 72])
+def test_a_notice_is_found_once_however_it_is_wrapped(width):
+    wrapped = [textwrap.fill(text, width, break_long_words=False) for _, text in templates()]
+    assert confirmed_families(*wrapped) == [[family] for family, _ in templates()]
+
+
+def test_every_wrapped_notice_of_one_paragraph_is_found():
+    text = MIT + "Released under\nthe ISC License.\n" + BSD.replace("\n\n", "\n") + MIT
+    assert confirmed_families(text) == [["MIT", "ISC", "Proprietary", "BSD", "MIT"]]
+
+
+def test_wrapped_notices_with_a_common_wording_keep_their_own_family():
+    notice = "modify it under the terms of the GNU\n{} License as published\nby the Free Software"
+    names = ["General Public", "Library General Public", "Free Documentation"]
+    assert confirmed_families(*map(notice.format, names)) == [["GPL"], ["LGPL"], ["GFDL"]]
+
+
+def test_lines_are_not_joined_across_paragraphs_or_documents():
+    texts = ["All rights\nreserved.", "All rights\n \nreserved.", "All rights", "reserved."]
+    assert confirmed_families(*texts) == [["Proprietary"], [], [], []]
