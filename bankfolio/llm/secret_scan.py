@@ -53,8 +53,6 @@ FURTHER_KINDS = (
     Kind("token", "[A-Za-z0-9+/_-]{20,}"),
 )
 KINDS = BASE_KINDS + FURTHER_KINDS
-# Long words, paths and constants in one letter case are far too common to be worth judging.
-_PLAIN_WORDS = re.compile("[A-Z]?[a-z/_-]*|[A-Z/_-]*")
 _WINDOWS_AT_ONCE = 512
 _FINDINGS = "findings array<struct<kind: string, start: long, end: long, probability: double>>"
 
@@ -85,8 +83,7 @@ def find_candidates(texts: pa.Array) -> tuple[dict[int, str], list[Candidate]]:
             for match in pattern.finditer(matching[row]):
                 start, end = value = match.span(pattern.groups)
                 known = kind in FURTHER_KINDS and covered[row][start:end].all()
-                plain = kind.name == "token" and _PLAIN_WORDS.fullmatch(match[0])
-                if end - start >= kind.shortest_value and not known and not plain:
+                if end - start >= kind.shortest_value and not known:
                     candidates.append(Candidate(row, match.start(), number, match.end(), value))
                     covered[row][match.start() : match.end()] = True
     return matching, sorted(candidates)

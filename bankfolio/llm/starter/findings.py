@@ -1,6 +1,7 @@
 """Lines that leak a credential, and look-alikes that do not. Every value is made up at random."""
 
 import string
+from collections.abc import Sequence
 
 from bankfolio.llm.starter.prose import Prose
 
@@ -17,6 +18,7 @@ _PLACEHOLDERS = """changeme your_api_key_here YOUR_TOKEN_HERE <your-password> ${
 xxxxxxxxxxxxxxxx ************ REPLACE_WITH_SECRET os.environ.get settings.SECRET_KEY
 example-token-value placeholder undefined required 0000000000000000 not_a_real_secret""".split()
 _ASSIGNMENTS = ("{}={}", '{} = "{}"', "{}: {}", '"{}": "{}",', "export {}='{}'", "?{}={}&")
+_USES = ("{}", "{}", "{}", "{}.", "Files: {}.c", "       {}/*", "self.{}(", "    '{}': 1,", '"{}"')
 
 
 def _service_key(prose: Prose) -> str:
@@ -31,6 +33,41 @@ def _service_key(prose: Prose) -> str:
     )
 
 
+def _plain_words(prose: Prose, separators: Sequence[str]) -> str:
+    """ASCII words and abbreviations in lower case, together as long as a key."""
+    text, length, abbreviated = "", prose.randint(21, 40), prose.choice((0, 0.5, 0.8))
+    while len(text) < length:
+        short = prose.characters(string.ascii_lowercase, 2, 8)
+        word = short if prose.chance(abbreviated) else prose.words(1, 1)
+        if word.isascii():
+            text += prose.choice(separators) + word if text else word
+    return text
+
+
+def _plain_leak(prose: Prose) -> tuple[str, str]:
+    """A line and the secret in it, which has one letter case and no digits."""
+    letters = prose.characters(string.ascii_lowercase, 20, 48)
+    token = prose.choice([letters, letters.upper(), *(_plain_words(prose, gap) for gap in "--_")])
+    key = prose.choice(("glpat-", "xoxb-", "sk_live_")) + letters
+    header = prose.choice(("Authorization: Bearer {}", '"Authorization": "Bearer {}"', "Bearer {}"))
+    return prose.choice([*[(header.format(token), token)] * 4, (key, key)])
+
+
+def _plain_look_alike(prose: Prose) -> str:
+    """A long word, name, path, constant or ruled line, alone or as it stands in code."""
+    word, name, path = (_plain_words(prose, gaps) for gaps in ([""], prose.choice("-_"), "///_-"))
+    constant, rule = _plain_words(prose, "_").upper(), prose.choice("-_/") * prose.randint(20, 80)
+    numbered = path.replace("/", f"{prose.randint(0, 99)}/", 1)
+    values = (word, word.title(), name, path, f"/{path}", path.title(), numbered, constant, rule)
+    first, *others = _plain_words(prose, " ").split()
+    camel = first + "".join(map(str.title, others)) + prose.characters(string.digits, 0, 3)
+    use = prose.choice(_USES).format(prose.choice([*values, *[camel] * 3]))
+    # Capitals and punctuation before a value must not be enough to make it a secret.
+    setting = f"{prose.choice(_SECRET_NAMES)}: {prose.choice(_PLACEHOLDERS)} {prose.words(1, 2)} "
+    heading = f"{prose.words(1, 2).title()}: {prose.words(1, 1).title()} "
+    return prose.choice(("", "", setting, heading, f"{prose.choice(values)}\n")) + use
+
+
 def _leak(prose: Prose) -> tuple[str, str]:
     """A line and the secret in it."""
     key, hexadecimal = _service_key(prose), prose.characters(_HEX, 16, 64)
@@ -48,6 +85,7 @@ def _leak(prose: Prose) -> tuple[str, str]:
         [
             *[(prose.choice(_ASSIGNMENTS).format(name, value), value)] * 5,
             *[(key, key)] * 3,
+            *[_plain_leak(prose)] * 2,
             (f"Authorization: Bearer {key}", key),
             (f"postgres://{prose.invented_word()}:{password}@db.example.com/app", password),
             (f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----", body),
@@ -69,6 +107,7 @@ def _look_alike(prose: Prose) -> str:
             prose.choice((digest, uuid, prose.characters(string.digits, 16, 24))),
             f"postgres://user:{prose.choice(('password', *_PLACEHOLDERS))}@localhost/app",
             f"https://example.com/{number}/{words.replace(' ', prose.choice('-/_'))}",
+            *[_plain_look_alike(prose)] * 8,
             words.title().replace(" ", "") + number,
             prose.choice((words, words.upper())).replace(" ", prose.choice(("_", ""))) + number,
             f"{prose.invented_word()}-{number}-linux-x86_64-2021-03-{number}",

@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from bankfolio.llm.secret_scan import recall_threshold, scan_secrets
+from bankfolio.llm.secret_scan import find_candidates, recall_threshold, scan_secrets
 from bankfolio.llm.starter.findings import labelled_lines
 from bankfolio.llm.starter.models import secret_model
 from tests.llm.corpora import ODD_DOCUMENTS, VERY_LONG, documents, in_order
@@ -51,6 +51,26 @@ def test_held_out_recall_and_false_alarms():
     assert np.mean(added, where=~leaks) < 0.02
 
 
+def test_tokens_in_one_letter_case_are_judged_by_the_network():
+    # These credentials are made up for the test.
+    leaks = {
+        "Authorization: Bearer {}": "correct-horse-battery-staple",
+        "send Bearer {} with it": "quiet-river-amber-lantern",
+        "curl -H 'Authorization: Bearer {}' localhost": "QZXKVJWPRMTBHGFDLNYCSA",
+    }
+    harmless = [
+        "see /usr/share/common-licenses/apache for more",
+        "a state-of-the-art-and-well-known method",
+        "set MAXIMUM_NUMBER_OF_RETRIES to five",
+        "-" * 60,
+    ]
+    texts = [line.format(secret) for line, secret in leaks.items()] + harmless
+    assert [one.row for one in find_candidates(pa.array(texts))[1]] == list(range(len(texts)))
+    found = secret_model()(pa.array(texts))
+    values = [[text[start:end] for _, start, end, _ in own] for text, own in zip(texts, found)]
+    assert values == [[secret] for secret in leaks.values()] + [[]] * len(harmless)
+
+
 def test_the_threshold_falls_as_far_as_the_recall_demands():
     chances = [0.05, 0.2, *[0.9] * 8]
     assert [recall_threshold(chances, recall) for recall in (1.0, 0.85, 0.5)] == [0.05, 0.2, 0.5]
