@@ -1,7 +1,7 @@
 """What the three change logs do to the customer documents."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql.types import LongType, StringType
 from bankfolio.functions.addresses import is_in_country
 from bankfolio.operators.changes import apply_changes, newest_changes
 from bankfolio.operators.customers import of_customers
-from bankfolio.operators.skew import HotKeys, find_hot_keys, lookup_join, semi_join
+from bankfolio.operators.sieve import likely_rows
+from bankfolio.operators.skew import find_hot_keys, lookup_join
 from bankfolio.plans.documents import documents_from_feeds
 from bankfolio.plans.scoring import score_documents
 from bankfolio.schemas import ACCOUNTS, ADDRESSES, CUSTOMERS, FEEDS, SCORED_DOCUMENT, Feed, record
@@ -23,8 +24,8 @@ PerFeed = Mapping[Feed, DataFrame]
 _PROGRESS = record(customerId=StringType(), logRows=LongType())
 
 
-def _scored_documents(feeds: Sequence[DataFrame], hot: Sequence[HotKeys] = ()) -> DataFrame:
-    return score_documents(documents_from_feeds(*feeds, hot))
+def _scored_documents(feeds: Sequence[DataFrame]) -> DataFrame:
+    return score_documents(documents_from_feeds(*feeds))
 
 
 def _named_customers(logs: PerFeed) -> DataFrame:
@@ -32,18 +33,6 @@ def _named_customers(logs: PerFeed) -> DataFrame:
     return reduce(DataFrame.union, [log.select("customerId") for log in logs.values()])
 
 
-def _current_rows(
-    rows: DataFrame, log: DataFrame, feed: Feed, customers: DataFrame
-) -> tuple[DataFrame, HotKeys]:
-    """The rows that some customers have in a feed once its log is applied, and the hot ones."""
-    key = ["customerId"]
-    hot = find_hot_keys(rows.select(*key).union(log.select(*key)), key)
-    theirs, changes = (semi_join(table, customers, key, hot) for table in (rows, log))
-    # Only a hot customer can have a hot record.
-    hot_records = find_hot_keys(rows, feed.key) if hot else HotKeys(feed.key)
-    return materialize(apply_changes(theirs, changes, feed.key, hot_records)), hot
-
-
 class DocumentStore:
     """Scored documents that follow the change logs.
 
@@ -53,11 +42,11 @@ class DocumentStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._documents = KeyedTable(spark, f"{folder}/documents", SCORED_DOCUMENT, ["customerId"])
+        unshuffled = partial(KeyedTable, spark, in_place=True)
+        self._documents = unshuffled(f"{folder}/documents", SCORED_DOCUMENT, ["customerId"])
         self._progress = KeyedTable(spark, f"{folder}/progress", _PROGRESS, ["customerId"])
         self._feeds = {
-            feed: KeyedTable(spark, f"{folder}/{feed.table}", feed.schema, feed.key)
-            for feed in FEEDS
+            feed: unshuffled(f"{folder}/{feed.table}", feed.schema, feed.key) for feed in FEEDS
         }
 
     def initialize(self, feeds: PerFeed) -> None:
@@ -77,17 +66,22 @@ class DocumentStore:
         stale = materialize(counted.join(self._progress.read(), _PROGRESS.names, "anti"))
         customers = stale.count()
         if customers:
-            updated = [
-                _current_rows(table.read(around=stale), logs[feed], feed, stale)
-                for feed, table in self._feeds.items()
-            ]
-            self._documents.replace(stale, _scored_documents(*zip(*updated)))
+            names = materialize(of_customers(self._current_rows(CUSTOMERS, logs, stale), stale))
+            # The records of other customers find no name here, so the build drops them.
+            records = [self._current_rows(feed, logs, names) for feed in (ACCOUNTS, ADDRESSES)]
+            self._documents.replace(stale, _scored_documents([names, *records]))
             self._progress.upsert(stale)
         return customers
 
     def read(self) -> DataFrame:
         return self._documents.read()
 
+    def _current_rows(self, feed: Feed, logs: PerFeed, customers: DataFrame) -> DataFrame:
+        """The rows that `customers` and a few others have in a feed once its log is applied."""
+        stored = self._feeds[feed].read(around=customers)
+        rows, log = (likely_rows(part, customers, ["customerId"]) for part in (stored, logs[feed]))
+        return materialize(apply_changes(rows, log, feed.key, find_hot_keys(stored, feed.key)))
+
 
 def refresh_documents(
     spark: SparkSession, data_dir: str, store_dir: str | None = None

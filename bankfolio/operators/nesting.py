@@ -1,11 +1,18 @@
 """Attaching a child table to its parent table, as an array or as pairs of records."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankfolio.operators.skew import HotKeys, find_hot_keys, lookup_join
+from bankfolio.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    hot_keys_apart,
+    lookup_join,
+    sized_together,
+)
 
 # What one row can hold.
 MAX_ARRAY_BYTES = 2**31 - 1
@@ -34,34 +41,39 @@ def _record_bytes(records: DataFrame, fields: Sequence[str]) -> Column:
     return 8 * sum(words, F.lit(2 + len(fields)).cast("bigint"))
 
 
-def _records(
+def _records(children: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """Children as (`key`, `record`, `bytes`)."""
+    size = _record_bytes(children, fields).alias("bytes")
+    return children.select(key, F.struct(*fields).alias("record"), size)
+
+
+def _without_hot_orphans(
     children: DataFrame,
     parents: DataFrame,
     key: str,
-    fields: Sequence[str],
-    hot: HotKeys | None,
+    hot: HotKeys,
+    as_records: Callable[[DataFrame], DataFrame],
     per_copy: bool = False,
 ) -> DataFrame:
-    """Children as (`key`, `record`, `bytes`), without those under a hot key that no parent has.
+    """The children, without those under a hot key that no parent has.
 
     A hot key that does have a parent is measured here, `per_copy` of that parent's row if need be,
     so that an array which could never be stored fails the job at once and not after hours.
     """
-    hot = find_hot_keys(children, [key]) if hot is None else hot
-    size = _record_bytes(children, fields).alias("bytes")
-    records = children.select(key, F.struct(*fields).alias("record"), size)
     if not hot:
-        return records
-    ordinary, claimed = records.filter(~hot.match), parents.filter(hot.match).dropna(subset=key)
-    if claimed.isEmpty():
-        return ordinary
-    # At most one row per hot key is broadcast.
+        return children
     repeats = F.max("copies" if per_copy else F.lit(1)).alias("repeats")
-    heavy = records.join(F.broadcast(count_copies(claimed).groupBy(key).agg(repeats)), key)
+    claims = count_copies(parents.filter(hot.match).dropna(subset=key)).groupBy(key).agg(repeats)
+    # At most one row per hot key is collected and broadcast.
+    claimed = [value for (value,) in claims.select(key).collect()]
+    if not claimed:
+        return children.filter(~hot.match)
+    has_parent = F.col(key).isin(claimed)
+    heavy = as_records(children.filter(has_parent)).join(F.broadcast(claims), key)
     sizes = heavy.groupBy(key).agg(F.sum(F.col("bytes") * F.col("repeats")).alias("bytes"))
     if oversized := sizes.filter(F.col("bytes") > MAX_ARRAY_BYTES).first():
         raise OversizedParentError(_OVERSIZED % oversized)
-    return ordinary.unionByName(heavy.drop("repeats"))
+    return children.filter(~hot.match | has_parent)
 
 
 def _collect(records: DataFrame, key: str, group: Sequence[str], name: str) -> DataFrame:
@@ -73,11 +85,23 @@ def _collect(records: DataFrame, key: str, group: Sequence[str], name: str) -> D
     return measured.groupBy(*group).agg(F.sort_array(F.collect_list("record")).alias(name))
 
 
+def _hot_keys(
+    parents: DataFrame, children: DataFrame, key: str, *given: HotKeys | None
+) -> Sequence[HotKeys]:
+    """The hot keys of parents and children, found and sized together unless both are `given`."""
+    if None not in given:
+        return given
+    return sized_together(*[find_hot_keys(table, [key]) for table in (parents, children)])
+
+
 def attach(
     parents: DataFrame, children: DataFrame, key: str, name: str, fields: Sequence[str]
 ) -> DataFrame:
     """`nest` the `fields` of children that are known to have parents, whose keys are distinct."""
-    arrays = _collect(_records(children, parents, key, fields, None), key, [key], name)
+    hot = find_hot_keys(children, [key])
+    as_records = partial(_records, key=key, fields=fields)
+    kept = _without_hot_orphans(children, parents, key, hot, as_records)
+    arrays = _collect(as_records(hot.deal(kept, [key])), key, [key], name)
     return parents.join(arrays, key, "left").withColumn(name, F.coalesce(name, F.array()))
 
 
@@ -89,6 +113,8 @@ def nest(
     parent_keys: DataFrame | None = None,
     hot_parents: HotKeys | None = None,
     hot_children: HotKeys | None = None,
+    *,
+    prepare: Callable[[DataFrame], DataFrame] = lambda children: children,
 ) -> DataFrame:
     """Give each parent row a sorted array `name` of its child records.
 
@@ -99,11 +125,19 @@ def nest(
     Orphans are removed first, so no array is built unless it is part of the result. Arrays are
     never cut short: a parent too large for one row stops the job by name and needs `paginate`.
     `parent_keys` may name a table with the parents' keys that is cheaper to read.
+
+    `prepare` reworks each key's children after their shuffle, which is thus spared what it adds.
     """
+
+    def as_records(rows: DataFrame) -> DataFrame:
+        prepared = prepare(rows.select(*children.columns))
+        return _records(prepared, key, prepared.columns)
+
     keys = (parents if parent_keys is None else parent_keys).select(key)
-    records = _records(children, keys, key, children.columns, hot_children)
-    arrays = _collect(records.join(keys.distinct(), key, "semi"), key, [key], name)
-    hot_parents = find_hot_keys(keys, [key]) if hot_parents is None else hot_parents
+    hot_parents, hot_children = _hot_keys(keys, children, key, hot_parents, hot_children)
+    kept = _without_hot_orphans(children, keys, key, hot_children, as_records)
+    known = (keys if hot_parents else hot_children.deal(keys, [key])).distinct()
+    arrays = _collect(as_records(hot_children.deal(kept, [key]).join(known, key)), key, [key], name)
     joined = lookup_join(parents, arrays, [key], "left", hot_parents)
     return joined.select(*parents.columns, F.coalesce(name, F.array()).alias(name))
 
@@ -120,10 +154,17 @@ def nest_by_record(
 
     Flat parents are cheap to copy, so this joins first: one shuffle of each table is all it takes.
     """
-    records = _records(children, parents, key, children.columns, hot_children, per_copy=True)
-    # A broadcast would save nothing here, because the grouping needs the same shuffle.
-    joined = lookup_join(parents, records.hint("merge"), [key], "left", hot_parents)
-    return _collect(joined, key, parents.columns, name)
+    hot_parents, hot_children = _hot_keys(parents, children, key, hot_parents, hot_children)
+    as_records = partial(_records, key=key, fields=children.columns)
+
+    def build(hot: HotKeys, listed: DataFrame, held: DataFrame) -> DataFrame:
+        records = as_records(held if hot else hot_children.deal(held, [key]))
+        # A broadcast would save nothing here, because the grouping needs the same shuffle.
+        joined = lookup_join(listed, records.hint("merge"), [key], "left", hot)
+        return _collect(joined, key, parents.columns, name)
+
+    kept = _without_hot_orphans(children, parents, key, hot_children, as_records, per_copy=True)
+    return hot_keys_apart(build, hot_parents, parents, kept)
 
 
 def pair_records(

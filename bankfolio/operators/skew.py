@@ -11,13 +11,13 @@ Each takes an optional `hot`, for keys that are known already or cheaper to find
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankfolio.session import group_rows, shuffle_partitions
+from bankfolio.session import group_rows, shuffle_partitions, task_rows
 from bankfolio.sources.filesystem import file_size
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -29,11 +29,13 @@ _SMALL_FILE_BYTES = 32 << 20
 class HotKeys:
     """The keys that are too large for one task. False if there are none.
 
-    `salts` gives, by the hash of each, the number of pieces to cut it into.
+    `salts` gives, by the hash of each, the number of pieces to cut it into. `table_rows` estimates
+    the rows under all keys, hot or not.
     """
 
     key: tuple[str, ...]
     salts: Mapping[int, int] = field(default_factory=dict)
+    table_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.salts)
@@ -52,6 +54,21 @@ class HotKeys:
         cases = [F.when(F.xxhash64(*self.key).isin(keys), n) for n, keys in by_count.items()]
         return F.coalesce(*cases, F.lit(1))
 
+    def tasks(self, spark: SparkSession) -> int | None:
+        """The number of tasks that keeps each within `task_rows`; none if Spark's choice does.
+
+        As a multiple of the shuffle partitions, it gives each task one bucket of a keyed table.
+        """
+        needed, partitions = self.table_rows / task_rows(spark), shuffle_partitions(spark)
+        if needed <= min(partitions, spark.sparkContext.defaultParallelism):
+            return None
+        return partitions * math.ceil(needed / partitions)
+
+    def deal(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Shuffle `rows` by `key`, over more tasks the larger the table is."""
+        tasks = self.tasks(rows.sparkSession)
+        return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
+
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str], limit: int | None = None) -> HotKeys:
     """The keys with about `limit` rows or more, by default `group_rows`, null keys included.
@@ -63,21 +80,37 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], limit: int | None = None)
     limit = limit or group_rows(rows.sparkSession)
     most = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    heaviest = (
+    heaviest = dict(
         rows.select(*key)
         .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*key).alias("hash"))
+        .select(F.xxhash64(*key).alias("hash"))
+        .rollup("hash")
         .count()
         .filter(F.col("count") >= limit * fraction)
         .orderBy(F.desc("count"))
-        .take(most)
+        .take(most + 1)
     )
+    sampled = heaviest.pop(None, 0)
     # Powers of two keep the number of different salt counts, and so the plan, small.
     salts = {
         hashed: min(most, _SALTS_PER_TASK << math.ceil(math.log2(count / (limit * fraction))))
-        for hashed, count in heaviest
+        for hashed, count in heaviest.items()
     }
-    return HotKeys(tuple(key), salts)
+    return HotKeys(tuple(key), salts, round(sampled / fraction))
+
+
+def sized_together(*hot: HotKeys) -> list[HotKeys]:
+    """For tables that meet in the same tasks: the hot keys of each, with the rows of them all."""
+    total = sum(keys.table_rows for keys in hot)
+    return [replace(keys, table_rows=total) for keys in hot]
+
+
+def hot_keys_apart(build: Callable[..., DataFrame], hot: HotKeys, *tables: DataFrame) -> DataFrame:
+    """`build(hot, *tables)` for work done key by key, so that only hot keys pay for salting."""
+    if not hot:
+        return build(hot, *tables)
+    ordinary = build(replace(hot, salts={}), *[table.filter(~hot.match) for table in tables])
+    return ordinary.unionByName(build(hot, *[table.filter(hot.match) for table in tables]))
 
 
 def lookup_join(

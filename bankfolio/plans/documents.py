@@ -1,12 +1,10 @@
 """Customer documents: a customer's name and accounts from the rollup, and parsed addresses."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from bankfolio.operators.nesting import nest, nest_by_record
 from bankfolio.operators.records import with_parsed_address, with_typed_balance
-from bankfolio.operators.skew import HotKeys, find_hot_keys
+from bankfolio.operators.skew import HotKeys, find_hot_keys, hot_keys_apart, sized_together
 from bankfolio.plans.options import DEFAULT_OPTIONS, JobOptions, read_feed
 from bankfolio.plans.strict import document_blockers, stop_if_blocked
 from bankfolio.schemas import ADDRESSES, CUSTOMER, ROLLUP
@@ -21,21 +19,19 @@ def build_documents(rollup: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def documents_from_feeds(
-    customers: DataFrame,
-    accounts: DataFrame,
-    addresses: DataFrame,
-    hot: Sequence[HotKeys] = (),
+    customers: DataFrame, accounts: DataFrame, addresses: DataFrame
 ) -> DataFrame:
-    """The documents of the three raw feeds in one plan, without a stored rollup in between.
+    """The documents of the three raw feeds in one plan, without a stored rollup in between."""
+    key, feeds = "customerId", (customers, accounts, addresses)
+    repeated, holders, residents = sized_together(*[find_hot_keys(feed, [key]) for feed in feeds])
 
-    `hot` may give the hot customer ids of each feed, if they are known already.
-    """
-    key = "customerId"
-    hot = hot or [find_hot_keys(feed, [key]) for feed in (customers, accounts, addresses)]
-    repeated, holders, residents = hot
-    typed, parsed = with_typed_balance(accounts), with_parsed_address(addresses)
-    rollup = nest_by_record(customers, typed, key, "accounts", repeated, holders)
-    return nest(rollup, parsed, key, "address", customers, repeated, residents)
+    def build(hot: HotKeys, listed: DataFrame, held: DataFrame, homes: DataFrame) -> DataFrame:
+        rollup = nest_by_record(listed, with_typed_balance(held), key, "accounts", hot, holders)
+        return nest(
+            rollup, homes, key, "address", listed, hot, residents, prepare=with_parsed_address
+        )
+
+    return hot_keys_apart(build, repeated, *feeds)
 
 
 def run_documents(

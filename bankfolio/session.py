@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 GROUP_ROWS_SETTING = "spark.bankfolio.groupRows"
 DEFAULT_GROUP_ROWS = 100_000
+TASK_ROWS_SETTING = "spark.bankfolio.taskRows"
+DEFAULT_TASK_ROWS = 400_000
 
 # No result depends on these; they suit the jobs' plans.
 RECOMMENDED_SETTINGS = {
@@ -37,6 +39,11 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows of a large table one task sorts or groups. It never limits a result."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that read a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

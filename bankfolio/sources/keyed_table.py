@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
+from bankfolio.operators.sieve import sift
 from bankfolio.schemas import record
 from bankfolio.session import shuffle_partitions
 from bankfolio.sources.filesystem import list_names, read_json, write_json, write_text
@@ -38,7 +39,11 @@ def _deltas(folders: Sequence[str]) -> list[str]:
 
 
 class KeyedTable:
-    """A stored table whose rows are replaced key by key. Keys with a null are never replaced."""
+    """A stored table whose rows are replaced key by key. Keys with a null are never replaced.
+
+    With `in_place`, rows are written by the tasks that hold them. That saves their shuffle, and
+    costs a file for each bucket of which a task has rows.
+    """
 
     def __init__(
         self,
@@ -47,12 +52,15 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         max_deltas: int = 32,
+        *,
+        in_place: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
         self.max_deltas = max_deltas
+        self.in_place = in_place
         self._manifests: dict[str, dict] = {}
 
     def version(self) -> int:
@@ -98,16 +106,17 @@ class KeyedTable:
         return F.pmod(F.hash(self.key[0]), F.lit(count))
 
     def _rows(self, folders: Mapping[int, Sequence[str]], only: RowFilter) -> DataFrame:
-        """Buckets without deltas, and keys with a null, have nothing to hide and skip the join."""
+        """Only the rows that a later delta may hide are shuffled to meet the deltas' keys."""
         deltas = {bucket: later for bucket, own in folders.items() if (later := _deltas(own))}
         rows = only(self._scan(folders).filter("_live"))
         if deltas:
-            final = reduce(or_, map(F.isnull, self.key), ~F.col(_BUCKET).isin(list(deltas)))
+            newest = int(max(map(max, deltas.values())).partition("-")[0])
+            final = reduce(or_, map(F.isnull, self.key), F.col("_version") >= newest)
             later = self._scan(deltas).filter("_hides").alias("later")
+            suspects, clear = sift(rows, later, self.key, among=~final)
             hidden = [F.col(f"later.{column}") == F.col(f"stored.{column}") for column in self.key]
             hidden.append(F.col("later._version") > F.col("stored._version"))
-            current = rows.filter(~final).alias("stored").join(later, hidden, "anti")
-            rows = rows.filter(final).union(current)
+            rows = clear.union(suspects.alias("stored").join(later, hidden, "anti"))
         return rows.select(*self.schema.names)
 
     def _commit_delta(self, rows: DataFrame) -> None:
@@ -125,10 +134,12 @@ class KeyedTable:
         version = int(started[-1].removeprefix("write=").partition("-")[0]) + 1 if started else 0
         name = f"{version:010d}-{kind}"
         folder = self._folder(name)
-        # Rebalancing gives a bucket one file, or several if a hot key has made it large.
         bucketed = rows.withColumns({"_version": F.lit(version), _BUCKET: self._bucket(count)})
-        in_order = bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *self.key)
-        in_order.write.partitionBy(_BUCKET).parquet(folder)
+        if not self.in_place:
+            # Rebalancing gives a bucket one file, or several if a hot key has made it large.
+            bucketed = bucketed.hint("rebalance", _BUCKET)
+        in_order = bucketed.sortWithinPartitions(_BUCKET, *self.key)
+        in_order.write.partitionBy(_BUCKET).parquet(folder, compression="zstd")
         parts = (part.partition("=") for part in list_names(self.spark, folder))
         written = [int(bucket) for column, _, bucket in parts if column == _BUCKET]
         manifest = {"buckets": count, "replaced": list(replaced), "written": written}
