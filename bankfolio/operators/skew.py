@@ -69,6 +69,11 @@ class HotKeys:
         tasks = self.tasks(rows.sparkSession)
         return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
 
+    def ordinary(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows that are not hot, dealt by `key` if Spark's own tasks would be too large."""
+        rows = rows.filter(~self.match) if self else rows
+        return self.deal(rows, key) if self.tasks(rows.sparkSession) else rows
+
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str], limit: int | None = None) -> HotKeys:
     """The keys with about `limit` rows or more, by default `group_rows`, null keys included.
@@ -163,13 +168,14 @@ def with_group_totals(
     """
     hot = find_hot_keys(rows, key) if hot is None else hot
     windowed = {name: total.over(Window.partitionBy(*key)) for name, total in totals.items()}
+    ordinary = hot.ordinary(rows, key).withColumns(windowed)
     if not hot:
-        return rows.withColumns(windowed)
+        return ordinary
     # Inside a struct a null key equals itself. At most one row per hot key is broadcast.
     heavy = rows.filter(hot.match).withColumn("_group", F.struct(*key))
     aggregated = heavy.groupBy("_group").agg(*[total.alias(name) for name, total in totals.items()])
     joined = heavy.join(F.broadcast(aggregated), "_group").drop("_group")
-    return rows.filter(~hot.match).withColumns(windowed).unionByName(joined)
+    return ordinary.unionByName(joined)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from bankfolio.operators.customers import (
 )
 from bankfolio.operators.nesting import count_copies
 from bankfolio.operators.ordering import most_frequent
-from bankfolio.operators.skew import find_hot_keys
+from bankfolio.operators.skew import with_group_totals
 from bankfolio.schemas import FEEDS, Feed
 from bankfolio.sources.warehouse import Warehouse
 
@@ -68,15 +68,16 @@ def incomplete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _repeated_ids(rows: DataFrame, feed: Feed) -> DataFrame:
     records = rows.dropna(subset=feed.id_column)
+    # Ids that occur once are dropped in a sorted pass, before any hash table has to hold them.
+    counted = with_group_totals(records, [feed.id_column], {"uses": F.count("*")})
     return (
-        count_copies(records, find_hot_keys(records, [feed.id_column]))
+        count_copies(counted.filter(F.col("uses") > 1).drop("uses"))
         .groupBy(F.col(feed.id_column).alias("recordId"))
         .agg(
             F.sum("copies").alias("rowCount"),
             F.count("*").alias("versions"),
             F.count_distinct("customerId").alias("holders"),
         )
-        .filter(F.col("rowCount") > 1)
         .select(F.lit(feed.name).alias("feed"), "*")
     )
 

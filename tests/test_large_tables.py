@@ -9,6 +9,7 @@ import pytest
 
 from bankfolio.history.documents import refresh_documents
 from bankfolio.operators import sieve
+from bankfolio.quality.feeds import duplicate_id_report
 from bankfolio.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from bankfolio.sources.scratch import materialize
 from bankfolio.sql_specs import sql_for
@@ -72,3 +73,8 @@ def test_a_refresh_is_exact_when_the_filter_lets_other_customers_through(
 ):
     monkeypatch.setattr(sieve, "_FILTER_WORDS", 1)
     checked_run(refresh_documents, spark, odd_bank)
+
+
+def test_repeated_ids_are_sought_in_tasks_of_bounded_size(spark, bank):
+    # A task may take its share of all three feeds, one after the other.
+    assert rows_per_task(checked_run(duplicate_id_report, spark, bank)) <= 3 * TASK_ROWS
