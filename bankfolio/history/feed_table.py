@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from bankfolio.operators.changes import CHANGE_ORDER, batches_by_arrival, newest_changes
 from bankfolio.operators.records import with_typed_balance
+from bankfolio.operators.sieve import matching_rows
 from bankfolio.schemas import ACCOUNT, ACCOUNTS, CHANGE, record
 from bankfolio.sources.keyed_table import KeyedTable, RowFilter
 from bankfolio.sources.scratch import store_path
@@ -43,8 +44,7 @@ class FeedTable:
 
     def replaced_by(self, newer: DataFrame) -> DataFrame:
         """The stored rows under the keys of `newer`, read from their buckets alone."""
-        key = self._table.key
-        return self.read(lambda rows: rows.join(newer.select(*key), key, "semi"), around=newer)
+        return self.read(lambda rows: matching_rows(rows, newer, self._table.key), around=newer)
 
     def store(self, newer: DataFrame) -> None:
         """Let the changes that `newer` chose replace the rows of their keys."""

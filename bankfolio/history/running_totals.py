@@ -9,12 +9,18 @@ from pyspark.sql.types import DecimalType, IntegerType, StringType, TimestampNTZ
 
 from bankfolio.functions.balances import wide_sum, widen
 from bankfolio.history.feed_table import FeedTable
-from bankfolio.operators.customers import customer_ids, identified
+from bankfolio.operators.customers import identified
+from bankfolio.operators.sieve import matching_rows
+from bankfolio.operators.skew import find_hot_keys
 from bankfolio.schemas import record
 from bankfolio.sources.keyed_table import KeyedTable
 from bankfolio.sources.scratch import materialize
 
 
+def _together(*parts: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 class RunningTotals:
     """Per `customerId`: the sums of `amounts` over their records, and their `lastChangedAt`.
 
@@ -41,7 +47,7 @@ class RunningTotals:
             lastChangedAt=TimestampNTZType(),
             basis=IntegerType(),
         )
-        self._table = KeyedTable(spark, path, schema, ["customerId"])
+        self._table = KeyedTable(spark, path, schema, ["customerId"], in_place=True)
 
     def initialize(self, records: DataFrame, customers: DataFrame | None = None) -> None:
         """Store and sum the first delivery, unless an earlier run has. `customers` start at 0."""
@@ -49,19 +55,19 @@ class RunningTotals:
         if not self._table.exists():
             parts = [self._contributions(identified(self._records.read()), 1)]
             if customers is not None:
-                parts.append(customer_ids(customers).withColumn("basis", F.lit(0)))
-            self._table.create(self._summed(*parts))
+                parts.append(identified(customers).select("customerId", F.lit(0).alias("basis")))
+            self._table.create(self._summed(_together(*parts)))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes. After a stop, the unfinished batch must come first."""
         version = self._records.version()
         newer = materialize(self._records.newer(changes))
-        named = customer_ids(newer)
-        moved = self._summed(
-            self._table.read(lambda rows: rows.join(named, "customerId", "semi"), around=newer),
+        parts = _together(
+            self._table.read(lambda rows: matching_rows(rows, newer, ["customerId"]), around=newer),
             self._contributions(newer, 1),
             self._contributions(self._records.replaced_by(newer), -1),
         )
+        moved = self._summed(materialize(parts))
         pending = moved.filter(~F.col("basis").eqNullSafe(version))
         self._table.upsert(pending.withColumn("basis", F.lit(version)))
         self._records.store(newer)
@@ -78,10 +84,13 @@ class RunningTotals:
         time, basis = F.col("changedAt").alias("lastChangedAt"), F.lit(None).cast("int")
         return records.select("customerId", *signed, time, basis.alias("basis"))
 
-    def _summed(self, *parts: DataFrame) -> DataFrame:
-        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        summed = together.groupBy("customerId").agg(
-            *[wide_sum(F.col(name)).alias(name) for name in self._amounts],
-            *[F.max(name).alias(name) for name in ("lastChangedAt", "basis")],
-        )
+    def _summed(self, parts: DataFrame) -> DataFrame:
+        """Ordinary customers are summed in tasks of bounded size, hot ones where they are read."""
+        sums = [wide_sum(F.col(name)).alias(name) for name in self._amounts]
+        latest = [F.max(name).alias(name) for name in ("lastChangedAt", "basis")]
+        key = self._table.key
+        hot = find_hot_keys(parts, key)
+        summed = hot.ordinary(parts, key).groupBy(*key).agg(*sums, *latest)
+        if hot:
+            summed = summed.union(parts.filter(hot.match).groupBy(*key).agg(*sums, *latest))
         return summed.dropna(subset="basis") if self._listed_only else summed

@@ -39,3 +39,8 @@ def sift(
 def likely_rows(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """All the `rows` whose key occurs in `keys`, and those of a few other keys."""
     return sift(rows, keys, key)[0]
+
+
+def matching_rows(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the `rows` whose key occurs in `keys`. Few of the others are shuffled."""
+    return likely_rows(rows, keys, key).join(keys.select(*key), list(key), "semi")

@@ -10,9 +10,12 @@ import pytest
 from bankfolio.history.documents import refresh_documents
 from bankfolio.operators import sieve
 from bankfolio.quality.feeds import duplicate_id_report
+from bankfolio.schemas import ADDRESSES
 from bankfolio.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from bankfolio.sources.scratch import materialize
+from bankfolio.sources.warehouse import Warehouse
 from bankfolio.sql_specs import sql_for
+from bankfolio.streaming import summaries
 from tests.comparison import assert_matches_sql
 from tests.tables import IN_BVI, change, write_tables
 from tests.work import Stage, recorded_stages, rows_per_task
@@ -78,3 +81,16 @@ def test_a_refresh_is_exact_when_the_filter_lets_other_customers_through(
 def test_repeated_ids_are_sought_in_tasks_of_bounded_size(spark, bank):
     # A task may take its share of all three feeds, one after the other.
     assert rows_per_task(checked_run(duplicate_id_report, spark, bank)) <= 3 * TASK_ROWS
+
+
+def test_flags_are_summed_and_moved_in_tasks_of_bounded_size(spark, bank, tmp_path):
+    tables, folder = Warehouse(spark, bank), str(tmp_path)
+    totals = summaries._address_totals(spark, folder)
+    with recorded_stages(spark) as start:
+        totals.initialize(tables.addresses, tables.customers)
+    with recorded_stages(spark) as batch:
+        totals.merge(tables.changes(ADDRESSES))
+        flags = materialize(summaries.read_customer_flags(spark, folder))
+    assert_matches_sql(flags, sql_for(summaries.stream_customer_flags), bank)
+    assert rows_per_task([max(start, key=lambda stage: stage.rows_received)]) <= TASK_ROWS
+    assert sum(stage.rows_sent for stage in batch) < TASK_ROWS
