@@ -45,14 +45,20 @@ def _windows(
 
 
 def _scan_in_slices(
-    rows: DataFrame, group: Sequence[str], order: Order, columns: Sequence[str], fold: _Fold
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    columns: Sequence[str],
+    fold: _Fold,
+    tasks: int | None = None,
 ) -> DataFrame:
     # The input partition breaks ties, so that even a run of identical rows can be cut. Range
     # bounds are sampled, so the slices are stored to give both readers below the same ones.
     slice_key = F.struct(*group, F.spark_partition_id().alias("_at"))
+    count = [tasks] if tasks else []
     sliced = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*group, *order, "_origin")
+        .repartitionByRange(*count, *group, *order, "_origin")
         .select(*rows.columns, slice_key.alias("_slice"))
     )
     summaries = sliced.groupBy(*group, "_slice").agg(
@@ -66,20 +72,22 @@ def _scan_in_slices(
         before, total = f"{column}Before", f"{column}Total"
         results[before] = fold.combine(results[before], F.col(f"_{before}"))
         results[total] = F.col(f"_{total}")
-    # There is at most one summary per hot group plus one per shuffle partition.
+    # There is at most one summary per hot group plus one per task.
     joined = sliced.join(F.broadcast(carried), "_slice")
+    if tasks:
+        joined = joined.repartition(tasks, "_slice")
     return joined.withColumns(results).select(*rows.columns, *results)
 
 
 def _scan(
     rows: DataFrame, group: Sequence[str], order: Order, columns: Sequence[str], fold: _Fold
 ) -> DataFrame:
-    windows = _windows(group, order, columns, fold)
     hot = find_hot_keys(rows, group)
+    ordinary = hot.ordinary(rows, group).withColumns(_windows(group, order, columns, fold))
     if not hot:
-        return rows.withColumns(windows)
-    in_slices = _scan_in_slices(rows.filter(hot.match), group, order, columns, fold)
-    return rows.filter(~hot.match).withColumns(windows).unionByName(in_slices)
+        return ordinary
+    heavy, tasks = rows.filter(hot.match), hot.tasks(rows.sparkSession)
+    return ordinary.unionByName(_scan_in_slices(heavy, group, order, columns, fold, tasks))
 
 
 def with_running_sums(

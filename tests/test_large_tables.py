@@ -10,6 +10,7 @@ import pytest
 from bankfolio.history.documents import refresh_documents
 from bankfolio.operators import sieve
 from bankfolio.quality.feeds import duplicate_id_report
+from bankfolio.reports.balances import holder_balance_concentration
 from bankfolio.schemas import ADDRESSES
 from bankfolio.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from bankfolio.sources.scratch import materialize
@@ -94,3 +95,10 @@ def test_flags_are_summed_and_moved_in_tasks_of_bounded_size(spark, bank, tmp_pa
     assert_matches_sql(flags, sql_for(summaries.stream_customer_flags), bank)
     assert rows_per_task([max(start, key=lambda stage: stage.rows_received)]) <= TASK_ROWS
     assert sum(stage.rows_sent for stage in batch) < TASK_ROWS
+
+
+@pytest.mark.parametrize("holders", [1, 200])
+def test_balances_are_sorted_in_tasks_of_bounded_size(spark, tmp_path, holders):
+    accounts = [(f"C{at % holders}", f"A{at}", str(at % 997 - 100)) for at in range(8000)]
+    data = write_tables(tmp_path, raw_accounts=accounts)
+    assert rows_per_task(checked_run(holder_balance_concentration, spark, data)) <= TASK_ROWS
