@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bankfolio.operators.nesting import nest, nest_by_record
 from bankfolio.operators.records import with_parsed_address, with_typed_balance
 from bankfolio.operators.skew import HotKeys, find_hot_keys, hot_keys_apart, sized_together
-from bankfolio.plans.options import DEFAULT_OPTIONS, JobOptions, read_feed
+from bankfolio.plans.options import DEFAULT_OPTIONS, JobOptions, stage_feed
 from bankfolio.plans.strict import document_blockers, stop_if_blocked
 from bankfolio.schemas import ADDRESSES, CUSTOMER, ROLLUP
 from bankfolio.sources.files import read_parquet, write_parquet
@@ -43,7 +43,7 @@ def run_documents(
 ) -> DataFrame:
     """Turn the stored rollup and the address file into stored documents, replacing earlier ones."""
     rollup = read_parquet(spark, rollup_path, ROLLUP)
-    addresses = read_feed(spark, address_path, ADDRESSES, options)
+    addresses = stage_feed(spark, address_path, ADDRESSES, options)
     if options.strict:
         stop_if_blocked(document_blockers(addresses), options.quarantine_path)
     documents = build_documents(rollup, with_parsed_address(addresses))

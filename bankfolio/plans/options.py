@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankfolio.schemas import Feed
 from bankfolio.sources.files import read_csv, read_parquet
+from bankfolio.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -28,8 +29,18 @@ class JobOptions:
 DEFAULT_OPTIONS = JobOptions()
 
 
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_feed(spark: SparkSession, path: str, feed: Feed, options: JobOptions) -> DataFrame:
     """A feed from CSV files with a header, or from Parquet if the path ends in `.parquet`."""
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_parquet(path):
         return read_parquet(spark, path, feed.schema)
     return read_csv(spark, path, feed.schema, verbatim=options.verbatim_csv)
+
+
+def stage_feed(spark: SparkSession, path: str, feed: Feed, options: JobOptions) -> DataFrame:
+    """`read_feed` for a job that makes several passes over the feed: CSV is parsed only once."""
+    rows = read_feed(spark, path, feed, options)
+    return rows if _is_parquet(path) else materialize(rows)

@@ -8,7 +8,7 @@ from bankfolio.operators.customers import identified, of_customers, usual_names
 from bankfolio.operators.nesting import attach, nest_by_record
 from bankfolio.operators.ordering import paginate
 from bankfolio.operators.records import with_account_stats, with_typed_balance
-from bankfolio.plans.options import DEFAULT_OPTIONS, JobOptions, read_feed
+from bankfolio.plans.options import DEFAULT_OPTIONS, JobOptions, stage_feed
 from bankfolio.plans.strict import rollup_blockers, stop_if_blocked
 from bankfolio.schemas import ACCOUNT, ACCOUNTS, CUSTOMERS, ROLLUP
 from bankfolio.sources.files import write_parquet
@@ -41,8 +41,8 @@ def run_rollup(
     options: JobOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Turn the customer and account files into the stored rollup, replacing an earlier one."""
-    customers = read_feed(spark, customer_path, CUSTOMERS, options)
-    accounts = read_feed(spark, account_path, ACCOUNTS, options)
+    customers = stage_feed(spark, customer_path, CUSTOMERS, options)
+    accounts = stage_feed(spark, account_path, ACCOUNTS, options)
     if options.strict:
         stop_if_blocked(rollup_blockers(customers, accounts), options.quarantine_path)
     rollup = build_rollup(customers, with_typed_balance(accounts))

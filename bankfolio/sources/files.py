@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, TimestampNTZType, TimestampType
 
 from bankfolio.functions.csv_text import is_broken
+from bankfolio.session import task_rows
 from bankfolio.sources.filesystem import exists
 from bankfolio.sources.scratch import materialize
 
@@ -93,8 +94,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder at `path` with CSV files that keep every value's white space."""
-    rows.write.mode("overwrite").options(
+    """Replace the folder at `path` with CSV files that keep every value's white space.
+
+    No file has more than `task_rows` records, since a verbatim read cannot split one.
+    """
+    rows.write.mode("overwrite").option("maxRecordsPerFile", task_rows(rows.sparkSession)).options(
         **_CSV_FORMAT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(path)
 

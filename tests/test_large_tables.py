@@ -9,10 +9,13 @@ import pytest
 
 from bankfolio.history.documents import refresh_documents
 from bankfolio.operators import sieve
+from bankfolio.plans import rollup
+from bankfolio.plans.options import JobOptions
 from bankfolio.quality.feeds import duplicate_id_report
 from bankfolio.reports.balances import holder_balance_concentration
 from bankfolio.schemas import ADDRESSES
 from bankfolio.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
+from bankfolio.sources.files import write_csv
 from bankfolio.sources.scratch import materialize
 from bankfolio.sources.warehouse import Warehouse
 from bankfolio.sql_specs import sql_for
@@ -102,3 +105,24 @@ def test_balances_are_sorted_in_tasks_of_bounded_size(spark, tmp_path, holders):
     accounts = [(f"C{at % holders}", f"A{at}", str(at % 997 - 100)) for at in range(8000)]
     data = write_tables(tmp_path, raw_accounts=accounts)
     assert rows_per_task(checked_run(holder_balance_concentration, spark, data)) <= TASK_ROWS
+
+
+def test_the_rollup_parses_bounded_csv_files_only_before_its_passes(
+    spark, bank, tmp_path, monkeypatch
+):
+    tables, build, sources = Warehouse(spark, bank), rollup.build_rollup, []
+
+    def recording(*feeds):
+        sources.extend(file for feed in feeds for file in feed.inputFiles())
+        return build(*feeds)
+
+    monkeypatch.setattr(rollup, "build_rollup", recording)
+    paths = [str(tmp_path / name) for name in ("customers", "accounts", "rollup")]
+    write_csv(tables.customers, paths[0])
+    write_csv(tables.accounts, paths[1])
+    with recorded_stages(spark) as stages:
+        stored = rollup.run_rollup(spark, *paths, JobOptions(verbatim_csv=True))
+    assert_matches_sql(rollup.with_plain_count(stored), sql_for(rollup.customer_accounts), bank)
+    assert {file.rpartition(".")[2] for file in sources} == {"parquet"}
+    assert len(list(tmp_path.glob("customers/*.csv"))) == CUSTOMERS // TASK_ROWS
+    assert rows_per_task(stages) < 2 * TASK_ROWS
