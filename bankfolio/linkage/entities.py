@@ -5,15 +5,33 @@ from pyspark.sql import functions as F
 
 from bankfolio.functions.balances import array_total
 from bankfolio.linkage.duplicates import resolve_customer_entities
-from bankfolio.operators.customers import usual_names
-from bankfolio.operators.nesting import attach
+from bankfolio.operators.customers import identified, usual_names
+from bankfolio.operators.nesting import attach, nest
 from bankfolio.operators.records import with_parsed_address, with_typed_balance
-from bankfolio.operators.skew import lookup_join
+from bankfolio.operators.sieve import sift
+from bankfolio.operators.skew import HotKeys, find_hot_keys, lookup_join, sized_together
+from bankfolio.schemas import ADDRESS_FIELDS
 from bankfolio.sources.files import write_parquet
 from bankfolio.sources.scratch import materialize, store_path
 from bankfolio.sources.warehouse import Warehouse
 
 
+def _under_entity_ids(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """`rows` with each id among `aliases` replaced by its entity's. Few others are shuffled."""
+    suspects, clear = sift(identified(rows), aliases, ["customerId"])
+    joined = lookup_join(suspects, aliases, ["customerId"], "left")
+    renamed = joined.withColumn("customerId", F.coalesce("entityId", "customerId"))
+    return clear.union(materialize(renamed.select(*rows.columns)))
+
+
+def _largest_balances(accounts: DataFrame) -> DataFrame:
+    return accounts.groupBy("customerId", "accountId").agg(F.max("balance").alias("balance"))
+
+
+def _distinct_addresses(texts: DataFrame) -> DataFrame:
+    return with_parsed_address(texts.distinct())
+
+
 def entity_documents(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store one scored document per entity, merged from all of its duplicate registrations.
 
@@ -23,34 +41,42 @@ def entity_documents(spark: SparkSession, data_dir: str, store_dir: str | None =
     bank = Warehouse(spark, data_dir)
     members = materialize(resolve_customer_entities(spark, data_dir))
 
-    def by_entity(rows: DataFrame) -> DataFrame:
-        joined = lookup_join(rows, members.select("customerId", "entityId"), ["customerId"])
-        return joined.drop("customerId")
+    # An entity is named after its first member, so only the other members' rows change their id.
+    key, is_first = "customerId", F.col("customerId") == F.col("entityId")
+    entities, aliases = members.filter(is_first), members.filter(~is_first).select(key, "entityId")
+    feeds = (
+        bank.customers,
+        with_typed_balance(bank.accounts).dropna(subset="accountId"),
+        bank.addresses.drop("addressId").dropna(),
+    )
+    names, accounts, texts = (_under_entity_ids(rows, aliases) for rows in feeds)
+    listed = members.select("entityId", key, "entityLinkToBVI").toDF(key, "memberId", "linked")
+    hot_names, hot_members, hot_accounts, hot_texts = sized_together(
+        *[find_hot_keys(rows, [key]) for rows in (names, listed, accounts, texts)]
+    )
 
-    names = usual_names(by_entity(bank.customers).withColumnRenamed("entityId", "customerId"))
-    accounts = materialize(
-        by_entity(with_typed_balance(bank.accounts).dropna(subset="accountId"))
-        .groupBy("entityId", "accountId")
-        .agg(F.max("balance").alias("balance"))
+    documents = attach(
+        usual_names(names, hot_names), listed, key, "members", ["memberId", "linked"], hot_members
     )
-    texts = materialize(by_entity(bank.addresses.drop("addressId").dropna()).distinct())
-    arrays = {
-        "members": members.select("entityId", "customerId"),
-        "accounts": accounts,
-        "address": with_parsed_address(texts),
-    }
-    # An entity is named after its first member, whose row therefore stands for it.
-    documents = materialize(names.join(members, "customerId"))
-    for name, children in arrays.items():
-        documents = attach(documents, children, "entityId", name, children.drop("entityId").columns)
+    unique = HotKeys((key,))
+    for name, rows, hot, prepare, fields in (
+        ("accounts", accounts, hot_accounts, _largest_balances, ["accountId", "balance"]),
+        ("address", texts, hot_texts, _distinct_addresses, ["address", *ADDRESS_FIELDS.names]),
+    ):
+        if hot:
+            # A hot id's repeats go before its rows meet in one task.
+            rows = rows.filter(~hot.match).union(rows.filter(hot.match).distinct())
+        documents = nest(
+            documents, rows, key, name, entities, unique, hot, prepare=prepare, fields=fields
+        )
     merged = documents.select(
-        "entityId",
-        F.col("members.customerId").alias("customerIds"),
+        F.col(key).alias("entityId"),
+        F.col("members.memberId").alias("customerIds"),
         "forename",
         "surname",
         "accounts",
         array_total(F.array_compact("accounts.balance")).alias("totalBalance"),
         "address",
-        F.col("entityLinkToBVI").alias("linkToBVI"),
+        F.get("members.linked", 0).alias("linkToBVI"),
     )
     return write_parquet(merged, store_path(spark, store_dir, "entity_documents"))

@@ -11,7 +11,7 @@ from bankfolio.functions.addresses import address_key, is_in_country, is_well_fo
 from bankfolio.functions.balances import average_balance, narrow, wide_sum
 from bankfolio.operators.nesting import count_copies
 from bankfolio.operators.records import with_typed_balance
-from bankfolio.operators.skew import find_hot_keys, lookup_join, semi_join
+from bankfolio.operators.skew import HotKeys, find_hot_keys, lookup_join, semi_join
 
 
 def identified(rows: DataFrame) -> DataFrame:
@@ -29,13 +29,13 @@ def of_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
     return semi_join(rows, customers, ["customerId"])
 
 
-def usual_names(customers: DataFrame) -> DataFrame:
+def usual_names(customers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each id's most frequent name; ties go to the smallest forename, then surname, nulls last."""
     forename, surname = F.col("forename"), F.col("surname")
     best_first = F.struct(-F.col("copies"), forename.isNull(), forename, surname.isNull(), surname)
     listed = identified(customers)
     return (
-        count_copies(listed, find_hot_keys(listed, ["customerId"]))
+        count_copies(listed, find_hot_keys(listed, ["customerId"]) if hot is None else hot)
         .groupBy("customerId")
         .agg(F.min(best_first).alias("name"))
         .select("customerId", "name.forename", "name.surname")

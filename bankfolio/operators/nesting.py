@@ -30,7 +30,7 @@ def count_copies(rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     the shuffle of a following join or aggregate on it.
     """
     if hot is not None and not hot:
-        rows = rows.repartition(*hot.key)
+        rows = hot.deal(rows, hot.key)
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
@@ -95,10 +95,15 @@ def _hot_keys(
 
 
 def attach(
-    parents: DataFrame, children: DataFrame, key: str, name: str, fields: Sequence[str]
+    parents: DataFrame,
+    children: DataFrame,
+    key: str,
+    name: str,
+    fields: Sequence[str],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """`nest` the `fields` of children that are known to have parents, whose keys are distinct."""
-    hot = find_hot_keys(children, [key])
+    hot = find_hot_keys(children, [key]) if hot is None else hot
     as_records = partial(_records, key=key, fields=fields)
     kept = _without_hot_orphans(children, parents, key, hot, as_records)
     arrays = _collect(as_records(hot.deal(kept, [key])), key, [key], name)
@@ -115,6 +120,7 @@ def nest(
     hot_children: HotKeys | None = None,
     *,
     prepare: Callable[[DataFrame], DataFrame] = lambda children: children,
+    fields: Sequence[str] = (),
 ) -> DataFrame:
     """Give each parent row a sorted array `name` of its child records.
 
@@ -127,11 +133,12 @@ def nest(
     `parent_keys` may name a table with the parents' keys that is cheaper to read.
 
     `prepare` reworks each key's children after their shuffle, which is thus spared what it adds.
+    A record has the `fields` of a prepared child, by default all of them.
     """
 
     def as_records(rows: DataFrame) -> DataFrame:
         prepared = prepare(rows.select(*children.columns))
-        return _records(prepared, key, prepared.columns)
+        return _records(prepared, key, fields or prepared.columns)
 
     keys = (parents if parent_keys is None else parent_keys).select(key)
     hot_parents, hot_children = _hot_keys(keys, children, key, hot_parents, hot_children)

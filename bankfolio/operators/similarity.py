@@ -10,6 +10,7 @@ masked, where only true pairs meet. Together the two ways are exact.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankfolio.operators.sieve import likely_rows
 from bankfolio.operators.skew import semi_join
 from bankfolio.sources.scratch import materialize
 
@@ -83,7 +84,8 @@ def one_edit_pairs(rows: DataFrame, text: Column, block: Column) -> DataFrame:
     large_crowds = crowds.filter(F.col("entries").isNull())
     candidates = _candidates_in_small_crowds(crowds)
     if not large_crowds.isEmpty():
-        crowded = semi_join(projected, large_crowds, ["crowd"]).select("entry").distinct()
+        likely = likely_rows(projected, large_crowds, ["crowd"])
+        crowded = semi_join(likely, large_crowds, ["crowd"]).select("entry").distinct()
         candidates = candidates.unionByName(_candidates_by_mask(materialize(crowded)))
 
     left, right = F.col("left.text"), F.col("right.text")

@@ -8,6 +8,7 @@ import random
 import pytest
 
 from bankfolio.history.documents import refresh_documents
+from bankfolio.linkage import entities
 from bankfolio.operators import sieve
 from bankfolio.plans import rollup
 from bankfolio.plans.options import JobOptions
@@ -126,3 +127,10 @@ def test_the_rollup_parses_bounded_csv_files_only_before_its_passes(
     assert {file.rpartition(".")[2] for file in sources} == {"parquet"}
     assert len(list(tmp_path.glob("customers/*.csv"))) == CUSTOMERS // TASK_ROWS
     assert rows_per_task(stages) < 2 * TASK_ROWS
+
+
+def test_merging_entities_shuffles_each_address_once(spark, bank, monkeypatch):
+    members = materialize(entities.resolve_customer_entities(spark, bank))
+    monkeypatch.setattr(entities, "resolve_customer_entities", lambda *_: members)
+    stages = checked_run(entities.entity_documents, spark, bank)
+    assert sum(stage.bytes_sent for stage in stages) < 1.5 * CUSTOMERS * ROAD_BYTES
