@@ -1,6 +1,6 @@
 """Ties: the addresses and accounts that two or more customers have in common."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankfolio.functions.addresses import address_key
@@ -17,14 +17,20 @@ def shared_ties(rows: DataFrame, tie: Column, customers: DataFrame) -> DataFrame
     hashed = ties.withColumn("tieHash", F.xxhash64("tie"))
     hot = find_hot_keys(hashed, ["tieHash"])
 
-    def repeated(members: DataFrame, key: list[str]) -> DataFrame:
-        counted = with_group_totals(members, key, {"uses": F.count("*")}, hot)
-        return counted.filter(F.col("uses") > 1).drop("uses")
-
     # Most ties occur once. Dropping those first leaves a fraction of the rows for the exact steps.
-    candidates = materialize(repeated(hashed, ["tieHash"]))
+    # A hot tie is kept whatever its count, so its pieces share the one pass over `rows`.
+    piece = ["tieHash", "_salt"] if hot else ["tieHash"]
+    dealt = hot.deal(hashed.withColumn("_salt", hot.salt(hashed)) if hot else hashed, piece)
+    screened = dealt.withColumn("uses", F.count("*").over(Window.partitionBy(*piece)))
+    repeated = F.col("uses") > 1
+    candidates = materialize(screened.filter(repeated | hot.match).select(*hashed.columns))
+
     members = lookup_join(candidates, customers, ["customerId"]).distinct()
-    return repeated(members, ["tieHash", "tie"]).drop("tieHash")
+    # Hot ties branch the plan, and each branch would compute the members again.
+    counted = with_group_totals(
+        materialize(members) if hot else members, ["tieHash", "tie"], {"uses": F.count("*")}, hot
+    )
+    return counted.filter(repeated).drop("uses", "tieHash")
 
 
 def network_ties(bank: Warehouse) -> DataFrame:

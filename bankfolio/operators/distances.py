@@ -11,6 +11,9 @@ things at once:
 
 The bypassed vertices then get their routes from their former neighbours, last pass first.
 
+No shortest path leads through a source or a node with a single tie, so neither enters the graph.
+Routes start at the sources' ties, and a node with one tie takes that tie's route at the end.
+
 A graph is one table. A row with a `neighbour` is an arc of some `length`, present in both
 directions. A row without one holds the vertex's best `route` so far: (distance, source).
 """
@@ -20,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankfolio.operators.skew import HotKeys, find_hot_keys, with_group_totals
+from bankfolio.operators.skew import HotKeys, find_hot_keys, lookup_join, with_group_totals
 from bankfolio.sources.scratch import materialize
 
 # The most neighbours of a bypassed vertex. It bounds the shortcuts, and never changes a result.
@@ -52,14 +55,41 @@ def _reversed_arcs(graph: DataFrame, *further: Column | str) -> DataFrame:
     )
 
 
-def _first_graph(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    node = _vertex(_NODE, "node").alias("vertex")
-    length = F.lit(1).cast("long").alias("length")
-    arcs = memberships.select(node, _vertex(_TIE, "tie").alias("neighbour"), length)
-    starts = sources.select(node, _route(F.lit(0).cast("long"), F.col("node")).alias("route"))
+def _with_roles(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add whether each membership's node `isSource`, and whether it has `otherTies`."""
+    rows = _together(memberships.select("node", "tie"), sources.select("node"))
+    counted = with_group_totals(rows, ["node"], {"ties": F.count("tie"), "rows": F.count("*")})
+    ties = F.col("ties")
+    return counted.select(
+        "node", "tie", (F.col("rows") > ties).alias("isSource"), (ties > 1).alias("otherTies")
+    )
+
+
+def _first_graph(roles: DataFrame) -> DataFrame:
+    node, tie = _vertex(_NODE, "node").alias("vertex"), _vertex(_TIE, "tie")
+    length, is_source = F.lit(1).cast("long"), F.col("isSource")
+    inner = roles.filter(~is_source & F.col("otherTies"))
+    arcs = inner.select(node, tie.alias("neighbour"), length.alias("length"))
+    starts = (
+        roles.filter(is_source & F.col("tie").isNotNull())
+        .groupBy(tie.alias("vertex"))
+        .agg(_route(length, F.min("node")).alias("route"))
+    )
     return _together(arcs, _reversed_arcs(arcs, "length"), starts)
 
 
+def _outer_routes(roles: DataFrame, routes: DataFrame) -> DataFrame:
+    """The routes of the nodes that stayed out of the graph, given those of its vertices."""
+    node, is_source = _vertex(_NODE, "node").alias("vertex"), F.col("isSource")
+    start = _route(F.lit(0).cast("long"), F.col("node")).alias("route")
+    sources = roles.filter(F.col("tie").isNull()).select("node").distinct().select(node, start)
+    ends = roles.filter(~is_source & ~F.col("otherTies")).select(
+        node, _vertex(_TIE, "tie").alias("via"), F.lit(1).alias("length")
+    )
+    reached = lookup_join(ends, routes.toDF("via", "route"), ["via"])
+    return sources.union(reached.select("vertex", _along_arc("route")))
+
+
 def _hear_neighbours(graph: DataFrame, hubs: HotKeys) -> DataFrame:
     """Add each vertex's new `best` route, whether that `improved`, and whether it is `bypassed`."""
     own = {"degree": F.count("neighbour"), "held": F.min("route")}
@@ -75,6 +105,8 @@ def _hear_neighbours(graph: DataFrame, hubs: HotKeys) -> DataFrame:
         F.when(is_arc, _along_arc("held")).otherwise(F.col("route")).alias("offer"),
         F.when(is_arc, rank).alias("rival"),
     )
+    if hubs:
+        delivered = materialize(delivered)
     heard = {**own, "best": F.min("offer"), "firstRival": F.min("rival")}
     first = F.coalesce(rank < F.col("firstRival"), F.lit(True))
     return with_group_totals(delivered, ["vertex"], heard, hubs).select(
@@ -146,7 +178,8 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
     `memberships` holds distinct (`node`, `tie`) rows, where a node is a text.
     """
-    graph = _first_graph(memberships, sources)
+    roles = materialize(_with_roles(memberships, sources))
+    graph = _first_graph(roles)
     steps = []
     while True:
         hubs = find_hot_keys(steps[-1] if steps else graph, ["vertex"])
@@ -160,6 +193,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     routes = materialize(step.select("vertex", F.col("best").alias("route")).dropna().distinct())
     for step in reversed(steps):
         routes = routes.union(materialize(_final_routes(step, routes)))
+    routes = routes.union(_outer_routes(roles, routes))
     return routes.filter(F.substring("vertex", 1, 1) == F.lit(_NODE)).select(
         F.substr("vertex", F.lit(2)).cast("string").alias("node"),
         F.shiftright("route.distance", 1).cast("int").alias("hops"),

@@ -54,6 +54,12 @@ class HotKeys:
         cases = [F.when(F.xxhash64(*self.key).isin(keys), n) for n, keys in by_count.items()]
         return F.coalesce(*cases, F.lit(1))
 
+    def salt(self, rows: DataFrame) -> Column:
+        """The piece of its key in which each of `rows` lies; 0 for an ordinary key."""
+        # The input partition spreads identical rows too, and is the same when a task is run again.
+        piece = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self.salt_count)
+        return F.when(self.match, piece).otherwise(0)
+
     def tasks(self, spark: SparkSession) -> int | None:
         """The number of tasks that keeps each within `task_rows`; none if Spark's choice does.
 
@@ -135,9 +141,7 @@ def lookup_join(
     hot = find_hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(key), how)
-    # The input partition spreads identical rows too, and is the same when a task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), hot.salt_count)
-    salted = rows.withColumn("_salt", F.when(hot.match, salt).otherwise(0))
+    salted = rows.withColumn("_salt", hot.salt(rows))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salt_count - 1)))
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 

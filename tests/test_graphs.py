@@ -81,3 +81,16 @@ def test_distances_take_passes_by_the_logarithm_of_a_chain(spark, written, doubl
     )
     # A pass stores two tables and removes about a third of a chain.
     assert len(written) <= 4 * (doublings + 2)
+
+
+def test_sources_and_nodes_with_one_tie_stay_out_of_the_passes(spark, written):
+    memberships = {(f"{tie}{at}", tie) for tie in ("office", "agency") for at in range(200)}
+    memberships |= {("bridge", "office"), ("bridge", "agency")}
+    sources = [f"office{at}" for at in range(200)]
+    nearest = distances.nearest_sources(
+        frame(spark, list(memberships), "node string, tie string"),
+        frame(spark, [(source,) for source in sources * 2], "node string"),
+    )
+    assert rows_of(nearest) == breadth_first(memberships, sources)
+    # Two arcs in both directions, and the route that starts at the office.
+    assert max(table.count() for table in written if "neighbour" in table.columns) == 5

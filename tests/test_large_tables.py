@@ -6,9 +6,11 @@ All records are made up for the tests.
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from bankfolio.history.documents import refresh_documents
 from bankfolio.linkage import entities
+from bankfolio.linkage.ties import shared_ties
 from bankfolio.operators import sieve
 from bankfolio.plans import rollup
 from bankfolio.plans.options import JobOptions
@@ -134,3 +136,15 @@ def test_merging_entities_shuffles_each_address_once(spark, bank, monkeypatch):
     monkeypatch.setattr(entities, "resolve_customer_entities", lambda *_: members)
     stages = checked_run(entities.entity_documents, spark, bank)
     assert sum(stage.bytes_sent for stage in stages) < 1.5 * CUSTOMERS * ROAD_BYTES
+
+
+def test_a_hot_tie_costs_no_further_pass_over_the_feed(spark, settings):
+    settings({GROUP_ROWS_SETTING: 100})
+    customers = spark.range(200).select(F.col("id").cast("string").alias("customerId"))
+    place = F.when(F.col("id") < 150, -1).otherwise(F.col("id")).alias("place")
+    rows = spark.range(CUSTOMERS).select(F.col("id").cast("string").alias("customerId"), place)
+    feed = materialize(rows)
+    with recorded_stages(spark) as stages:
+        assert shared_ties(feed, F.col("place"), customers).count() == 150
+    # One pass draws the sample and one finds the repeats.
+    assert sum(stage.rows_scanned for stage in stages) < 3 * CUSTOMERS
