@@ -1,9 +1,10 @@
 """What the three change logs do to the customer documents."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
@@ -11,10 +12,11 @@ from bankfolio.functions.addresses import is_in_country
 from bankfolio.operators.changes import apply_changes, newest_changes
 from bankfolio.operators.customers import of_customers
 from bankfolio.operators.sieve import likely_rows
-from bankfolio.operators.skew import find_hot_keys, lookup_join
+from bankfolio.operators.skew import HotKeys, drop_unmatched_hot_keys, find_hot_keys, lookup_join
 from bankfolio.plans.documents import documents_from_feeds
 from bankfolio.plans.scoring import score_documents
 from bankfolio.schemas import ACCOUNTS, ADDRESSES, CUSTOMERS, FEEDS, SCORED_DOCUMENT, Feed, record
+from bankfolio.session import group_rows
 from bankfolio.sources.keyed_table import KeyedTable
 from bankfolio.sources.scratch import materialize, store_path
 from bankfolio.sources.warehouse import Warehouse
@@ -24,8 +26,8 @@ PerFeed = Mapping[Feed, DataFrame]
 _PROGRESS = record(customerId=StringType(), logRows=LongType())
 
 
-def _scored_documents(feeds: Sequence[DataFrame]) -> DataFrame:
-    return score_documents(documents_from_feeds(*feeds))
+def _scored_documents(feeds: Sequence[DataFrame], hot_ids: Sequence[HotKeys]) -> DataFrame:
+    return score_documents(documents_from_feeds(*feeds, hot_ids))
 
 
 def _named_customers(logs: PerFeed) -> DataFrame:
@@ -48,14 +50,18 @@ class DocumentStore:
         self._feeds = {
             feed: unshuffled(f"{folder}/{feed.table}", feed.schema, feed.key) for feed in FEEDS
         }
+        # The stored feeds never change, so the hot ids found by the first build stay true.
+        self._hot_ids: dict[Feed, HotKeys] = {}
 
     def initialize(self, feeds: PerFeed) -> None:
         """Store the raw feeds and their documents, unless an earlier run has."""
         if not self._documents.exists():
             for feed, table in self._feeds.items():
                 table.create(feeds[feed])
+                self._hot_ids[feed] = find_hot_keys(feeds[feed], ["customerId"])
             self._progress.create()
-            self._documents.create(_scored_documents([feeds[feed] for feed in FEEDS]))
+            hot_ids = [self._hot_ids[feed] for feed in FEEDS]
+            self._documents.create(_scored_documents([feeds[feed] for feed in FEEDS], hot_ids))
 
     def refresh(self, logs: PerFeed) -> int:
         """Rebuild the customers with news in the complete `logs`, and return how many they were.
@@ -63,24 +69,58 @@ class DocumentStore:
         Progress is noted last, so a run that stops earlier rebuilds the same documents again.
         """
         counted = _named_customers(logs).groupBy("customerId").agg(F.count("*").alias("logRows"))
+        logged = Observation()
+        counted = counted.observe(
+            logged, F.sum("logRows").alias("total"), F.max("logRows").alias("most")
+        )
         stale = materialize(counted.join(self._progress.read(), _PROGRESS.names, "anti"))
         customers = stale.count()
         if customers:
-            names = materialize(of_customers(self._current_rows(CUSTOMERS, logs, stale), stale))
-            # The records of other customers find no name here, so the build drops them.
-            records = [self._current_rows(feed, logs, names) for feed in (ACCOUNTS, ADDRESSES)]
-            self._documents.replace(stale, _scored_documents([names, *records]))
+            hot_logs = logged.get["most"] >= group_rows(stale.sparkSession)
+            documents = self._rebuilt(stale, logs, logged.get["total"], hot_logs)
+            self._documents.replace(stale, documents)
             self._progress.upsert(stale)
         return customers
 
     def read(self) -> DataFrame:
         return self._documents.read()
 
-    def _current_rows(self, feed: Feed, logs: PerFeed, customers: DataFrame) -> DataFrame:
-        """The rows that `customers` and a few others have in a feed once its log is applied."""
-        stored = self._feeds[feed].read(around=customers)
-        rows, log = (likely_rows(part, customers, ["customerId"]) for part in (stored, logs[feed]))
-        return materialize(apply_changes(rows, log, feed.key, find_hot_keys(stored, feed.key)))
+    def _rebuilt(self, stale: DataFrame, logs: PerFeed, log_rows: int, hot_logs: bool) -> DataFrame:
+        """The current documents of the `stale` customers.
+
+        `hot_logs` tells that the `log_rows` changes alone may have made a customer hot.
+        """
+        listed, repeated = self._current_rows(CUSTOMERS, logs, stale)
+        names = materialize(of_customers(materialize(listed), stale, repeated))
+        # Tasks are sized for the three feeds together, to which each change may add a row.
+        feeds, hot_ids = [names], [replace(repeated, table_rows=repeated.table_rows + log_rows)]
+        for feed in (ACCOUNTS, ADDRESSES):
+            # The records of other customers find no name here, so the build drops them.
+            records, hot = self._current_rows(feed, logs, names)
+            if hot or repeated or hot_logs:
+                # Only a hot customer makes the build read its records more than once.
+                records = materialize(records)
+            feeds.append(records)
+            hot_ids.append(find_hot_keys(records, ["customerId"]) if hot_logs else hot)
+        return _scored_documents(feeds, hot_ids)
+
+    def _current_rows(
+        self, feed: Feed, logs: PerFeed, customers: DataFrame
+    ) -> tuple[DataFrame, HotKeys]:
+        """The rows that `customers` and a few others have in a feed once its log is applied.
+
+        With them come those of `customers` who are hot in the stored feed.
+        """
+        table, key = self._feeds[feed], ["customerId"]
+        stored = table.read(around=customers)
+        hot = self._hot_ids[feed] if feed in self._hot_ids else find_hot_keys(stored, key)
+        stored, hot = drop_unmatched_hot_keys(stored, customers, hot)
+        rows, log = (likely_rows(part, customers, key) for part in (stored, logs[feed]))
+        hot_records = hot
+        if hot and hot.key != feed.key:
+            # A record's key can be hot only if its customer is, so other buckets need no sample.
+            hot_records = find_hot_keys(table.read(around=customers.filter(hot.match)), feed.key)
+        return apply_changes(rows, log, feed.key, hot_records), hot
 
 
 def refresh_documents(

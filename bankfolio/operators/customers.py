@@ -24,9 +24,9 @@ def customer_ids(rows: DataFrame) -> DataFrame:
     return identified(rows).select("customerId").distinct()
 
 
-def of_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+def of_customers(rows: DataFrame, customers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The rows whose `customerId` occurs in `customers`, however many rows one id has."""
-    return semi_join(rows, customers, ["customerId"])
+    return semi_join(rows, customers, ["customerId"], hot)
 
 
 def usual_names(customers: DataFrame, hot: HotKeys | None = None) -> DataFrame:

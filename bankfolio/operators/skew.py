@@ -116,6 +116,21 @@ def sized_together(*hot: HotKeys) -> list[HotKeys]:
     return [replace(keys, table_rows=total) for keys in hot]
 
 
+def drop_unmatched_hot_keys(
+    rows: DataFrame, other: DataFrame, hot: HotKeys
+) -> tuple[DataFrame, HotKeys]:
+    """`rows` without the hot keys that match nothing in `other`, and the hot keys that remain.
+
+    Those also serve the steps after a semi join with `other`, which then need no new sample.
+    """
+    if not hot:
+        return rows, hot
+    # At most one number per hot key is collected.
+    hashes = other.dropna(subset=hot.key).filter(hot.match).select(F.xxhash64(*hot.key)).distinct()
+    matched = replace(hot, salts={hashed: hot.salts[hashed] for (hashed,) in hashes.collect()})
+    return rows.filter(~hot.match | matched.match), matched
+
+
 def hot_keys_apart(build: Callable[..., DataFrame], hot: HotKeys, *tables: DataFrame) -> DataFrame:
     """`build(hot, *tables)` for work done key by key, so that only hot keys pay for salting."""
     if not hot:

@@ -1,5 +1,7 @@
 """Customer documents: a customer's name and accounts from the rollup, and parsed addresses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bankfolio.operators.nesting import nest, nest_by_record
@@ -19,11 +21,18 @@ def build_documents(rollup: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def documents_from_feeds(
-    customers: DataFrame, accounts: DataFrame, addresses: DataFrame
+    customers: DataFrame,
+    accounts: DataFrame,
+    addresses: DataFrame,
+    hot_ids: Sequence[HotKeys] | None = None,
 ) -> DataFrame:
-    """The documents of the three raw feeds in one plan, without a stored rollup in between."""
+    """The documents of the three raw feeds in one plan, without a stored rollup in between.
+
+    `hot_ids` gives the hot customer ids of each feed, if they are known already.
+    """
     key, feeds = "customerId", (customers, accounts, addresses)
-    repeated, holders, residents = sized_together(*[find_hot_keys(feed, [key]) for feed in feeds])
+    hot_ids = hot_ids or [find_hot_keys(feed, [key]) for feed in feeds]
+    repeated, holders, residents = sized_together(*hot_ids)
 
     def build(hot: HotKeys, listed: DataFrame, held: DataFrame, homes: DataFrame) -> DataFrame:
         rollup = nest_by_record(listed, with_typed_balance(held), key, "accounts", hot, holders)

@@ -78,6 +78,38 @@ def test_refresh_rebuilds_only_customers_with_news_and_survives_a_stop(
     assert_matches_sql(store.read(), sql_for(refresh_documents), odd_bank)
 
 
+@pytest.mark.parametrize(
+    ("copies", "opened", "reopen"), [(2, 1, False), (2, 40, True), (40, 1, False)]
+)
+def test_refresh_is_exact_with_hot_null_and_repeated_ids(
+    spark, tiny_tasks, tmp_path, copies, opened, reopen
+):
+    """C1 is listed `copies` times, C2 has `opened` new accounts, and C3 adopts hot orphans."""
+    data = write_tables(
+        tmp_path / "bank",
+        raw_customers=[("C1", "Ann", None)] * copies + [(None, "", "")] * 40 + [("C2", "Bo", "")],
+        raw_accounts=[
+            (holder, account, "5")
+            for holder, repeats in (("C1", 2), ("C3", 40), ("nobody", 40), (None, 40))
+            for account in ["A1", "A2", None] * repeats
+        ],
+        raw_addresses=[("D1", "C1", None), ("D2", "C3", IN_BVI), *[("D3", None, ELSEWHERE)] * 40],
+        customer_updates=[change(1, 1, "C3", "Cy", "Ray")] * 2,
+        account_updates=[
+            change(0, 1, "C3", "A1", None),
+            *[change(at + 1, 1, "C2", f"A{at}", "7") for at in range(opened)],
+        ],
+        address_updates=[change(1, 1, "D4", "C1", "")],
+    )
+    bank, folder = Warehouse(spark, data), str(tmp_path / "store")
+    store = DocumentStore(spark, folder)
+    store.initialize({feed: bank.feed(feed) for feed in FEEDS})
+    if reopen:
+        store = DocumentStore(spark, folder)
+    assert store.refresh({feed: bank.changes(feed) for feed in FEEDS}) == 3
+    assert_matches_sql(store.read(), sql_for(refresh_documents), data)
+
+
 def test_the_past_flag_follows_overlapping_addresses(spark, tmp_path):
     data = write_tables(
         tmp_path,

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from bankfolio.history.documents import refresh_documents
+from bankfolio.history.documents import DocumentStore, refresh_documents
 from bankfolio.linkage import entities
 from bankfolio.linkage.ties import shared_ties
 from bankfolio.operators import sieve
@@ -16,7 +16,7 @@ from bankfolio.plans import rollup
 from bankfolio.plans.options import JobOptions
 from bankfolio.quality.feeds import duplicate_id_report
 from bankfolio.reports.balances import holder_balance_concentration
-from bankfolio.schemas import ADDRESSES
+from bankfolio.schemas import ADDRESSES, FEEDS
 from bankfolio.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from bankfolio.sources.files import write_csv
 from bankfolio.sources.scratch import materialize
@@ -28,6 +28,7 @@ from tests.tables import IN_BVI, change, write_tables
 from tests.work import Stage, recorded_stages, rows_per_task
 
 CUSTOMERS = 4000
+FEED_ROWS = 3 * CUSTOMERS + 1500
 TASK_ROWS = 500
 ROAD_BYTES = 1000
 
@@ -78,6 +79,17 @@ def test_building_and_refreshing_documents_shuffles_unchanged_addresses_once(spa
     assert rows_per_task(stages) < 2 * TASK_ROWS
 
 
+def test_a_refresh_does_not_sample_the_feeds_again(spark, bank, tmp_path, settings):
+    # With a single bucket, each pass of the refresh reads a whole feed.
+    settings({"spark.sql.shuffle.partitions": 1})
+    tables, store = Warehouse(spark, bank), DocumentStore(spark, str(tmp_path))
+    store.initialize({feed: tables.feed(feed) for feed in FEEDS})
+    with recorded_stages(spark) as stages:
+        store.refresh({feed: tables.changes(feed) for feed in FEEDS})
+    assert_matches_sql(store.read(), sql_for(refresh_documents), bank)
+    assert sum(stage.rows_scanned for stage in stages) < 1.1 * FEED_ROWS
+
+
 def test_a_refresh_is_exact_when_the_filter_lets_other_customers_through(
     spark, odd_bank, monkeypatch
 ):
