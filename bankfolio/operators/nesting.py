merge_branch_documents: compute surviving records once

Symptom: Merging the branch documents read every account and address three times and shuffled their ids twice.
Evidence: The event log shows the semi join and the choice of survivors running in full for both arrays just to draw a hot-key sample, which cost 7.2 million rows read and 86 MB of shuffle.
Fix: The sample of the raw records, less the hot ids that no customer has, now steers the nesting too, and a hot id's parent is looked up by its key alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1275 -> 1005 s, shuffle 4.90 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.71 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 1141 -> 1141 MB; at 6 GB of input CPU 6129 -> 4570 s, shuffle 36.63 -> 31.07 GB, spill 0.00 -> 0.00 GB, read 20.07 -> 16.40 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 1376 -> 1342 MB; with hot keys, at 1 GB of input CPU 1355 -> 1029 s, shuffle 4.83 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.68 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 1141 -> 1141 MB.

@@ -105,7 +105,7 @@ def attach(
     """`nest` the `fields` of children that are known to have parents, whose keys are distinct."""
     hot = find_hot_keys(children, [key]) if hot is None else hot
     as_records = partial(_records, key=key, fields=fields)
-    kept = _without_hot_orphans(children, parents, key, hot, as_records)
+    kept = _without_hot_orphans(children, parents.select(key), key, hot, as_records)
     arrays = _collect(as_records(hot.deal(kept, [key])), key, [key], name)
     return parents.join(arrays, key, "left").withColumn(name, F.coalesce(name, F.array()))
 

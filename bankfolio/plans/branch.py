@@ -13,6 +13,7 @@ from bankfolio.operators.records import (
     with_parsed_address_array,
     with_typed_balance,
 )
+from bankfolio.operators.skew import drop_unmatched_hot_keys, find_hot_keys
 from bankfolio.schemas import ACCOUNTS, ADDRESSES, CUSTOMER
 from bankfolio.sources.files import write_csv, write_parquet
 from bankfolio.sources.scratch import store_path
@@ -118,8 +119,11 @@ def merge_documents(
         ("address", addresses, _ADDRESS_FIELDS),
     ):
         records = main.unionByName(_elements(documents, array, fields), allowMissingColumns=True)
-        survivors = _surviving_records(of_customers(records, listings), *fields)
-        merged = attach(merged, survivors, "customerId", array, fields)
+        # One sample serves both steps; sampling the survivors would compute them twice.
+        hot = find_hot_keys(records, ["customerId"])
+        records, hot = drop_unmatched_hot_keys(records, listings, hot)
+        survivors = _surviving_records(of_customers(records, listings, hot), *fields)
+        merged = attach(merged, survivors, "customerId", array, fields, hot)
     return merged
 
 

@@ -13,6 +13,7 @@ from bankfolio.linkage import entities
 from bankfolio.linkage.ties import shared_ties
 from bankfolio.operators import sieve
 from bankfolio.plans import rollup
+from bankfolio.plans.branch import merge_branch_documents
 from bankfolio.plans.options import JobOptions
 from bankfolio.quality.feeds import duplicate_id_report
 from bankfolio.reports.balances import holder_balance_concentration
@@ -97,6 +98,30 @@ def test_a_refresh_is_exact_when_the_filter_lets_other_customers_through(
     checked_run(refresh_documents, spark, odd_bank)
 
 
+def test_merging_branch_documents_joins_nothing_just_to_sample_it(spark, bank, settings):
+    settings({GROUP_ROWS_SETTING: FEED_ROWS})
+    stages = checked_run(merge_branch_documents, spark, bank)
+    # Two passes over the feeds, and one over the stored result.
+    assert sum(stage.rows_scanned for stage in stages) <= 2 * FEED_ROWS + CUSTOMERS
+
+
+def test_merging_branch_documents_is_exact_with_hot_null_and_repeated_ids(
+    spark, tiny_tasks, tmp_path
+):
+    holders = [(holder, at) for holder in ("C1", "branch", "nobody", None) for at in range(40)]
+    data = write_tables(
+        tmp_path,
+        raw_customers=[("C1", "Ann", None), ("C2", "", ""), (None, "Bo", "Kay")] * 2,
+        raw_accounts=[(holder, f"A{at}" if at else None, str(at)) for holder, at in holders],
+        raw_addresses=[("D1", holder, IN_BVI if at else None) for holder, at in holders],
+        branch_documents=[
+            (1, "branch", None, "Ray", [None, ("C1", "A1", None)], None),
+            (2, None, "Cy", "Fox", [("C2", "A2", 5)], []),
+        ],
+    )
+    checked_run(merge_branch_documents, spark, data)
+
+
 def test_repeated_ids_are_sought_in_tasks_of_bounded_size(spark, bank):
     # A task may take its share of all three feeds, one after the other.
     assert rows_per_task(checked_run(duplicate_id_report, spark, bank)) <= 3 * TASK_ROWS
