@@ -1,6 +1,6 @@
 """Customer documents: a customer's name and accounts from the rollup, and parsed addresses."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,14 +49,19 @@ def run_documents(
     address_path: str,
     document_path: str,
     options: JobOptions = DEFAULT_OPTIONS,
+    *,
+    observe: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Turn the stored rollup and the address file into stored documents, replacing earlier ones."""
+    """Turn the stored rollup and the address file into stored documents, replacing earlier ones.
+
+    `observe` may attach metrics to the rows before they are written.
+    """
     rollup = read_parquet(spark, rollup_path, ROLLUP)
     addresses = stage_feed(spark, address_path, ADDRESSES, options)
     if options.strict:
         stop_if_blocked(document_blockers(addresses), options.quarantine_path)
     documents = build_documents(rollup, with_parsed_address(addresses))
-    return write_parquet(documents, document_path, single_file=options.single_file)
+    return write_parquet(observe(documents), document_path, single_file=options.single_file)
 
 
 def store_documents(bank: Warehouse, document_path: str) -> DataFrame:

@@ -7,8 +7,9 @@ fits. Half-written output has no such record, or no longer the files that the re
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bankfolio.functions.addresses import BVI
@@ -18,7 +19,7 @@ from bankfolio.plans.rollup import run_rollup
 from bankfolio.plans.scoring import run_scoring
 from bankfolio.plans.strict import all_blockers, stop_if_blocked
 from bankfolio.schemas import ACCOUNTS, ADDRESSES, CUSTOMERS
-from bankfolio.sources.filesystem import exists, write_json
+from bankfolio.sources.filesystem import exists, read_json, write_json
 
 STAGES = ("rollup", "documents", "scoring")
 
@@ -67,7 +68,7 @@ def _is_finished(spark: SparkSession, paths: RunPaths, stage: str, settings: str
     return recorded == [_fingerprint(spark, paths.used_by(stage), settings)]
 
 
-def _contents(output: DataFrame) -> dict[str, int]:
+def _counts(output: DataFrame) -> list[Column]:
     """The counts that apply to a stage's output."""
 
     def elements(array: str) -> Column:
@@ -79,8 +80,28 @@ def _contents(output: DataFrame) -> dict[str, int]:
         "address": elements("address").alias("nestedAddresses"),
         "linkToBVI": F.count_if("linkToBVI").alias("flaggedCustomers"),
     }
-    counts = [count for column, count in by_column.items() if column in output.columns]
-    return output.agg(*counts).first().asDict()
+    return [count for column, count in by_column.items() if column in output.columns]
+
+
+def _contents(output: DataFrame) -> dict[str, int]:
+    return output.agg(*_counts(output)).first().asDict()
+
+
+def _written_contents(job: Callable[..., DataFrame], options: JobOptions) -> dict[str, int]:
+    """Run a job that stores a table, and count what it holds while it is written."""
+    if options.single_file:
+        # Ahead of that file's shuffle, a task that is run again would count its rows twice.
+        return _contents(job(options))
+    written = Observation()
+    job(options, observe=lambda rows: rows.observe(written, *_counts(rows)))
+    return written.get
+
+
+def _scored_contents(spark: SparkSession, paths: RunPaths, country: str) -> dict[str, int]:
+    """Scoring only adds the flag, so its other counts are those recorded for the documents."""
+    documents = read_json(spark, paths.record_of("documents"))
+    known = {name: documents[name] for name in ("rowCount", "nestedAccounts", "nestedAddresses")}
+    return known | _contents(run_scoring(spark, paths.documents, country).select("linkToBVI"))
 
 
 def _check_feeds(spark: SparkSession, paths: RunPaths, options: JobOptions) -> None:
@@ -107,19 +128,19 @@ def run_stages(
     """
     _check_feeds(spark, paths, options)
     checked = replace(options, strict=False, quarantine_path=None)
-    jobs: dict[str, Callable[[], DataFrame]] = {
-        "rollup": lambda: run_rollup(spark, paths.customers, paths.accounts, paths.rollup, checked),
-        "documents": lambda: run_documents(
-            spark, paths.rollup, paths.addresses, paths.documents, checked
-        ),
-        "scoring": lambda: run_scoring(spark, paths.documents, country),
+    rollup = partial(run_rollup, spark, paths.customers, paths.accounts, paths.rollup)
+    documents = partial(run_documents, spark, paths.rollup, paths.addresses, paths.documents)
+    jobs: dict[str, Callable[[], dict[str, int]]] = {
+        "rollup": lambda: _written_contents(rollup, checked),
+        "documents": lambda: _written_contents(documents, checked),
+        "scoring": lambda: _scored_contents(spark, paths, country),
     }
     ran = []
     for stage in STAGES[: STAGES.index(stop_after) + 1]:
         settings = country if stage == "scoring" else repr(checked)
         if resume and _is_finished(spark, paths, stage, settings):
             continue
-        record = {"stage": stage, **_contents(jobs[stage]())}
+        record = {"stage": stage, **jobs[stage]()}
         record["fingerprint"] = _fingerprint(spark, paths.used_by(stage), settings)
         write_json(spark, paths.record_of(stage), record)
         ran.append(stage)

@@ -1,5 +1,7 @@
 """The account rollup: one row per customer, with their accounts, count, total and average."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,14 +41,19 @@ def run_rollup(
     account_path: str,
     rollup_path: str,
     options: JobOptions = DEFAULT_OPTIONS,
+    *,
+    observe: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Turn the customer and account files into the stored rollup, replacing an earlier one."""
+    """Turn the customer and account files into the stored rollup, replacing an earlier one.
+
+    `observe` may attach metrics to the rows before they are written.
+    """
     customers = stage_feed(spark, customer_path, CUSTOMERS, options)
     accounts = stage_feed(spark, account_path, ACCOUNTS, options)
     if options.strict:
         stop_if_blocked(rollup_blockers(customers, accounts), options.quarantine_path)
     rollup = build_rollup(customers, with_typed_balance(accounts))
-    return write_parquet(rollup, rollup_path, single_file=options.single_file)
+    return write_parquet(observe(rollup), rollup_path, single_file=options.single_file)
 
 
 def customer_accounts(

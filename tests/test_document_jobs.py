@@ -138,6 +138,23 @@ def test_a_resumed_run_does_only_what_is_missing_or_out_of_date(spark, paths):
     assert rows_of(stage_report(spark, paths))[-1] == ("scoring", 3, 7, 4, 2)
 
 
+@pytest.mark.parametrize("single_file", [False, True])
+def test_stages_count_empty_feeds_and_then_null_and_repeated_rows(spark, paths, single_file):
+    def report_of(**lines: str) -> list[tuple]:
+        for name, content in FEED_FILES.items():
+            header = content.partition("\n")[0]
+            Path(getattr(paths, name)).write_text(f"{header}\n{lines.get(name, '')}")
+        run_stages(spark, paths, JobOptions(single_file=single_file))
+        return [row[1:] for row in rows_of(stage_report(spark, paths))]
+
+    assert report_of() == [(0, 0, 0, None), (0, 0, None, None), (0, 0, 0, 0)]
+    assert report_of(
+        customers="C1,Ann,\nC1,Ann,\n,Bo,Kay\n,Bo,Kay\n",
+        accounts=",,C1\n5,A2,\n",
+        addresses=f'D1,C1,\nD1,C1,\n,C1,"{IN_BVI}"\nD2,,"{IN_BVI}"\n',
+    ) == [(2, 2, 3, None), (2, 2, None, None), (2, 2, 3, 1)]
+
+
 def test_half_written_output_is_never_taken_as_finished(spark, paths):
     assert run_stages(spark, paths) == list(STAGES)
     next(Path(paths.documents).glob("*.parquet")).unlink()

@@ -14,6 +14,7 @@ from bankfolio.linkage.ties import shared_ties
 from bankfolio.operators import sieve
 from bankfolio.plans import rollup
 from bankfolio.plans.branch import merge_branch_documents
+from bankfolio.plans.full_run import RunPaths, run_stages, stage_report
 from bankfolio.plans.options import JobOptions
 from bankfolio.quality.feeds import duplicate_id_report
 from bankfolio.reports.balances import holder_balance_concentration
@@ -25,7 +26,7 @@ from bankfolio.sources.warehouse import Warehouse
 from bankfolio.sql_specs import sql_for
 from bankfolio.streaming import summaries
 from tests.comparison import assert_matches_sql
-from tests.tables import IN_BVI, change, write_tables
+from tests.tables import IN_BVI, change, rows_of, write_tables
 from tests.work import Stage, recorded_stages, rows_per_task
 
 CUSTOMERS = 4000
@@ -168,6 +169,17 @@ def test_the_rollup_parses_bounded_csv_files_only_before_its_passes(
     assert rows_per_task(stages) < 2 * TASK_ROWS
 
 
+def test_a_full_run_reads_no_output_back_just_to_count_it(spark, bank, tmp_path, settings):
+    settings({GROUP_ROWS_SETTING: FEED_ROWS})
+    feeds = [Warehouse(spark, bank).path(feed.table) for feed in FEEDS]
+    paths = RunPaths(*feeds, str(tmp_path / "rollup"), str(tmp_path / "documents"))
+    with recorded_stages(spark) as stages:
+        run_stages(spark, paths)
+    assert rows_of(stage_report(spark, paths))[-1] == ("scoring", CUSTOMERS, 5500, CUSTOMERS, 0)
+    # Two passes over the feeds, three over the rollup, one over the documents, and file listings.
+    assert sum(stage.rows_scanned for stage in stages) < 2 * FEED_ROWS + 4.5 * CUSTOMERS
+
+
 def test_merging_entities_shuffles_each_address_once(spark, bank, monkeypatch):
     members = materialize(entities.resolve_customer_entities(spark, bank))
     monkeypatch.setattr(entities, "resolve_customer_entities", lambda *_: members)
